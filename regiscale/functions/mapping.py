@@ -1,0 +1,26 @@
+"""Small Python mappings as column expressions."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Hashable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def map_values(key: Column | str, mapping: Mapping[Hashable, Hashable], data_type: str) -> Column:
+    """``mapping[key]``, or null for other keys. Tuples become arrays.
+
+    Keys are grouped by value, so a row costs one set lookup per distinct value however many keys there are.
+    """
+    key = F.col(key) if isinstance(key, str) else key
+    keys_by_value = defaultdict(list)
+    for known, value in mapping.items():
+        if value is not None:
+            keys_by_value[value].append(known)
+    cases = None
+    for value, keys in keys_by_value.items():
+        case = key.isin(keys), F.lit(list(value) if isinstance(value, tuple) else value)
+        cases = F.when(*case) if cases is None else cases.when(*case)
+    return (F.lit(None) if cases is None else cases).cast(data_type)

@@ -1,0 +1,92 @@
+"""Following the stream of corrections. No correction is ever too late, so nothing here has a watermark."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from regiscale.operators.bursts import BURST_KEY, BURST_SCHEMA, join_bursts, short_bursts
+from regiscale.operators.revisions import REVISION_KEY, WITHDRAW, check_revisions, latest_revisions, resolve_keys
+from regiscale.operators.skew import join_on
+from regiscale.plans.inputs import Inputs
+from regiscale.session import run_together
+from regiscale.sources.schemas import REVISIONS
+from regiscale.sources.tables import Folders
+from regiscale.sources.upserts import UpsertTable
+from regiscale.sources.versions import FIRST_VERSION, OutputDir
+from regiscale.streaming.runner import CATCH_UP, Pace, first_arrivals, run_stream
+
+_WINNERS_SCHEMA = (
+    "region_id bigint, var_detail_id bigint, year int, region_code string, resolution string, revision_id bigint, "
+    "issued_at timestamp, change_kind string, confidence_level_id int, proxy_detail_id bigint, value double, "
+    "revisions bigint"
+)
+
+
+def stream_latest_revisions(
+    spark: SparkSession,
+    input_dir: Folders,
+    output_dir: OutputDir = None,
+    version: str = FIRST_VERSION,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Keep a table of the current correction for every region, variable and year, and return it.
+
+    The correction issued last wins, whenever it arrives. Withdrawals stay in the table, so that an older value that
+    comes late cannot revive them. Redeliveries count once, and invalid corrections are quarantined with a reason.
+    """
+    inputs = Inputs(spark, input_dir)
+    # Remarks can be very long, and would be kept in the stream's state for ever.
+    arriving = first_arrivals(inputs.tables.stream(REVISIONS, pace.files_per_batch).drop("remark"))
+    with inputs.write(output_dir, version, "stream revisions") as target:
+        table = UpsertTable(target.folder / "latest_revisions", _WINNERS_SCHEMA, REVISION_KEY)
+
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            valid, invalid = check_revisions(batch, inputs.hierarchy, inputs.catalog)
+            challenged = join_on(table.read(), valid.select(*REVISION_KEY), REVISION_KEY, "left_semi", nullable=["year"])
+            contenders = challenged.unionByName(valid.withColumn("revisions", F.lit(1)).select(challenged.columns))
+            winners = latest_revisions(contenders, F.sum("revisions").alias("revisions"))
+            run_together(
+                spark,
+                [lambda: table.upsert(winners, batch_id), lambda: target.quarantine(f"revisions/batch={batch_id}", invalid)],
+            )
+
+        run_stream(arriving, target, pace, merge)
+    is_withdrawn = F.col("change_kind") == WITHDRAW
+    outcome = is_withdrawn.alias("is_withdrawn"), F.when(~is_withdrawn, F.col("value")).alias("value")
+    return inputs.catalog.with_names(table.read()).select(
+        "region_code", "var_name", "year", "revision_id", "issued_at", "confidence_level_id", *outcome, "revisions"
+    )
+
+
+def stream_refresh_bursts(
+    spark: SparkSession,
+    input_dir: Folders,
+    output_dir: OutputDir = None,
+    version: str = FIRST_VERSION,
+    pace: Pace = CATCH_UP,
+    gap_minutes: int = 30,
+    late_hours: int = 24,
+) -> DataFrame:
+    """Group arriving corrections into bursts per country and variable, so that each sets off only one refresh.
+
+    A pause of more than ``gap_minutes`` ends a burst. A correction that turns up out of order may join two stored
+    bursts into one, so a batch replaces all bursts of the countries and variables that it touches.
+    """
+    inputs = Inputs(spark, input_dir)
+    gap, late = timedelta(minutes=gap_minutes), timedelta(hours=late_hours)
+    columns = ("revision_id", "region_code", "var_name", "issued_at", "received_at")
+    arriving = first_arrivals(inputs.tables.stream(REVISIONS, pace.files_per_batch).select(*columns))
+    with inputs.write(output_dir, version, "stream bursts", gap_minutes=gap_minutes, late_hours=late_hours) as target:
+        table = UpsertTable(target.folder / "refresh_bursts", BURST_SCHEMA, BURST_KEY)
+
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            listed = resolve_keys(batch, inputs.hierarchy, inputs.catalog).where(F.col("status") == "ok")
+            new = short_bursts(listed, gap, late)
+            stored = table.read().join(new, list(BURST_KEY), "left_semi")
+            table.upsert(join_bursts(stored.unionByName(new), gap), batch_id)
+
+        run_stream(arriving, target, pace, merge)
+    return table.read()
