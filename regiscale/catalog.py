@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from regiscale import model
+from regiscale.concurrency import computed_once
 from regiscale.functions.equations import Criterion, Equation, MalformedEquation
-from regiscale.functions.mapping import map_values
+from regiscale.functions.lookups import is_in, literal_sql, map_values
 from regiscale.sources.schemas import PROXIES, RESOLUTIONS, VARIABLES
 from regiscale.sources.small import collect_small, small_frame
 
@@ -106,7 +107,7 @@ class Proxy:
 
 def of_variables(variables: Iterable[Variable]) -> Column:
     """Whether a row belongs to one of ``variables``."""
-    return F.col("var_detail_id").isin([variable.id for variable in variables])
+    return is_in("var_detail_id", (variable.id for variable in variables))
 
 
 def per_variable(variables: Iterable[Variable], describe: Callable[[Variable], Hashable], data_type: str) -> Column:
@@ -116,12 +117,13 @@ def per_variable(variables: Iterable[Variable], describe: Callable[[Variable], H
 
 def each_variable(variables: Iterable[Variable]) -> Column:
     """A ``var_detail_id`` column that repeats each row once for each of ``variables``."""
-    return F.explode(F.lit([variable.id for variable in variables]).cast("array<bigint>")).alias("var_detail_id")
+    ids = literal_sql(tuple(variable.id for variable in variables))
+    return F.expr(f"explode(CAST({ids} AS array<bigint>)) AS var_detail_id")
 
 
 def of_proxies(proxies: Iterable[Proxy]) -> Column:
     """Whether a row names one of ``proxies``."""
-    return F.col("proxy_detail_id").isin([proxy.id for proxy in proxies])
+    return is_in("proxy_detail_id", (proxy.id for proxy in proxies))
 
 
 def per_proxy(proxies: Iterable[Proxy], describe: Callable[[Proxy], Hashable], data_type: str) -> Column:
@@ -135,7 +137,7 @@ class Catalog:
     def __init__(self, read: Callable[[str], DataFrame]):
         self._read = read
 
-    @cached_property
+    @computed_once
     def variables(self) -> list[Variable]:
         return [Variable(*row) for row in self._rows(VARIABLES)]
 
@@ -143,7 +145,7 @@ class Catalog:
     def by_name(self) -> dict[str, Variable]:
         return {variable.name: variable for variable in self.variables}
 
-    @cached_property
+    @computed_once
     def proxies(self) -> list[Proxy]:
         return [self.interpret_proxy(*row) for row in self._rows(PROXIES)]
 
@@ -195,7 +197,7 @@ class Catalog:
         status = EQUATION if all(name in self.by_name for name in operands) else "unknown_operand"
         return Proxy(proxy_id, confidence, status, equation, criterion)
 
-    @cached_property
+    @computed_once
     def _resolutions(self) -> dict[int, str]:
         return dict(self._rows(RESOLUTIONS))
 

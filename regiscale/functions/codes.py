@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from regiscale.functions.mapping import map_values
+from regiscale.functions.lookups import map_values
 from regiscale.model import CODE_LENGTH, NUTS0
 
 
-def code_at(level: Column | str, code: str = "region_code") -> Column:
-    """The code of the enclosing region at ``level``, which is a level's name or a column of such names."""
-    length = CODE_LENGTH[level] if isinstance(level, str) else map_values(level, CODE_LENGTH, "int")
-    return F.substring(code, 1, length)
+def code_at(level: str, code: str = "region_code") -> Column:
+    """The code of the enclosing region at ``level``."""
+    return F.substring(code, 1, CODE_LENGTH[level])
+
+
+def parent_code() -> Column:
+    """The code of the enclosing region at each row's ``parent_level``."""
+    return F.substring("region_code", 1, map_values("parent_level", CODE_LENGTH, "int"))
 
 
 def country_of(code: str = "region_code") -> Column:
@@ -20,6 +24,11 @@ def country_of(code: str = "region_code") -> Column:
     return code_at(NUTS0, code).alias("country")
 
 
-def folder_safe(text: Column) -> Column:
+def folder_name(text: Column) -> Column:
     """``text`` as a partition value: percent-encoded unless it is ASCII, which every file system and locale accepts."""
     return F.when(F.octet_length(text) == F.length(text), text).otherwise(F.url_encode(text))
+
+
+def country_folder(code: str = "region_code") -> Column:
+    """The partition value under which the country of a region code is filed."""
+    return folder_name(code_at(NUTS0, code))

@@ -12,6 +12,8 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from regiscale.functions.lookups import literal_sql
+
 _NUMBER = r"(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _TERM = re.compile(rf"(?P<number>{_NUMBER})|[^\W\d]\w*")
 _ALPHABET = re.compile(r"[\w.+\-*/%() \t\r\n]+")
@@ -32,6 +34,9 @@ _BINARY = {
     ),
     ast.Pow: "if({a} = 1 OR ({a} = -1 AND abs({b}) = double('inf')), 1D, pow({a}, {b}))",
 }
+# Most spellings repeat their operands, so nesting them would grow exponentially unless long ones were named once.
+_NAMED_ONCE = "transform(array(struct({a} AS a, {b} AS b)), pair -> {result})[0]"
+_MAX_REPEATED_SQL = 1000
 _UNARY = {ast.UAdd: "{a}", ast.USub: "(- {a})"}
 _DIVISIONS = (ast.Div, ast.FloorDiv, ast.Mod)
 _ALLOWED_NODES = (ast.BinOp, ast.UnaryOp, ast.Name, ast.Load, ast.Constant, *_BINARY, *_UNARY)
@@ -41,11 +46,6 @@ class MalformedEquation(ValueError):
     """The text is not arithmetic over at least one variable."""
 
 
-def number_sql(number: float) -> str:
-    """A double literal that keeps every digit."""
-    return f"double('{float(number)!r}')"
-
-
 @dataclass(frozen=True)
 class Equation:
     """Arithmetic over variables: names, numbers, parentheses, signs and ``+ - * / // % **``."""
@@ -91,10 +91,13 @@ class Equation:
         if isinstance(node, ast.Name):
             return column_of(self.operands[int(node.id[1:])])
         if isinstance(node, ast.Constant):
-            return number_sql(float(str(node.value)))
+            return literal_sql(float(str(node.value)))
         if isinstance(node, ast.UnaryOp):
             return _UNARY[type(node.op)].format(a=self._spell(node.operand, column_of))
-        return _BINARY[type(node.op)].format(a=self._spell(node.left, column_of), b=self._spell(node.right, column_of))
+        template, a, b = _BINARY[type(node.op)], self._spell(node.left, column_of), self._spell(node.right, column_of)
+        if template.count("{a}") > 1 and len(a) + len(b) > _MAX_REPEATED_SQL:
+            return _NAMED_ONCE.format(a=a, b=b, result=template.format(a="pair.a", b="pair.b"))
+        return template.format(a=a, b=b)
 
 
 @dataclass(frozen=True)

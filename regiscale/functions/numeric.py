@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from regiscale.functions.equations import number_sql
+from regiscale.functions.lookups import literal_sql
 from regiscale.model import AVG, MAX, MIN, ROLLUP_DECIMALS, SUM
 
 # A few units in the last place of a double, and the magnitude up to which that is far below the fifth decimal.
@@ -50,7 +50,7 @@ def portion(value: Column, weight: Column, total_weight: Column, receivers: Colu
 
 def linear_combination(array: str, coefficients: Iterable[float]) -> Column:
     """The sum of the elements of the column ``array``, each times its coefficient."""
-    terms = (f"{number_sql(coefficient)} * {array}[{position}]" for position, coefficient in enumerate(coefficients))
+    terms = (f"{literal_sql(float(factor))} * {array}[{position}]" for position, factor in enumerate(coefficients))
     return F.expr(" + ".join(terms) or "0D")
 
 

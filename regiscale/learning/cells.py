@@ -3,65 +3,80 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 _DISTANCES_PER_BLOCK = 250_000
 
 
-class Cells:
-    """A k-d tree over a sample. Its leaves are the cells: boxes that fill the space and do not overlap.
+class Cells(NamedTuple):
+    """A k-d tree, one array entry per node. Its leaves are the cells: boxes that fill the space and do not overlap."""
 
-    A node is split while it has more than ``leaf_size`` sample points, and each half keeps at least ``smallest``.
-    """
+    axis: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
 
-    def __init__(self, sample: np.ndarray, leaf_size: int, smallest: int):
+    @classmethod
+    def around(cls, sample: np.ndarray, leaf_size: int, smallest: int) -> Cells:
+        """Split while a node has more than ``leaf_size`` points of ``sample``; each half keeps at least ``smallest``."""
         everywhere = np.full(sample.shape[1], np.inf)
         nodes, splits = [(sample, -everywhere, everywhere)], []
         for points, low, high in nodes:
             split = _best_split(points, smallest) if len(points) > leaf_size else None
-            splits.append((0, 0.0, -1) if split is None else (*split, len(nodes)))
+            splits.append((0, 0.0, -1, low, high) if split is None else (*split, len(nodes), low, high))
             if split is not None:
                 axis, cut = split
                 on_axis, is_left = np.arange(len(low)) == axis, points[:, axis] <= cut
                 nodes.append((points[is_left], low, np.where(on_axis, cut, high)))
                 nodes.append((points[~is_left], np.where(on_axis, cut, low), high))
-        self._axis, self._cut, self._left = (np.array(column) for column in zip(*splits, strict=True))
-        self._low, self._high = np.array([node[1] for node in nodes]), np.array([node[2] for node in nodes])
+        return cls(*(np.array(column) for column in zip(*splits, strict=True)))
 
     def containing(self, points: np.ndarray) -> np.ndarray:
         """The cell of each point."""
         node = np.zeros(len(points), dtype=np.int64)
-        while (rows := np.flatnonzero(self._left[node] >= 0)).size:
+        while (rows := np.flatnonzero(self.left[node] >= 0)).size:
             inner = node[rows]
-            node[rows] = self._left[inner] + (points[rows, self._axis[inner]] > self._cut[inner])
+            node[rows] = self.left[inner] + (points[rows, self.axis[inner]] > self.cut[inner])
         return node
 
     def within(self, points: np.ndarray, squared_radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position of each point, once for every cell that its radius reaches, and those cells."""
         rows, node = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
-        while (is_inner := self._left[node] >= 0).any():
-            left = self._left[node[is_inner]]
+        while (is_inner := self.left[node] >= 0).any():
+            left = self.left[node[is_inner]]
             rows = np.concatenate([rows[~is_inner], rows[is_inner], rows[is_inner]])
             node = np.concatenate([node[~is_inner], left, left + 1])
-            gaps = points[rows] - np.clip(points[rows], self._low[node], self._high[node])
-            is_reached = (gaps * gaps).sum(axis=1) <= squared_radius[rows]
+            gaps = points[rows] - np.clip(points[rows], self.low[node], self.high[node])
+            is_reached = sum(gap**2 for gap in gaps.T) <= squared_radius[rows]
             rows, node = rows[is_reached], node[is_reached]
         return rows, node
 
 
 def nearest_within(
-    queries: np.ndarray, candidates: np.ndarray, count: int, squared_radius: np.ndarray
+    queries: np.ndarray, candidates: np.ndarray, count: int, squared_radius: np.ndarray | None, leaf_size: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Blocks of query positions, candidate positions and squared distances: each query's nearest, with ties."""
-    rank = min(count, len(candidates)) - 1
-    step = max(1, _DISTANCES_PER_BLOCK // len(candidates))
-    for start in range(0, len(queries), step):
-        block = queries[start : start + step]
-        squared = sum((block[:, [axis]] - candidates[:, axis]) ** 2 for axis in range(block.shape[1]))
-        limit = np.minimum(np.partition(squared, rank, axis=1)[:, rank], squared_radius[start : start + step])
-        rows, columns = np.nonzero(squared <= limit[:, None])
-        yield rows + start, columns, squared[rows, columns]
+    """Blocks of query positions, candidate positions and squared distances that hold each query's nearest, with ties.
+
+    The candidates are cut into cells of their own, and a query meets only those that its radius reaches. Without a
+    radius it meets just the one that it lies in, which finds near candidates but not always the nearest.
+    """
+    cells = Cells.around(candidates, leaf_size, count)
+    homes = cells.containing(candidates)
+    if squared_radius is None:
+        rows, reached, squared_radius = np.arange(len(queries)), cells.containing(queries), np.full(len(queries), np.inf)
+    else:
+        rows, reached = cells.within(queries, squared_radius)
+    for cell in np.unique(reached):
+        visitors, members = rows[reached == cell], np.flatnonzero(homes == cell)
+        rank = min(count, len(members)) - 1
+        for block in np.array_split(visitors, 1 + len(visitors) * len(members) // _DISTANCES_PER_BLOCK):
+            squared = sum((a[:, None] - b) ** 2 for a, b in zip(queries[block].T, candidates[members].T, strict=True))
+            limit = np.minimum(np.partition(squared, rank, axis=1)[:, rank], squared_radius[block])
+            near_rows, near_columns = np.nonzero(squared <= limit[:, None])
+            yield block[near_rows], members[near_columns], squared[near_rows, near_columns]
 
 
 def _best_split(points: np.ndarray, smallest: int) -> tuple[int, float] | None:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regiscale.functions.equations import number_sql
+from regiscale.functions.lookups import literal_sql
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class Scaling:
 
     def features(self) -> Column:
         scaled = (
-            f"coalesce(try_divide({_logarithm(k)} - {number_sql(mean)}, {number_sql(deviation)}), 0D)"
+            f"coalesce(try_divide({_logarithm(k)} - {literal_sql(mean)}, {literal_sql(deviation)}), 0D)"
             for k, (mean, deviation) in enumerate(zip(self.means, self.deviations, strict=True))
         )
         return F.expr(f"array({', '.join(scaled)})").cast("array<double>").alias("features")
@@ -40,7 +40,7 @@ class Scaling:
 
 def distance_to(point: Sequence[float]) -> Column:
     """The Euclidean distance from each row's ``features`` to ``point``."""
-    gaps = [f"(features[{k}] - {number_sql(coordinate)})" for k, coordinate in enumerate(point)]
+    gaps = [f"(features[{k}] - {literal_sql(coordinate)})" for k, coordinate in enumerate(point)]
     return F.expr(f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})")
 
 

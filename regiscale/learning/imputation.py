@@ -2,34 +2,34 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from regiscale.concurrency import run_together
 from regiscale.functions.numeric import linear_combination
-from regiscale.session import run_together
+from regiscale.learning.least_squares import Moments, moments_by
 
 FOLDS = 5
 # The ridge penalty weighs as much as this many observations, so it steadies small samples and fades in large ones.
 PRIOR_OBSERVATIONS = 10
-_DEVIATIONS_IN_RANGE = 4
 
 
 def predict_out_of_fold(rows: DataFrame, width: int) -> DataFrame:
     """Add ``predicted`` to rows of ``region_code``, ``width`` standardised ``features`` and a nullable ``observed``.
 
     The regions are hashed into folds, and each fold is predicted by a ridge regression on the others. So the errors
-    on observed values are honest, and a region's own value never leaks into its prediction.
+    on observed values are honest, and a region's own value never leaks into its prediction. The moments of the folds
+    add up, so one pass over the rows trains all the models.
     """
-    folded = rows.withColumn("fold", F.pmod(F.xxhash64("region_code"), F.lit(FOLDS)).cast("int"))
-    labelled = folded.dropna(subset="observed")
-    extent = F.count("*").alias("size"), F.min("observed").alias("low"), F.max("observed").alias("high")
-    folds = labelled.groupBy("fold").agg(*extent).collect()
-    models = run_together(rows.sparkSession, (partial(_fit_without, k, labelled, folds, width) for k in range(FOLDS)))
-    return folded.withColumn("predicted", F.get(F.array(*models), "fold")).drop("fold")
+    folded = rows.withColumns(
+        {"fold": F.pmod(F.xxhash64("region_code"), F.lit(FOLDS)), "features": F.array_append("features", 1.0)}
+    )
+    labelled = folded.dropna(subset="observed").withColumnRenamed("observed", "value")
+    extents = labelled.groupBy("fold").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    moments, folds = run_together(rows.sparkSession, [lambda: moments_by("fold", labelled, width + 1), extents.collect])
+    predictions = (F.when(F.col("fold") == fold, _fit_without(fold, moments, folds)) for fold in range(FOLDS))
+    return folded.withColumn("predicted", F.coalesce(*predictions)).drop("fold", "features")
 
 
 def held_out_error(predictions: DataFrame) -> dict[str, float | None]:
@@ -42,18 +42,15 @@ def held_out_error(predictions: DataFrame) -> dict[str, float | None]:
     return summary.first().asDict()
 
 
-def _fit_without(fold: int, labelled: DataFrame, folds: list[Row], width: int) -> Column:
+def _fit_without(fold: int, moments: dict[int, Moments], folds: list[Row]) -> Column:
     """The prediction of a model that has not seen ``fold``, kept within the range of the values that it has seen."""
     seen = [other for other in folds if other.fold != fold]
     if not seen:
         # All observed values, if there are any, lie in this fold. Nothing can be learned, so stay within their range.
         return F.lit((folds[0].low + folds[0].high) / 2 if folds else None).cast("double")
+    products = sum(moments[other.fold].products for other in seen)
+    # The last feature is the constant, and the intercept is not penalised.
+    penalty = np.diag([*[PRIOR_OBSERVATIONS] * (len(products) - 2), 0])
+    prediction = linear_combination("features", np.linalg.solve(products[:-1, :-1] + penalty, products[:-1, -1]))
     low, high = min(other.low for other in seen), max(other.high for other in seen)
-    if low == high or width == 0:
-        return F.lit((low + high) / 2)
-    # Spark divides the penalty by the deviation of the labels, which is undone here.
-    penalty = PRIOR_OBSERVATIONS / sum(other.size for other in seen) * (high - low) / _DEVIATIONS_IN_RANGE
-    training = labelled.where(F.col("fold") != fold).withColumn("features", array_to_vector("features"))
-    fitted = LinearRegression(labelCol="observed", regParam=penalty, solver="normal").fit(training)
-    prediction = fitted.intercept + linear_combination("features", fitted.coefficients.toArray())
     return F.least(F.greatest(prediction, F.lit(low)), F.lit(high))

@@ -45,23 +45,20 @@ class Moments:
         return float(np.sqrt(max(residual @ self.products @ residual, 0.0) / total)) if total > 0 else 0.0
 
 
-def moments_by_target(observations: DataFrame, weight: Column | None = None) -> dict[int, Moments]:
-    """The moments of each ``var_detail_id``, from rows with its ``value`` and an array of ``features``."""
-    products = F.expr("flatten(transform(terms, a -> transform(terms, b -> weight * a * b)))")
+def moments_by(key: str, observations: DataFrame, width: int, weight: Column | None = None) -> dict[int, Moments]:
+    """The moments of each ``key``, from rows with a target ``value`` and an array of ``width`` ``features``."""
+    products = ", ".join(f"sum(weight * term * terms[{position}])" for position in range(width + 1))
+    terms = F.array_append("features", F.col("value"))
     sums = (
-        observations.withColumn("terms", F.array_append("features", F.col("value")))
-        .withColumn("weight", F.lit(1.0) if weight is None else weight)
-        .select("var_detail_id", F.posexplode(products).alias("position", "product"))
-        .groupBy("var_detail_id", "position")
-        .agg(F.sum("product").alias("product"), F.count("*").alias("observations"))
+        observations.withColumns({"terms": terms, "weight": F.lit(1.0) if weight is None else weight})
+        .select(key, "weight", "terms", F.posexplode("terms").alias("position", "term"))
+        .groupBy(key, "position")
+        .agg(F.expr(f"array({products}) AS products"), F.count("*").alias("observations"))
     )
-    cells = defaultdict(list)
+    matrices = defaultdict(list)
     for row in sorted(collect_small(sums, "the table of moments")):
-        cells[row.var_detail_id].append(row)
-    return {
-        target: Moments(np.array([row.product for row in rows]).reshape(round(len(rows) ** 0.5), -1), rows[0].observations)
-        for target, rows in cells.items()
-    }
+        matrices[row[key]].append(row)
+    return {of: Moments(np.array([row.products for row in rows]), rows[0].observations) for of, rows in matrices.items()}
 
 
 def _active_set(gram: np.ndarray, target: np.ndarray) -> np.ndarray:

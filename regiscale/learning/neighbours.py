@@ -1,6 +1,6 @@
 """Exact nearest neighbours without comparing all pairs.
 
-The space is cut into cells of a few hundred points. A point's neighbours within its own cell bound how far its true
+The space is cut into cells of a thousand or two points. A point's neighbours within its own cell bound how far its true
 neighbours can be, and it is then sent only to the few cells within that bound.
 """
 
@@ -17,12 +17,14 @@ from regiscale.learning.cells import Cells, nearest_within
 from regiscale.operators.skew import join_skewed
 from regiscale.sources.scratch import materialize
 
-POINTS_PER_CELL = 1024
+POINTS_PER_CELL = 2048
 SAMPLE_PER_CELL = 64
-# Beyond this the cells grow instead of the sample, which bounds what is collected and broadcast.
+# Beyond this the cells grow instead of the sample, which bounds what is collected and broadcast. Each task cuts its
+# cell into smaller ones again, so the work per point stays the same.
 MAX_SAMPLE = 2_000_000
+POINTS_PER_LEAF = 128
 
-# The cells travel with the tasks, so executors need not have this package installed.
+# The code of the cells travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(cells)
 
 
@@ -52,29 +54,29 @@ def _cut_space(candidates: DataFrame, width: int, needed: int) -> Cells:
     fraction = min(SAMPLE_PER_CELL / POINTS_PER_CELL, MAX_SAMPLE / max(1, candidates.count()))
     sample = candidates.select("features").sample(fraction, seed=0).toArrow()["features"]
     coordinates = sample.combine_chunks().flatten().to_numpy().reshape(-1, width)
-    return Cells(coordinates, max(SAMPLE_PER_CELL, 2 * needed), needed)
+    return Cells.around(coordinates, max(SAMPLE_PER_CELL, 2 * needed), needed)
 
 
 def _search(candidates: DataFrame, width: int, needed: int) -> DataFrame:
     """For each distinct point, rows of ``peer_code`` and ``distance`` that include its ``needed`` nearest."""
-    space = candidates.sparkSession.sparkContext.broadcast(_cut_space(candidates, width, needed))
+    arrays = candidates.sparkSession.sparkContext.broadcast(tuple(_cut_space(candidates, width, needed)))
 
     @F.pandas_udf("long")
     def cell_of(features: pd.Series) -> pd.Series:
-        return pd.Series(space.value.containing(np.stack(features)))
+        return pd.Series(Cells(*arrays.value).containing(np.stack(features)))
 
     def send_to_cells(home: pd.DataFrame) -> pd.DataFrame:
         members = np.stack(home.features)
         queries = members[home.twin == 1]
         radius = np.zeros(len(queries))
-        for rows, _, squared in nearest_within(queries, members, needed, np.full(len(queries), np.inf)):
+        for rows, _, squared in nearest_within(queries, members, needed, None, POINTS_PER_LEAF):
             np.maximum.at(radius, rows, squared)
-        rows, reached = space.value.within(queries, radius)
+        rows, reached = Cells(*arrays.value).within(queries, radius)
         return pd.DataFrame({"cell": reached, "features": list(queries[rows]), "squared_radius": radius[rows]})
 
     def compare(visitors: pd.DataFrame, home: pd.DataFrame) -> pd.DataFrame:
-        queries = np.stack(visitors.features)
-        blocks = nearest_within(queries, np.stack(home.features), needed, visitors.squared_radius.to_numpy())
+        queries, radius = np.stack(visitors.features), visitors.squared_radius.to_numpy()
+        blocks = nearest_within(queries, np.stack(home.features), needed, radius, POINTS_PER_LEAF)
         rows, columns, squared = (np.concatenate(parts) for parts in zip(*blocks, strict=True))
         peers = home.region_code.to_numpy()[columns]
         return pd.DataFrame({"features": list(queries[rows]), "peer_code": peers, "distance": np.sqrt(squared)})

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiscale.functions.numeric import linear_combination, portion
-from regiscale.learning.least_squares import moments_by_target
+from regiscale.learning.least_squares import moments_by
 from regiscale.operators.hierarchy import Hierarchy
 from regiscale.sources.files import Location
 
@@ -32,10 +32,11 @@ class ShareModel:
         means = municipalities.agg(F.count("*"), *(F.avg(F.col("values")[k]) for k in positions)).first()[1:]
         stand_ins = [mean or 0.0 for mean in means]
         sums = F.array(*(F.sum(F.col("features")[k]) for k in positions)).cast("array<double>").alias("features")
-        regions = municipalities.withColumn("features", _features(stand_ins)).groupBy("parent_code").agg(F.count("*"), sums)
-        observations = regions.join(totals, "parent_code").selectExpr("0 AS var_detail_id", "features", "total AS value")
+        featured = municipalities.withColumn("features", _features(stand_ins))
+        regions = featured.groupBy("parent_code").agg(F.count("*"), sums)
+        observations = regions.join(totals, "parent_code").selectExpr("0 AS target", "features", "total AS value")
         # Larger totals scatter more, as counts do. Without this weight the capital alone would decide the fit.
-        moments = moments_by_target(observations, weight=1 / (1 + F.col("value"))).get(0)
+        moments = moments_by("target", observations, len(variables), weight=1 / (1 + F.col("value"))).get(0)
         return cls(list(variables), stand_ins, moments.fit().tolist() if moments else [0.0] * len(variables))
 
     @classmethod
@@ -48,10 +49,12 @@ class ShareModel:
     def split(self, municipalities: DataFrame, totals: DataFrame, hierarchy: Hierarchy) -> DataFrame:
         """Add each municipality's ``estimate``, its part of the ``total``, and the ``equal_part`` for comparison."""
         featured = municipalities.withColumn("features", _features(self.stand_ins))
-        scored = featured.withColumn("score", linear_combination("features", self.coefficients)).drop("values", "features")
+        score = linear_combination("features", self.coefficients)
+        scored = featured.withColumn("score", score).drop("values", "features")
         sums = scored.groupBy("parent_code").agg(F.sum("score").alias("total_score"), F.count("*").alias("receivers"))
         total, receivers = F.col("total"), F.col("receivers")
-        parts = {"estimate": portion(total, F.col("score"), F.col("total_score"), receivers), "equal_part": total / receivers}
+        estimate = portion(total, F.col("score"), F.col("total_score"), receivers)
+        parts = {"estimate": estimate, "equal_part": total / receivers}
         return hierarchy.join_parents(scored, sums.join(totals, "parent_code"), ["parent_code"]).withColumns(parts)
 
 

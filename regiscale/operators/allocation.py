@@ -2,40 +2,41 @@
 
 Allocation has two steps. *Routing* joins each source with the total weight beneath it; the result is as small as the
 sources and already tells which of them reach nobody or fall back to an equal split. *Spreading* then multiplies the
-routes by their receivers, once.
+routes by their receivers. Only sources and weights are shuffled, never the far larger result.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regiscale import model
-from regiscale.catalog import EQUATION, SAME_VALUE, Catalog, Proxy, Variable, of_variables, per_proxy
-from regiscale.functions.codes import country_of
-from regiscale.functions.mapping import map_values
+from regiscale.catalog import EQUATION, SAME_VALUE, Catalog, Proxy, Variable, of_proxies, of_variables, per_proxy
+from regiscale.functions.codes import country_folder, country_of
+from regiscale.functions.lookups import is_in, map_values
 from regiscale.functions.numeric import portion, whole_count
 from regiscale.operators.hierarchy import PARENT, PLACE, Hierarchy, as_parents, with_parents
 from regiscale.operators.skew import Salt, hot_key_salt, join_on
 from regiscale.operators.staging import union_all
-from regiscale.sources.schemas import FACT_COLUMNS, FACTS, SCENARIO_KEY, SCHEMAS
+from regiscale.sources.schemas import AREA, FACT_COLUMNS, FACTS, SCENARIO_KEY, SCHEMAS
 from regiscale.sources.scratch import materialize
 from regiscale.sources.small import collect_small
 
 # Each source row is multiplied by its receivers, so far fewer of them make a full task than in a plain join.
-SOURCES_PER_BLOCK = 5_000
+SOURCES_PER_BLOCK = 20_000
 
 ROUTES_SCHEMA = (
     StructType(list(SCHEMAS[FACTS]))
-    .add("region_code", "string")
-    .add("resolution", "string")
+    .add("parent_code", "string")
+    .add("parent_level", "string")
     .add("target_level", "string")
+    .add("is_copy", "boolean")
     .add("weighting", "long")
     .add("proxy_confidence", "integer")
     .add("proxy_problem", "string")
@@ -43,17 +44,8 @@ ROUTES_SCHEMA = (
     .add("receivers", "long")
     .add("is_bad_proxy", "boolean")
 )
-_ROUTE = (*PARENT, "target_level", "weighting")
-
-
-def proxies_in_use(sources: DataFrame, proxies: Sequence[Proxy]) -> dict[int, list[Proxy]]:
-    """For each variable id in ``sources``, which of ``proxies`` its rows name. The variables must be listed ones."""
-    by_id = {proxy.id: proxy for proxy in proxies}
-    pairs = sources.where(F.col("proxy_detail_id").isin(list(by_id))).select("var_detail_id", "proxy_detail_id")
-    in_use = defaultdict(list)
-    for variable_id, proxy_id in sorted(collect_small(pairs.distinct(), "the proxies in use")):
-        in_use[variable_id].append(by_id[proxy_id])
-    return in_use
+# Copies reach all listed regions, under weighting 0. Splits reach those that have a weight under their proxy.
+_ROUTE = ("target_level", "is_copy", "weighting", *PARENT)
 
 
 def with_targets(sources: DataFrame, levels: Sequence[str] = model.TARGET_LEVELS) -> DataFrame:
@@ -62,105 +54,184 @@ def with_targets(sources: DataFrame, levels: Sequence[str] = model.TARGET_LEVELS
     return sources.withColumn("target_level", F.explode(map_values("resolution", below, "array<string>")))
 
 
-class Receivers:
-    """The regions that can receive from each parent, under each *weighting*.
+@dataclass(frozen=True)
+class Kind:
+    """A combination that occurs among sources. ``proxy`` is none where they name no listed one."""
 
-    ``weights`` has one row per proxy and region; each proxy is a weighting. One more weighting, ``everyone``, holds
-    all listed regions and serves the values that are copied.
-    """
+    variable: Variable
+    proxy: Proxy | None
+    level: str
+    target_level: str
+
+    @property
+    def is_copy(self) -> bool:
+        """Climate values are always copied, whatever proxy they name."""
+        return self.variable.family in model.CLIMATE or (self.proxy is not None and self.proxy.status == SAME_VALUE)
+
+    @property
+    def is_split(self) -> bool:
+        return not self.is_copy and self.proxy is not None and self.proxy.status == EQUATION
 
-    def __init__(
-        self,
-        hierarchy: Hierarchy,
-        weights: DataFrame | None,
-        proxies: Sequence[Proxy] = (),
-        source_levels: Sequence[str] = model.PARENT_LEVELS,
-        target_levels: Sequence[str] = model.TARGET_LEVELS,
-    ):
-        self.hierarchy = hierarchy
-        self.proxies = proxies
-        taken = {proxy.id for proxy in proxies}
-        self.everyone = next(key for key in itertools.count(-1, -1) if key not in taken)
-        regions = hierarchy.at(*target_levels).selectExpr(
-            *PLACE, f"{self.everyone}L AS weighting", "1D AS weight", "int(NULL) AS weight_confidence"
-        )
-        if weights is not None:
-            renames = {"proxy_detail_id": "weighting", "confidence_level_id": "weight_confidence"}
-            weighted = weights.where(F.col("resolution").isin(list(target_levels))).withColumnsRenamed(renames)
-            regions = regions.unionByName(weighted.select(regions.columns))
-        self.rows = with_parents(regions, source_levels).withColumnRenamed("resolution", "target_level")
-        self.totals = self.rows.groupBy(*_ROUTE).agg(
-            F.sum("weight").alias("total_weight"), F.count("*").alias("receivers")
-        )
+
+@dataclass(frozen=True)
+class Sources:
+    """The ``rows`` that are to be allocated, the ``kinds`` among them, and a salt for regions that have very many."""
+
+    rows: DataFrame
+    kinds: Sequence[Kind]
+    salt: Salt | None = None
+
+    @classmethod
+    def profile(cls, located: DataFrame, variables: Iterable[Variable], proxies: Sequence[Proxy]) -> Sources:
+        """Look through fact rows of ``variables`` that have a ``target_level``, so that only what they need is built."""
+        variable_of, proxy_of = {v.id: v for v in variables}, {proxy.id: proxy for proxy in proxies}
+        rows = as_parents(located).select(*FACT_COLUMNS, *PARENT, "target_level")
+        listed_proxy = F.when(of_proxies(proxies), F.col("proxy_detail_id"))
+        tally = rows.groupBy("var_detail_id", listed_proxy, "parent_level", "target_level").count()
+        counts = {
+            Kind(variable_of[variable], proxy_of.get(proxy), level, target_level): count
+            for variable, proxy, level, target_level, count in collect_small(tally, "the kinds of source")
+        }
+        if sum(counts.values()) <= SOURCES_PER_BLOCK:
+            return cls(rows, list(counts))
+        salt = hot_key_salt(rows, ["parent_code"], SOURCES_PER_BLOCK, varying=("var_detail_id", "year", "value"))
+        return cls(rows, list(counts), salt)
+
+    def of(self, variables: Iterable[Variable]) -> Sources:
+        """The sources of some of the variables."""
+        chosen = set(variables)
+        kinds = [kind for kind in self.kinds if kind.variable in chosen]
+        return replace(self, rows=self.rows.where(of_variables(chosen)), kinds=kinds)
+
+    @property
+    def equations(self) -> list[Proxy]:
+        """The proxies whose weights are needed."""
+        return sorted({kind.proxy for kind in self.kinds if kind.is_split}, key=lambda proxy: proxy.id)
+
+    @property
+    def target_levels(self) -> list[str]:
+        return sorted({kind.target_level for kind in self.kinds})
 
 
 class Allocation:
-    """The allocation of ``sources``: located fact rows of ``variables``, each with a ``target_level``."""
+    """The allocation of ``sources``. ``weights`` has a located row per region and proxy, if any source is split."""
 
-    def __init__(self, sources: DataFrame, variables: Sequence[Variable], receivers: Receivers):
-        self._sources = as_parents(sources)
-        self._variables = variables
-        self._receivers = receivers
+    def __init__(self, sources: Sources, hierarchy: Hierarchy, weights: DataFrame | None):
+        self._sources = sources
+        self._hierarchy = hierarchy
+        self._weights = weights
+        self._variables = {kind.variable for kind in sources.kinds}
 
     def routes(self) -> DataFrame:
         """Each source with the number and total weight of its receivers; both are null if it reaches nobody.
 
         ``proxy_problem`` is set where the source's proxy is to blame, and ``is_bad_proxy`` where the weights total 0.
-        Climate values are always copied, whatever proxy they name.
         """
-        is_climate = of_variables(v for v in self._variables if v.family in model.CLIMATE)
-        listed_status = per_proxy(self._receivers.proxies, lambda proxy: proxy.status, "string")
-        listed_confidence = per_proxy(self._receivers.proxies, lambda proxy: proxy.confidence, "int")
-        status = F.when(is_climate, SAME_VALUE).otherwise(listed_status)
-        ceiling = F.when(is_climate, model.CLIMATE_CONFIDENCE_CAP).otherwise(listed_confidence)
-        is_copy, is_split = F.col("proxy_status") == SAME_VALUE, F.col("proxy_status") == EQUATION
-        weighting = F.when(is_copy, self._receivers.everyone).when(is_split, F.col("proxy_detail_id"))
-        problem = F.when(F.col("proxy_status").isNull(), "no_proxy").when(~is_copy & ~is_split, "unusable_proxy")
-        requests = (
-            self._sources.withColumn("proxy_status", status)
-            .withColumns({"weighting": weighting, "proxy_problem": problem, "proxy_confidence": ceiling})
-            .drop("proxy_status")
+        totals = self._receivers.groupBy(*_ROUTE).agg(
+            F.sum("weight").alias("total_weight"), F.count("*").alias("receivers")
         )
-        routed = join_on(requests, self._receivers.totals, _ROUTE, "left", salt=self._salt)
+        routed = join_on(self._with_methods(), totals, _ROUTE, "left", salt=self._sources.salt)
         return routed.withColumn("is_bad_proxy", F.col("total_weight").eqNullSafe(0.0)).select(ROUTES_SCHEMA.names)
 
+    def pairs(self, routes: DataFrame | None = None) -> DataFrame:
+        """Each route with each of its receivers, the receiver's ``weight`` and its exact ``part`` of the value.
+
+        Pass ``routes`` if they are stored. The region columns are the receiver's.
+        """
+        reached = (self.routes() if routes is None else routes).where(F.col("receivers").isNotNull())
+        country = country_folder("parent_code")
+        joined = self._hierarchy.fan_out(
+            reached.drop("region_id").withColumn("country", country),
+            self._receivers.withColumn("country", country),
+            ["country", *_ROUTE],
+            self._sources.target_levels,
+            self._sources.salt,
+        )
+        split = portion(F.col("value"), F.col("weight"), F.col("total_weight"), F.col("receivers"))
+        return joined.withColumn("part", F.when(F.col("is_copy"), F.col("value")).otherwise(split))
+
     def spread(self, routes: DataFrame | None = None, whole_counts: bool = True) -> DataFrame:
-        """One located fact row per source and receiver, with ``is_bad_proxy``. Pass ``routes`` if they are stored.
+        """One located fact row per source and receiver, with ``is_bad_proxy``, ready to be filed by area.
 
         The confidence is the lowest of the source's, the proxy's and the weight's. With ``whole_counts``, split
         counts lose their fractions; copies never do.
         """
-        routes = as_parents(self.routes() if routes is None else routes)
-        sources, receivers, keys = routes.where(F.col("receivers").isNotNull()), self._receivers.rows, _ROUTE
-        if salt := self._salt:
-            sources, receivers, keys = salt.deal(sources), salt.replicate(receivers), (*keys, salt.name)
-        pairs = self._receivers.hierarchy.fan_out(receivers, sources.drop(*PLACE), keys)
-
-        part = portion(F.col("value"), F.col("weight"), F.col("total_weight"), F.col("receivers"))
-        is_copy = F.col("weighting") == self._receivers.everyone
-        is_count = of_variables(variable for variable in self._variables if whole_counts and variable.is_count)
+        is_cut = ~F.col("is_copy") & of_variables(v for v in self._variables if whole_counts and v.is_count)
         allocated = {
-            "value": F.when(is_copy, F.col("value")).when(is_count, whole_count(F.col("part"))).otherwise(F.col("part")),
+            "value": F.when(is_cut, whole_count(F.col("part"))).otherwise(F.col("part")),
             "confidence_level_id": F.least("confidence_level_id", "proxy_confidence", "weight_confidence"),
             "resolution": F.col("target_level"),
         }
-        rows = pairs.withColumn("part", part).withColumns(allocated)
-        return rows.select(*FACT_COLUMNS, "region_code", "resolution", "is_bad_proxy")
+        return self.pairs(routes).withColumns(allocated).select(*FACT_COLUMNS, "is_bad_proxy", "region_code", *AREA)
 
-    @cached_property
-    def _salt(self) -> Salt | None:
-        return hot_key_salt(self._sources, ["parent_code"], SOURCES_PER_BLOCK, ("var_detail_id", "year", "value"))
+    def unallocated(self, catalog: Catalog, routes: DataFrame | None = None) -> DataFrame:
+        """The sources that reach nobody, with the ``reason``."""
+        routes = self.routes() if routes is None else routes
+        return unallocated(routes, self._hierarchy, catalog, self._sources.target_levels, self._sources.salt)
+
+    def _with_methods(self) -> DataFrame:
+        proxies = {kind.proxy for kind in self._sources.kinds if kind.proxy}
+        is_climate = of_variables(variable for variable in self._variables if variable.family in model.CLIMATE)
 
+        def unless_climate(listed: Column, fixed: str | int) -> Column:
+            return F.when(is_climate, fixed).otherwise(listed)
 
-def unallocated(routes: DataFrame, hierarchy: Hierarchy, catalog: Catalog) -> DataFrame:
-    """The sources that reach nobody at their target level, with the ``reason``."""
+        status = per_proxy(proxies, lambda proxy: proxy.status if proxy.is_usable else "unusable_proxy", "string")
+        confidence = per_proxy(proxies, lambda proxy: proxy.confidence, "int")
+        methods = {
+            "method": unless_climate(F.coalesce(status, F.lit("no_proxy")), SAME_VALUE),
+            "proxy_confidence": unless_climate(confidence, model.CLIMATE_CONFIDENCE_CAP),
+        }
+        return self._sources.rows.withColumns(methods).selectExpr(
+            "*",
+            f"method = '{SAME_VALUE}' AS is_copy",
+            f"CASE method WHEN '{SAME_VALUE}' THEN 0 WHEN '{EQUATION}' THEN proxy_detail_id END AS weighting",
+            f"if(method IN ('{SAME_VALUE}', '{EQUATION}'), NULL, method) AS proxy_problem",
+        )
+
+    @cached_property
+    def _receivers(self) -> DataFrame:
+        """Each region once for every way in which some source can reach it."""
+        kinds = self._sources.kinds
+        receivers = []
+        if self._weights is not None:
+            splits = [kind for kind in kinds if kind.is_split]
+            is_asked_for = F.lit(False)
+            for level in (levels := sorted({kind.level for kind in splits})):
+                proxy_ids = (kind.proxy.id for kind in splits if kind.level == level)
+                is_asked_for |= (F.col("parent_level") == level) & is_in("weighting", proxy_ids)
+            weighted = self._weights.where(is_in("resolution", self._sources.target_levels)).selectExpr(
+                *PLACE,
+                "false AS is_copy",
+                "proxy_detail_id AS weighting",
+                "weight",
+                "confidence_level_id AS weight_confidence",
+            )
+            receivers.append(with_parents(weighted, levels).where(is_asked_for))
+        if (copied_levels := [kind.level for kind in kinds if kind.is_copy]) or not receivers:
+            everyone = self._hierarchy.at(*self._sources.target_levels).selectExpr(
+                *PLACE, "true AS is_copy", "0L AS weighting", "1D AS weight", "int(NULL) AS weight_confidence"
+            )
+            receivers.append(with_parents(everyone, copied_levels))
+        return union_all(receivers).withColumnRenamed("resolution", "target_level")
+
+
+def unallocated(
+    routes: DataFrame, hierarchy: Hierarchy, catalog: Catalog, levels: Sequence[str], salt: Salt | None
+) -> DataFrame:
+    """The sources that reach nobody at their target level, with the ``reason``. ``salt`` is that of the sources."""
     keys = [*PARENT, "target_level"]
-    children = with_parents(hierarchy.regions).withColumnRenamed("resolution", "target_level")
+    children = with_parents(hierarchy.at(*levels)).withColumnRenamed("resolution", "target_level")
     inhabited = children.select(*keys, F.lit(True).alias("has_children")).distinct()
-    lack = F.when(F.col("has_children"), "no_weights").otherwise("no_children")
-    stranded = as_parents(routes).where(F.col("receivers").isNull()).join(inhabited, keys, "left")
-    reason = F.coalesce("proxy_problem", lack).alias("reason")
-    return catalog.with_names(stranded).select("region_code", "var_name", *SCENARIO_KEY, "value", "target_level", reason)
+    stranded = join_on(routes.where(F.col("receivers").isNull()), inhabited, keys, "left", salt=salt)
+    return catalog.with_names(stranded).selectExpr(
+        "parent_code AS region_code",
+        "var_name",
+        *SCENARIO_KEY,
+        "value",
+        "target_level",
+        "coalesce(proxy_problem, if(has_children, 'no_weights', 'no_children')) AS reason",
+    )
 
 
 def equal_splits(routes: DataFrame, catalog: Catalog) -> DataFrame:
@@ -169,7 +240,7 @@ def equal_splits(routes: DataFrame, catalog: Catalog) -> DataFrame:
     scenario = [F.when(is_pathway, F.col(name)).alias(name) for name in ("year", "pathway")]
     counts = (
         routes.where("is_bad_proxy")
-        .groupBy("target_level", country_of(), "var_detail_id", *scenario)
+        .groupBy("target_level", country_of("parent_code"), "var_detail_id", *scenario)
         .agg(F.count_distinct("region_id").alias("source_regions"))
     )
     return catalog.with_names(counts).select("target_level", "country", "var_name", "year", "pathway", "source_regions")
@@ -192,24 +263,25 @@ def shares_of_ancestors(weights: DataFrame, hierarchy: Hierarchy) -> DataFrame:
 
 
 def allocate_by_values(
-    sources: DataFrame, values: DataFrame, hierarchy: Hierarchy, source_level: str, target_level: str
+    totals: DataFrame, variables: Sequence[Variable], values: DataFrame, hierarchy: Hierarchy, level: str
 ) -> DataFrame:
-    """Split ``sources`` in proportion to one variable's raw ``values``, whatever proxies they name. Null weighs 0."""
+    """Split ``totals`` in proportion to one variable's raw ``values`` at ``level``, whatever proxies they name.
+
+    A null value weighs 0, and nothing is truncated.
+    """
     proxy = Proxy(id=0, confidence=None, status=EQUATION)
     assigned = F.lit(proxy.id).cast("long")
     weights = values.withColumns({"proxy_detail_id": assigned, "weight": F.coalesce("value", F.lit(0.0))})
-    receivers = Receivers(hierarchy, weights, [proxy], [source_level], [target_level])
-    return Allocation(with_targets(sources.withColumn("proxy_detail_id", assigned), [target_level]), [], receivers).spread()
+    sources = Sources.profile(with_targets(totals.withColumn("proxy_detail_id", assigned), [level]), variables, [proxy])
+    return Allocation(sources, hierarchy, weights).spread(whole_counts=False)
 
 
-def allocate_stepwise(
-    sources: DataFrame, weights: DataFrame, hierarchy: Hierarchy, proxies: Sequence[Proxy]
-) -> DataFrame:
-    """Split ``sources`` one level at a time, each from the result above it, so that all levels agree."""
+def allocate_stepwise(located: DataFrame, weights: DataFrame, hierarchy: Hierarchy, catalog: Catalog) -> DataFrame:
+    """Split fact rows one level at a time, each from the result above it, so that all levels agree."""
     steps: list[DataFrame] = []
     for level, target in itertools.pairwise(model.LEVELS):
-        arriving = union_all([sources.where(F.col("resolution") == level), *steps[-1:]])
-        receivers = Receivers(hierarchy, weights, proxies, [level], [target])
-        step = Allocation(with_targets(arriving, [target]), [], receivers).spread().select(sources.columns)
+        arriving = union_all([located.where(F.col("resolution") == level), *steps[-1:]])
+        sources = Sources.profile(with_targets(arriving, [target]), catalog.variables, catalog.proxies)
+        step = Allocation(sources, hierarchy, weights).spread(whole_counts=False).select(located.columns)
         steps.append(step if target == model.LAU else materialize(step))
     return union_all(steps)

@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regiscale.functions.numeric import non_negative
 from regiscale.model import LAU
 from regiscale.operators.hierarchy import PARENT, Hierarchy, as_parents, with_parents
-from regiscale.operators.ordering import cut_into_ranges, with_positions
+from regiscale.operators.ordering import with_positions
 
 # Holds any 64-bit count, and the product of two of them is still exact.
 _EXACT = "decimal(19,0)"
 
 
-def apportion(totals: DataFrame, weights: DataFrame, hierarchy: Hierarchy) -> DataFrame:
+def apportion(totals: DataFrame, weights: DataFrame, hierarchy: Hierarchy, levels: Sequence[str]) -> DataFrame:
     """Give each municipality a whole ``amount`` of each total above it, so that the amounts add up exactly.
 
-    ``totals`` has one located value per region, variable and year, and ``weights`` one per municipality; both are
-    cut to whole numbers. Each municipality gets the whole part of its quota, and the units left over go to the
-    largest remainders, ties to the smallest code. Where all weights are 0, all count alike.
+    ``totals`` has one located value per region of ``levels``, variable and year, and ``weights`` one per municipality;
+    both are cut to whole numbers. Each municipality gets the whole part of its quota, and the units left over go to
+    the largest remainders, ties to the smallest code. Where all weights are 0, all count alike.
     """
     weight = non_negative("value").cast("long").cast(_EXACT).alias("weight")
     municipalities = hierarchy.at(LAU).join(weights.select("region_id", "value"), "region_id", "left")
-    receivers = with_parents(municipalities.select("region_code", "resolution", weight))
+    receivers = with_parents(municipalities.select("region_code", "resolution", weight), levels)
     weighed = receivers.groupBy(*PARENT).agg(F.sum("weight").alias("total_weight"), F.count("*").alias("receivers"))
     source = [*PARENT, "var_detail_id", "year"]
     sources = as_parents(totals.dropna(subset="value")).select(*source, F.col("value").cast("long").alias("total"))
@@ -31,12 +33,11 @@ def apportion(totals: DataFrame, weights: DataFrame, hierarchy: Hierarchy) -> Da
     is_even = F.col("total_weight") == 0
     claim = F.abs(F.col("total").cast(_EXACT)) * F.when(is_even, 1).otherwise(F.col("weight"))
     divisor = F.when(is_even, F.col("receivers")).otherwise(F.col("total_weight"))
-    quotas = hierarchy.fan_out(receivers, sources.join(weighed, list(PARENT)), PARENT).select(
-        *source, "region_code", "total", F.call_function("div", claim, divisor).alias("whole"), (claim % divisor).alias("rest")
-    )
+    pairs = hierarchy.fan_out(sources.join(weighed, list(PARENT)), receivers, PARENT, [LAU])
+    whole, rest = F.call_function("div", claim, divisor).alias("whole"), (claim % divisor).alias("rest")
+    quotas = pairs.select(*source, "region_code", "total", whole, rest)
 
-    order = [F.desc("rest"), "region_code"]
-    queue = with_positions(cut_into_ranges(quotas, *source, *order), source, order, sums=["whole"])
-    gets_one_more = F.col("before") < F.abs("total") - F.col("group_whole")
+    queue = with_positions(quotas, source, [F.desc("rest"), "region_code"], summed="whole")
+    gets_one_more = F.col("before") < F.abs("total") - F.col("group_sum")
     amount = (F.col("whole") + gets_one_more.cast("long")) * F.signum("total").cast("long")
     return queue.select("region_code", "var_detail_id", "year", amount.alias("amount"))

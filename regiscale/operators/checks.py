@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regiscale import model
-from regiscale.catalog import Catalog, each_variable, of_variables, per_variable
-from regiscale.functions.codes import code_at, country_of
+from regiscale.catalog import Catalog, Variable, each_variable, of_variables, per_variable
+from regiscale.functions.codes import country_of, parent_code
 from regiscale.operators.hierarchy import Hierarchy
-from regiscale.operators.ordering import exact_medians
+from regiscale.operators.ordering import country_medians
 from regiscale.operators.rollup import combined_value
 from regiscale.operators.staging import is_on_grid
 from regiscale.sources.schemas import SCENARIO_KEY
@@ -19,6 +21,7 @@ from regiscale.sources.small import small_frame
 # Roll-ups are rounded to five decimals, and long sums carry a little noise.
 ABSOLUTE_TOLERANCE = 0.00001
 RELATIVE_TOLERANCE = 1e-9
+_BYTES_PER_STATISTIC = 80
 
 
 def reconcile(facts: DataFrame, hierarchy: Hierarchy, catalog: Catalog) -> DataFrame:
@@ -38,17 +41,18 @@ def reconcile(facts: DataFrame, hierarchy: Hierarchy, catalog: Catalog) -> DataF
     schema = "native_level string, resolution string, parent_level string, child_level string, is_parent boolean"
     is_parent, is_pooled = F.col("is_parent"), of_variables(v for v in variables if v.family == model.COLLECTED)
     parent_value, children_value = F.col("parent_value"), F.col("children_value")
+    tolerance = ABSOLUTE_TOLERANCE + RELATIVE_TOLERANCE * F.abs(parent_value)
     status = (
         F.when(parent_value.isNull(), "no_parent")
         .when(children_value.isNull(), "no_children")
-        .when(F.abs(parent_value - children_value) <= ABSOLUTE_TOLERANCE + RELATIVE_TOLERANCE * F.abs(parent_value), "ok")
+        .when(F.abs(parent_value - children_value) <= tolerance, "ok")
         .otherwise("mismatch")
     )
     return (
         hierarchy.locate(facts.where(is_on_grid(variables)))
         .withColumn("native_level", per_variable(variables, catalog.native_level, "string"))
         .join(F.broadcast(small_frame(facts.sparkSession, roles, schema)), ["native_level", "resolution"])
-        .withColumn("parent_code", F.when(is_parent, F.col("region_code")).otherwise(code_at(F.col("parent_level"))))
+        .withColumn("parent_code", F.when(is_parent, F.col("region_code")).otherwise(parent_code()))
         .withColumn("year", F.when(~is_pooled, F.col("year")))
         .groupBy("parent_code", "child_level", "var_detail_id", *SCENARIO_KEY)
         .agg(
@@ -112,13 +116,16 @@ def differences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def outliers(values: DataFrame, hierarchy: Hierarchy, threshold: float) -> DataFrame:
+def outliers(values: DataFrame, hierarchy: Hierarchy, variables: Sequence[Variable], threshold: float) -> DataFrame:
     """The values more than ``threshold`` median absolute deviations from the median of their country and variable."""
-    group = ["country", "var_detail_id"]
-    known = materialize(values.dropna(subset="value").select("region_id", "region_code", "var_detail_id", "value"))
-    medians = exact_medians(known.select("*", country_of()), group, F.col("value"), "region_id")
-    centred = materialize(hierarchy.join_countries(known, medians, ["var_detail_id"]))
+    size = len(variables) * _BYTES_PER_STATISTIC
+
+    def with_statistic(rows: DataFrame, statistic: DataFrame) -> DataFrame:
+        return hierarchy.join_countries(rows, statistic, ["var_detail_id"], bytes_per_country=size).drop("country")
+
+    known = materialize(values.dropna(subset="value").select("region_code", "var_detail_id", "value"))
+    centred = with_statistic(known, materialize(country_medians(known, F.col("value"), hierarchy, size)))
     deviation = F.col("value") - F.col("median")
-    spreads = exact_medians(centred, group, F.abs(deviation), "region_id").withColumnRenamed("median", "mad")
-    scored = hierarchy.join_countries(centred.drop("country"), spreads, ["var_detail_id"])
-    return scored.withColumn("score", F.round(F.try_divide(deviation, "mad"), 6)).where(F.abs("score") > threshold)
+    spreads = country_medians(centred, F.abs(deviation), hierarchy, size).withColumnRenamed("median", "mad")
+    scored = with_statistic(centred, spreads).withColumn("score", F.round(F.try_divide(deviation, "mad"), 6))
+    return scored.where(F.abs("score") > threshold)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regiscale.catalog import Variable, each_variable
-from regiscale.functions.mapping import map_values
+from regiscale.functions.lookups import map_values
 from regiscale.model import CODE_LENGTH, LAU
 from regiscale.operators.hierarchy import PARENT, Hierarchy, with_parents
 from regiscale.sources.scratch import materialize

@@ -6,35 +6,27 @@ substring. The region list grows with the data: it is broadcast only after being
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regiscale.functions.codes import code_at
-from regiscale.functions.mapping import map_values
+from regiscale.functions.codes import code_at, country_folder, country_of, folder_name, parent_code
+from regiscale.functions.lookups import is_in, map_values
 from regiscale.model import LAU, LEVELS, NUTS0, PARENT_LEVELS, coarser_than
-from regiscale.operators.skew import MAX_HOT_KEYS, Salt, blocks_for, fits_broadcast, join_on, join_skewed
+from regiscale.operators.census import Census
+from regiscale.operators.skew import Salt, join_on, join_skewed
+from regiscale.sources.schemas import AREA
 
 PLACE = ("region_id", "region_code", "resolution")
 PARENT = ("parent_code", "parent_level")
 
-# How many regions a task serves when each of them receives the rows of many variables and scenarios.
-MIN_REGIONS_PER_TASK = 500
-MAX_REGIONS_PER_TASK = 20_000
-_BLOCKS_PER_TASK = 4
-_BYTES_PER_REGION = 48
-_OTHER_LEVELS = "other"
-
 
 def with_parents(rows: DataFrame, levels: Sequence[str] = PARENT_LEVELS) -> DataFrame:
     """One copy of each row per level in ``levels`` above its own, with ``parent_level`` and ``parent_code``."""
     above = {level: tuple(parent for parent in coarser_than(level) if parent in levels) or None for level in LEVELS}
     copies = rows.withColumn("parent_level", F.explode(map_values("resolution", above, "array<string>")))
-    return copies.withColumn("parent_code", code_at(F.col("parent_level")))
+    return copies.withColumn("parent_code", parent_code())
 
 
 def as_parents(rows: DataFrame) -> DataFrame:
@@ -42,31 +34,37 @@ def as_parents(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"parent_code": F.col("region_code"), "parent_level": F.col("resolution")})
 
 
-@dataclass(frozen=True)
-class _Shape:
-    regions: int
-    bytes_per_level: dict[str, int]
-    largest_parents: dict[str, int]
+def gather_by_area(located: DataFrame) -> DataFrame:
+    """Prepare fact rows for being filed by ``country`` and ``resolution``.
+
+    Rebalancing splits a large area over many tasks and gathers the small ones into few files. Sorting by variable
+    lets the readers of a few variables skip most row groups.
+    """
+    filed = located.withColumns({"country": country_folder(), "resolution": folder_name(F.col("resolution"))})
+    return filed.hint("rebalance", *AREA).sortWithinPartitions(*AREA, "var_detail_id")
 
 
 class Hierarchy:
-    """The listed regions. Their size and their largest parents are measured once, when a join first needs them."""
+    """The listed regions. A row is *located* once it has the ``region_code`` and ``resolution`` of its region."""
 
     def __init__(self, regions: DataFrame):
-        self.regions = regions.select(F.col("id").alias("region_id"), "region_code", "resolution")
+        self.regions = regions.selectExpr("id AS region_id", "region_code", "resolution")
+        self.census = Census(self.regions)
 
     def at(self, *levels: str) -> DataFrame:
         """The regions of ``levels``, or all regions if none is named."""
-        return self.regions.where(F.col("resolution").isin(*levels)) if levels else self.regions
+        return self.regions.where(is_in("resolution", levels)) if levels else self.regions
 
-    def locate(self, rows: DataFrame, levels: Sequence[str] = (), how: str = "inner", by: str = "region_id") -> DataFrame:
+    def locate(
+        self, rows: DataFrame, levels: Sequence[str] = (), how: str = "inner", by: str = "region_id"
+    ) -> DataFrame:
         """Complete ``region_id``, ``region_code`` and ``resolution`` from the id or the code.
 
-        One region may hold much of ``rows``: the regions are broadcast if they are small, and salted otherwise.
+        One region may hold much of ``rows``: the regions are broadcast if they are small, and salted otherwise. A
+        stream cannot be sampled for hot keys, but the size of its batches bounds them.
         """
         regions = self.at(*levels)
-        sizes = self._shape.bytes_per_level
-        if fits_broadcast(regions.sparkSession, sum(sizes.get(level, 0) for level in levels or sizes)):
+        if self.census.fits_broadcast(levels):
             return rows.join(F.broadcast(regions), by, how)
         return rows.join(regions, by, how) if rows.isStreaming else join_skewed(rows, regions, [by], how)
 
@@ -83,64 +81,54 @@ class Hierarchy:
         nullable: Sequence[str] = (),
     ) -> DataFrame:
         """Join rows of regions with rows about their ``parent_code``, spreading large parents over many tasks."""
-        return join_on(children, parents, keys, how, nullable, self._parent_salt)
+        return join_on(children, parents, keys, how, nullable, self.census.parent_salt())
 
     def join_countries(
         self,
         rows: DataFrame,
         countries: DataFrame,
         keys: Sequence[str] = (),
-        how: str = "inner",
         nullable: Sequence[str] = (),
+        bytes_per_country: int | None = None,
     ) -> DataFrame:
-        """Join rows of regions with rows about their ``country`` and further ``keys``."""
+        """Join rows of regions with rows about their ``country`` and further ``keys``.
+
+        If the caller can bound the ``bytes_per_country`` and there are few enough countries, nothing is shuffled.
+        """
+        if bytes_per_country is not None and self.census.countries_fit_broadcast(bytes_per_country):
+            return join_on(rows.select("*", country_of()), F.broadcast(countries), ["country", *keys], "inner", nullable)
         children = rows.withColumn("parent_code", code_at(NUTS0))
         parents = countries.withColumnRenamed("country", "parent_code")
-        joined = self.join_parents(children, parents, ["parent_code", *keys], how, nullable)
+        joined = self.join_parents(children, parents, ["parent_code", *keys], nullable=nullable)
         return joined.withColumnRenamed("parent_code", "country")
 
-    def fan_out(self, children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """``join_parents`` for a result that is far larger than its inputs.
+    def fan_out(
+        self,
+        parents: DataFrame,
+        children: DataFrame,
+        keys: Sequence[str],
+        levels: Sequence[str],
+        busy_parents: Salt | None = None,
+    ) -> DataFrame:
+        """``join_parents`` for children at ``levels``, where the result is far larger than the inputs.
 
-        Adaptive execution sizes tasks by their input and would pack such a join into a few of them, so the number
-        of tasks is fixed by the number of regions instead.
+        Adaptive execution sizes tasks by their input and would pack such a join into a few of them, so the tasks
+        follow the census instead. ``busy_parents`` also splits the parents that have very many rows of their own.
+        Each task's result holds few countries and comes sorted by ``keys``.
         """
-        salt, keys = self._parent_salt, list(keys)
-        if salt is not None:
-            children, parents, keys = salt.deal(children), salt.replicate(parents), [*keys, salt.name]
-        children, parents = (side.repartition(self._tasks, *keys) for side in (children, parents))
-        return children.join(parents.hint("merge"), keys).drop("parent_block")
-
-    @cached_property
-    def _shape(self) -> _Shape:
-        level = F.when(F.col("resolution").isin(*LEVELS), F.col("resolution")).otherwise(_OTHER_LEVELS)
-        groups = F.array(level, *(code_at(parent) for parent in PARENT_LEVELS))
-        sizes = (
-            self.regions.select("region_code", F.posexplode(groups).alias("position", "name"))
-            .groupBy((F.col("position") == 0).alias("is_level"), "name")
-            .agg(F.count("*").alias("regions"), F.sum(F.octet_length("region_code") + _BYTES_PER_REGION).alias("bytes"))
-            .orderBy(F.desc("is_level"), F.desc("regions"))
-            .limit(MAX_HOT_KEYS * len(PARENT_LEVELS))
-            .collect()
-        )
-        return _Shape(
-            regions=sum(group.regions for group in sizes if group.is_level),
-            bytes_per_level={group.name: group.bytes for group in sizes if group.is_level},
-            largest_parents={group.name: group.regions for group in sizes if not group.is_level},
-        )
-
-    @cached_property
-    def _tasks(self) -> int:
-        regions, cores = self._shape.regions, self.regions.sparkSession.sparkContext.defaultParallelism
-        return max(1, min(cores, regions // MIN_REGIONS_PER_TASK), math.ceil(regions / MAX_REGIONS_PER_TASK))
-
-    @cached_property
-    def _parent_salt(self) -> Salt | None:
-        block = max(self._shape.regions / self._tasks, MIN_REGIONS_PER_TASK) / _BLOCKS_PER_TASK
-        crowded = {code: blocks_for(size, block) for code, size in self._shape.largest_parents.items() if size > block}
-        if not crowded:
-            return None
-        return Salt("parent_block", map_values("parent_code", crowded, "int"), F.xxhash64("region_code"))
+        layout = self.census.layout(levels)
+        tasks, task, added = layout.tasks, layout.task, ["task"]
+        if layout.salt:
+            parents, children = layout.salt.replicate(parents), layout.salt.deal(children)
+            added.append(layout.salt.name)
+        if busy_parents:
+            parents, children = busy_parents.deal(parents), busy_parents.replicate(children)
+            tasks, task = max(tasks, *busy_parents.blocks.values()), task + F.col(busy_parents.name)
+            added.append(busy_parents.name)
+        # A key that cannot be null spares both sides a filter that would work the task out a second time.
+        task = F.coalesce((task % tasks).cast("int"), F.lit(0))
+        left, right = (side.withColumn("task", task).repartitionById(tasks, "task") for side in (parents, children))
+        return left.join(right.hint("merge"), [*keys, *added]).drop(*added)
 
 
 def ancestor_ids(hierarchy: Hierarchy) -> DataFrame:

@@ -53,6 +53,16 @@ class Operands:
         )
         return rows.where(of_variables(variables)).groupBy(*keys).agg(F.count("*").alias("operand_rows"), *columns)
 
+    def unpivot(self, variables: Sequence[Variable], *further_kinds: str) -> str:
+        """SQL that turns the columns of ``variables`` back into a row each; its confidence is null if there was none."""
+        fields = {"value": "value", "year": "year", "confidence": "confidence_level_id"} | {k: k for k in further_kinds}
+
+        def entry(variable: Variable) -> str:
+            columns = (f"{self.column(kind, variable.name)} AS {field}" for kind, field in fields.items())
+            return f"struct({variable.id}L AS var_detail_id, {', '.join(columns)})"
+
+        return f"inline(array({', '.join(map(entry, variables))}))"
+
     def all_present(self, names: Iterable[str]) -> str:
         """SQL for whether each of ``names`` has a row, even one without a value. Every row has a confidence."""
         return " AND ".join(f"{self.column('confidence', name)} IS NOT NULL" for name in names)

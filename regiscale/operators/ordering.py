@@ -1,81 +1,102 @@
-"""Exact ranks and medians in groups that are too large for one task.
+"""Exact positions, ranks and medians in groups that are too large for one task.
 
 A window over a whole country or variable would sort it in a single task. Instead the rows are cut into consecutive
-ranges of about equal size. Each range is numbered on its own, and shifted by the size of the ranges before it.
+ranges of about equal size. Each range is numbered on its own, and shifted by the size of the ranges before it. The
+cuts come from a sample, so the numbered rows are stored: everything that reads them must see the same cuts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiscale.functions.codes import country_of
-from regiscale.operators.skew import join_on, join_skewed
+from regiscale.operators.hierarchy import Hierarchy
+from regiscale.operators.skew import join_on
 from regiscale.sources.scratch import materialize
 
+MIN_SKETCH_ACCURACY = 1000
+_BRACKET_IN_RANK_ERRORS = 3
 
-def cut_into_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Add a ``range`` number that never decreases along ``order``.
 
-    The cuts come from a sample, so the result is stored: everything that reads it must see the same cuts.
-    """
-    return materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
-
-
-def with_positions(
-    ranged: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[Column | str],
-    size: Column | None = None,
-    sums: Sequence[str] = (),
-) -> DataFrame:
-    """Add how many rows of the group come ``before`` each row, the ``group_size``, and ``group_<name>`` per sum.
-
-    Within a group, ``order`` must be unique and agree with the ranges. With ``size``, a row stands for that many.
-    """
-    size = F.lit(1) if size is None else size
-    group = Window.partitionBy(*groups)
-    ranges = ranged.groupBy(*groups, "range").agg(F.sum(size).alias("size"), *(F.sum(name).alias(name) for name in sums))
-    offsets = ranges.select(
+def with_positions(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], summed: str) -> DataFrame:
+    """Add how many rows of its group come ``before`` each row in a unique ``order``, and the ``group_sum``."""
+    in_order = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    numbers = {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    numbered = materialize(in_order.withColumns(numbers))
+    ranges = _summarise_ranges(numbered, groups, F.min("serial").alias("first_serial"), F.sum(summed).alias("range_sum"))
+    shifts = ranges.select(
         *groups,
         "range",
-        (F.sum("size").over(group.orderBy("range")) - F.col("size")).alias("offset"),
-        *(F.sum(name).over(group).alias(f"group_{name}") for name in ("size", *sums)),
+        (F.col("offset") - F.col("first_serial")).alias("shift"),
+        F.sum("range_sum").over(Window.partitionBy(*groups)).alias("group_sum"),
     )
-    so_far = Window.partitionBy(*groups, "range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    shifted = join_on(ranged, offsets, [*groups, "range"], nullable=groups)
-    return shifted.withColumn("before", F.col("offset") + F.sum(size).over(so_far) - size).drop("offset")
-
-
-def exact_medians(rows: DataFrame, groups: Sequence[str], value: Column, unique: str) -> DataFrame:
-    """The ``median`` of a non-null ``value`` per group. The column ``unique`` lets equal values span ranges."""
-    ranged = cut_into_ranges(rows.select(*groups, value.alias("ranked"), unique), *groups, "ranked", unique)
-    positioned = with_positions(ranged, groups, ["ranked", unique])
-    is_middle = F.abs(2 * F.col("before") + 1 - F.col("group_size")) <= 1
-    return positioned.where(is_middle).groupBy(*groups).agg(F.avg("ranked").alias("median"))
+    shifted = join_on(numbered, shifts, [*groups, "range"], nullable=groups)
+    return shifted.select(*rows.columns, (F.col("serial") + F.col("shift")).alias("before"), "group_sum")
 
 
 def rank_regions(values: DataFrame) -> DataFrame:
     """Add each value's rank in its country and overall, largest first, and the share of values not above it.
 
-    Ranks are computed once per distinct value, so a value that a third of all regions share costs nothing extra.
+    Equal values share a rank. They may span ranges, so a value that a third of all regions have costs nothing extra.
+    """
+    groups_of = {"overall_rank": ["var_detail_id"], "country_rank": ["var_detail_id", "country"]}
+    in_ranges = values.select("*", country_of()).repartitionByRange("var_detail_id", F.desc("value"), "region_id")
+    within_range = {
+        rank: F.rank().over(Window.partitionBy(*groups, "range").orderBy(F.desc("value")))
+        for rank, groups in groups_of.items()
+    }
+    ranked = numbered = materialize(in_ranges.withColumn("range", F.spark_partition_id()).withColumns(within_range))
+    for rank, groups in groups_of.items():
+        continued = F.when(F.col("value") == F.col("previous_value"), F.col("previous_rank"))
+        ranked = (
+            ranked.join(_rank_shifts(numbered, groups, rank), [*groups, "range"])
+            .withColumn(rank, F.coalesce(continued, F.col("offset") + F.col(rank)))
+            .drop("offset", "previous_value", "previous_rank")
+        )
+    return ranked.withColumn("overall_percentile", F.expr("(overall_rank_among - overall_rank + 1) / overall_rank_among"))
+
+
+def country_medians(rows: DataFrame, value: Column, hierarchy: Hierarchy, bytes_per_country: int) -> DataFrame:
+    """The exact ``median`` of a non-null ``value`` per country and variable, from one row per region and variable.
+
+    A quantile sketch brackets the middle. Moving all other values to the ends of the bracket leaves the median as it
+    is, and leaves few distinct values to be counted. Sketch and bracket grow only with the square root of the number
+    of regions (Munro and Paterson, 1980), and no row is sorted.
     """
-    values = materialize(values.select("*", country_of()))
-    key = ["var_detail_id", "value", "country"]
-    order, count = [F.desc("value"), "country"], F.col("count")
-    tallies = cut_into_ranges(values.groupBy(key).count(), "var_detail_id", F.desc("value"))
-
-    in_country = with_positions(tallies, ["var_detail_id", "country"], order, count)
-    overall = with_positions(tallies, ["var_detail_id"], order, count)
-    larger = F.min("before").over(Window.partitionBy("var_detail_id", "range", "value"))
-    ranks = in_country.select(*key, (F.col("before") + 1).alias("country_rank")).join(
-        overall.select(
-            *key,
-            (larger + 1).alias("overall_rank"),
-            ((F.col("group_size") - larger) / F.col("group_size")).alias("overall_percentile"),
-        ),
-        key,
+    accuracy = max(MIN_SKETCH_ACCURACY, math.isqrt(hierarchy.census.count()))
+    margin = _BRACKET_IN_RANK_ERRORS / accuracy
+    bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("bracket")
+    brackets = rows.groupBy(country_of(), "var_detail_id").agg(bracket)
+    low, high = F.col("bracket")[0], F.col("bracket")[1]
+    holds_middle = 2 * F.greatest(F.count_if(value < low), F.count_if(value > high)) < F.count("*")
+    median = F.when(holds_middle, F.median(F.least(F.greatest(value, low), high)))
+    return (
+        hierarchy.join_countries(rows, brackets, ["var_detail_id"], bytes_per_country=bytes_per_country)
+        .groupBy("country", "var_detail_id")
+        .agg(median.otherwise(F.raise_error("the quantile sketch exceeded its error bound")).alias("median"))
+    )
+
+
+def _summarise_ranges(numbered: DataFrame, groups: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per group and range, with its ``size`` and the ``offset``: the size of the group's earlier ranges."""
+    ranges = numbered.groupBy(*groups, "range").agg(F.count("*").alias("size"), *aggregates)
+    return ranges.withColumn("offset", F.sum("size").over(Window.partitionBy(*groups).orderBy("range")) - F.col("size"))
+
+
+def _rank_shifts(numbered: DataFrame, groups: Sequence[str], rank: str) -> DataFrame:
+    """Per group and range, its ``offset``, and the last value of the range before with that value's true rank."""
+    ranges = _summarise_ranges(numbered, groups, F.min("value").alias("last_value"), F.max(rank).alias("last_rank"))
+    where_it_began = F.min(F.col("offset") + F.col("last_rank")).over(Window.partitionBy(*groups, "last_value"))
+    group = Window.partitionBy(*groups)
+    return ranges.withColumn("last_rank", where_it_began).select(
+        *groups,
+        "range",
+        "offset",
+        F.lag("last_value").over(group.orderBy("range")).alias("previous_value"),
+        F.lag("last_rank").over(group.orderBy("range")).alias("previous_rank"),
+        F.sum("size").over(group).alias(f"{rank}_among"),
     )
-    return join_skewed(values, ranks, key)

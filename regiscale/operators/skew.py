@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiscale.functions.mapping import map_values
+from regiscale.functions.lookups import map_values
 
 ROWS_PER_BLOCK = 200_000
 # Any key beyond the hottest thousand holds less than a thousandth of the rows, and is joined unsalted.
@@ -33,19 +33,28 @@ def blocks_for(size: float, block_size: float) -> int:
 
 @dataclass(frozen=True)
 class Salt:
-    """An extra join key that deals the rows of hot keys out to ``blocks`` tasks; other keys have null ``blocks``."""
+    """An extra join column, ``name``, that deals the rows of each hot key out to its number of ``blocks``.
+
+    ``key`` is SQL for the hash of a row's key, and ``dealt_by`` for a hash that differs between the rows of one key.
+    """
 
     name: str
-    blocks: Column
-    dealt_by: Column
+    key: str
+    blocks: Mapping[int, int]
+    dealt_by: str
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Put each row in one block."""
-        return rows.withColumn(self.name, F.coalesce(F.pmod(self.dealt_by, self.blocks).cast("int"), F.lit(0)))
+        block = F.pmod(F.expr(self.dealt_by), self._blocks_of_key()).cast("int")
+        return rows.withColumn(self.name, F.coalesce(block, F.lit(0)))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Put each row in every block of its key."""
-        return rows.withColumn(self.name, F.explode(F.sequence(F.lit(0), F.coalesce(self.blocks - 1, F.lit(0)))))
+        last = F.coalesce(self._blocks_of_key() - 1, F.lit(0))
+        return rows.withColumn(self.name, F.explode(F.sequence(F.lit(0), last)))
+
+    def _blocks_of_key(self) -> Column:
+        return map_values(self.key, self.blocks, "int")
 
 
 def hot_key_salt(
@@ -59,13 +68,13 @@ def hot_key_salt(
     rows_per_block = rows_per_block or ROWS_PER_BLOCK
     fraction = min(1.0, _SAMPLED_ROWS_PER_BLOCK / rows_per_block)
     sampled_block = rows_per_block * fraction
-    key = F.xxhash64(*keys)
-    counts = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
+    key = f"xxhash64({', '.join(keys)})"
+    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.expr(key)).count()
     hot = counts.where(F.col("count") > sampled_block).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
     if not hot:
         return None
-    blocks = map_values(key, {hashed: blocks_for(count, sampled_block) for hashed, count in hot}, "int")
-    return Salt("hot_key_block", blocks, F.xxhash64(F.spark_partition_id(), *varying))
+    blocks = {hashed: blocks_for(count, sampled_block) for hashed, count in hot}
+    return Salt("hot_key_block", key, blocks, f"xxhash64({', '.join(['spark_partition_id()', *varying])})")
 
 
 def join_on(
@@ -83,8 +92,8 @@ def join_on(
     if not nullable:
         return rows.join(lookup, keys + added, how).drop(*added)
     renamed = {key: f"lookup_{key}" for key in keys + added}
-    same = [F.col(a).eqNullSafe(F.col(b)) if a in nullable else F.col(a) == F.col(b) for a, b in renamed.items()]
-    return rows.join(lookup.withColumnsRenamed(renamed), same, how).drop(*added, *renamed.values())
+    same = " AND ".join(f"{key} {'<=>' if key in nullable else '='} {other}" for key, other in renamed.items())
+    return rows.join(lookup.withColumnsRenamed(renamed), F.expr(same), how).drop(*added, *renamed.values())
 
 
 def join_skewed(

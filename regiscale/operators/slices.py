@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from regiscale import model
 from regiscale.catalog import Catalog, Variable, of_variables
+from regiscale.operators.hierarchy import Hierarchy
 from regiscale.sources.small import small_frame
 
 # Finer data goes first, because its results weight the coarser data. Everything else goes last.
@@ -61,10 +62,16 @@ def drop_variables(facts: DataFrame, variables: Iterable[Variable]) -> DataFrame
     return facts.where(~of_variables(variables))
 
 
-def drop_slices(located: DataFrame, slices: Sequence[Slice]) -> DataFrame:
-    """All rows outside ``slices``. A row without a level, year or pathway is outside any slice that names one."""
-    if not slices:
-        return located
+def drop_slices(facts: DataFrame, hierarchy: Hierarchy, slices: Sequence[Slice]) -> DataFrame:
+    """All rows outside ``slices``. Only the rows of their variables meet the regions; the rest pass straight by."""
+    is_touched = of_variables(piece.variable for piece in slices)
+    levels = sorted({piece.level for piece in slices if piece.level is not None})
+    remaining = outside_slices(hierarchy.locate(facts.where(is_touched), levels, how="left"), slices)
+    return facts.where(~is_touched).unionByName(remaining.select(facts.columns))
+
+
+def outside_slices(located: DataFrame, slices: Sequence[Slice]) -> DataFrame:
+    """``drop_slices`` for located rows. A row without a level, year or pathway is outside any slice that names one."""
     conditions = _in_slice(target_level="resolution", slice_year="year", slice_pathway="pathway")
     return located.join(_slice_table(located, slices), conditions, "left_anti")
 

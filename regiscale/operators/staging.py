@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from regiscale import model
 from regiscale.catalog import Catalog, Variable, of_variables, per_variable
+from regiscale.functions.lookups import is_in
 from regiscale.operators.hierarchy import Hierarchy
 from regiscale.operators.skew import hot_key_salt, join_on
 from regiscale.sources import schemas
@@ -31,10 +32,10 @@ def as_facts(rows: DataFrame, *extra: str) -> DataFrame:
     """The eight fact columns followed by ``extra``. Fact columns that ``rows`` lack are null."""
     present = set(rows.columns)
     columns = (
-        column.name if column.name in present else F.lit(None).cast(column.dataType).alias(column.name)
+        column.name if column.name in present else f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}"
         for column in schemas.SCHEMAS[schemas.FACTS]
     )
-    return rows.select(*columns, *extra)
+    return rows.selectExpr(*columns, *extra)
 
 
 def native_levels(catalog: Catalog, variables: Iterable[Variable]) -> list[str]:
@@ -49,9 +50,18 @@ def is_native(catalog: Catalog, variables: Sequence[Variable]) -> Column:
 
 
 def native_rows(rows: DataFrame, hierarchy: Hierarchy, catalog: Catalog, variables: Sequence[Variable]) -> DataFrame:
-    """The rows of ``variables`` in listed regions of their native level, located. Repeats stay."""
-    located = hierarchy.locate(rows.where(of_variables(variables)), native_levels(catalog, variables))
-    return located.where(is_native(catalog, variables))
+    """The rows of ``variables`` in listed regions of their native level, located. Repeats stay.
+
+    Where the regions are too many to broadcast together, each level is joined apart, so that only the fine ones
+    cost a shuffle.
+    """
+    levels, groups = native_levels(catalog, variables), [variables]
+    if len(levels) > 1 and not hierarchy.census.fits_broadcast(levels):
+        groups = [[variable for variable in variables if catalog.native_level(variable) == level] for level in levels]
+    return union_all(
+        hierarchy.locate(rows.where(of_variables(group)), native_levels(catalog, group)).where(is_native(catalog, group))
+        for group in groups
+    )
 
 
 def native_values(
@@ -77,8 +87,8 @@ def is_on_grid(variables: Sequence[Variable], grid: model.Grid = model.FULL_GRID
         groups.setdefault((variable.grid_years(grid), variable.grid_pathways(grid)), []).append(variable)
     published = F.lit(False)
     for (years, pathways), members in groups.items():
-        in_year = F.lit(True) if years is None else F.col("year").isin(list(years))
-        in_pathway = F.lit(True) if pathways is None else F.col("pathway").isin(list(pathways))
+        in_year = F.lit(True) if years is None else is_in("year", years)
+        in_pathway = F.lit(True) if pathways is None else is_in("pathway", pathways)
         published |= of_variables(members) & in_year & in_pathway
     return published
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from regiscale import model
 from regiscale.catalog import Catalog, Variable, per_variable
-from regiscale.functions.codes import code_at
+from regiscale.functions.codes import parent_code
 from regiscale.functions.numeric import round_rollup
 from regiscale.operators.hierarchy import PARENT, Hierarchy, with_parents
 from regiscale.operators.revisions import apply_revisions
@@ -46,7 +46,7 @@ def revised_totals(
     winners = winners.where(is_native(catalog, variables))
     touched = with_parents(winners).select(key).distinct()
 
-    enclosed = native.withColumn("parent_level", nearest_level).withColumn("parent_code", code_at(nearest_level))
+    enclosed = native.withColumn("parent_level", nearest_level).withColumn("parent_code", parent_code())
     recounted = apply_revisions(hierarchy.join_parents(enclosed, touched, key, "left_semi").drop(*PARENT), winners)
     siblings = stored.where(F.col("parent_level") == nearest_level).join(touched, key, "left_anti")
     # A sibling's total stands in for its rows, so it takes their level and counts toward all their ancestors.

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from regiscale import model
 from regiscale.catalog import Catalog, Proxy, Variable, of_variables
 from regiscale.functions.codes import country_of
-from regiscale.functions.equations import Equation, number_sql
+from regiscale.functions.equations import Equation
+from regiscale.functions.lookups import literal_sql
 from regiscale.operators.hierarchy import PLACE, Hierarchy
 from regiscale.operators.operands import Operands, in_passes
 from regiscale.operators.staging import union_all
 from regiscale.sources.scratch import materialize
 from regiscale.sources.small import small_frame
 
+_BYTES_PER_FIELD = 16
 _PLACE_SCHEMA = "region_id bigint, region_code string, resolution string"
 _NORMALIZED_SCHEMA = (
     f"{_PLACE_SCHEMA}, var_detail_id bigint, value double, normalized double, year int, confidence_level_id int"
@@ -44,13 +46,7 @@ def normalize(located: DataFrame, hierarchy: Hierarchy, variables: Sequence[Vari
     passes = []
     for group in in_passes(variables):
         operands = Operands(group)
-        entries = ", ".join(
-            f"struct({v.id}L AS var_detail_id, {operands.value(v.name)} AS value, "
-            f"{operands.column('normalized', v.name)} AS normalized, {operands.column('year', v.name)} AS year, "
-            f"{operands.column('confidence', v.name)} AS confidence_level_id)"
-            for v in group
-        )
-        long = _normalized_table(located, hierarchy, operands).selectExpr(*PLACE, f"inline(array({entries}))")
+        long = _normalized_table(located, hierarchy, operands).selectExpr(*PLACE, operands.unpivot(group, "normalized"))
         passes.append(long.where(F.col("confidence_level_id").isNotNull()))
     return union_all(passes or [small_frame(located.sparkSession, [], _NORMALIZED_SCHEMA)])
 
@@ -93,7 +89,8 @@ def _normalized_table(located: DataFrame, hierarchy: Hierarchy, operands: Operan
         extremes += [F.expr(f"max({comparable}) AS {largest}"), F.expr(f"min({comparable}) AS {smallest}")]
         normalized.append(f"if({largest} = {smallest}, 0D, try_divide({value}, {largest})) AS {result}")
     scales = table.groupBy(country_of(), "resolution").agg(*extremes)
-    return hierarchy.join_countries(table, scales, ["resolution"]).selectExpr("*", *normalized)
+    size = len(model.LEVELS) * (len(extremes) + 2) * _BYTES_PER_FIELD
+    return hierarchy.join_countries(table, scales, ["resolution"], bytes_per_country=size).selectExpr("*", *normalized)
 
 
 def _weight_entry(proxy: Proxy, operands: Operands) -> str:
@@ -103,7 +100,7 @@ def _weight_entry(proxy: Proxy, operands: Operands) -> str:
     criterion_value = threshold = "double(NULL)"
     if criterion := proxy.criterion:
         criterion_value = f"if({operands.all_present(criterion.equation.operands)}, {result(criterion.equation)}, NULL)"
-        threshold = number_sql(criterion.threshold)
+        threshold = literal_sql(criterion.threshold)
     names = proxy.equation.operands
     return (
         f"struct({proxy.id}L AS proxy_detail_id, {result(proxy.equation)} AS raw_weight, "

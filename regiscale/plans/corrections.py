@@ -6,21 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiscale import model
-from regiscale.functions.codes import country_of
-from regiscale.operators.allocation import ROUTES_SCHEMA
+from regiscale.catalog import Variable, of_variables
+from regiscale.concurrency import run_together
+from regiscale.functions.codes import country_folder, country_of, folder_name
 from regiscale.operators.revisions import apply_revisions, check_revisions, latest_revisions, resolve_keys
-from regiscale.operators.skew import fits_broadcast
+from regiscale.operators.skew import fits_broadcast, join_skewed
 from regiscale.operators.totals import TOTALS_KEY, TOTALS_SCHEMA, revised_totals, totals
 from regiscale.plans.inputs import InputDir, Inputs
 from regiscale.plans.planning import dependencies_of
-from regiscale.plans.release import Scope, run_release
-from regiscale.plans.stages import Stages, routes_of
-from regiscale.session import run_together
+from regiscale.plans.release import Scope, build_release, run_release
+from regiscale.plans.stages import Run
 from regiscale.sources.schemas import REVISIONS, STAGED_COLLECTED
 from regiscale.sources.scratch import materialize
-from regiscale.sources.small import small_frame
+from regiscale.sources.small import collect_small, small_frame
 from regiscale.sources.upserts import UpsertTable
-from regiscale.sources.versions import FIRST_VERSION, OutputDir, Version, output_folder
+from regiscale.sources.versions import FIRST_VERSION, KEPT, OutputDir, Version, output_folder
 
 _BYTES_PER_PAIR = 40
 
@@ -67,7 +67,7 @@ def incremental_rollup(
         old = table.read()
         new = revised_totals(old, native, winners, hierarchy, catalog, variables)
         compared = new.join(old.select(*TOTALS_KEY, F.col("value").alias("old_value")), list(TOTALS_KEY), "left")
-        changes = target.table("changed_totals").write_table(compared)
+        changes = target.table("changed_totals").store(compared)
         table.upsert(changes, batch_id=1)
     return catalog.with_names(hierarchy.listed_parents(changes)).selectExpr(
         "region_code", "var_name", "old_value", "value AS new_value", "confidence_level_id AS new_confidence"
@@ -89,36 +89,33 @@ def rebuild_after_revisions(
     """
     output_dir = output_folder(spark, output_dir).path
     inputs = Inputs(spark, input_dir)
-    scope = Scope(inputs.catalog.variables)
-
-    def build_base() -> Version:
-        with inputs.write(output_dir, base_version, "release", mini=False) as base:
-            run_release(Stages(inputs, base), scope)
-        return base
-
-    with inputs.write(output_dir, version, "rebuild", base_version=base_version) as target:
+    with inputs.write(output_dir, version, "rebuild", by_area=True, base_version=base_version) as target:
 
         def correct() -> tuple[Inputs, DataFrame]:
             winners = _winners(inputs, target)
             corrected = inputs.replacing(STAGED_COLLECTED, _merge(inputs, target, winners))
-            return corrected, materialize(_affected(corrected, winners))
+            affected = target.table("affected").store(_affected(corrected, winners))
+            target.report("redone", inputs.catalog.with_names(affected).select("country", "var_name"))
+            return corrected, affected
 
-        base, (corrected, affected) = run_together(spark, [build_base, correct])
-        target.report("redone", inputs.catalog.with_names(affected).select("country", "var_name"))
-        run_release(_Rebuild(corrected, target, base, affected), scope)
+        base, (corrected, affected) = run_together(spark, [lambda: build_release(inputs, output_dir, base_version), correct])
+        rebuild = _Rebuild(corrected, target, Run(inputs, base), affected)
+        run_together(spark, [lambda: run_release(rebuild, Scope(inputs.catalog.variables)), rebuild.keep_the_rest])
     return target.facts()
 
 
 def _winners(inputs: Inputs, target: Version) -> DataFrame:
     """The correction that counts for each key. Invalid ones go to the quarantine of ``target``."""
     valid, invalid = check_revisions(inputs.read(REVISIONS), inputs.hierarchy, inputs.catalog)
-    actions = [lambda: materialize(latest_revisions(valid)), lambda: target.quarantine("revisions", invalid)]
-    winners, _ = run_together(inputs.spark, actions)
+    winners, _ = run_together(
+        inputs.spark,
+        [lambda: materialize(latest_revisions(valid)), lambda: target.quarantine("revisions").write_table(invalid)],
+    )
     return winners
 
 
 def _merge(inputs: Inputs, target: Version, winners: DataFrame) -> DataFrame:
-    return target.table(STAGED_COLLECTED).write_table(apply_revisions(inputs.read(STAGED_COLLECTED), winners))
+    return target.table(STAGED_COLLECTED).store(apply_revisions(inputs.read(STAGED_COLLECTED), winners))
 
 
 def _affected(corrected: Inputs, winners: DataFrame) -> DataFrame:
@@ -130,33 +127,41 @@ def _affected(corrected: Inputs, winners: DataFrame) -> DataFrame:
     return changed.join(F.broadcast(reach), "corrected_id").select("country", "var_detail_id").distinct()
 
 
-class _Rebuild(Stages):
-    """Stages that compute only the ``affected`` countries and variables, and take the rest from ``base``."""
+class _Rebuild(Run):
+    """A run that computes only the ``affected`` countries and variables, and takes the rest from ``base``."""
 
-    def __init__(self, inputs: Inputs, version: Version, base: Version, affected: DataFrame):
+    def __init__(self, inputs: Inputs, version: Version, base: Run, affected: DataFrame):
         super().__init__(inputs, version)
+        countries = dict(collect_small(affected.groupBy("var_detail_id").count(), "the affected variables"))
         self._base = base
-        self._affected = affected
-        self._is_small = fits_broadcast(inputs.spark, affected.count() * _BYTES_PER_PAIR)
+        self._affected = affected.withColumn("country", folder_name(F.col("country")))
+        self._variables = {variable for variable in inputs.catalog.variables if variable.id in countries}
+        self._is_small = fits_broadcast(inputs.spark, sum(countries.values()) * _BYTES_PER_PAIR)
+
+    def keep_the_rest(self) -> None:
+        self.version.run_stage(KEPT, lambda: self.version.append_facts(KEPT, self._unaffected(self._base.facts())))
+
+    def is_due(self, variable: Variable) -> bool:
+        return variable in self._variables
 
     def due(self, rows: DataFrame) -> DataFrame:
-        return self._match(rows, ["var_detail_id"], "left_semi")
-
-    def in_due_countries(self, rows: DataFrame) -> DataFrame:
-        return self._match(rows, [], "left_semi")
-
-    def store_facts(self, part: str, rows: DataFrame) -> None:
-        carried = self._match(self._base.located_facts([part]), ["var_detail_id"], "left_anti")
-        super().store_facts(part, rows.unionByName(carried.select(rows.columns)))
-
-    def store_routes(self, part: str, routes: DataFrame) -> DataFrame:
-        carried = self._match(routes_of(self._base, part).read_table(ROUTES_SCHEMA), ["var_detail_id"], "left_anti")
-        return self.due(super().store_routes(part, routes.unionByName(carried)))
-
-    def _match(self, rows: DataFrame, keys: list[str], how: str) -> DataFrame:
-        pairs = self._affected.select("country", *keys)
-        if self._is_small:
-            matched = rows.select("*", country_of()).join(F.broadcast(pairs), ["country", *keys], how)
-        else:
-            matched = self.inputs.hierarchy.join_countries(rows, pairs, keys, how)
-        return matched.select(rows.columns)
+        filed = rows if "country" in rows.columns else rows.withColumn("country", country_folder())
+        candidates = filed.where(of_variables(self._variables))
+        return self._match(candidates, ["country", "var_detail_id"], "left_semi").select(rows.columns)
+
+    def in_due_countries(self, filed: DataFrame) -> DataFrame:
+        return self._match(filed, ["country"], "left_semi")
+
+    def facts(self, *parts: str) -> DataFrame:
+        return super().facts(*parts).unionByName(self._unaffected(self._base.facts(*parts)))
+
+    def routes(self) -> DataFrame:
+        filed = self._base.routes().withColumn("country", country_folder("parent_code"))
+        return super().routes().unionByName(self._unaffected(filed).drop("country"))
+
+    def _unaffected(self, filed: DataFrame) -> DataFrame:
+        return self._match(filed, ["country", "var_detail_id"], "left_anti")
+
+    def _match(self, filed: DataFrame, keys: list[str], how: str) -> DataFrame:
+        pairs = self._affected.select(keys)
+        return filed.join(F.broadcast(pairs), keys, how) if self._is_small else join_skewed(filed, pairs, keys, how)

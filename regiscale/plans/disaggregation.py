@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regiscale import model
 from regiscale.catalog import Variable, of_proxies, of_variables
-from regiscale.operators.allocation import allocate_by_values, allocate_stepwise, unallocated
+from regiscale.concurrency import run_together
+from regiscale.operators.allocation import allocate_by_values, allocate_stepwise
 from regiscale.operators.apportionment import apportion
+from regiscale.operators.dependencies import proxies_in_use
 from regiscale.operators.job_log import JobLog
 from regiscale.operators.slices import Slice, disaggregation_jobs, drop_slices, drop_variables, finer_slices
-from regiscale.operators.staging import as_facts, native_values
+from regiscale.operators.staging import as_facts, native_levels, native_values
 from regiscale.plans.inputs import RESIDENTS, InputDir, Inputs
-from regiscale.plans.stages import Stages
-from regiscale.session import run_together
+from regiscale.plans.stages import ALLOCATED, Run
+from regiscale.plans.waves import Waves
 from regiscale.sources.schemas import FACT_COLUMNS, JOB_LOG, OBSERVATION_COLUMNS, STAGED_COLLECTED, STAGED_PATHWAYS
 from regiscale.sources.scratch import materialize
 from regiscale.sources.versions import FIRST_VERSION, KEPT, OutputDir, Version
@@ -38,8 +40,8 @@ def disaggregate_to_level(
         raise ValueError(f"level must be one of {', '.join(model.TARGET_LEVELS)}, not {level!r}")
     inputs = Inputs(spark, input_dir)
     with inputs.write(output_dir, version, "disaggregate", level=level) as target:
-        parts = _replace_slices(inputs, target, finer_slices(inputs.catalog, inputs.catalog.variables, [level]), [level])
-    return target.located_facts(parts).select(*FACT_COLUMNS, "is_bad_proxy")
+        _replace_slices(inputs, target, finer_slices(inputs.catalog, inputs.catalog.variables, [level]), [level])
+    return target.stored_facts(ALLOCATED).select(*FACT_COLUMNS, "is_bad_proxy")
 
 
 def disaggregate_to_nuts1(
@@ -103,7 +105,7 @@ def refresh_pathway_variable(
     if not variables:
         raise ValueError(f"the catalog lists no pathway variable called {var_name!r}")
     reloaded = as_facts(inputs.read(STAGED_PATHWAYS).where(of_variables(variables)))
-    unsplit = inputs.hierarchy.locate(drop_variables(inputs.facts, variables).unionByName(reloaded), how="left")
+    unsplit = drop_variables(inputs.facts, variables).unionByName(reloaded)
     with inputs.write(output_dir, version, "refresh", var_name=var_name) as target:
         run_together(
             spark,
@@ -145,8 +147,8 @@ def allocate_by_residents(spark: SparkSession, input_dir: InputDir, by: str = RE
     This needs neither a proxy catalog nor an earlier release.
     """
     inputs = Inputs(spark, input_dir)
-    totals = inputs.native(inputs.catalog.collected_at(model.NUTS3, method=model.SUM))
-    rows = allocate_by_values(totals, inputs.municipal_values(by), inputs.hierarchy, model.NUTS3, model.LAU)
+    additive = inputs.catalog.collected_at(model.NUTS3, method=model.SUM)
+    rows = allocate_by_values(inputs.native(additive), additive, inputs.municipal_values(by), inputs.hierarchy, model.LAU)
     columns = ("region_code", "var_name", "year", "value", "confidence_level_id", "is_bad_proxy")
     return inputs.catalog.with_names(rows).select(*columns)
 
@@ -157,34 +159,33 @@ def allocate_whole_counts(spark: SparkSession, input_dir: InputDir, by: str = RE
     catalog = inputs.catalog
     counts = [variable for variable in catalog.collected_at(*model.PARENT_LEVELS) if variable.is_count]
     totals = native_values(inputs.read(STAGED_COLLECTED), inputs.hierarchy, catalog, counts, per=["year"])
-    amounts = apportion(totals, inputs.municipal_values(by), inputs.hierarchy)
+    amounts = apportion(totals, inputs.municipal_values(by), inputs.hierarchy, native_levels(catalog, counts))
     return catalog.with_names(amounts).select("region_code", "var_name", "year", "amount")
 
 
 def stepwise_disaggregation(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """Split collected values one level at a time, so that each region equals the sum of the regions beneath it."""
     inputs = Inputs(spark, input_dir)
-    sources = inputs.sources(inputs.catalog.of_family(model.COLLECTED))
-    equations = inputs.equations_of(sources)
-    split = sources.where(of_proxies(equations))
-    weights = materialize(inputs.stored_weights(equations))
-    return allocate_stepwise(split, weights, inputs.hierarchy, equations).select(*OBSERVATION_COLUMNS)
+    catalog = inputs.catalog
+    split = materialize(inputs.sources(catalog.of_family(model.COLLECTED)).where(of_proxies(catalog.equation_proxies)))
+    in_use = {proxy for named in proxies_in_use(split, catalog.equation_proxies).values() for proxy in named}
+    weights = materialize(inputs.stored_weights([proxy for proxy in catalog.proxies if proxy in in_use]))
+    return allocate_stepwise(split, weights, inputs.hierarchy, catalog).select(*OBSERVATION_COLUMNS)
+
 
+def _replace_slices(inputs: Inputs, target: Version, slices: Sequence[Slice], levels: Sequence[str]) -> None:
+    """Fill ``target`` with the stored facts outside ``slices``, and with fresh rows for them."""
+    waves = Waves(Run(inputs, target), slices, levels)
 
-def _replace_slices(inputs: Inputs, target: Version, slices: Sequence[Slice], levels: Sequence[str]) -> list[str]:
-    """Fill ``target`` with the stored facts outside ``slices`` and fresh rows for them. Returns the fresh parts."""
+    def disaggregate() -> None:
+        waves.prepare()
+        waves.allocate(inputs.facts)
+        waves.report()
 
     def keep_the_rest() -> None:
-        target.append_facts(KEPT, drop_slices(inputs.hierarchy.locate(inputs.facts, how="left"), slices))
+        target.append_facts(KEPT, drop_slices(inputs.facts, inputs.hierarchy, slices))
 
-    parts, _ = run_together(
-        inputs.spark,
-        [
-            lambda: Stages(inputs, target).disaggregate(slices, levels, inputs.stored_operands),
-            lambda: target.run_stage(KEPT, keep_the_rest),
-        ],
-    )
-    return parts
+    run_together(inputs.spark, [disaggregate, lambda: target.run_stage(KEPT, keep_the_rest)])
 
 
 def _allocate_families(inputs: Inputs, families: Sequence[str], output_dir: OutputDir, version: str) -> DataFrame:
@@ -196,5 +197,5 @@ def _allocate(inputs: Inputs, target: Version, variables: Sequence[Variable]) ->
     """The rows of ``variables`` at all finer levels. Sources that reach nobody go to the quarantine of ``target``."""
     allocation = inputs.allocation(variables)
     routes = materialize(allocation.routes())
-    target.quarantine("sources", unallocated(routes, inputs.hierarchy, inputs.catalog))
+    target.quarantine("sources").write_table(allocation.unallocated(inputs.catalog, routes))
     return allocation.spread(routes)

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from regiscale import model
 from regiscale.catalog import Variable
+from regiscale.concurrency import run_together
 from regiscale.functions.codes import code_at
 from regiscale.functions.numeric import non_negative
 from regiscale.learning.features import Scaling
 from regiscale.learning.imputation import held_out_error, predict_out_of_fold
-from regiscale.learning.least_squares import moments_by_target
+from regiscale.learning.least_squares import moments_by
 from regiscale.learning.shares import ShareModel
 from regiscale.learning.suggestions import Suggestion, profile_candidates, proxy_trouble, suggest
-from regiscale.operators.allocation import Allocation, Receivers, with_targets
+from regiscale.operators.allocation import Allocation, Sources, with_targets
 from regiscale.operators.balancing import SECTORS, balance, largest_gaps
 from regiscale.operators.gaps import fill_from_ancestors
 from regiscale.operators.hierarchy import PARENT, as_parents
@@ -26,7 +27,6 @@ from regiscale.operators.rollup import sum_beneath
 from regiscale.operators.shaping import widen
 from regiscale.operators.weights import normalize
 from regiscale.plans.inputs import InputDir, Inputs
-from regiscale.session import run_together
 from regiscale.sources.scratch import materialize
 from regiscale.sources.small import collect_small, small_frame
 from regiscale.sources.versions import FIRST_VERSION, OutputDir
@@ -98,7 +98,7 @@ def impute_missing_values(
     municipalities = materialize(inputs.hierarchy.at(model.LAU).join(wide, "region_id", "left"))
     features = Scaling.fit(municipalities, len(others)).features()
     rows = municipalities.select("region_code", features, F.col("values")[len(others)].alias("observed"))
-    predictions = predict_out_of_fold(materialize(rows), len(others))
+    predictions = predict_out_of_fold(rows, len(others))
     with inputs.write(output_dir, version, "impute", var_name=var_name) as target:
         error = held_out_error(predictions)
         log.info("held-out error of %s: %s", var_name, error)
@@ -122,7 +122,7 @@ def learn_proxy_weights(
     inputs = Inputs(spark, input_dir)
     targets = inputs.catalog.collected_at(model.NUTS3, method=model.SUM)
     observations = _with_sums(inputs, inputs.values(targets), inputs.municipal_values(*candidates), candidates)
-    moments = moments_by_target(observations)
+    moments = moments_by("var_detail_id", observations, len(candidates))
     records = (
         (variable.name, candidate, coefficient, moments[variable.id].observations)
         for variable in targets
@@ -131,7 +131,7 @@ def learn_proxy_weights(
     )
     schema = "target_name string, candidate_name string, coefficient double, training_regions bigint"
     with inputs.write(output_dir, version, "learn proxy weights", candidates=list(candidates)) as target:
-        return target.table("proxy_coefficients").write_table(small_frame(spark, records, schema))
+        return target.table("proxy_coefficients").store(small_frame(spark, records, schema))
 
 
 def learned_disaggregation(
@@ -188,7 +188,7 @@ def suggest_proxy_equations(spark: SparkSession, input_dir: InputDir) -> DataFra
     sources = inputs.sources(troubled)
     sizes = sources.groupBy("region_code", "resolution", "var_detail_id").agg(F.avg(F.abs("value")).alias("value"))
     observations = _with_sums(inputs, sizes, normalized, [candidate.name for candidate in candidates])
-    moments = moments_by_target(observations)
+    moments = moments_by("var_detail_id", observations, len(candidates))
     proposals = {variable: suggest(variable, candidates, moments.get(variable.id)) for variable in troubled}
 
     records = ((v.id, v.name, *trouble[v.id], *astuple(proposal)) for v, proposal in proposals.items())
@@ -212,6 +212,6 @@ def _with_sums(inputs: Inputs, targets: DataFrame, municipal: DataFrame, names:
 def _try_out(inputs: Inputs, proposals: dict[Variable, Suggestion]) -> DataFrame:
     """The trouble that remains when all sources of each variable use its proposal, listed under the variable's id."""
     proxies = [inputs.catalog.interpret_proxy(v.id, s.equation, s.confidence, s.criterion) for v, s in proposals.items()]
-    sources = inputs.sources(proposals).withColumn("proxy_detail_id", F.col("var_detail_id"))
-    receivers = Receivers(inputs.hierarchy, inputs.stored_weights([proxy for proxy in proxies if proxy.equation]), proxies)
-    return proxy_trouble(Allocation(with_targets(sources), list(proposals), receivers).routes())
+    rows = with_targets(inputs.sources(proposals).withColumn("proxy_detail_id", F.col("var_detail_id")))
+    sources = Sources.profile(rows, proposals, proxies)
+    return proxy_trouble(Allocation(sources, inputs.hierarchy, inputs.stored_weights(sources.equations)).routes())

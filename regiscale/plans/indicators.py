@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from regiscale import model
 from regiscale.catalog import Variable
-from regiscale.model import DERIVED
+from regiscale.concurrency import run_together
 from regiscale.operators.slices import drop_variables
 from regiscale.operators.stored_sql import statement_rows
 from regiscale.plans.inputs import InputDir, Inputs
-from regiscale.plans.stages import Stages
-from regiscale.session import child_session, run_together
+from regiscale.plans.stages import DERIVED, Run, derive
+from regiscale.session import child_session
 from regiscale.sources.schemas import FACTS, VARIABLES
 from regiscale.sources.versions import FIRST_VERSION, KEPT, OutputDir, Version
 
-log = logging.getLogger(__name__)
-
 # SQLSTATE classes that blame the statement or its data rather than the cluster.
 _STATEMENT_FAULTS = ("0A", "21", "22", "42", "P0")
 
@@ -35,16 +33,16 @@ def derive_indicators(
     are malformed, name an unlisted variable or lie on a cycle.
     """
     inputs = Inputs(spark, input_dir)
-    derived = inputs.catalog.of_family(DERIVED)
+    derived = inputs.catalog.of_family(model.DERIVED)
     with inputs.write(output_dir, version, "derive") as target:
-        parts, _ = run_together(
+        run_together(
             spark,
             [
-                lambda: Stages(inputs, target).derive(inputs.facts, derived),
+                lambda: derive(Run(inputs, target), inputs.facts, derived),
                 lambda: target.append_facts(KEPT, drop_variables(inputs.facts, derived)),
             ],
         )
-    return target.facts(parts)
+    return target.facts(DERIVED)
 
 
 def derive_with_stored_sql(
@@ -59,19 +57,13 @@ def derive_with_stored_sql(
     inputs = Inputs(session, input_dir)
     for table in (FACTS, VARIABLES):
         inputs.read(table).createTempView(table)
-    derived = inputs.catalog.of_family(DERIVED)
+    derived = inputs.catalog.of_family(model.DERIVED)
     with inputs.write(output_dir, version, "derive with stored SQL") as target:
         keep_the_rest = partial(target.append_facts, KEPT, drop_variables(inputs.facts, derived))
         _, *errors = run_together(session, [keep_the_rest, *(partial(_run, session, target, v) for v in derived)])
-        failed = {variable: error for variable, error in zip(derived, errors, strict=True) if error}
-        for variable, error in failed.items():
-            log.warning("the statement of %s failed: %s", variable.name, error)
-        target.report("failed_statements", [{"var_name": v.name, "error": error} for v, error in failed.items()])
-    return target.in_session(spark).facts([_part(variable) for variable in derived if variable not in failed])
-
-
-def _part(variable: Variable) -> str:
-    return f"statement_{variable.id}"
+        outcomes = zip(derived, errors, strict=True)
+        target.warn("failed_statements", [{"var_name": v.name, "error": error} for v, error in outcomes if error])
+    return target.in_session(spark).facts(DERIVED)
 
 
 def _run(session: SparkSession, target: Version, variable: Variable) -> str | None:
@@ -79,7 +71,7 @@ def _run(session: SparkSession, target: Version, variable: Variable) -> str | No
     if variable.statement is None:
         return "no statement is stored"
     try:
-        target.append_facts(_part(variable), statement_rows(session, variable))
+        target.append_facts(f"{DERIVED}_variable_{variable.id}", statement_rows(session, variable))
     except PySparkException as error:
         if not (error.getSqlState() or _STATEMENT_FAULTS[0]).startswith(_STATEMENT_FAULTS):
             raise

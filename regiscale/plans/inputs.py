@@ -5,24 +5,16 @@ from __future__ import annotations
 import copy
 from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
-from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from regiscale import model
 from regiscale.catalog import Catalog, Proxy, Variable
-from regiscale.operators.allocation import Allocation, Receivers, proxies_in_use, with_targets
+from regiscale.concurrency import computed_once
+from regiscale.operators.allocation import Allocation, Sources, with_targets
 from regiscale.operators.hierarchy import Hierarchy
-from regiscale.operators.staging import (
-    STAGED_TABLE_OF,
-    as_facts,
-    is_on_grid,
-    native_levels,
-    native_rows,
-    native_values,
-    union_all,
-)
+from regiscale.operators.staging import STAGED_TABLE_OF, as_facts, is_on_grid, native_rows, native_values, union_all
 from regiscale.operators.weights import operand_rows, operand_variables, weigh
 from regiscale.sources import schemas
 from regiscale.sources.database import Database, DatabaseTables
@@ -56,7 +48,7 @@ class Inputs:
         changed._frames = {**self._frames, table: rows}
         return changed
 
-    @cached_property
+    @computed_once
     def hierarchy(self) -> Hierarchy:
         return Hierarchy(self.read(schemas.REGIONS))
 
@@ -99,23 +91,16 @@ class Inputs:
         operands = self.stored_operands(operand_variables(self.catalog, proxies), levels)
         return weigh(operands, self.hierarchy, self.catalog, proxies)
 
-    def equations_of(self, sources: DataFrame) -> list[Proxy]:
-        """The equation proxies that ``sources`` name. Weighing only these saves most of the work."""
-        proxies = self.catalog.equation_proxies
-        in_use = {proxy for named in proxies_in_use(sources, proxies).values() for proxy in named}
-        return [proxy for proxy in proxies if proxy in in_use]
-
     def allocation(self, variables: Sequence[Variable], levels: Sequence[str] = model.TARGET_LEVELS) -> Allocation:
         """The allocation of the sources of ``variables`` to ``levels``, against the proxies already stored."""
-        sources = self.sources(variables)
-        weights, proxies = None, []
-        if any(variable.family not in model.CLIMATE for variable in variables):
-            weights = materialize(self.stored_weights(self.equations_of(sources), levels))
-            proxies = self.catalog.proxies
-        receivers = Receivers(self.hierarchy, weights, proxies, native_levels(self.catalog, variables), levels)
-        return Allocation(with_targets(sources, levels), variables, receivers)
-
-    def write(self, output_dir: OutputDir, version: str, job: str, **settings: Any) -> AbstractContextManager[Version]:
+        proxies = [] if all(variable.family in model.CLIMATE for variable in variables) else self.catalog.proxies
+        sources = Sources.profile(materialize(with_targets(self.sources(variables), levels)), variables, proxies)
+        weights = materialize(self.stored_weights(sources.equations, levels)) if sources.equations else None
+        return Allocation(sources, self.hierarchy, weights)
+
+    def write(
+        self, output_dir: OutputDir, version: str, job: str, by_area: bool = False, **settings: Any
+    ) -> AbstractContextManager[Version]:
         """Start the version that ``job`` makes from these inputs, or continue it after a stop."""
         folder = output_folder(self.spark, output_dir) / version
-        return write_version(folder, {"job": job, "input": str(self.tables), **settings})
+        return write_version(folder, {"job": job, "input": str(self.tables), **settings}, by_area)

@@ -29,7 +29,7 @@ def clear_failed_slices(
     inputs = Inputs(spark, input_dir)
     failed = JobLog(inputs.read(JOB_LOG), inputs.catalog).failed
     with inputs.write(output_dir, version, "clear failed slices") as target:
-        target.append_facts(KEPT, drop_slices(inputs.hierarchy.locate(inputs.facts, how="left"), failed))
+        target.append_facts(KEPT, drop_slices(inputs.facts, inputs.hierarchy, failed))
     return target.facts()
 
 
@@ -68,7 +68,7 @@ def compact_fact_table(
     """
     inputs = Inputs(spark, input_dir)
     with inputs.write(output_dir, version, "compact") as target:
-        return target.table(FACTS).write_table(compact(inputs.facts))
+        return target.table(FACTS).store(compact(inputs.facts))
 
 
 def _purge(inputs: Inputs, variables: Sequence[Variable], output_dir: OutputDir, version: str) -> DataFrame:

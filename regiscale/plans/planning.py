@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from regiscale import model
 from regiscale.catalog import of_variables
-from regiscale.operators.allocation import proxies_in_use
-from regiscale.operators.dependencies import Dependencies
+from regiscale.operators.dependencies import Dependencies, proxies_in_use
 from regiscale.operators.skew import join_on
 from regiscale.operators.slices import disaggregation_jobs, wave_of
 from regiscale.plans.inputs import InputDir, Inputs

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +14,12 @@ from regiscale.operators.rollup import sum_beneath
 from regiscale.operators.staging import union_all
 from regiscale.operators.weights import normalize, operand_variables
 from regiscale.plans.inputs import InputDir, Inputs
-from regiscale.plans.stages import report_equal_splits
+from regiscale.plans.waves import report_equal_splits
 from regiscale.sources.schemas import STAGED_COLLECTED, STAGED_PATHWAYS
 from regiscale.sources.scratch import materialize
 from regiscale.sources.small import small_frame
 from regiscale.sources.versions import FIRST_VERSION, OutputDir
 
-log = logging.getLogger(__name__)
-
 
 def validate_proxy_catalog(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """Check every proxy entry, and show its operands and how many staged rows depend on it."""
@@ -57,10 +53,8 @@ def proxy_weights(
     """
     inputs = Inputs(spark, input_dir)
     unusable = [{"proxy_detail_id": p.id, "problem": p.status} for p in inputs.catalog.proxies if not p.is_usable]
-    if unusable:
-        log.warning("unusable proxies: %s", unusable)
     with inputs.write(output_dir, version, "proxy weights") as target:
-        target.report("unusable_proxies", unusable)
+        target.warn("unusable_proxies", unusable)
     columns = ("proxy_detail_id", "region_id", "raw_weight", "criterion_value", "weight", "year", "confidence_level_id")
     return inputs.stored_weights(inputs.catalog.equation_proxies).select(*columns)
 

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiscale import model
-from regiscale.operators.allocation import unallocated
+from regiscale.concurrency import run_together
 from regiscale.operators.checks import coverage, differences, outliers, reconcile
 from regiscale.operators.hierarchy import hierarchy_gaps
 from regiscale.operators.staging import native_rows, with_faults
 from regiscale.plans.inputs import InputDir, Inputs
-from regiscale.session import run_together
 from regiscale.sources.schemas import SCENARIO_KEY, SCHEMAS, STAGED_TABLES, check_schema
 from regiscale.sources.scratch import materialize
 from regiscale.sources.versions import FIRST_VERSION, OutputDir
@@ -34,11 +33,11 @@ def validate_staged_rows(
         checked = materialize(with_faults(staged, inputs.hierarchy, inputs.catalog))
         is_faulty = F.col("reason").isNotNull()
 
-        def accept(name: str) -> DataFrame:
+        def accept(name: str) -> None:
             rows = checked.where(~is_faulty & (F.col("source_table") == name))
-            return target.table(name).write_table(rows.select(SCHEMAS[name].names))
+            target.table(name).write_table(rows.select(SCHEMAS[name].names))
 
-        set_aside = partial(target.quarantine, "staged_rows", checked.where(is_faulty))
+        set_aside = partial(target.quarantine("staged_rows").store, checked.where(is_faulty))
         faulty, *_ = run_together(spark, [set_aside, *(partial(accept, name) for name in STAGED_TABLES)])
     return faulty
 
@@ -58,7 +57,7 @@ def unallocated_sources(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     It may have no proxy or an unusable one, no region of that level beneath it, or none that has a weight.
     """
     inputs = Inputs(spark, input_dir)
-    return unallocated(inputs.allocation(inputs.catalog.variables).routes(), inputs.hierarchy, inputs.catalog)
+    return inputs.allocation(inputs.catalog.variables).unallocated(inputs.catalog)
 
 
 def outlier_values(spark: SparkSession, input_dir: InputDir, threshold: float = 10.0) -> DataFrame:
@@ -67,7 +66,8 @@ def outlier_values(spark: SparkSession, input_dir: InputDir, threshold: float =
     Proxies are scaled by their maximum, so one mistyped value distorts the weights of a whole country.
     """
     inputs = Inputs(spark, input_dir)
-    flagged = outliers(inputs.values(inputs.catalog.collected_at(model.LAU)), inputs.hierarchy, threshold)
+    variables = inputs.catalog.collected_at(model.LAU)
+    flagged = outliers(inputs.values(variables), inputs.hierarchy, variables, threshold)
     return inputs.catalog.with_names(flagged).select("region_code", "var_name", "value", "median", "mad", "score")
 
 

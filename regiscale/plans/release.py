@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from regiscale import model
 from regiscale.catalog import Catalog, Variable
+from regiscale.concurrency import run_together
 from regiscale.operators.slices import finer_slices
 from regiscale.plans.inputs import InputDir, Inputs
-from regiscale.plans.stages import Stages
+from regiscale.plans.stages import ALLOCATED, LOADED, Run, derive, load
+from regiscale.plans.waves import Waves
 from regiscale.sources.schemas import MINI_VARIABLES
 from regiscale.sources.small import collect_small
-from regiscale.sources.versions import FIRST_VERSION, OutputDir
-
-log = logging.getLogger(__name__)
+from regiscale.sources.versions import FIRST_VERSION, OutputDir, Version
 
 # The allow-lists that admit a variable of each family to a reduced release.
 _ALLOW_LISTS = {
@@ -45,18 +43,26 @@ class Scope:
         return cls(allowed, model.MINI_GRID, sorted({name for name, _ in listed} - set(catalog.by_name)))
 
 
-def run_release(stages: Stages, scope: Scope) -> None:
+def run_release(run: Run, scope: Scope) -> None:
     """Load, roll up, disaggregate and derive, then report how long each stage took."""
-    version = stages.version
-    loads = stages.load()
+    spark, catalog = run.inputs.spark, run.inputs.catalog
+    waves = Waves(run, finer_slices(catalog, scope.variables), model.TARGET_LEVELS, scope.grid)
+    derived = [variable for variable in scope.variables if variable.family == model.DERIVED]
+    run_together(spark, [lambda: load(run), waves.prepare])
+    waves.allocate(run.facts(LOADED))
+    run_together(spark, [lambda: derive(run, run.facts(LOADED, ALLOCATED), derived), waves.report])
+    run.version.report("stage_durations", run.version.stage_durations())
 
-    def loaded(_: Sequence[Variable], levels: Sequence[str]) -> DataFrame:
-        return version.located_facts(loads).where(F.col("resolution").isin(list(levels)))
 
-    waves = stages.disaggregate(finer_slices(stages.catalog, scope.variables), model.TARGET_LEVELS, loaded, scope.grid)
-    derived = [variable for variable in scope.variables if variable.family == model.DERIVED]
-    stages.derive(version.located_facts(loads + waves), derived)
-    version.report("stage_durations", version.stage_durations())
+def build_release(inputs: Inputs, output_dir: OutputDir, version: str, mini: bool = False) -> Version:
+    """Write the release of ``inputs``, or what a stopped run has left of it to do."""
+    with inputs.write(output_dir, version, "release", by_area=True, mini=mini) as target:
+        scope = Scope(inputs.catalog.variables)
+        if mini:
+            scope = Scope.from_allow_lists(inputs.catalog, inputs.read(MINI_VARIABLES))
+            target.warn("unknown_allow_list_names", list(scope.unknown_names))
+        run_release(Run(inputs, target), scope)
+    return target
 
 
 def build_all_levels(
@@ -73,16 +79,7 @@ def build_all_levels(
     to the estimate of their NUTS3 region. Sources that reach nobody are quarantined with a reason. Running the same
     version again skips its finished stages. ``mini`` limits the run as ``build_mini_release`` describes.
     """
-    inputs = Inputs(spark, input_dir)
-    with inputs.write(output_dir, version, "release", mini=mini) as target:
-        scope = Scope(inputs.catalog.variables)
-        if mini:
-            scope = Scope.from_allow_lists(inputs.catalog, inputs.read(MINI_VARIABLES))
-            if scope.unknown_names:
-                log.warning("the catalog lacks these allow-listed names: %s", ", ".join(scope.unknown_names))
-            target.report("unknown_allow_list_names", scope.unknown_names)
-        run_release(Stages(inputs, target), scope)
-    return target.facts()
+    return build_release(Inputs(spark, input_dir), output_dir, version, mini).facts()
 
 
 def build_mini_release(

@@ -1,39 +1,34 @@
 """The stages of a release. Each adds one part to a version's fact table, and is skipped once it has finished.
 
-Later stages read the parts that earlier ones stored. So no plan grows from stage to stage, and a lost executor costs
-at most the stage that is running.
+Later stages read the parts that earlier ones stored. So no plan grows from stage to stage, and a run that is lost
+costs at most the stages that were under way. Loading and deriving are here, disaggregation is in ``waves``.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from regiscale import model
 from regiscale.catalog import Variable
-from regiscale.operators.allocation import ROUTES_SCHEMA, Allocation, Receivers, equal_splits, unallocated
+from regiscale.concurrency import run_together
+from regiscale.operators.allocation import ROUTES_SCHEMA
 from regiscale.operators.derivation import evaluate_formulas, order_formulas
-from regiscale.operators.hierarchy import Hierarchy
+from regiscale.operators.hierarchy import Hierarchy, gather_by_area
 from regiscale.operators.rollup import roll_up_climate, roll_up_collected
-from regiscale.operators.slices import Slice, drop_slices, drop_variables, sources_of_slices, wave_of
-from regiscale.operators.staging import as_facts, native_levels, union_all
-from regiscale.operators.weights import operand_variables, weigh
+from regiscale.operators.slices import drop_variables
+from regiscale.operators.staging import as_facts, is_native
 from regiscale.plans.inputs import Inputs
-from regiscale.session import run_together
 from regiscale.sources import schemas
-from regiscale.sources.files import Location
-from regiscale.sources.scratch import materialize
 from regiscale.sources.versions import Version
 
-log = logging.getLogger(__name__)
-
-# Gives the located rows of some variables at some levels, as they were before any disaggregation.
-OperandSource = Callable[[Sequence[Variable], Sequence[str]], DataFrame]
+# How the names of the parts of each kind of stage begin.
+LOADED, ALLOCATED, DERIVED = "load", "wave", "derived"
+# The folder in which a version records, wave by wave, what became of each source at each level.
+ROUTES = "routes"
 
 
 @dataclass(frozen=True)
@@ -46,130 +41,72 @@ class Load:
     roll_up: Callable[[DataFrame, Hierarchy, Sequence[Variable]], DataFrame] | None = None
 
 
-CLIMATE_LOAD = Load("load_climate", schemas.STAGED_CLIMATE, model.CLIMATE, roll_up_climate)
-COLLECTED_LOAD = Load("load_collected", schemas.STAGED_COLLECTED, (model.COLLECTED,), roll_up_collected)
-PATHWAY_LOAD = Load("load_pathways", schemas.STAGED_PATHWAYS, (model.PATHWAY,))
+CLIMATE_LOAD = Load(f"{LOADED}_climate", schemas.STAGED_CLIMATE, model.CLIMATE, roll_up_climate)
+COLLECTED_LOAD = Load(f"{LOADED}_collected", schemas.STAGED_COLLECTED, (model.COLLECTED,), roll_up_collected)
+PATHWAY_LOAD = Load(f"{LOADED}_pathways", schemas.STAGED_PATHWAYS, (model.PATHWAY,))
 LOADS = (CLIMATE_LOAD, COLLECTED_LOAD, PATHWAY_LOAD)
 
 
-def routes_of(version: Version, part: str) -> Location:
-    """Where a version records, for one wave, what became of each source at each level."""
-    return version.folder / "routes" / part
-
-
-def report_equal_splits(version: Version, report: DataFrame, levels: Sequence[str]) -> None:
-    """Write one bad-proxy report for each of ``levels``, even an empty one."""
-    by_level = {f"bad_proxy_{level}": report.where(F.col("target_level") == level) for level in levels}
-    run_together(report.sparkSession, (partial(version.report, name, rows) for name, rows in by_level.items()))
-
+class Run:
+    """What the stages of one run share: their inputs, what they have to compute, and what is computed already.
 
-class Stages:
-    """Runs stages from ``inputs`` into ``version``."""
+    A plain run computes everything. One that updates an earlier version narrows what is *due*.
+    """
 
     def __init__(self, inputs: Inputs, version: Version):
         self.inputs = inputs
         self.version = version
-        self.catalog = inputs.catalog
-
-    def load(self, loads: Sequence[Load] = LOADS) -> list[str]:
-        """Copy staged tables into the fact table with their roll-ups, side by side. Returns the parts."""
-        stages = (partial(self.version.run_stage, load.part, partial(self._load, load)) for load in loads)
-        run_together(self.inputs.spark, stages)
-        return [load.part for load in loads]
-
-    def disaggregate(
-        self, slices: Sequence[Slice], levels: Sequence[str], stored: OperandSource, grid: model.Grid = model.FULL_GRID
-    ) -> list[str]:
-        """Fill ``slices`` wave by wave, then report on the sources of all waves. Returns the parts.
-
-        Operands come from ``stored``, except that the slices of earlier waves are replaced by their results. The
-        target levels do not depend on each other, so each wave serves all of them in one pass.
-        """
-        waves: dict[str, list[Slice]] = {}
-        for piece in slices:
-            waves.setdefault(f"wave_{wave_of(self.catalog, piece.variable)}", []).append(piece)
-        parts = sorted(waves)
-        for position, part in enumerate(parts):
-            operands = partial(self._operands, stored, {earlier: waves[earlier] for earlier in parts[:position]})
-            self.version.run_stage(part, partial(self._run_wave, part, waves[part], operands, grid))
-        self.version.run_stage("report_on_sources", partial(self._report_on_sources, parts, levels))
-        return parts
-
-    def derive(self, facts: DataFrame, variables: Sequence[Variable]) -> list[str]:
-        """Compute derived ``variables`` from ``facts``, operands first. Returns the parts."""
-        order = order_formulas(self.catalog, variables)
-        self._warn("formula_problems", [{"var_name": name, "problem": why} for name, why in order.problems.items()])
-        given = drop_variables(facts, self.catalog.of_family(model.DERIVED))
-        parts: list[str] = []
-        for depth, layer in enumerate(order.layers, start=1):
-            part = f"derived_{depth}"
-            operands = given.unionByName(self.version.located_facts(parts).select(given.columns)) if parts else given
-            self.version.run_stage(part, partial(self._derive_layer, part, operands, layer))
-            parts.append(part)
-        return parts
+
+    def is_due(self, variable: Variable) -> bool:
+        """Whether this run computes ``variable`` anywhere."""
+        return True
 
     def due(self, rows: DataFrame) -> DataFrame:
-        """The located ``rows`` of the countries and variables that this run computes."""
+        """The located or filed ``rows`` of the countries and variables that this run computes."""
         return rows
 
-    def in_due_countries(self, rows: DataFrame) -> DataFrame:
-        """The located ``rows`` of the countries in which this run computes anything."""
-        return rows
+    def in_due_countries(self, filed: DataFrame) -> DataFrame:
+        """The rows of the countries in which this run computes anything."""
+        return filed
+
+    def facts(self, *parts: str) -> DataFrame:
+        """The rows of the stages so far whose parts begin with one of ``parts``."""
+        return self.version.stored_facts(*parts)
+
+    def routes(self) -> DataFrame:
+        """The routes of all waves so far."""
+        folder = self.version.folder / ROUTES
+        return self.inputs.spark.read.schema(ROUTES_SCHEMA).parquet(*((folder / n).path for n in folder.children()))
+
+
+def load(run: Run, loads: Sequence[Load] = LOADS) -> None:
+    """Copy staged tables into the fact table with their roll-ups, side by side."""
+    run_together(run.inputs.spark, (partial(run.version.run_stage, x.part, partial(_load, run, x)) for x in loads))
+
+
+def derive(run: Run, facts: DataFrame, variables: Sequence[Variable]) -> None:
+    """Compute derived ``variables`` from ``facts``, operands first. Derived rows in ``facts`` are ignored."""
+    catalog = run.inputs.catalog
+    order = order_formulas(catalog, variables)
+    run.version.warn("formula_problems", [{"var_name": name, "problem": why} for name, why in order.problems.items()])
+    given = drop_variables(facts, catalog.of_family(model.DERIVED))
+    for number, formulas in enumerate(order.passes, start=1):
+        if due := [variable for variable in formulas if run.is_due(variable)]:
+            part = f"{DERIVED}_{number}"
+            run.version.run_stage(part, partial(_derive, run, part, given, due))
+
+
+def _load(run: Run, how: Load) -> None:
+    catalog, hierarchy = run.inputs.catalog, run.inputs.hierarchy
+    rows = run.due(hierarchy.locate(as_facts(run.inputs.read(how.table)), how="left"))
+    if how.roll_up and (variables := [v for v in catalog.of_family(*how.families) if run.is_due(v)]):
+        rows = rows.unionByName(how.roll_up(rows.where(is_native(catalog, variables)), hierarchy, variables))
+    if how is COLLECTED_LOAD:
+        unsupported = [variable for variable in catalog.of_family(model.COLLECTED) if not variable.method]
+        run.version.warn("unsupported_methods", [{"var_name": v.name, "method": v.declared_method} for v in unsupported])
+    run.version.append_facts(how.part, gather_by_area(rows))
+
 
-    def store_facts(self, part: str, rows: DataFrame) -> None:
-        self.version.append_facts(part, rows)
-
-    def store_routes(self, part: str, routes: DataFrame) -> DataFrame:
-        return routes_of(self.version, part).write_table(routes)
-
-    def _load(self, load: Load) -> None:
-        hierarchy = self.inputs.hierarchy
-        rows = self.due(hierarchy.locate(as_facts(self.inputs.read(load.table)), how="left"))
-        if load.roll_up:
-            variables = self.catalog.of_family(*load.families)
-            rows = rows.unionByName(load.roll_up(self.due(self.inputs.native(variables)), hierarchy, variables))
-        if load is COLLECTED_LOAD:
-            unsupported = [variable for variable in self.catalog.of_family(model.COLLECTED) if not variable.method]
-            self._warn("unsupported_methods", [{"var_name": v.name, "method": v.declared_method} for v in unsupported])
-        self.store_facts(load.part, rows)
-
-    def _operands(
-        self, stored: OperandSource, earlier: dict[str, list[Slice]], variables: Sequence[Variable], levels: Sequence[str]
-    ) -> DataFrame:
-        needed = set(variables)
-        replaced = {part: [piece for piece in wave if piece.variable in needed] for part, wave in earlier.items()}
-        kept = drop_slices(stored(variables, levels), [piece for wave in replaced.values() for piece in wave])
-        results = (self.version.located_facts([part]).select(kept.columns) for part in replaced if replaced[part])
-        return self.in_due_countries(union_all([kept, *results]))
-
-    def _run_wave(self, part: str, wave: Sequence[Slice], operands: OperandSource, grid: model.Grid) -> None:
-        hierarchy = self.inputs.hierarchy
-        variables = list(dict.fromkeys(piece.variable for piece in wave))
-        levels = list(dict.fromkeys(piece.level for piece in wave))
-        sources = sources_of_slices(self.due(self.inputs.sources(variables, grid)), wave)
-        weights = None
-        if variables[0].family not in model.CLIMATE and (equations := self.inputs.equations_of(sources)):
-            located = operands(operand_variables(self.catalog, equations), levels)
-            weights = materialize(weigh(located, hierarchy, self.catalog, equations))
-        receivers = Receivers(hierarchy, weights, self.catalog.proxies, native_levels(self.catalog, variables), levels)
-        allocation = Allocation(sources, variables, receivers)
-        self.store_facts(part, allocation.spread(self.store_routes(part, allocation.routes())))
-
-    def _report_on_sources(self, parts: Sequence[str], levels: Sequence[str]) -> None:
-        spark, version = self.inputs.spark, self.version
-        routes = spark.read.schema(ROUTES_SCHEMA).parquet(*(routes_of(version, part).path for part in parts))
-        run_together(
-            spark,
-            [
-                lambda: version.quarantine("sources", unallocated(routes, self.inputs.hierarchy, self.catalog)),
-                lambda: report_equal_splits(version, materialize(equal_splits(routes, self.catalog)), levels),
-            ],
-        )
-
-    def _derive_layer(self, part: str, operands: DataFrame, layer: Sequence[Variable]) -> None:
-        self.store_facts(part, self.due(evaluate_formulas(self.in_due_countries(operands), self.catalog, layer)))
-
-    def _warn(self, report: str, findings: list[dict]) -> None:
-        if findings:
-            log.warning("%s: %s", report.replace("_", " "), findings)
-        self.version.report(report, findings)
+def _derive(run: Run, part: str, given: DataFrame, formulas: Sequence[Variable]) -> None:
+    operands = run.in_due_countries(given.unionByName(run.facts(DERIVED).select(given.columns)))
+    run.version.append_facts(part, run.due(evaluate_formulas(operands, run.inputs.catalog, formulas)))

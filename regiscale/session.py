@@ -1,25 +1,21 @@
-"""Spark sessions and the overlapping of independent actions."""
+"""Spark sessions."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The waves of a release generate the same classes again and again, and more of them than the default keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column costs more than planning the wide operand tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
-MAX_CONCURRENT_ACTIONS = 8
 
 
 def build_session(app_name: str = "regiscale", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -35,13 +31,3 @@ def child_session(spark: SparkSession, defaults: Mapping[str, str] | None = None
         if inherited.get(key) != value:
             child.conf.set(key, value)
     return child
-
-
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side, so that the tail of one does not leave the cluster idle.
-
-    All of them end before the first error is raised. They stay in the caller's job group.
-    """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regiscale.functions.codes import folder_safe
+from regiscale.functions.codes import folder_name
 from regiscale.sources.files import Location
 
 DATASET_SCHEMA = (
@@ -35,7 +35,7 @@ class CountryDatasets:
     def publish(self, edition: str, labelled: DataFrame, countries: Sequence[str] | None = None) -> None:
         """Add an edition that covers ``countries``, or all countries if none are named."""
         rows = labelled if countries is None else labelled.where(F.col("country").isin(list(countries)))
-        filed = rows.withColumn("dataset", folder_safe(F.col("country"))).hint("rebalance", "dataset", "resolution")
+        filed = rows.withColumn("dataset", folder_name(F.col("country"))).hint("rebalance", "dataset", "resolution")
 
         def write(attempt: Location) -> None:
             filed.write.partitionBy("dataset").parquet(attempt.path)
@@ -50,7 +50,7 @@ class CountryDatasets:
         for edition in reversed(self._editions()):
             rows = (self._folder / edition).read_table(f"{DATASET_SCHEMA}, dataset string")
             if country is not None:
-                rows = rows.where(F.col("dataset") == folder_safe(F.lit(country)))
+                rows = rows.where(F.col("dataset") == folder_name(F.lit(country)))
             current = current.unionByName(rows.where(~F.col("country").isin(superseded)).drop("dataset"))
             covered = (self._folder / edition / _SCOPE).read_json()
             if covered is None:

@@ -45,11 +45,15 @@ class Location:
     def read_table(self, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
         return self.spark.read.schema(schema).format(file_format).load(self.path)
 
-    def write_table(self, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet") -> DataFrame:
-        """Store ``rows`` here unless a table is here already, and return the stored table."""
+    def write_table(self, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet") -> None:
+        """Write ``rows`` here unless a table is here already."""
         writer = rows.write.format(file_format).partitionBy(*partition_by).option("ignoreNullFields", "false")
         self.publish(lambda attempt: writer.save(attempt.path))
-        return self.read_table(rows.schema, file_format).select(rows.columns)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """``write_table``, and return the table as it is stored."""
+        self.write_table(rows)
+        return self.read_table(rows.schema)
 
     def read_json(self) -> Any:
         stream = self._file_system.open(self._hadoop_path)

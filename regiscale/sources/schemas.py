@@ -76,6 +76,8 @@ OBSERVATION_COLUMNS = tuple(_OBSERVATION)
 FACT_COLUMNS = tuple(SCHEMAS[FACTS].names)
 SCENARIO_KEY = ("year", "climate_experiment", "pathway")
 FACT_KEY = ("region_id", "var_detail_id", *SCENARIO_KEY)
+# The partition columns by which a release is filed.
+AREA = ("country", "resolution")
 
 
 class SchemaMismatch(ValueError):

@@ -3,10 +3,10 @@
 ::
 
     <output folder>/<version>/
-        processed_data.parquet/part=<stage>/country=<code>/resolution=<level>/
-        quarantine/<name>/       rows that were set aside, each with its reason
+        processed_data.parquet/part=<stage>/     in a release, further by country=<code>/resolution=<level>/
+        quarantine/<name>/                       rows that were set aside, each with its reason
         reports/<name>.json
-        run/                     settings, finished stages with their durations, errors, the completion mark
+        run/                                     settings, finished stages with their durations, errors, the end mark
 """
 
 from __future__ import annotations
@@ -15,19 +15,17 @@ import logging
 import time
 import traceback
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from os import PathLike
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from regiscale.functions.codes import country_of, folder_safe
 from regiscale.sources.files import Location
-from regiscale.sources.schemas import FACT_COLUMNS, FACTS, SCHEMAS
+from regiscale.sources.schemas import AREA, FACT_COLUMNS, FACTS, SCHEMAS
 from regiscale.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
@@ -39,14 +37,8 @@ KEPT = "kept"
 
 _SETTINGS = "run/settings.json"
 _COMPLETE = "run/complete.json"
-_PARTITIONS = ("country", "resolution")
-_LOCATED_SCHEMA = (
-    StructType(list(SCHEMAS[FACTS]))
-    .add("region_code", "string")
-    .add("is_bad_proxy", "boolean")
-    .add("country", "string")
-    .add("resolution", "string")
-)
+_FLAG = "is_bad_proxy"
+_STORED_SCHEMA = StructType([*SCHEMAS[FACTS]]).add(_FLAG, "boolean").add("country", "string").add("resolution", "string")
 
 
 def output_folder(spark: SparkSession, output_dir: OutputDir) -> Location:
@@ -73,7 +65,7 @@ def latest_version(spark: SparkSession, output_dir: str | PathLike) -> Version |
 
 
 @contextmanager
-def write_version(folder: Location, settings: Mapping[str, Any]) -> Iterator[Version]:
+def write_version(folder: Location, settings: Mapping[str, Any], by_area: bool = False) -> Iterator[Version]:
     """Start or continue the version in ``folder``; mark it complete on success, and log the error otherwise.
 
     Continuing under other ``settings`` would mix the results of two different runs, so it is refused.
@@ -83,7 +75,7 @@ def write_version(folder: Location, settings: Mapping[str, Any]) -> Iterator[Ver
     if first_settings != settings:
         raise ValueError(f"{folder} was started with {first_settings}; choose a new version for {settings}")
     try:
-        yield Version(folder)
+        yield Version(folder, by_area)
     except Exception:
         log.exception("writing %s failed", folder)
         error = {"failed_at": _now(), "error": traceback.format_exc()}
@@ -93,56 +85,43 @@ def write_version(folder: Location, settings: Mapping[str, Any]) -> Iterator[Ver
 
 
 class Version:
-    """The tables, reports and progress of one run. Everything in it is written once."""
+    """The tables, reports and progress of one run. Everything in it is written once.
 
-    def __init__(self, folder: Location):
+    With ``by_area``, facts are filed by country and level. Jobs that take over a stored fact table go without, as
+    filing it would shuffle all the rows that they leave alone.
+    """
+
+    def __init__(self, folder: Location, by_area: bool = False):
         self.folder = folder
+        self._partitions = AREA if by_area else ()
 
     def in_session(self, spark: SparkSession) -> Version:
-        """The same version, read through another session."""
-        return Version(Location(spark, self.folder.path))
+        """The same version, used through another session."""
+        return Version(Location(spark, self.folder.path), bool(self._partitions))
 
     def table(self, name: str) -> Location:
         """Where this version keeps a table, named so that the version can be read like an input folder."""
         return self.folder / f"{name}.parquet"
 
     def append_facts(self, part: str, rows: DataFrame) -> None:
-        """Add ``rows`` to the fact table by column name, unless the part of this name is there already.
-
-        Rows that come with ``region_code`` and ``resolution`` are filed by country and level. They are sorted by
-        variable, so that readers of a few variables skip most row groups.
-        """
-        location = self._part(part)
-        if "region_code" not in rows.columns:
-            location.write_table(rows.select(*FACT_COLUMNS))
-            return
-        placed = rows.select(
-            *FACT_COLUMNS,
-            "region_code",
-            "is_bad_proxy" if "is_bad_proxy" in rows.columns else F.lit(False).alias("is_bad_proxy"),
-            folder_safe(country_of()).alias("country"),
-            folder_safe(F.col("resolution")).alias("resolution"),
-        )
-        # Rebalancing splits a large country over many tasks and gathers the small ones into few files.
-        ordered = placed.hint("rebalance", *_PARTITIONS).sortWithinPartitions(*_PARTITIONS, "var_detail_id")
-        location.write_table(ordered, _PARTITIONS)
-
-    def facts(self, parts: Sequence[str] | None = None) -> DataFrame:
-        """The fact table, or the named parts of it, in the eight fact columns."""
-        return self.located_facts(parts).select(*FACT_COLUMNS)
-
-    def located_facts(self, parts: Sequence[str] | None = None) -> DataFrame:
-        """``facts`` with ``region_code``, ``resolution`` and ``is_bad_proxy``."""
-        table = self.table(FACTS)
-        reader = self.folder.spark.read.schema(_LOCATED_SCHEMA)
-        if parts:
-            reader = reader.option("basePath", table.path)
-        paths = [table.path] if parts is None and table.exists() else [self._part(part).path for part in parts or ()]
-        return reader.parquet(*paths).drop("part", "country")
-
-    def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
-        """Set aside rows that carry a ``reason``, and return them as stored."""
-        return (self.folder / "quarantine" / name).write_table(rows)
+        """Add ``rows`` to the fact table by column name, unless the part of this name is there already."""
+        stored = rows.select(*FACT_COLUMNS, *({_FLAG} & set(rows.columns)), *self._partitions)
+        (self.table(FACTS) / f"part={part}").write_table(stored, self._partitions)
+
+    def facts(self, *parts: str) -> DataFrame:
+        """The fact table in its eight columns; or only the parts whose names begin with one of ``parts``."""
+        return self.stored_facts(*parts).select(*FACT_COLUMNS)
+
+    def stored_facts(self, *parts: str) -> DataFrame:
+        """``facts`` with ``is_bad_proxy``, ``country`` and ``resolution``, which are null where they are not stored."""
+        table, prefixes = self.table(FACTS), tuple(f"part={part}" for part in parts) or ""
+        paths = [(table / name).path for name in table.children() if name.startswith(prefixes)]
+        reader = self.folder.spark.read.schema(_STORED_SCHEMA)
+        return (reader.option("basePath", table.path) if paths else reader).parquet(*paths).drop("part")
+
+    def quarantine(self, name: str) -> Location:
+        """Where rows are set aside, each with a ``reason``."""
+        return self.folder / "quarantine" / name
 
     def report(self, name: str, content: DataFrame | Any) -> None:
         """Store a JSON report: one document for Python data, one line per row for a DataFrame."""
@@ -152,17 +131,25 @@ class Version:
         else:
             location.write_json(content)
 
-    def run_stage(self, name: str, work: Callable[[], Any]) -> None:
+    def warn(self, name: str, findings: list) -> None:
+        """Store a report of problems that do not stop the run, and log them if there are any."""
+        if findings:
+            log.warning("%s: %s", name.replace("_", " "), findings)
+        self.report(name, findings)
+
+    def has_finished(self, stage: str) -> bool:
+        return self._record(stage).exists()
+
+    def run_stage(self, stage: str, work: Callable[[], Any]) -> None:
         """Do ``work`` unless an earlier run finished it. The stage is recorded only once its output is stored."""
-        record = self.folder / f"run/stages/{name}.json"
-        if record.exists():
-            log.info("stage %s is already finished", name)
+        if self.has_finished(stage):
+            log.info("stage %s is already finished", stage)
             return
         started = time.monotonic()
         work()
         seconds = round(time.monotonic() - started, 3)
-        record.write_json({"stage": name, "seconds": seconds, "finished_at": _now()})
-        log.info("stage %s took %.1f s", name, seconds)
+        self._record(stage).write_json({"stage": stage, "seconds": seconds, "finished_at": _now()})
+        log.info("stage %s took %.1f s", stage, seconds)
 
     def stage_durations(self) -> dict[str, float]:
         """Seconds per finished stage, in the order in which they ended."""
@@ -170,8 +157,8 @@ class Version:
         records = sorted(((stages / name).read_json() for name in stages.children()), key=lambda r: r["finished_at"])
         return {record["stage"]: record["seconds"] for record in records}
 
-    def _part(self, part: str) -> Location:
-        return self.table(FACTS) / f"part={part}"
+    def _record(self, stage: str) -> Location:
+        return self.folder / f"run/stages/{stage}.json"
 
 
 def _now() -> str:

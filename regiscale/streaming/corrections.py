@@ -7,11 +7,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiscale.concurrency import run_together
 from regiscale.operators.bursts import BURST_KEY, BURST_SCHEMA, join_bursts, short_bursts
 from regiscale.operators.revisions import REVISION_KEY, WITHDRAW, check_revisions, latest_revisions, resolve_keys
 from regiscale.operators.skew import join_on
 from regiscale.plans.inputs import Inputs
-from regiscale.session import run_together
 from regiscale.sources.schemas import REVISIONS
 from regiscale.sources.tables import Folders
 from regiscale.sources.upserts import UpsertTable
@@ -50,7 +50,7 @@ def stream_latest_revisions(
             winners = latest_revisions(contenders, F.sum("revisions").alias("revisions"))
             run_together(
                 spark,
-                [lambda: table.upsert(winners, batch_id), lambda: target.quarantine(f"revisions/batch={batch_id}", invalid)],
+                [lambda: table.upsert(winners, batch_id), lambda: target.quarantine(f"revisions/batch={batch_id}").write_table(invalid)],
             )
 
         run_stream(arriving, target, pace, merge)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiscale import model
-from regiscale.operators.allocation import Allocation, Receivers, unallocated, with_targets
+from regiscale.concurrency import run_together
+from regiscale.operators.allocation import Allocation, Sources, with_targets
 from regiscale.operators.rollup import roll_up
 from regiscale.operators.staging import as_facts, is_on_grid, misplacement, native_rows
 from regiscale.plans.inputs import Inputs
-from regiscale.plans.stages import routes_of
-from regiscale.session import run_together
+from regiscale.plans.stages import ROUTES
 from regiscale.sources.schemas import OBSERVATION_COLUMNS, STAGED_CLIMATE, STAGED_COLLECTED, STAGED_PATHWAYS
 from regiscale.sources.scratch import materialize
 from regiscale.sources.tables import Folders
@@ -49,7 +49,7 @@ def stream_load_collected(
                 spark,
                 [
                     lambda: target.append_facts(batch_name(batch_id), checked.where(F.col("reason").isNull())),
-                    lambda: target.quarantine(f"staged_rows/batch={batch_id}", misplaced),
+                    lambda: target.quarantine(f"staged_rows/batch={batch_id}").write_table(misplaced),
                 ],
             )
 
@@ -94,18 +94,18 @@ def stream_pathway_allocation(
     hierarchy, catalog = inputs.hierarchy, inputs.catalog
     variables, levels = catalog.of_family(model.PATHWAY), [model.LAU]
     weights = materialize(inputs.stored_weights(catalog.equation_proxies, levels))
-    receivers = Receivers(hierarchy, weights, catalog.proxies, [model.NUTS0], levels)
     with inputs.write(output_dir, version, "stream pathways") as target:
 
         def allocate(batch: DataFrame, batch_id: int) -> None:
-            sources = with_targets(native_rows(as_facts(batch), hierarchy, catalog, variables), levels)
-            allocation = Allocation(sources, variables, receivers)
-            routes = routes_of(target, batch_name(batch_id)).write_table(allocation.routes())
+            rows = with_targets(native_rows(as_facts(batch), hierarchy, catalog, variables), levels)
+            allocation = Allocation(Sources.profile(rows, variables, catalog.proxies), hierarchy, weights)
+            routes = (target.folder / ROUTES / batch_name(batch_id)).store(allocation.routes())
+            stranded = allocation.unallocated(catalog, routes)
             run_together(
                 spark,
                 [
                     lambda: target.append_facts(batch_name(batch_id), allocation.spread(routes)),
-                    lambda: target.quarantine(f"sources/batch={batch_id}", unallocated(routes, hierarchy, catalog)),
+                    lambda: target.quarantine(f"sources/batch={batch_id}").write_table(stranded),
                 ],
             )
 
