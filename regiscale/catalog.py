@@ -157,6 +157,12 @@ class Catalog:
         """The listed variables among ``names``."""
         return [self.by_name[name] for name in names if name in self.by_name]
 
+    def required(self, *names: str) -> list[Variable]:
+        """The variables that a user asks for by name. An unlisted name is an error."""
+        if unlisted := [name for name in names if name not in self.by_name]:
+            raise ValueError(f"the catalog lists no variable called {', '.join(map(repr, unlisted))}")
+        return self.named(*names)
+
     def of_family(self, *families: str) -> list[Variable]:
         return [variable for variable in self.variables if variable.family in families]
 

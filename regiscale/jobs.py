@@ -19,6 +19,7 @@ from regiscale.plans.analysis import (
     pathway_savings,
     resident_weighted_rollup,
 )
+from regiscale.plans.audits import stale_indicators, trace_estimates, truncation_losses
 from regiscale.plans.corrections import (
     incremental_rollup,
     merge_revisions,
@@ -50,6 +51,7 @@ from regiscale.plans.estimation import (
 from regiscale.plans.indicators import derive_indicators, derive_with_stored_sql
 from regiscale.plans.loading import (
     database_round_trip,
+    export_to_database,
     load_and_rollup,
     load_and_rollup_climate,
     load_and_rollup_collected,
@@ -58,6 +60,7 @@ from regiscale.plans.loading import (
 from regiscale.plans.maintenance import (
     clear_failed_slices,
     compact_fact_table,
+    delete_slice,
     purge_collected_variables,
     purge_unfinished_variables,
 )
@@ -95,6 +98,7 @@ __all__ = [
     "load_and_rollup_climate",
     "load_pathways",
     "database_round_trip",
+    "export_to_database",
     "disaggregate_to_nuts1",
     "disaggregate_to_nuts2",
     "disaggregate_to_nuts3",
@@ -109,6 +113,7 @@ __all__ = [
     "stepwise_disaggregation",
     "derive_indicators",
     "derive_with_stored_sql",
+    "delete_slice",
     "clear_failed_slices",
     "purge_collected_variables",
     "purge_unfinished_variables",
@@ -136,6 +141,9 @@ __all__ = [
     "release_diff",
     "reconcile_levels",
     "coverage_and_confidence",
+    "stale_indicators",
+    "trace_estimates",
+    "truncation_losses",
     "region_ancestors",
     "subtree_slice",
     "lookup_values",

@@ -21,7 +21,7 @@ class Cells(NamedTuple):
 
     @classmethod
     def around(cls, sample: np.ndarray, leaf_size: int, smallest: int) -> Cells:
-        """Split while a node has more than ``leaf_size`` points of ``sample``; each half keeps at least ``smallest``."""
+        """Split each node that has over ``leaf_size`` points of ``sample`` into halves of at least ``smallest``."""
         everywhere = np.full(sample.shape[1], np.inf)
         nodes, splits = [(sample, -everywhere, everywhere)], []
         for points, low, high in nodes:
@@ -66,7 +66,8 @@ def nearest_within(
     cells = Cells.around(candidates, leaf_size, count)
     homes = cells.containing(candidates)
     if squared_radius is None:
-        rows, reached, squared_radius = np.arange(len(queries)), cells.containing(queries), np.full(len(queries), np.inf)
+        rows, reached = np.arange(len(queries)), cells.containing(queries)
+        squared_radius = np.full(len(queries), np.inf)
     else:
         rows, reached = cells.within(queries, squared_radius)
     for cell in np.unique(reached):

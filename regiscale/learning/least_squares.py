@@ -58,7 +58,10 @@ def moments_by(key: str, observations: DataFrame, width: int, weight: Column | N
     matrices = defaultdict(list)
     for row in sorted(collect_small(sums, "the table of moments")):
         matrices[row[key]].append(row)
-    return {of: Moments(np.array([row.products for row in rows]), rows[0].observations) for of, rows in matrices.items()}
+    return {
+        target: Moments(np.array([row.products for row in rows]), rows[0].observations)
+        for target, rows in matrices.items()
+    }
 
 
 def _active_set(gram: np.ndarray, target: np.ndarray) -> np.ndarray:

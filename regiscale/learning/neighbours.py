@@ -46,7 +46,8 @@ def nearest_peers(points: DataFrame, width: int, count: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("distance", "peer_code"))).alias("shortlist"))
     )
     others = F.slice(F.filter("shortlist", lambda peer: peer.peer_code != F.col("region_code")), 1, count)
-    peers = join_skewed(points, shortlists, ["features"]).select("region_code", F.posexplode(others).alias("at", "peer"))
+    listed = join_skewed(points, shortlists, ["features"])
+    peers = listed.select("region_code", F.posexplode(others).alias("at", "peer"))
     return peers.select("region_code", (F.col("at") + 1).alias("peer_rank"), "peer.peer_code", "peer.distance")
 
 

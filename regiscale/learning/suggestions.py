@@ -54,11 +54,12 @@ def proxy_trouble(routes: DataFrame) -> DataFrame:
     """Per variable, the kinds of trouble that its proxies cause, and how many allocations suffer from them."""
     # An only child gets the whole value under any proxy, so that kind of equal split does no harm.
     trouble = F.coalesce("proxy_problem", F.when(F.col("is_bad_proxy") & (F.col("receivers") > 1), "equal_split"))
+    problems = F.array_join(F.sort_array(F.collect_set("trouble")), ",")
     return (
         routes.select("var_detail_id", trouble.alias("trouble"))
         .dropna()
         .groupBy("var_detail_id")
-        .agg(F.array_join(F.sort_array(F.collect_set("trouble")), ",").alias("problems"), F.count("*").alias("affected"))
+        .agg(problems.alias("problems"), F.count("*").alias("affected"))
     )
 
 
@@ -68,13 +69,13 @@ def profile_candidates(normalized: DataFrame, variables: Sequence[Variable]) ->
     A threshold is safe if it masks a negligible share of the variable and leaves every NUTS3 region a municipality.
     """
     value = F.greatest("normalized", F.lit(0.0))
-    masked = [f"masked_{k}" for k in range(len(THRESHOLDS))]
+    masked = {f"masked_{position}": threshold for position, threshold in enumerate(THRESHOLDS)}
     regions = normalized.groupBy("var_detail_id", code_at(model.NUTS3)).agg(
         F.count("*").alias("size"),
         F.sum("value").alias("raw"),
         F.sum(value).alias("scaled"),
         F.max(value).alias("peak"),
-        *(F.sum(F.when(value < t, value).otherwise(0.0)).alias(name) for t, name in zip(THRESHOLDS, masked, strict=True)),
+        *(F.sum(F.when(value < t, value).otherwise(0.0)).alias(name) for name, t in masked.items()),
     )
     overall = regions.groupBy("var_detail_id").agg(
         *(F.sum(name).alias(name) for name in ("size", "raw", "scaled", *masked)),
@@ -85,7 +86,7 @@ def profile_candidates(normalized: DataFrame, variables: Sequence[Variable]) ->
     names, fullest = {variable.id: variable.name for variable in variables}, max((row.size for row in rows), default=0)
     candidates = []
     for row in (row for row in rows if row.size >= MIN_COVERAGE * fullest):
-        harmless = (t for t, name in zip(THRESHOLDS, masked, strict=True) if row[name] <= MAX_MASKED_SHARE * row.scaled)
+        harmless = (t for name, t in masked.items() if row[name] <= MAX_MASKED_SHARE * row.scaled)
         threshold = max((t for t in harmless if t <= row.lowest_peak), default=None)
         candidates.append(Candidate(names[row.var_detail_id], row.raw / row.scaled, row.empty_regions, threshold))
     return candidates
@@ -106,13 +107,14 @@ def suggest(variable: Variable, candidates: Sequence[Candidate], moments: Moment
     if all(candidate.empty_regions > backstop.empty_regions for candidate in terms):
         terms[backstop] = BACKSTOP_WEIGHT
     leading = next(iter(terms))
-    error = moments.relative_error(coefficients)
-    earned = (rating for rating, (worst, fewest) in RATINGS.items() if error <= worst and moments.observations >= fewest)
+    error, regions = moments.relative_error(coefficients), moments.observations
+    earned = (rating for rating, (worst, fewest) in RATINGS.items() if error <= worst and regions >= fewest)
+    composite = " + ".join(f"{weight:.3g}*{candidate.name}" for candidate, weight in terms.items())
     return Suggestion(
-        equation=" + ".join(f"{weight:.3g}*{c.name}" for c, weight in terms.items()) if len(terms) > 1 else leading.name,
+        equation=composite if len(terms) > 1 else leading.name,
         criterion=leading.safe_threshold and f"{leading.name}>={leading.safe_threshold}",
         confidence=max(earned, default=LOWEST_RATING),
-        training_regions=moments.observations,
+        training_regions=regions,
         relative_error=error,
     )
 

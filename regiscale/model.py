@@ -43,6 +43,13 @@ def finer_than(level: str | None) -> tuple[str, ...]:
     return LEVELS[LEVELS.index(level) + 1 :] if level in LEVELS else ()
 
 
+def target_level(level: str) -> str:
+    """``level``, after checking that values can be brought down to it."""
+    if level not in TARGET_LEVELS:
+        raise ValueError(f"level must be one of {', '.join(TARGET_LEVELS)}, not {level!r}")
+    return level
+
+
 @dataclass(frozen=True)
 class Grid:
     """The years and pathways for which finer levels are published. Loading and rolling up ignore it."""

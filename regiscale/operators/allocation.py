@@ -83,7 +83,7 @@ class Sources:
 
     @classmethod
     def profile(cls, located: DataFrame, variables: Iterable[Variable], proxies: Sequence[Proxy]) -> Sources:
-        """Look through fact rows of ``variables`` that have a ``target_level``, so that only what they need is built."""
+        """Look through fact rows of ``variables`` with a ``target_level``, so that only what they need is built."""
         variable_of, proxy_of = {v.id: v for v in variables}, {proxy.id: proxy for proxy in proxies}
         rows = as_parents(located).select(*FACT_COLUMNS, *PARENT, "target_level")
         listed_proxy = F.when(of_proxies(proxies), F.col("proxy_detail_id"))
@@ -134,9 +134,10 @@ class Allocation:
         return routed.withColumn("is_bad_proxy", F.col("total_weight").eqNullSafe(0.0)).select(ROUTES_SCHEMA.names)
 
     def pairs(self, routes: DataFrame | None = None) -> DataFrame:
-        """Each route with each of its receivers, the receiver's ``weight`` and its exact ``part`` of the value.
+        """Each route with each of its receivers and their ``weight``. Pass ``routes`` if they are stored.
 
-        Pass ``routes`` if they are stored. The region columns are the receiver's.
+        The region columns are the receiver's, and ``part`` is its exact part of the value. The ``estimate`` is the
+        same, except that split counts lose their fractions; copies never do.
         """
         reached = (self.routes() if routes is None else routes).where(F.col("receivers").isNotNull())
         country = country_folder("parent_code")
@@ -148,17 +149,17 @@ class Allocation:
             self._sources.salt,
         )
         split = portion(F.col("value"), F.col("weight"), F.col("total_weight"), F.col("receivers"))
-        return joined.withColumn("part", F.when(F.col("is_copy"), F.col("value")).otherwise(split))
+        is_cut = ~F.col("is_copy") & of_variables(variable for variable in self._variables if variable.is_count)
+        parts = joined.withColumn("part", F.when(F.col("is_copy"), F.col("value")).otherwise(split))
+        return parts.withColumn("estimate", F.when(is_cut, whole_count(F.col("part"))).otherwise(F.col("part")))
 
     def spread(self, routes: DataFrame | None = None, whole_counts: bool = True) -> DataFrame:
-        """One located fact row per source and receiver, with ``is_bad_proxy``, ready to be filed by area.
+        """The ``pairs`` as located fact rows with ``is_bad_proxy``, ready to be filed by area.
 
-        The confidence is the lowest of the source's, the proxy's and the weight's. With ``whole_counts``, split
-        counts lose their fractions; copies never do.
+        The confidence is the lowest of the source's, the proxy's and the weight's.
         """
-        is_cut = ~F.col("is_copy") & of_variables(v for v in self._variables if whole_counts and v.is_count)
         allocated = {
-            "value": F.when(is_cut, whole_count(F.col("part"))).otherwise(F.col("part")),
+            "value": F.col("estimate" if whole_counts else "part"),
             "confidence_level_id": F.least("confidence_level_id", "proxy_confidence", "weight_confidence"),
             "resolution": F.col("target_level"),
         }

@@ -76,7 +76,8 @@ def _improve(cells: DataFrame, is_first: bool) -> DataFrame:
         changes = [F.expr(f"wanted_{k} / reached_{k}") for k in SECTORS]
     else:
         determinant = "mix_0 * mix_1 + mix_1 * mix_2 + mix_2 * mix_0"
-        measured = measured.selectExpr("*", *(f"(wanted_{k} - reached_{k}) * mix_{k} / ({determinant}) AS move_{k}" for k in SECTORS))
+        moves = (f"(wanted_{k} - reached_{k}) * mix_{k} / ({determinant}) AS move_{k}" for k in SECTORS)
+        measured = measured.selectExpr("*", *moves)
         # Shortening a step of this span to log(1 + span) guarantees progress from any start.
         span = F.expr("greatest(move_0, move_1, move_2) - least(move_0, move_1, move_2)")
         damping = F.coalesce(F.try_divide(F.log1p(span), span), F.lit(1.0))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiscale import model
@@ -116,6 +116,36 @@ def differences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def indicator_faults(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """The keys at which ``stored`` derived rows differ from the ``expected`` ones, with the ``problem``.
+
+    Stored repeats merge as operands do: the largest value and the lowest confidence.
+    """
+
+    def side(name: str, is_stored: bool) -> list[Column]:
+        return [
+            F.max(F.when(F.col("is_stored") == is_stored, F.col("value"))).alias(f"{name}_value"),
+            F.min(F.when(F.col("is_stored") == is_stored, F.col("confidence_level_id"))).alias(f"{name}_confidence"),
+        ]
+
+    found, wanted = F.col("stored_value"), F.col("expected_value")
+    agree = F.coalesce(F.abs(found - wanted) <= RELATIVE_TOLERANCE * F.abs(wanted), found.eqNullSafe(wanted))
+    problem = (
+        F.when(F.col("stored_confidence").isNull(), "missing")
+        .when(F.col("expected_confidence").isNull(), "orphaned")
+        .when(~agree, "wrong_value")
+        .when(F.col("stored_confidence") != F.col("expected_confidence"), "wrong_confidence")
+    )
+    return (
+        stored.withColumn("is_stored", F.lit(True))
+        .unionByName(expected.withColumn("is_stored", F.lit(False)))
+        .groupBy("region_id", "var_detail_id", "year", "pathway")
+        .agg(*side("stored", True), *side("expected", False))
+        .withColumn("problem", problem)
+        .where(F.col("problem").isNotNull())
+    )
+
+
 def outliers(values: DataFrame, hierarchy: Hierarchy, variables: Sequence[Variable], threshold: float) -> DataFrame:
     """The values more than ``threshold`` median absolute deviations from the median of their country and variable."""
     size = len(variables) * _BYTES_PER_STATISTIC

@@ -67,7 +67,8 @@ def backtest(truths: DataFrame, weights: DataFrame, hierarchy: Hierarchy) -> Dat
 
     area = ["parent_code", "var_detail_id"]
     sums = F.struct(F.sum("value").alias("value"), F.sum("weight").alias("weight"), F.count("*").alias("size"))
-    totals = _by_proxy(cases.select("*", unpacked).groupBy(*area, "proxy_detail_id").agg(sums.alias("total")), area, "total")
+    per_proxy = cases.select("*", unpacked).groupBy(*area, "proxy_detail_id").agg(sums.alias("total"))
+    totals = _by_proxy(per_proxy, area, "total")
 
     estimate = portion(F.col("total.value"), F.col("weight"), F.col("total.weight"), F.col("total.size"))
     misplaced = F.try_divide(F.sum(F.abs(estimate - F.col("value"))), 2 * F.sum(F.abs("value")))
@@ -95,4 +96,5 @@ def correlations(targets: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _by_proxy(rows: DataFrame, keys: list[str], column: str) -> DataFrame:
-    return rows.groupBy(keys).agg(F.map_from_entries(F.collect_list(F.struct("proxy_detail_id", column))).alias("by_proxy"))
+    entries = F.collect_list(F.struct("proxy_detail_id", column))
+    return rows.groupBy(keys).agg(F.map_from_entries(entries).alias("by_proxy"))

@@ -16,7 +16,9 @@ from regiscale.functions.lookups import is_in, map_values
 from regiscale.model import LAU, LEVELS, NUTS0, PARENT_LEVELS, coarser_than
 from regiscale.operators.census import Census
 from regiscale.operators.skew import Salt, join_on, join_skewed
+from regiscale.sources.files import gather_partitions
 from regiscale.sources.schemas import AREA
+from regiscale.sources.scratch import materialize
 
 PLACE = ("region_id", "region_code", "resolution")
 PARENT = ("parent_code", "parent_level")
@@ -37,11 +39,10 @@ def as_parents(rows: DataFrame) -> DataFrame:
 def gather_by_area(located: DataFrame) -> DataFrame:
     """Prepare fact rows for being filed by ``country`` and ``resolution``.
 
-    Rebalancing splits a large area over many tasks and gathers the small ones into few files. Sorting by variable
-    lets the readers of a few variables skip most row groups.
+    They are sorted by variable, so that the readers of a few variables skip most row groups.
     """
     filed = located.withColumns({"country": country_folder(), "resolution": folder_name(F.col("resolution"))})
-    return filed.hint("rebalance", *AREA).sortWithinPartitions(*AREA, "var_detail_id")
+    return gather_partitions(filed.drop("region_code"), AREA).sortWithinPartitions(*AREA, "var_detail_id")
 
 
 class Hierarchy:
@@ -68,6 +69,14 @@ class Hierarchy:
             return rows.join(F.broadcast(regions), by, how)
         return rows.join(regions, by, how) if rows.isStreaming else join_skewed(rows, regions, [by], how)
 
+    def unlisted(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose region is not listed. Such ids are usually few, so finding them first saves a shuffle."""
+        if self.census.fits_broadcast():
+            return rows.join(F.broadcast(self.regions), "region_id", "left_anti")
+        in_use = rows.select("region_id").distinct().join(self.regions, "region_id", "left")
+        ids = materialize(in_use.where(F.col("resolution").isNull()).select("region_id"))
+        return join_skewed(rows, ids, ["region_id"], "left_semi")
+
     def listed_parents(self, rows: DataFrame) -> DataFrame:
         """Turn rows grouped by parent into rows of that region. Codes that are not listed get no row."""
         return rows.join(as_parents(self.at(*PARENT_LEVELS)), list(PARENT)).drop(*PARENT)
@@ -96,7 +105,8 @@ class Hierarchy:
         If the caller can bound the ``bytes_per_country`` and there are few enough countries, nothing is shuffled.
         """
         if bytes_per_country is not None and self.census.countries_fit_broadcast(bytes_per_country):
-            return join_on(rows.select("*", country_of()), F.broadcast(countries), ["country", *keys], "inner", nullable)
+            placed = rows.select("*", country_of())
+            return join_on(placed, F.broadcast(countries), ["country", *keys], nullable=nullable)
         children = rows.withColumn("parent_code", code_at(NUTS0))
         parents = countries.withColumnRenamed("country", "parent_code")
         joined = self.join_parents(children, parents, ["parent_code", *keys], nullable=nullable)

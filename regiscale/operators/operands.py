@@ -54,7 +54,7 @@ class Operands:
         return rows.where(of_variables(variables)).groupBy(*keys).agg(F.count("*").alias("operand_rows"), *columns)
 
     def unpivot(self, variables: Sequence[Variable], *further_kinds: str) -> str:
-        """SQL that turns the columns of ``variables`` back into a row each; its confidence is null if there was none."""
+        """SQL that turns the columns of ``variables`` back into a row each. A missing row has a null confidence."""
         fields = {"value": "value", "year": "year", "confidence": "confidence_level_id"} | {k: k for k in further_kinds}
 
         def entry(variable: Variable) -> str:

@@ -27,8 +27,8 @@ def with_positions(rows: DataFrame, groups: Sequence[str], order: Sequence[Colum
     in_order = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
     numbers = {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
     numbered = materialize(in_order.withColumns(numbers))
-    ranges = _summarise_ranges(numbered, groups, F.min("serial").alias("first_serial"), F.sum(summed).alias("range_sum"))
-    shifts = ranges.select(
+    summary = F.min("serial").alias("first_serial"), F.sum(summed).alias("range_sum")
+    shifts = _summarise_ranges(numbered, groups, *summary).select(
         *groups,
         "range",
         (F.col("offset") - F.col("first_serial")).alias("shift"),
@@ -57,7 +57,8 @@ def rank_regions(values: DataFrame) -> DataFrame:
             .withColumn(rank, F.coalesce(continued, F.col("offset") + F.col(rank)))
             .drop("offset", "previous_value", "previous_rank")
         )
-    return ranked.withColumn("overall_percentile", F.expr("(overall_rank_among - overall_rank + 1) / overall_rank_among"))
+    among = F.col("overall_rank_among")
+    return ranked.withColumn("overall_percentile", (among - F.col("overall_rank") + 1) / among)
 
 
 def country_medians(rows: DataFrame, value: Column, hierarchy: Hierarchy, bytes_per_country: int) -> DataFrame:

@@ -29,10 +29,12 @@ def matching(rows: DataFrame, conditions: Mapping[str, Any]) -> DataFrame:
 def label(facts: DataFrame, hierarchy: Hierarchy, catalog: Catalog) -> tuple[DataFrame, DataFrame]:
     """The facts with codes and names in place of ids, and those that have an unlisted id, with a ``reason``."""
     entries = ((variable.id, variable.name, variable.unit, variable.family) for variable in catalog.variables)
-    labels = small_frame(facts.sparkSession, entries, "var_detail_id bigint, var_name string, var_unit string, family string")
-    labelled = hierarchy.locate(facts).join(F.broadcast(labels), "var_detail_id")
-    reason = F.when(F.col("region_code").isNull(), "unknown_region").when(~of_variables(catalog.variables), "unknown_variable")
-    unlisted = hierarchy.locate(facts, how="left").select(*facts.columns, reason.alias("reason")).dropna(subset="reason")
+    schema = "var_detail_id bigint, var_name string, var_unit string, family string"
+    labels = F.broadcast(small_frame(facts.sparkSession, entries, schema))
+    labelled = hierarchy.locate(facts).join(labels, "var_detail_id")
+    nowhere = hierarchy.unlisted(facts).withColumn("reason", F.lit("unknown_region"))
+    nameless = hierarchy.locate(facts.where(~of_variables(catalog.variables)))
+    unlisted = nowhere.unionByName(nameless.select(*facts.columns, F.lit("unknown_variable").alias("reason")))
     return labelled.select(country_of(), "resolution", "region_code", *_LABELS, *_MEASUREMENT), unlisted
 
 
@@ -44,7 +46,8 @@ def nest_by_region(facts: DataFrame, hierarchy: Hierarchy, catalog: Catalog) ->
     """
     published = catalog.with_names(facts.where(is_on_grid(catalog.variables)).dropna(subset="value"))
     distinct = published.select("region_id", "var_name", *_MEASUREMENT).distinct()
-    lists = distinct.groupBy("region_id").agg(F.sort_array(F.collect_list(F.struct("var_name", *_MEASUREMENT))).alias("facts"))
+    in_order = F.sort_array(F.collect_list(F.struct("var_name", *_MEASUREMENT)))
+    lists = distinct.groupBy("region_id").agg(in_order.alias("facts"))
     listed = F.coalesce("facts", F.array())
     return hierarchy.regions.join(lists, "region_id", "left").select(
         "region_code", "resolution", F.size(listed).alias("fact_count"), listed.alias("facts")

@@ -34,7 +34,10 @@ def regions_with_data(facts: DataFrame) -> DataFrame:
         .groupBy("var_name", "confidence_level_id")
         .agg(F.count("*").alias("fact_rows"), F.hll_sketch_agg("region_id", DISTINCT_SKETCH_BITS).alias("sketch"))
         .cube("var_name", "confidence_level_id")
-        .agg(F.sum("fact_rows").alias("fact_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_regions"))
+        .agg(
+            F.sum("fact_rows").alias("fact_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_regions"),
+        )
     )
 
 

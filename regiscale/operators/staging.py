@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,13 @@ STAGED_TABLE_OF = {
     model.PATHWAY: schemas.STAGED_PATHWAYS,
 }
 
+# Gives the rows of some variables, reading no more tables than these need.
+RowsOf = Callable[[Sequence[Variable]], DataFrame]
+
+
+def rows_in(table: DataFrame) -> RowsOf:
+    return lambda variables: table.where(of_variables(variables))
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of at least one DataFrame, matched by column name."""
@@ -49,8 +56,8 @@ def is_native(catalog: Catalog, variables: Sequence[Variable]) -> Column:
     return of_variables(variables) & (F.col("resolution") == per_variable(variables, catalog.native_level, "string"))
 
 
-def native_rows(rows: DataFrame, hierarchy: Hierarchy, catalog: Catalog, variables: Sequence[Variable]) -> DataFrame:
-    """The rows of ``variables`` in listed regions of their native level, located. Repeats stay.
+def native_rows(rows_of: RowsOf, hierarchy: Hierarchy, catalog: Catalog, variables: Sequence[Variable]) -> DataFrame:
+    """The ``rows_of`` ``variables`` in listed regions of their native level, located. Repeats stay.
 
     Where the regions are too many to broadcast together, each level is joined apart, so that only the fine ones
     cost a shuffle.
@@ -58,28 +65,35 @@ def native_rows(rows: DataFrame, hierarchy: Hierarchy, catalog: Catalog, variabl
     levels, groups = native_levels(catalog, variables), [variables]
     if len(levels) > 1 and not hierarchy.census.fits_broadcast(levels):
         groups = [[variable for variable in variables if catalog.native_level(variable) == level] for level in levels]
-    return union_all(
-        hierarchy.locate(rows.where(of_variables(group)), native_levels(catalog, group)).where(is_native(catalog, group))
-        for group in groups
-    )
+    located = (hierarchy.locate(rows_of(group), native_levels(catalog, group)) for group in groups)
+    return union_all(located).where(is_native(catalog, variables))
 
 
-def native_values(
-    rows: DataFrame, hierarchy: Hierarchy, catalog: Catalog, variables: Sequence[Variable], per: Sequence[str] = ()
+def native_groups(
+    rows: DataFrame,
+    hierarchy: Hierarchy,
+    catalog: Catalog,
+    variables: Sequence[Variable],
+    per: Sequence[Column | str],
+    *aggregates: Column,
 ) -> DataFrame:
-    """One located native row per region, variable and ``per``, with the largest value and the lowest confidence.
+    """One located row of ``aggregates`` per native region, variable and ``per``.
 
     Rows are merged before they meet the regions, so a region with very many of them costs nothing extra.
     """
-    merged = (
-        rows.where(of_variables(variables))
-        .groupBy("region_id", "var_detail_id", *per)
-        .agg(F.max("value").alias("value"), F.min("confidence_level_id").alias("confidence_level_id"))
-    )
+    merged = rows.where(of_variables(variables)).groupBy("region_id", "var_detail_id", *per).agg(*aggregates)
     regions = hierarchy.at(*native_levels(catalog, variables))
     return merged.join(regions, "region_id").where(is_native(catalog, variables))
 
 
+def native_values(
+    rows: DataFrame, hierarchy: Hierarchy, catalog: Catalog, variables: Sequence[Variable], per: Sequence[str] = ()
+) -> DataFrame:
+    """``native_groups`` with the largest value and the lowest confidence."""
+    merges = F.max("value").alias("value"), F.min("confidence_level_id").alias("confidence_level_id")
+    return native_groups(rows, hierarchy, catalog, variables, per, *merges)
+
+
 def is_on_grid(variables: Sequence[Variable], grid: model.Grid = model.FULL_GRID) -> Column:
     """Whether a row belongs to one of ``variables`` and to a year and pathway that is published."""
     groups: dict[tuple, list[Variable]] = {}

@@ -1,4 +1,4 @@
-"""Regional totals that can be corrected without reading the rows that a correction leaves alone.
+"""Regional totals that can be corrected without recounting the rows that a correction leaves alone.
 
 A total keeps the sum, count, extremes and confidence of its rows, and these merge exactly. After a correction only
 the smallest enclosing region is recounted; the levels above are merged from it and its siblings' stored totals.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiscale import model
@@ -16,24 +16,46 @@ from regiscale.catalog import Catalog, Variable, per_variable
 from regiscale.functions.codes import parent_code
 from regiscale.functions.numeric import round_rollup
 from regiscale.operators.hierarchy import PARENT, Hierarchy, with_parents
-from regiscale.operators.revisions import apply_revisions
-from regiscale.operators.staging import is_native
+from regiscale.operators.revisions import REVISION_KEY, SET
+from regiscale.operators.skew import join_on
+from regiscale.operators.staging import is_native, native_groups, union_all
+from regiscale.sources.scratch import materialize
 
 TOTALS_KEY = (*PARENT, "var_detail_id")
 TOTALS_SCHEMA = (
     "parent_code string, parent_level string, var_detail_id bigint, value_sum double, value_count bigint, "
     "smallest double, largest double, confidence_level_id int, value double"
 )
+# What a total keeps, and how each part merges.
+_MERGED_BY = {
+    "value_sum": F.sum,
+    "value_count": F.sum,
+    "smallest": F.min,
+    "largest": F.max,
+    "confidence_level_id": F.min,
+}
 
 
-def totals(native: DataFrame, variables: Sequence[Variable]) -> DataFrame:
-    """One total per parent code and variable, with years and proxies pooled."""
-    return _merge(_as_totals(native), variables)
+def key_totals(staged: DataFrame, hierarchy: Hierarchy, catalog: Catalog, variables: Sequence[Variable]) -> DataFrame:
+    """One located total per native region, variable and year, which is the unit that a correction replaces."""
+    return native_groups(_as_totals(staged), hierarchy, catalog, variables, ["year"], *_merges())
+
+
+def totals(pieces: DataFrame, variables: Sequence[Variable]) -> DataFrame:
+    """One total per parent code and variable from the located totals beneath it, with years and proxies pooled."""
+    method = per_variable(variables, lambda variable: variable.method, "string")
+    value = (
+        F.when(method == model.SUM, F.col("value_sum"))
+        .when(method == model.AVG, F.try_divide("value_sum", "value_count"))
+        .when(method == model.MIN, F.col("smallest"))
+        .when(method == model.MAX, F.col("largest"))
+    )
+    return with_parents(pieces).groupBy(*TOTALS_KEY).agg(*_merges()).withColumn("value", round_rollup(value))
 
 
 def revised_totals(
     stored: DataFrame,
-    native: DataFrame,
+    per_key: DataFrame,
     winners: DataFrame,
     hierarchy: Hierarchy,
     catalog: Catalog,
@@ -44,48 +66,26 @@ def revised_totals(
     native_level = per_variable(variables, catalog.native_level, "string")
     nearest_level = per_variable(variables, lambda v: model.coarser_than(catalog.native_level(v))[-1], "string")
     winners = winners.where(is_native(catalog, variables))
-    touched = with_parents(winners).select(key).distinct()
+    touched = materialize(with_parents(winners).select(key).distinct())
 
-    enclosed = native.withColumn("parent_level", nearest_level).withColumn("parent_code", parent_code())
-    recounted = apply_revisions(hierarchy.join_parents(enclosed, touched, key, "left_semi").drop(*PARENT), winners)
+    enclosed = per_key.withColumn("parent_level", nearest_level).withColumn("parent_code", parent_code())
+    nearby = hierarchy.join_parents(enclosed, touched, key, "left_semi")
+    uncorrected = join_on(nearby, winners.select(*REVISION_KEY), REVISION_KEY, "left_anti", nullable=["year"])
+    corrected = _as_totals(winners.where(F.col("change_kind") == SET))
     siblings = stored.where(F.col("parent_level") == nearest_level).join(touched, key, "left_anti")
     # A sibling's total stands in for its rows, so it takes their level and counts toward all their ancestors.
     stand_ins = siblings.withColumns({"region_code": F.col("parent_code"), "resolution": native_level})
 
-    pieces = _as_totals(recounted)
-    return touched.join(_merge(pieces.unionByName(stand_ins.select(pieces.columns)), variables), key, "left")
+    columns = ["region_code", "resolution", "var_detail_id", *_MERGED_BY]
+    pieces = union_all(rows.select(columns) for rows in (uncorrected, corrected, stand_ins))
+    return touched.join(totals(pieces, variables), key, "left")
 
 
 def _as_totals(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(
-        "region_code",
-        "resolution",
-        "var_detail_id",
-        "value AS value_sum",
-        "if(value IS NULL, 0L, 1L) AS value_count",
-        "value AS smallest",
-        "value AS largest",
-        "confidence_level_id",
-    )
+    value = F.col("value")
+    count = value.isNotNull().cast("long")
+    return rows.withColumns({"value_sum": value, "value_count": count, "smallest": value, "largest": value})
 
 
-def _merge(pieces: DataFrame, variables: Sequence[Variable]) -> DataFrame:
-    method = per_variable(variables, lambda variable: variable.method, "string")
-    value = (
-        F.when(method == model.SUM, F.col("value_sum"))
-        .when(method == model.AVG, F.try_divide("value_sum", "value_count"))
-        .when(method == model.MIN, F.col("smallest"))
-        .when(method == model.MAX, F.col("largest"))
-    )
-    return (
-        with_parents(pieces)
-        .groupBy(*TOTALS_KEY)
-        .agg(
-            F.sum("value_sum").alias("value_sum"),
-            F.sum("value_count").alias("value_count"),
-            F.min("smallest").alias("smallest"),
-            F.max("largest").alias("largest"),
-            F.min("confidence_level_id").alias("confidence_level_id"),
-        )
-        .withColumn("value", round_rollup(value))
-    )
+def _merges() -> list[Column]:
+    return [merge(name).alias(name) for name, merge in _MERGED_BY.items()]

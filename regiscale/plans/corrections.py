@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from regiscale.concurrency import run_together
 from regiscale.functions.codes import country_folder, country_of, folder_name
 from regiscale.operators.revisions import apply_revisions, check_revisions, latest_revisions, resolve_keys
 from regiscale.operators.skew import fits_broadcast, join_skewed
-from regiscale.operators.totals import TOTALS_KEY, TOTALS_SCHEMA, revised_totals, totals
+from regiscale.operators.totals import TOTALS_KEY, TOTALS_SCHEMA, key_totals, revised_totals, totals
 from regiscale.plans.inputs import InputDir, Inputs
 from regiscale.plans.planning import dependencies_of
 from regiscale.plans.release import Scope, build_release, run_release
@@ -59,13 +61,17 @@ def incremental_rollup(
     inputs = Inputs(spark, input_dir)
     catalog, hierarchy = inputs.catalog, inputs.hierarchy
     variables = [variable for variable in catalog.collected_at(*model.TARGET_LEVELS) if variable.method]
-    native = inputs.native(variables).drop("climate_experiment", "pathway")
     with inputs.write(output_dir, version, "incremental roll-up") as target:
         table = UpsertTable(target.folder / "totals", TOTALS_SCHEMA, TOTALS_KEY)
-        actions = [lambda: _winners(inputs, target), lambda: table.upsert(totals(native, variables), batch_id=0)]
-        winners, _ = run_together(spark, actions)
+
+        def count_staged_rows() -> DataFrame:
+            counted = materialize(key_totals(inputs.read(STAGED_COLLECTED), hierarchy, catalog, variables))
+            table.upsert(totals(counted, variables), batch_id=0)
+            return counted
+
+        per_key, winners = run_together(spark, [count_staged_rows, lambda: _winners(inputs, target)])
         old = table.read()
-        new = revised_totals(old, native, winners, hierarchy, catalog, variables)
+        new = revised_totals(old, per_key, winners, hierarchy, catalog, variables)
         compared = new.join(old.select(*TOTALS_KEY, F.col("value").alias("old_value")), list(TOTALS_KEY), "left")
         changes = target.table("changed_totals").store(compared)
         table.upsert(changes, batch_id=1)
@@ -98,7 +104,8 @@ def rebuild_after_revisions(
             target.report("redone", inputs.catalog.with_names(affected).select("country", "var_name"))
             return corrected, affected
 
-        base, (corrected, affected) = run_together(spark, [lambda: build_release(inputs, output_dir, base_version), correct])
+        build_base = partial(build_release, inputs, output_dir, base_version)
+        base, (corrected, affected) = run_together(spark, [build_base, correct])
         rebuild = _Rebuild(corrected, target, Run(inputs, base), affected)
         run_together(spark, [lambda: run_release(rebuild, Scope(inputs.catalog.variables)), rebuild.keep_the_rest])
     return target.facts()

@@ -36,11 +36,9 @@ def disaggregate_to_level(
     holds the stored fact table with these variables' rows at ``level`` replaced, the sources that reached nobody,
     and the level's bad-proxy report.
     """
-    if level not in model.TARGET_LEVELS:
-        raise ValueError(f"level must be one of {', '.join(model.TARGET_LEVELS)}, not {level!r}")
-    inputs = Inputs(spark, input_dir)
+    inputs, levels = Inputs(spark, input_dir), [model.target_level(level)]
     with inputs.write(output_dir, version, "disaggregate", level=level) as target:
-        _replace_slices(inputs, target, finer_slices(inputs.catalog, inputs.catalog.variables, [level]), [level])
+        _replace_slices(inputs, target, finer_slices(inputs.catalog, inputs.catalog.variables, levels), levels)
     return target.stored_facts(ALLOCATED).select(*FACT_COLUMNS, "is_bad_proxy")
 
 
@@ -101,9 +99,9 @@ def refresh_pathway_variable(
     All its stored rows are replaced, and no other variable changes.
     """
     inputs = Inputs(spark, input_dir)
-    variables = [variable for variable in inputs.catalog.named(var_name) if variable.named_family == model.PATHWAY]
-    if not variables:
-        raise ValueError(f"the catalog lists no pathway variable called {var_name!r}")
+    variables = inputs.catalog.required(var_name)
+    if variables[0].named_family != model.PATHWAY:
+        raise ValueError(f"{var_name!r} is not a pathway variable")
     reloaded = as_facts(inputs.read(STAGED_PATHWAYS).where(of_variables(variables)))
     unsplit = drop_variables(inputs.facts, variables).unionByName(reloaded)
     with inputs.write(output_dir, version, "refresh", var_name=var_name) as target:
@@ -148,7 +146,8 @@ def allocate_by_residents(spark: SparkSession, input_dir: InputDir, by: str = RE
     """
     inputs = Inputs(spark, input_dir)
     additive = inputs.catalog.collected_at(model.NUTS3, method=model.SUM)
-    rows = allocate_by_values(inputs.native(additive), additive, inputs.municipal_values(by), inputs.hierarchy, model.LAU)
+    totals, sizes = inputs.native(additive), inputs.municipal_values(by)
+    rows = allocate_by_values(totals, additive, sizes, inputs.hierarchy, model.LAU)
     columns = ("region_code", "var_name", "year", "value", "confidence_level_id", "is_bad_proxy")
     return inputs.catalog.with_names(rows).select(*columns)
 

@@ -103,9 +103,8 @@ def impute_missing_values(
         error = held_out_error(predictions)
         log.info("held-out error of %s: %s", var_name, error)
         target.report("held_out_error", error)
-    return predictions.selectExpr(
-        "region_code", "observed", "observed IS NULL AS is_imputed", "predicted", "coalesce(observed, predicted) AS value"
-    )
+    filled = "coalesce(observed, predicted) AS value"
+    return predictions.selectExpr("region_code", "observed", "observed IS NULL AS is_imputed", "predicted", filled)
 
 
 def learn_proxy_weights(
@@ -156,8 +155,8 @@ def learned_disaggregation(
         saved = target.folder / "models/shares.json"
         target.run_stage("train", lambda: ShareModel.fit(municipalities.drop("truth"), totals, others).save(saved))
         estimates = ShareModel.load(saved).split(municipalities, totals, inputs.hierarchy)
-        errors = estimates.selectExpr("sum(abs(estimate - truth)) AS model", "sum(abs(equal_part - truth)) AS equal_split")
-        error = errors.first().asDict()
+        errors = "sum(abs(estimate - truth)) AS model", "sum(abs(equal_part - truth)) AS equal_split"
+        error = estimates.selectExpr(*errors).first().asDict()
         log.info("absolute error of %s: %s", var_name, error)
         target.report("absolute_error", error)
     return estimates.select("region_code", F.col("total").alias("nuts3_total"), "estimate")
@@ -173,7 +172,8 @@ def suggest_proxy_equations(spark: SparkSession, input_dir: InputDir) -> DataFra
     """
     inputs = Inputs(spark, input_dir)
     catalog = inputs.catalog
-    allocated, additive = catalog.of_family(model.COLLECTED, model.PATHWAY), catalog.collected_at(model.LAU, method=model.SUM)
+    allocated = catalog.of_family(model.COLLECTED, model.PATHWAY)
+    additive = catalog.collected_at(model.LAU, method=model.SUM)
     found, normalized = run_together(
         spark,
         [
@@ -185,7 +185,7 @@ def suggest_proxy_equations(spark: SparkSession, input_dir: InputDir) -> DataFra
     troubled = [variable for variable in allocated if variable.id in trouble]
     candidates = profile_candidates(normalized, additive)
 
-    sources = inputs.sources(troubled)
+    sources = materialize(inputs.sources(troubled))
     sizes = sources.groupBy("region_code", "resolution", "var_detail_id").agg(F.avg(F.abs("value")).alias("value"))
     observations = _with_sums(inputs, sizes, normalized, [candidate.name for candidate in candidates])
     moments = moments_by("var_detail_id", observations, len(candidates))
@@ -197,7 +197,7 @@ def suggest_proxy_equations(spark: SparkSession, input_dir: InputDir) -> DataFra
         "disaggregation_proxy string, disaggregation_binary_criteria string, proxy_confidence_level int, "
         "training_regions bigint, relative_error double"
     )
-    remaining = _try_out(inputs, proposals).select("var_detail_id", F.col("affected").alias("still_affected"))
+    remaining = _try_out(inputs, sources, proposals).selectExpr("var_detail_id", "affected AS still_affected")
     tried = small_frame(spark, records, schema).join(remaining, "var_detail_id", "left")
     return tried.drop("var_detail_id").fillna({"still_affected": 0})
 
@@ -209,9 +209,12 @@ def _with_sums(inputs: Inputs, targets: DataFrame, municipal: DataFrame, names:
     return as_parents(targets.dropna(subset="value")).join(sums, list(PARENT), "left").withColumn("features", features)
 
 
-def _try_out(inputs: Inputs, proposals: dict[Variable, Suggestion]) -> DataFrame:
+def _try_out(inputs: Inputs, located: DataFrame, proposals: dict[Variable, Suggestion]) -> DataFrame:
     """The trouble that remains when all sources of each variable use its proposal, listed under the variable's id."""
-    proxies = [inputs.catalog.interpret_proxy(v.id, s.equation, s.confidence, s.criterion) for v, s in proposals.items()]
-    rows = with_targets(inputs.sources(proposals).withColumn("proxy_detail_id", F.col("var_detail_id")))
+    proxies = [
+        inputs.catalog.interpret_proxy(variable.id, proposal.equation, proposal.confidence, proposal.criterion)
+        for variable, proposal in proposals.items()
+    ]
+    rows = with_targets(located.withColumn("proxy_detail_id", F.col("var_detail_id")))
     sources = Sources.profile(rows, proposals, proxies)
     return proxy_trouble(Allocation(sources, inputs.hierarchy, inputs.stored_weights(sources.equations)).routes())

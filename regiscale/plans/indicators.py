@@ -55,9 +55,10 @@ def derive_with_stored_sql(
     """
     session = child_session(spark)
     inputs = Inputs(session, input_dir)
-    for table in (FACTS, VARIABLES):
-        inputs.read(table).createTempView(table)
     derived = inputs.catalog.of_family(model.DERIVED)
+    inputs.facts.createTempView(FACTS)
+    # Reading the catalog has just checked its size.
+    inputs.read(VARIABLES).hint("broadcast").createTempView(VARIABLES)
     with inputs.write(output_dir, version, "derive with stored SQL") as target:
         keep_the_rest = partial(target.append_facts, KEPT, drop_variables(inputs.facts, derived))
         _, *errors = run_together(session, [keep_the_rest, *(partial(_run, session, target, v) for v in derived)])

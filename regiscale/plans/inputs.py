@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from regiscale import model
-from regiscale.catalog import Catalog, Proxy, Variable
+from regiscale.catalog import Catalog, Proxy, Variable, of_variables
 from regiscale.concurrency import computed_once
 from regiscale.operators.allocation import Allocation, Sources, with_targets
 from regiscale.operators.hierarchy import Hierarchy
@@ -57,17 +57,21 @@ class Inputs:
         """The fact table as earlier runs left it."""
         return self.read(schemas.FACTS)
 
-    def native(self, variables: Sequence[Variable]) -> DataFrame:
-        """The native staged rows of ``variables`` as located facts, each family from its own table."""
+    def staged(self, variables: Sequence[Variable]) -> DataFrame:
+        """The staged rows of ``variables`` in the fact columns, each family from its own table."""
         by_table: dict[str, list[Variable]] = {}
         for variable in variables:
             if variable.family != model.DERIVED:
                 by_table.setdefault(STAGED_TABLE_OF[variable.family], []).append(variable)
         return union_all(
-            as_facts(native_rows(self.read(table), self.hierarchy, self.catalog, members), "region_code", "resolution")
+            as_facts(self.read(table).where(of_variables(members)))
             for table, members in (by_table or {schemas.STAGED_COLLECTED: []}).items()
         )
 
+    def native(self, variables: Sequence[Variable]) -> DataFrame:
+        """Those of the ``staged`` rows that lie in a listed region of their variable's native level, located."""
+        return native_rows(self.staged, self.hierarchy, self.catalog, variables)
+
     def values(self, variables: Sequence[Variable]) -> DataFrame:
         """Each region's largest native staged value of the collected ones among ``variables``."""
         collected = [variable for variable in variables if variable.family == model.COLLECTED]

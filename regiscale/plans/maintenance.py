@@ -11,7 +11,7 @@ from regiscale import model
 from regiscale.catalog import Variable
 from regiscale.operators.compaction import compact
 from regiscale.operators.job_log import JobLog
-from regiscale.operators.slices import drop_slices, drop_variables
+from regiscale.operators.slices import Slice, drop_slices, drop_variables
 from regiscale.plans.inputs import InputDir, Inputs
 from regiscale.sources.schemas import FACTS, JOB_LOG
 from regiscale.sources.versions import FIRST_VERSION, KEPT, OutputDir
@@ -19,6 +19,24 @@ from regiscale.sources.versions import FIRST_VERSION, KEPT, OutputDir
 log = logging.getLogger(__name__)
 
 
+def delete_slice(
+    spark: SparkSession,
+    input_dir: InputDir,
+    var_name: str,
+    level: str | None = None,
+    year: int | None = None,
+    pathway: str | None = None,
+    output_dir: OutputDir = None,
+    version: str = FIRST_VERSION,
+) -> DataFrame:
+    """Remove the rows of one variable, or only those of one level, year or pathway, and return the remaining rows."""
+    inputs = Inputs(spark, input_dir)
+    slices = [Slice(variable, level, year, pathway) for variable in inputs.catalog.required(var_name)]
+    with inputs.write(output_dir, version, "delete slice", slice=[var_name, level, year, pathway]) as target:
+        target.append_facts(KEPT, drop_slices(inputs.facts, inputs.hierarchy, slices))
+    return target.facts()
+
+
 def clear_failed_slices(
     spark: SparkSession, input_dir: InputDir, output_dir: OutputDir = None, version: str = FIRST_VERSION
 ) -> DataFrame:

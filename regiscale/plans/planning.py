@@ -6,19 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiscale import model
-from regiscale.catalog import of_variables
+from regiscale.catalog import of_proxies, of_variables
 from regiscale.operators.dependencies import Dependencies, proxies_in_use
 from regiscale.operators.skew import join_on
-from regiscale.operators.slices import disaggregation_jobs, wave_of
+from regiscale.operators.slices import Slice, disaggregation_jobs, wave_of
+from regiscale.operators.staging import is_on_grid, native_groups
 from regiscale.plans.inputs import InputDir, Inputs
 from regiscale.sources.small import small_frame
 
+_JOBS_SCHEMA = (
+    "var_detail_id bigint, var_name string, target_level string, year int, pathway string, family string, wave int"
+)
+
 
 def dependencies_of(inputs: Inputs) -> Dependencies:
     """Which variables need which, given the proxies that the staged rows really name."""
     catalog = inputs.catalog
     weighted = catalog.collected_at(*model.PARENT_LEVELS) + catalog.of_family(model.PATHWAY)
-    return Dependencies.of_release(catalog, proxies_in_use(inputs.native(weighted), catalog.equation_proxies))
+    staged = inputs.staged(weighted).where(of_proxies(catalog.equation_proxies))
+    uses = native_groups(staged, inputs.hierarchy, catalog, weighted, ["proxy_detail_id"], F.count("*"))
+    return Dependencies.of_release(catalog, proxies_in_use(uses, catalog.equation_proxies))
 
 
 def plan_disaggregation_jobs(spark: SparkSession, input_dir: InputDir) -> DataFrame:
@@ -28,17 +35,19 @@ def plan_disaggregation_jobs(spark: SparkSession, input_dir: InputDir) -> DataFr
     """
     inputs = Inputs(spark, input_dir)
     catalog, grid = inputs.catalog, model.FULL_GRID
-    records = (
-        (v.id, v.name, job.level, job.year, job.pathway, v.family, wave_of(catalog, v))
-        for job in disaggregation_jobs(catalog, grid)
-        for v in [job.variable]
-    )
-    schema = "var_detail_id bigint, var_name string, target_level string, year int, pathway string, family string, wave int"
-    year = F.when(of_variables(v for v in catalog.variables if v.grid_years(grid)), F.col("year")).alias("year")
-    sources = inputs.sources(catalog.variables, grid)
-    counts = sources.groupBy("var_detail_id", year, "pathway").agg(F.count("*").alias("source_rows"))
-    jobs = small_frame(spark, records, schema)
-    planned = join_on(jobs, counts, ["var_detail_id", "year", "pathway"], "left", nullable=["year", "pathway"])
+    jobs = disaggregation_jobs(catalog, grid)
+    variables = list(dict.fromkeys(job.variable for job in jobs))
+    year = F.when(of_variables(v for v in variables if v.grid_years(grid)), F.col("year")).alias("year")
+    staged, rows = inputs.staged(variables).where(is_on_grid(variables, grid)), F.count("*").alias("rows")
+    key = ["var_detail_id", "year", "pathway"]
+    per_region = native_groups(staged, inputs.hierarchy, catalog, variables, [year, "pathway"], rows)
+    counts = per_region.groupBy(key).agg(F.sum("rows").alias("source_rows"))
+
+    def record(job: Slice) -> tuple:
+        variable = job.variable
+        return variable.id, variable.name, job.level, job.year, job.pathway, variable.family, wave_of(catalog, variable)
+
+    planned = join_on(small_frame(spark, map(record, jobs), _JOBS_SCHEMA), counts, key, "left", nullable=key[1:])
     return planned.drop("var_detail_id").fillna({"source_rows": 0})
 
 

@@ -11,7 +11,7 @@ from regiscale import model
 from regiscale.concurrency import run_together
 from regiscale.operators.checks import coverage, differences, outliers, reconcile
 from regiscale.operators.hierarchy import hierarchy_gaps
-from regiscale.operators.staging import native_rows, with_faults
+from regiscale.operators.staging import native_rows, rows_in, with_faults
 from regiscale.plans.inputs import InputDir, Inputs
 from regiscale.sources.schemas import SCENARIO_KEY, SCHEMAS, STAGED_TABLES, check_schema
 from regiscale.sources.scratch import materialize
@@ -27,7 +27,8 @@ def validate_staged_rows(
     others to staged tables of the version, which can then be laid over the delivery as a release's input.
     """
     inputs = Inputs(spark, input_dir)
-    run_together(spark, (lambda name=name: check_schema(name, inputs.tables.stored_schema(name)) for name in STAGED_TABLES))
+    for name in STAGED_TABLES:
+        check_schema(name, inputs.tables.stored_schema(name))
     with inputs.write(output_dir, version, "validate") as target:
         staged = {name: inputs.read(name) for name in STAGED_TABLES}
         checked = materialize(with_faults(staged, inputs.hierarchy, inputs.catalog))
@@ -76,17 +77,17 @@ def release_diff(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     inputs = Inputs(spark, input_dir)
     catalog = inputs.catalog
     delivered = [variable for variable in catalog.variables if catalog.native_level(variable)]
-    changes = differences(native_rows(inputs.facts, inputs.hierarchy, catalog, delivered), inputs.native(delivered))
-    return catalog.with_names(changes).select("region_code", "var_name", *SCENARIO_KEY, "change", "old_value", "new_value")
+    released = native_rows(rows_in(inputs.facts), inputs.hierarchy, catalog, delivered)
+    changes = catalog.with_names(differences(released, inputs.native(delivered)))
+    return changes.select("region_code", "var_name", *SCENARIO_KEY, "change", "old_value", "new_value")
 
 
 def reconcile_levels(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     """Accept a release: compare each stored parent value with the sum, mean or extreme of the rows beneath it."""
     inputs = Inputs(spark, input_dir)
     compared = inputs.catalog.with_names(reconcile(inputs.facts, inputs.hierarchy, inputs.catalog))
-    return compared.select(
-        "parent_code", "child_level", "var_name", *SCENARIO_KEY, "parent_value", "children_value", "child_rows", "status"
-    )
+    outcome = ("parent_value", "children_value", "child_rows", "status")
+    return compared.select("parent_code", "child_level", "var_name", *SCENARIO_KEY, *outcome)
 
 
 def coverage_and_confidence(spark: SparkSession, input_dir: InputDir) -> DataFrame:

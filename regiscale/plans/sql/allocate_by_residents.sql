@@ -1,6 +1,7 @@
 WITH receivers AS (
     SELECT region_code, parent_id, confidence_level_id, coalesce(value, 0) AS weight,
-        sum(coalesce(value, 0)) OVER (PARTITION BY parent_id) AS total, count(*) OVER (PARTITION BY parent_id) AS siblings
+        sum(coalesce(value, 0)) OVER (PARTITION BY parent_id) AS total,
+        count(*) OVER (PARTITION BY parent_id) AS siblings
     FROM municipal_residents JOIN ancestors USING (region_id)
 )
 SELECT r.region_code, var_name, year,

@@ -8,10 +8,12 @@ counted AS (
     WHERE p.resolution = 'LAU'
 ),
 weighted AS (
-    SELECT *, CASE WHEN max(residents) OVER (PARTITION BY parent_id) = 0 THEN 1 ELSE residents END AS weight FROM counted
+    SELECT *, CASE WHEN max(residents) OVER (PARTITION BY parent_id) = 0 THEN 1 ELSE residents END AS weight
+    FROM counted
 ),
 quotas AS (
-    SELECT *, abs(total) * weight // sum(weight) OVER source AS whole, abs(total) * weight % sum(weight) OVER source AS rest
+    SELECT *, abs(total) * weight // sum(weight) OVER source AS whole,
+        abs(total) * weight % sum(weight) OVER source AS rest
     FROM totals JOIN weighted USING (parent_id)
     WINDOW source AS (PARTITION BY parent_id, var_name, year)
 )

@@ -1,7 +1,8 @@
 WITH known AS (
     SELECT region_id, pathway, year, max(value) AS value
     FROM facts JOIN variables USING (var_detail_id)
-    WHERE var_name = 'eucalc_heat_emissions' AND year BETWEEN 2020 AND 2050 AND pathway IS NOT NULL AND value IS NOT NULL
+    WHERE var_name = 'eucalc_heat_emissions' AND year BETWEEN 2020 AND 2050
+        AND pathway IS NOT NULL AND value IS NOT NULL
     GROUP BY ALL
 ),
 years AS (

@@ -5,7 +5,8 @@ WITH published AS (
 lists AS (
     SELECT region_id, list(
         struct_pack(var_name, year, climate_experiment, pathway, value, confidence_level_id)
-        ORDER BY var_name, year NULLS FIRST, climate_experiment NULLS FIRST, pathway NULLS FIRST, value, confidence_level_id
+        ORDER BY var_name, year NULLS FIRST, climate_experiment NULLS FIRST, pathway NULLS FIRST,
+            value, confidence_level_id
     ) AS entries
     FROM published GROUP BY region_id
 )

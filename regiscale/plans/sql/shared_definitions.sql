@@ -100,7 +100,9 @@ winners AS (
     SELECT *, count(*) OVER (PARTITION BY region_id, var_detail_id, year) AS revisions
     FROM listed_revisions
     WHERE change_kind IN ('set', 'withdraw') AND issued_at IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY region_id, var_detail_id, year ORDER BY issued_at DESC, revision_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY region_id, var_detail_id, year ORDER BY issued_at DESC, revision_id DESC
+    ) = 1
 ),
 revised AS (
     SELECT region_id, var_detail_id, confidence_level_id, proxy_detail_id, year, value

@@ -5,7 +5,9 @@ SELECT * FROM (
              WHEN home_table IS DISTINCT FROM source_table THEN 'wrong_table'
              WHEN native_level IS DISTINCT FROM resolution THEN 'wrong_level'
              WHEN value IS NULL THEN 'null_value'
-             WHEN count(*) OVER (PARTITION BY source_table, s.region_id, s.var_detail_id, year, climate_experiment, pathway) > 1
+             WHEN count(*) OVER (
+                 PARTITION BY source_table, s.region_id, s.var_detail_id, year, climate_experiment, pathway
+             ) > 1
              THEN 'repeated_key' END AS reason
     FROM observations s
     LEFT JOIN places p ON p.region_id = s.region_id

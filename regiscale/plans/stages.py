@@ -102,11 +102,15 @@ def _load(run: Run, how: Load) -> None:
     if how.roll_up and (variables := [v for v in catalog.of_family(*how.families) if run.is_due(v)]):
         rows = rows.unionByName(how.roll_up(rows.where(is_native(catalog, variables)), hierarchy, variables))
     if how is COLLECTED_LOAD:
-        unsupported = [variable for variable in catalog.of_family(model.COLLECTED) if not variable.method]
-        run.version.warn("unsupported_methods", [{"var_name": v.name, "method": v.declared_method} for v in unsupported])
+        collected = catalog.of_family(model.COLLECTED)
+        unsupported = [{"var_name": v.name, "method": v.declared_method} for v in collected if not v.method]
+        run.version.warn("unsupported_methods", unsupported)
     run.version.append_facts(how.part, gather_by_area(rows))
 
 
 def _derive(run: Run, part: str, given: DataFrame, formulas: Sequence[Variable]) -> None:
-    operands = run.in_due_countries(given.unionByName(run.facts(DERIVED).select(given.columns)))
-    run.version.append_facts(part, run.due(evaluate_formulas(operands, run.inputs.catalog, formulas)))
+    catalog = run.inputs.catalog
+    operands = {operand for variable in formulas for operand in catalog.named(*variable.formula.operands)}
+    if any(operand.family == model.DERIVED for operand in operands.difference(formulas)):
+        given = given.unionByName(run.facts(DERIVED).select(given.columns))
+    run.version.append_facts(part, run.due(evaluate_formulas(run.in_due_countries(given), catalog, formulas)))

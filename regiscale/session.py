@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,11 +24,24 @@ def build_session(app_name: str = "regiscale", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def child_session(spark: SparkSession, defaults: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the settings of ``spark`` but its own temporary views; ``defaults`` fill in unset settings."""
+def child_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` but its own temporary views."""
     child = spark.newSession()
     inherited = child.conf.getAll
-    for key, value in {**(defaults or {}), **spark.conf.getAll}.items():
+    for key, value in spark.conf.getAll.items():
         if inherited.get(key) != value:
             child.conf.set(key, value)
     return child
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply for a moment those of ``settings`` that the session leaves unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

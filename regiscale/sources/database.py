@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regiscale.sources import schemas
@@ -17,6 +17,10 @@ from regiscale.sources.schemas import SCHEMAS
 from regiscale.sources.small import small_frame
 from regiscale.sources.tables import conform
 
+log = logging.getLogger(__name__)
+
+MIN_ROWS_PER_CONNECTION = 50_000
+MAX_APPEND_ATTEMPTS = 3
 # The tables that grow, each with the id by whose ranges it is read in parallel.
 _RANGE_COLUMN = {
     schemas.REGIONS: "id",
@@ -54,23 +58,45 @@ class DatabaseTables:
     def read(self, table: str) -> DataFrame:
         """A table with its declared schema."""
         reader = self._reader(table).option("customSchema", SCHEMAS[table].toDDL())
+        rows = reader.load()
         if column := _RANGE_COLUMN.get(table):
+            stored = self._quoted(next(name for name in rows.columns if name.lower() == column))
+            lowest, highest, size = self._measure(table, f"MIN({stored})", f"MAX({stored})", "COUNT(*)")
+            ranges = min(self._database.connections, 1 + size // MIN_ROWS_PER_CONNECTION)
             # The bounds only place the cuts: the first and last range are open, so no id is left out.
-            lowest, highest = self._reader(table).load().agg(F.min(column), F.max(column)).first()
-            if lowest is not None:
-                reader = reader.options(partitionColumn=column, lowerBound=lowest, upperBound=highest)
-        return conform(reader.load(), table)
+            rows = reader.load(partitionColumn=column, lowerBound=lowest, upperBound=highest, numPartitions=ranges)
+        return conform(rows, table)
 
     def stored_schema(self, table: str) -> StructType:
         return self._reader(table).load().schema
 
-    def create(self, table: str) -> None:
-        """Create an empty table with its declared schema. An existing table is an error, never replaced."""
-        self._writer(small_frame(self.spark, [], SCHEMAS[table]), table).mode("errorifexists").save()
+    def create(self, table: str, schema: StructType | None = None) -> None:
+        """Create an empty table, by default with its declared schema. An existing table is an error."""
+        self._writer(small_frame(self.spark, [], schema or SCHEMAS[table]), table).mode("errorifexists").save()
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Append by column name; columns that ``rows`` lack stay null. Each task is one transaction."""
-        self._writer(rows, table).mode("append").save()
+        """Append all of ``rows`` once, or none of them. Columns go by name, and those that ``rows`` lack stay null.
+
+        A task that is lost just after its commit runs again and doubles its rows. So the tasks fill a table of their
+        own, which is counted and then moved over in one transaction.
+        """
+        expected = rows.count()
+        for _ in range(MAX_APPEND_ATTEMPTS):
+            arrivals = f"{self._name(table)}_{uuid.uuid4().hex[:12]}"
+            self.create(arrivals, rows.schema)
+            try:
+                self._writer(rows, arrivals).mode("append").save()
+                if self._measure(arrivals, "COUNT(*)") == [expected]:
+                    columns = self._quoted(*rows.columns)
+                    self._execute(f"INSERT INTO {self._name(table)} ({columns}) SELECT {columns} FROM {arrivals}")
+                    return
+                log.warning("the database did not receive exactly %d rows for %s", expected, table)
+            finally:
+                self._execute(f"DROP TABLE {arrivals}")
+        raise OSError(f"could not append to {table} in {MAX_APPEND_ATTEMPTS} attempts; it is unchanged")
+
+    def _name(self, table: str) -> str:
+        return self._database.tables.get(table, table)
 
     def _reader(self, table: str) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options(table))
@@ -80,9 +106,31 @@ class DatabaseTables:
 
     def _options(self, table: str) -> dict[str, str]:
         database = self._database
-        address = {"url": database.url, "dbtable": database.tables.get(table, table)}
+        address = {"url": database.url, "dbtable": self._name(table)}
         return {**_BULK_OPTIONS, "numPartitions": str(database.connections), **database.options, **address}
 
+    def _connect(self):
+        properties = self.spark._jvm.java.util.Properties()
+        for key, value in self._database.options.items():
+            properties.setProperty(key, value)
+        return closing(self.spark._jvm.java.sql.DriverManager.getConnection(self._database.url, properties))
+
+    def _quoted(self, *columns: str) -> str:
+        with self._connect() as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+        return ", ".join(f"{quote}{column}{quote}" for column in columns)
+
+    def _execute(self, statement: str) -> None:
+        with self._connect() as connection:
+            connection.createStatement().execute(statement)
+
+    def _measure(self, table: str, *aggregates: str) -> list[int]:
+        """Whole-number aggregates that the database works out itself; 0 where they are null."""
+        with self._connect() as connection:
+            row = connection.createStatement().executeQuery(f"SELECT {', '.join(aggregates)} FROM {self._name(table)}")
+            row.next()
+            return [row.getLong(position + 1) for position in range(len(aggregates))]
+
 
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
@@ -97,7 +145,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     manager.getConnection(f"{url};create=true").close()
     try:
-        yield Database(url)
+        # Spark stores text in Derby as CLOB, which Derby cannot compare, so Spark has to do the filtering.
+        yield Database(url, {"pushDownPredicate": "false"})
     finally:
         try:
             manager.getConnection(f"{url};drop=true")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regiscale.functions.codes import folder_name
-from regiscale.sources.files import Location
+from regiscale.sources.files import Location, gather_partitions, scan_by_file_size
 
 DATASET_SCHEMA = (
     "country string, resolution string, region_code string, var_name string, var_unit string, family string, "
@@ -35,7 +35,7 @@ class CountryDatasets:
     def publish(self, edition: str, labelled: DataFrame, countries: Sequence[str] | None = None) -> None:
         """Add an edition that covers ``countries``, or all countries if none are named."""
         rows = labelled if countries is None else labelled.where(F.col("country").isin(list(countries)))
-        filed = rows.withColumn("dataset", folder_name(F.col("country"))).hint("rebalance", "dataset", "resolution")
+        filed = gather_partitions(rows.withColumn("dataset", folder_name(F.col("country"))), ["dataset"])
 
         def write(attempt: Location) -> None:
             filed.write.partitionBy("dataset").parquet(attempt.path)
@@ -48,7 +48,7 @@ class CountryDatasets:
         current = self._folder.spark.read.schema(DATASET_SCHEMA).parquet()
         superseded: list[str] = []
         for edition in reversed(self._editions()):
-            rows = (self._folder / edition).read_table(f"{DATASET_SCHEMA}, dataset string")
+            rows = scan_by_file_size((self._folder / edition).read_table(f"{DATASET_SCHEMA}, dataset string"))
             if country is not None:
                 rows = rows.where(F.col("dataset") == folder_name(F.lit(country)))
             current = current.unionByName(rows.where(~F.col("country").isin(superseded)).drop("dataset"))

@@ -2,16 +2,41 @@
 
 from __future__ import annotations
 
+import itertools
 import json
+import sys
 import uuid
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 from os import PathLike
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_FILE_SIZE_CLASSES = (0, 2**18, 2**21, sys.maxsize)
+_WRITERS_PER_PARTITION = 8
+
+
+def gather_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle ``rows`` so that a partitioned write makes few files, and no task writes a large partition alone.
+
+    Rebalancing splits by compressed size, which understates a partition full of copies, so each is also dealt out.
+    """
+    dealt = rows.withColumn("writer", F.spark_partition_id() % _WRITERS_PER_PARTITION)
+    return dealt.hint("rebalance", *partition_by, "writer").drop("writer")
+
+
+def scan_by_file_size(table: DataFrame) -> DataFrame:
+    """The rows of a table that has just been read, with files of different magnitudes scanned apart.
+
+    Spark sizes tasks by the number of files too, so among many tiny files it would give all large ones to one task.
+    """
+    size = F.col("_metadata.file_size")
+    scans = (table.where((size >= low) & (size < high)) for low, high in itertools.pairwise(_FILE_SIZE_CLASSES))
+    return reduce(DataFrame.union, scans)
+
 
 class Location:
     """A path whose content appears whole or not at all, and is never overwritten.

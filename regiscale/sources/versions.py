@@ -24,7 +24,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from regiscale.sources.files import Location
+from regiscale.sources.files import Location, scan_by_file_size
 from regiscale.sources.schemas import AREA, FACT_COLUMNS, FACTS, SCHEMAS
 from regiscale.sources.scratch import shared_folder
 
@@ -38,7 +38,9 @@ KEPT = "kept"
 _SETTINGS = "run/settings.json"
 _COMPLETE = "run/complete.json"
 _FLAG = "is_bad_proxy"
-_STORED_SCHEMA = StructType([*SCHEMAS[FACTS]]).add(_FLAG, "boolean").add("country", "string").add("resolution", "string")
+_STORED_SCHEMA = (
+    StructType(list(SCHEMAS[FACTS])).add(_FLAG, "boolean").add("country", "string").add("resolution", "string")
+)
 
 
 def output_folder(spark: SparkSession, output_dir: OutputDir) -> Location:
@@ -117,7 +119,10 @@ class Version:
         table, prefixes = self.table(FACTS), tuple(f"part={part}" for part in parts) or ""
         paths = [(table / name).path for name in table.children() if name.startswith(prefixes)]
         reader = self.folder.spark.read.schema(_STORED_SCHEMA)
-        return (reader.option("basePath", table.path) if paths else reader).parquet(*paths).drop("part")
+        if not paths:
+            return reader.parquet()
+        rows = reader.option("basePath", table.path).parquet(*paths)
+        return (scan_by_file_size(rows) if self._partitions else rows).select(_STORED_SCHEMA.names)
 
     def quarantine(self, name: str) -> Location:
         """Where rows are set aside, each with a ``reason``."""

@@ -45,13 +45,12 @@ def stream_latest_revisions(
 
         def merge(batch: DataFrame, batch_id: int) -> None:
             valid, invalid = check_revisions(batch, inputs.hierarchy, inputs.catalog)
-            challenged = join_on(table.read(), valid.select(*REVISION_KEY), REVISION_KEY, "left_semi", nullable=["year"])
+            keys = valid.select(*REVISION_KEY).distinct()
+            challenged = join_on(table.read(), keys, REVISION_KEY, "left_semi", nullable=["year"])
             contenders = challenged.unionByName(valid.withColumn("revisions", F.lit(1)).select(challenged.columns))
             winners = latest_revisions(contenders, F.sum("revisions").alias("revisions"))
-            run_together(
-                spark,
-                [lambda: table.upsert(winners, batch_id), lambda: target.quarantine(f"revisions/batch={batch_id}").write_table(invalid)],
-            )
+            quarantine = target.quarantine(f"revisions/batch={batch_id}")
+            run_together(spark, [lambda: table.upsert(winners, batch_id), lambda: quarantine.write_table(invalid)])
 
         run_stream(arriving, target, pace, merge)
     is_withdrawn = F.col("change_kind") == WITHDRAW

@@ -9,7 +9,7 @@ from regiscale import model
 from regiscale.concurrency import run_together
 from regiscale.operators.allocation import Allocation, Sources, with_targets
 from regiscale.operators.rollup import roll_up
-from regiscale.operators.staging import as_facts, is_on_grid, misplacement, native_rows
+from regiscale.operators.staging import as_facts, is_on_grid, misplacement, native_rows, rows_in
 from regiscale.plans.inputs import Inputs
 from regiscale.plans.stages import ROUTES
 from regiscale.sources.schemas import OBSERVATION_COLUMNS, STAGED_CLIMATE, STAGED_COLLECTED, STAGED_PATHWAYS
@@ -70,11 +70,16 @@ def stream_climate_rollup(
     """
     inputs = Inputs(spark, input_dir)
     hierarchy, variables = inputs.hierarchy, inputs.catalog.of_family(*model.CLIMATE)
-    native = native_rows(inputs.tables.stream(STAGED_CLIMATE, pace.files_per_batch), hierarchy, inputs.catalog, variables)
+    arriving = inputs.tables.stream(STAGED_CLIMATE, pace.files_per_batch)
+    native = native_rows(rows_in(arriving), hierarchy, inputs.catalog, variables)
     rolled = roll_up(native, variables, per=("climate_experiment", "year"))
     with inputs.write(output_dir, version, "stream climate") as target:
         table = UpsertTable(target.folder / "climate_rollups", _ROLLUP_SCHEMA, _ROLLUP_KEY)
-        run_stream(rolled, target, pace, lambda batch, batch_id: table.upsert(hierarchy.listed_parents(batch), batch_id))
+
+        def upsert(changed: DataFrame, batch_id: int) -> None:
+            table.upsert(hierarchy.listed_parents(changed), batch_id)
+
+        run_stream(rolled, target, pace, upsert)
     return table.read()
 
 
@@ -97,7 +102,7 @@ def stream_pathway_allocation(
     with inputs.write(output_dir, version, "stream pathways") as target:
 
         def allocate(batch: DataFrame, batch_id: int) -> None:
-            rows = with_targets(native_rows(as_facts(batch), hierarchy, catalog, variables), levels)
+            rows = with_targets(native_rows(rows_in(as_facts(batch)), hierarchy, catalog, variables), levels)
             allocation = Allocation(Sources.profile(rows, variables, catalog.proxies), hierarchy, weights)
             routes = (target.folder / ROUTES / batch_name(batch_id)).store(allocation.routes())
             stranded = allocation.unallocated(catalog, routes)

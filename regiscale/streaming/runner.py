@@ -12,8 +12,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regiscale.session import default_settings
 from regiscale.sources.versions import Version
 
+# No row is ever too late, so state grows with the history and has to live on disk rather than on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -54,7 +63,8 @@ def run_stream(stream: DataFrame, target: Version, pace: Pace, handle: Callable[
 
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_once_computed).trigger(**trigger)
-    query = writer.option("checkpointLocation", (target.folder / "run/stream").path).start()
+    with default_settings(stream.sparkSession, STATE_SETTINGS):
+        query = writer.option("checkpointLocation", (target.folder / "run/stream").path).start()
     try:
         query.awaitTermination()
     finally:

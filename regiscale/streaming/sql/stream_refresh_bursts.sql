@@ -1,5 +1,6 @@
 WITH paused AS (
-    SELECT *, epoch_us(received_at) - epoch_us(lag(received_at) OVER (PARTITION BY country, var_name ORDER BY received_at))
+    SELECT *,
+        epoch_us(received_at) - epoch_us(lag(received_at) OVER (PARTITION BY country, var_name ORDER BY received_at))
         > 30 * 60 * 1000000 AS follows_pause
     FROM listed_revisions
 ),
