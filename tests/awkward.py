@@ -86,11 +86,12 @@ def tables(seed: int) -> dict[str, list[tuple]]:
     pathways = [name for name, *_ in _VARIABLES if name.startswith("eucalc_")]
     native = {name: level for name, _, _, level in _VARIABLES}
     resolution_ids = {level: 10 - position for position, level in enumerate(LEVELS)}
+    delivered = [(name, unit, method, resolution_ids.get(level)) for name, unit, method, level in _VARIABLES]
+    derived = [(name, None, "SUM", resolution_ids["LAU"], formula) for name, formula in _FORMULAS.items()]
     return {
         "regions": [(region_id, code, level) for code, (region_id, level) in maker.regions.items()],
         "original_resolutions": [(resolution_id, level) for level, resolution_id in resolution_ids.items()],
-        "var_details": [(maker.ids[n], n, unit, method, resolution_ids.get(level)) for n, unit, method, level in _VARIABLES]
-        + [(maker.ids[name], name, None, "SUM", resolution_ids["LAU"], formula) for name, formula in _FORMULAS.items()],
+        "var_details": [(maker.ids[name], name, *details) for name, *details in delivered + derived],
         "proxy_details": [(k - 1, text, 1 + k % 5, criterion) for k, (text, criterion) in enumerate(_PROXIES)],
         "staged_collected_data": [row[:6] for row in maker.rows({name: [native[name]] for name in collected})],
         "staged_climate_data": [row[:7] for row in maker.rows(dict.fromkeys(climate, ["NUTS3"]))],
@@ -157,8 +158,9 @@ class _Maker:
 
     def job_log(self) -> list[tuple]:
         rng, logged_at = self.rng, datetime(2024, 1, 1, tzinfo=timezone.utc)
+        names = [*list(self.ids)[10:30], *["eucalc_heat_emissions", "cproj_heat"] * 4, "nothing"]
         entries = []
-        for name in rng.choices([*list(self.ids)[10:30], *["eucalc_heat_emissions", "cproj_heat"] * 4, "nothing"], k=90):
+        for name in rng.choices(names, k=90):
             year, _, pathway = rng.choice(self._scenarios(name))
             job = name, rng.choice([*LEVELS[1:], "LAU", None]), year if "_heat" in name else None, pathway
             entries += [(*job, rng.choice(["finished", "failed"]), logged_at) for _ in range(rng.randint(1, 2))]

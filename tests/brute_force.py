@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -37,7 +38,8 @@ def merged(rows):
 
 def calculate(text, values, number=np.float64):
     """Let Python itself work out one of the tests' equations."""
-    code = _TOKEN.sub(lambda token: f"number({token[0]})" if token[1] else f"values[{token[0]!r}]", " ".join(text.split()))
+    one_line = " ".join(text.split())
+    code = _TOKEN.sub(lambda token: f"number({token[0]})" if token[1] else f"values[{token[0]!r}]", one_line)
     with np.errstate(all="ignore"):
         return eval(code, {"number": number, "values": {name: number(value) for name, value in values.items()}})
 
@@ -56,7 +58,14 @@ def split(value, weights):
     return [None if value is None else value * w / total if total else value / len(weights) for w in weights]
 
 
+@cache
+def brute_force(input_dir: str) -> BruteForce:
+    return BruteForce(input_dir)
+
+
 class BruteForce:
+    """The tables of one input folder. A method that is named after a job gives the rows which that job should."""
+
     def __init__(self, input_dir: str):
         self.folder = Path(input_dir)
         self.regions = {row["id"]: row for row in self.read("regions")}
@@ -259,9 +268,10 @@ class BruteForce:
 
     def dependencies(self):
         needs = {v["var_name"]: names_in(v["post_disagg_calculation_eq"] or "") for v in self.variables.values()}
-        for row in (row for family in ("collected", "pathway") for row in self.staged[family] if self._is_coarse(row, family)):
-            if self.status(row) == "equation":
-                needs[self.name(row)] |= self.proxies[row["proxy_detail_id"]]["names"]
+        for family in ("collected", "pathway"):
+            for row in self.staged[family]:
+                if self._is_coarse(row, family) and self.status(row) == "equation":
+                    needs[self.name(row)] |= self.proxies[row["proxy_detail_id"]]["names"]
         hops = {(user, used): 1 for user, names in needs.items() for used in names & needs.keys()}
         for middle in needs:
             for user, used in [(a, b) for a in needs for b in needs if (a, middle) in hops and (middle, b) in hops]:
@@ -270,7 +280,8 @@ class BruteForce:
 
     def _is_coarse(self, row, family):
         variable = self.variables.get(row["var_detail_id"], {})
-        return variable.get("family") == family and self.level(row) == variable["level"] and self.finer(variable["level"])
+        is_native = variable.get("family") == family and self.level(row) == variable["level"]
+        return is_native and self.finer(variable["level"])
 
     def disaggregate_to_nuts1(self):
         return self.in_waves("NUTS1", self.facts)[0]
@@ -303,14 +314,16 @@ class BruteForce:
         entries = [entry for entry in self.read("job_log") if entry["status"] == "finished"]
         rows = [row for row in self.facts if self.level(row) not in LEVELS[1:]]
         for level in LEVELS[1:]:
-            done = {None} | {(e["var_name"], e["year"], e["pathway"]) for e in entries if e["target_resolution"] == level}
+            at_level = (entry for entry in entries if entry["target_resolution"] == level)
+            done = {None} | {(entry["var_name"], entry["year"], entry["pathway"]) for entry in at_level}
             rows += self.in_waves(level, self.facts, lambda row, done=done: self.job(row) not in done)[1]
         return rows
 
     def stepwise_disaggregation(self):
         rows, step = [], self.splittable("collected")
         while step:
-            step = [r for s in step for to in self.finer(self.level(s))[:1] for r in self.allocate(s, to, self.stored, False)]
+            moves = [(source, level) for source in step for level in self.finer(self.level(source))[:1]]
+            step = [row for source, level in moves for row in self.allocate(source, level, self.stored, False)]
             rows += step
         return rows
 
@@ -334,13 +347,15 @@ class BruteForce:
     def validate_proxy_catalog(self):
         usage = Counter(row["proxy_detail_id"] for row in self.staged["collected"] + self.staged["pathway"])
         for key, proxy in self.proxies.items():
-            yield proxy | {"proxy_detail_id": key, "operands": ",".join(sorted(proxy["names"])) or None, "staged_rows": usage[key]}
+            operands = ",".join(sorted(proxy["names"])) or None
+            yield proxy | {"proxy_detail_id": key, "operands": operands, "staged_rows": usage[key]}
 
     def bad_proxy_report(self):
         regions = defaultdict(set)
         for source in self.splittable("collected", "pathway"):
             for level in self.finer(self.level(source)):
-                if (receivers := self.receivers(source, level, self.stored)) and sum(r["weight"] for r in receivers) == 0:
+                receivers = self.receivers(source, level, self.stored)
+                if receivers and sum(receiver["weight"] for receiver in receivers) == 0:
                     regions[(level, self.code(source["region_id"])[:2], *self.job(source))].add(source["region_id"])
         columns = ("target_level", "country", "var_name", "year", "pathway", "source_regions")
         return [dict(zip(columns, (*key, len(ids)), strict=True)) for key, ids in regions.items()]
@@ -364,7 +379,8 @@ class BruteForce:
         for source in self.splittable("collected", "pathway"):
             own = source["confidence_level_id"], self.proxies[source["proxy_detail_id"]]["proxy_confidence_level"]
             for receiver in self.receivers(source, "LAU", self.stored):
-                pairs[self.code(source["region_id"])[:2], self.name(source)].append((*own, receiver["confidence_level_id"]))
+                group = self.code(source["region_id"])[:2], self.name(source)
+                pairs[group].append((*own, receiver["confidence_level_id"]))
         for (country, name), ratings in pairs.items():
             row = {"country": country, "var_name": name, "pairs": len(ratings)}
             for position, column in enumerate(("by_source", "by_proxy", "by_operands")):
@@ -383,6 +399,65 @@ class BruteForce:
             drifts = len(cell) < 2 or abs(a - b) > 0.01 * max(abs(a), abs(b))
             yield {"nuts3_code": code, "var_name": name, "direct_value": a, "lau_value": b, "drifts": drifts}
 
+    def trace_estimates(self):
+        for source in self.sources("collected"):
+            rows, is_copy = self.allocate(source, "LAU", self.stored), self.status(source) == "same_value"
+            total = None if is_copy else sum(r["weight"] for r in self.receivers(source, "LAU", self.stored))
+            for row in rows:
+                weight = self.stored.get((row["proxy_detail_id"], row["region_id"]), {})
+                yield row | {
+                    "region_code": self.code(row["region_id"]),
+                    "var_name": self.name(row),
+                    "source_code": self.code(source["region_id"]),
+                    "source_value": source["value"],
+                    "method": "copy" if is_copy else "equal_split" if row["is_bad_proxy"] else "proportional",
+                    "weight": weight.get("weight"),
+                    "total_weight": total,
+                    "receivers": len(rows),
+                    "source_confidence": source["confidence_level_id"],
+                    "proxy_confidence": self.proxies[row["proxy_detail_id"]]["proxy_confidence_level"],
+                    "weight_confidence": weight.get("confidence_level_id"),
+                }
+
+    def truncation_losses(self):
+        parts = defaultdict(list)
+        for source in self.splittable("collected"):
+            if self.variables[source["var_detail_id"]]["var_unit"] == "number" and source["value"] is not None:
+                for level in self.finer(self.level(source)):
+                    exact, cut = (self.allocate(source, level, self.stored, truncate) for truncate in (False, True))
+                    for before, after in zip(exact, cut, strict=True):
+                        group = self.code(source["region_id"])[:2], self.name(source), level
+                        parts[group].append((abs(before["value"]), abs(after["value"])))
+        for (country, name, level), pairs in parts.items():
+            exact, published = map(sum, zip(*pairs, strict=True))
+            yield {"country": country, "var_name": name, "target_level": level, "estimates": len(pairs)} | {
+                "emptied_estimates": sum(before > 0 and after == 0 for before, after in pairs),
+                "exact_amount": exact,
+                "published_amount": published,
+                "kept_share": published / exact if exact else None,
+            }
+
+    def stale_indicators(self):
+        def by_key(rows):
+            groups = grouped(rows, lambda row: (row["region_id"], self.name(row), row["year"], row["pathway"]))
+            return {key: merged(group) for key, group in groups.items()}
+
+        derived = {key for key, variable in self.variables.items() if variable["family"] == "derived"}
+        stored = by_key(row for row in self.facts if row["var_detail_id"] in derived)
+        expected = by_key(self.derive(self.facts))
+        for key in stored.keys() | expected.keys():
+            a, b = (side.get(key, {}).get("value") for side in (stored, expected))
+            if key not in stored or key not in expected:
+                problem = "orphaned" if key in stored else "missing"
+            elif a != b and (None in (a, b) or abs(a - b) > 1e-9 * abs(b)):
+                problem = "wrong_value"
+            elif stored[key]["confidence_level_id"] != expected[key]["confidence_level_id"]:
+                problem = "wrong_confidence"
+            else:
+                continue
+            row = dict(zip(("region_id", "var_name", "year", "pathway"), key, strict=True))
+            yield row | {"problem": problem, "stored_value": a, "expected_value": b}
+
     def values(self, name, level="LAU"):
         """Each region's largest native value of a collected variable, by region id."""
         variable = self.variables.get(self.ids.get(name), {})

@@ -44,9 +44,14 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def files_in(folder: Path) -> dict[Path, int]:
+    """When each file beneath ``folder`` was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def read_report(path: Path):
     """A JSON report: the document in a file, or the lines of the files in a folder."""
-    if path.is_file():
+    if not path.is_dir():
         return json.loads(path.read_text())
     return [json.loads(line) for part in path.rglob("part-*") for line in part.read_text("utf-8").splitlines()]
 

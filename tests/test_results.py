@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import shutil
-from functools import cache
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,11 +11,10 @@ import pytest
 from regiscale import jobs
 from regiscale.expected import expected_sql
 from regiscale.sources.schemas import SCHEMAS, STAGED_COLLECTED
-from tests.brute_force import BruteForce
+from tests.brute_force import BruteForce, brute_force
 from tests.support import assert_same_rows, run_sql
 
 EXPECTED_SQL = expected_sql()
-brute_force = cache(BruteForce)
 
 
 def expected_release(input_dir: str, mini: bool = False) -> list[dict]:
