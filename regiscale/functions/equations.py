@@ -46,6 +46,15 @@ class MalformedEquation(ValueError):
     """The text is not arithmetic over at least one variable."""
 
 
+def compiled_in_pieces(sql: str) -> str:
+    """The same expression, for one that holds many equations.
+
+    Whole-stage code generation puts a projection into a single method, and the JVM leaves methods over 8 KB to its
+    interpreter. Spark generates a projection that contains a lambda apart, in small methods, so one is added.
+    """
+    return f"if(exists(array(true), always -> always), {sql}, NULL)"
+
+
 @dataclass(frozen=True)
 class Equation:
     """Arithmetic over variables: names, numbers, parentheses, signs and ``+ - * / // % **``."""

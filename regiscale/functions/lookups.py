@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 Constant = int | float | str | tuple
 
-_MAX_CASES = 16
+_FEW = 4
 
 
 def literal_sql(value: Constant) -> str:
@@ -34,13 +34,13 @@ def is_in(key: str, values: Iterable[Constant]) -> Column:
 def map_values(key: str, mapping: Mapping[Constant, Constant | None], data_type: str) -> Column:
     """What ``mapping`` holds for the SQL expression ``key``, or null.
 
-    Where there are few distinct values, a row costs one set lookup for each of them however many keys there are.
+    Spark searches a map entry by entry, so where many keys share their values, each value gets a set lookup instead.
     """
     known = {entry: value for entry, value in mapping.items() if value is not None}
     keys_by_value = defaultdict(list)
     for entry, value in known.items():
         keys_by_value[value].append(entry)
-    if len(keys_by_value) > _MAX_CASES:
+    if len(keys_by_value) > _FEW and len(known) <= _FEW * len(keys_by_value):
         lookup = f"map_from_arrays({literal_sql(tuple(known))}, {literal_sql(tuple(known.values()))})[{key}]"
     else:
         cases = (f"WHEN {_membership(key, keys)} THEN {literal_sql(value)}" for value, keys in keys_by_value.items())

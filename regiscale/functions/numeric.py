@@ -48,10 +48,14 @@ def portion(value: Column, weight: Column, total_weight: Column, receivers: Colu
     return F.when(total_weight == 0, value / receivers).otherwise(value * (weight / total_weight))
 
 
-def linear_combination(array: str, coefficients: Iterable[float]) -> Column:
-    """The sum of the elements of the column ``array``, each times its coefficient."""
-    terms = (f"{literal_sql(float(factor))} * {array}[{position}]" for position, factor in enumerate(coefficients))
-    return F.expr(" + ".join(terms) or "0D")
+def vector(numbers: Iterable[float]) -> Column:
+    """A constant array of doubles."""
+    return F.expr(f"CAST({literal_sql(tuple(map(float, numbers)))} AS array<double>)")
+
+
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The sum of the products of two arrays of equal length."""
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
 
 
 def aggregate_by(method: Column, value: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiscale.functions.lookups import literal_sql
+from regiscale.functions.numeric import vector
 
 
 @dataclass(frozen=True)
@@ -23,19 +24,21 @@ class Scaling:
 
     @classmethod
     def fit(cls, rows: DataFrame, width: int) -> Scaling:
-        def per_variable(summary: str) -> Column:
-            return F.expr(f"array({', '.join(summary.format(x=_logarithm(k)) for k in range(width))})")
-
-        means = per_variable("coalesce(avg({x}), 0D)")
-        deviations = per_variable("if(min({x}) < max({x}), stddev_pop({x}), 0D)")
-        return cls(*rows.agg(means, deviations, F.count("*")).first()[:2])
+        """Measure the first ``width`` values of ``rows``."""
+        x = _logarithm(F.col("value"))
+        deviation = F.when(F.min(x) < F.max(x), F.stddev_pop(x)).otherwise(0.0)
+        known = rows.select(F.posexplode(F.slice("values", 1, width)).alias("position", "value")).dropna()
+        means, deviations = [0.0] * width, [0.0] * width
+        for position, mean, spread in known.groupBy("position").agg(F.avg(x), deviation).collect():
+            means[position], deviations[position] = mean, spread
+        return cls(means, deviations)
 
     def features(self) -> Column:
-        scaled = (
-            f"coalesce(try_divide({_logarithm(k)} - {literal_sql(mean)}, {literal_sql(deviation)}), 0D)"
-            for k, (mean, deviation) in enumerate(zip(self.means, self.deviations, strict=True))
-        )
-        return F.expr(f"array({', '.join(scaled)})").cast("array<double>").alias("features")
+        def scale(value: Column, position: Column) -> Column:
+            centred = _logarithm(value) - vector(self.means)[position]
+            return F.coalesce(F.try_divide(centred, vector(self.deviations)[position]), F.lit(0.0))
+
+        return F.transform(F.slice("values", 1, len(self.means)), scale).alias("features")
 
 
 def distance_to(point: Sequence[float]) -> Column:
@@ -44,5 +47,5 @@ def distance_to(point: Sequence[float]) -> Column:
     return F.expr(f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})")
 
 
-def _logarithm(position: int) -> str:
-    return f"log1p(if(`values`[{position}] < 0, 0D, `values`[{position}]))"
+def _logarithm(value: Column) -> Column:
+    return F.log1p(F.when(value < 0, 0.0).otherwise(value))

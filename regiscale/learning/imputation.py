@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from regiscale.concurrency import run_together
-from regiscale.functions.numeric import linear_combination
+from regiscale.functions.numeric import dot, vector
 from regiscale.learning.least_squares import Moments, moments_by
 
 FOLDS = 5
@@ -51,6 +51,6 @@ def _fit_without(fold: int, moments: dict[int, Moments], folds: list[Row]) -> Co
     products = sum(moments[other.fold].products for other in seen)
     # The last feature is the constant, and the intercept is not penalised.
     penalty = np.diag([*[PRIOR_OBSERVATIONS] * (len(products) - 2), 0])
-    prediction = linear_combination("features", np.linalg.solve(products[:-1, :-1] + penalty, products[:-1, -1]))
+    prediction = dot("features", vector(np.linalg.solve(products[:-1, :-1] + penalty, products[:-1, -1])))
     low, high = min(other.low for other in seen), max(other.high for other in seen)
     return F.least(F.greatest(prediction, F.lit(low)), F.lit(high))

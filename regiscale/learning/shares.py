@@ -11,7 +11,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regiscale.functions.numeric import linear_combination, portion
+from regiscale.functions.numeric import dot, portion, vector
 from regiscale.learning.least_squares import moments_by
 from regiscale.operators.hierarchy import Hierarchy
 from regiscale.sources.files import Location
@@ -49,7 +49,7 @@ class ShareModel:
     def split(self, municipalities: DataFrame, totals: DataFrame, hierarchy: Hierarchy) -> DataFrame:
         """Add each municipality's ``estimate``, its part of the ``total``, and the ``equal_part`` for comparison."""
         featured = municipalities.withColumn("features", _features(self.stand_ins))
-        score = linear_combination("features", self.coefficients)
+        score = dot("features", vector(self.coefficients))
         scored = featured.withColumn("score", score).drop("values", "features")
         sums = scored.groupBy("parent_code").agg(F.sum("score").alias("total_score"), F.count("*").alias("receivers"))
         total, receivers = F.col("total"), F.col("receivers")

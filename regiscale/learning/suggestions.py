@@ -15,7 +15,7 @@ from regiscale.functions.codes import code_at
 from regiscale.learning.least_squares import Moments
 from regiscale.sources.small import collect_small
 
-# A municipality without a row for an operand gets nothing at all, so patchy variables make poor operands.
+# A municipality without a value of an operand gets nothing at all, so patchy variables make poor operands.
 MIN_COVERAGE = 0.9
 MAX_TERMS = 3
 OBSERVATIONS_PER_TERM = 5
@@ -71,7 +71,7 @@ def profile_candidates(normalized: DataFrame, variables: Sequence[Variable]) ->
     value = F.greatest("normalized", F.lit(0.0))
     masked = {f"masked_{position}": threshold for position, threshold in enumerate(THRESHOLDS)}
     regions = normalized.groupBy("var_detail_id", code_at(model.NUTS3)).agg(
-        F.count("*").alias("size"),
+        F.count("normalized").alias("size"),
         F.sum("value").alias("raw"),
         F.sum(value).alias("scaled"),
         F.max(value).alias("peak"),

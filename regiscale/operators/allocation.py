@@ -24,6 +24,7 @@ from regiscale.functions.numeric import portion, whole_count
 from regiscale.operators.hierarchy import PARENT, PLACE, Hierarchy, as_parents, with_parents
 from regiscale.operators.skew import Salt, hot_key_salt, join_on
 from regiscale.operators.staging import union_all
+from regiscale.operators.weights import each_weight
 from regiscale.sources.schemas import AREA, FACT_COLUMNS, FACTS, SCENARIO_KEY, SCHEMAS
 from regiscale.sources.scratch import materialize
 from regiscale.sources.small import collect_small
@@ -44,8 +45,10 @@ ROUTES_SCHEMA = (
     .add("receivers", "long")
     .add("is_bad_proxy", "boolean")
 )
-# Copies reach all listed regions, under weighting 0. Splits reach those that have a weight under their proxy.
-_ROUTE = ("target_level", "is_copy", "weighting", *PARENT)
+# Splits reach the regions that have a weight under their proxy. Copies reach all, which weigh alike under weighting 0.
+_LINK = ("target_level", "is_copy", *PARENT)
+_ROUTE = (*_LINK, "weighting")
+_WEIGHTS_OF_COPIES = "map(0L, struct(1D AS weight, int(NULL) AS confidence)) AS weights"
 
 
 def with_targets(sources: DataFrame, levels: Sequence[str] = model.TARGET_LEVELS) -> DataFrame:
@@ -114,7 +117,7 @@ class Sources:
 
 
 class Allocation:
-    """The allocation of ``sources``. ``weights`` has a located row per region and proxy, if any source is split."""
+    """The allocation of ``sources``. ``weights`` are the regions' ``weight_maps``, if any source is split."""
 
     def __init__(self, sources: Sources, hierarchy: Hierarchy, weights: DataFrame | None):
         self._sources = sources
@@ -127,9 +130,8 @@ class Allocation:
 
         ``proxy_problem`` is set where the source's proxy is to blame, and ``is_bad_proxy`` where the weights total 0.
         """
-        totals = self._receivers.groupBy(*_ROUTE).agg(
-            F.sum("weight").alias("total_weight"), F.count("*").alias("receivers")
-        )
+        siblings = each_weight(self._receivers).withColumnRenamed("proxy_detail_id", "weighting").groupBy(*_ROUTE)
+        totals = siblings.agg(F.sum("weight").alias("total_weight"), F.count("*").alias("receivers"))
         routed = join_on(self._with_methods(), totals, _ROUTE, "left", salt=self._sources.salt)
         return routed.withColumn("is_bad_proxy", F.col("total_weight").eqNullSafe(0.0)).select(ROUTES_SCHEMA.names)
 
@@ -144,13 +146,16 @@ class Allocation:
         joined = self._hierarchy.fan_out(
             reached.drop("region_id").withColumn("country", country),
             self._receivers.withColumn("country", country),
-            ["country", *_ROUTE],
+            ["country", *_LINK],
             self._sources.target_levels,
             self._sources.salt,
         )
+        own = F.col("weights")[F.col("weighting")]
+        fields = {"weight": own["weight"], "weight_confidence": own["confidence"]}
+        weighted = joined.where(own.isNotNull()).withColumns(fields)
         split = portion(F.col("value"), F.col("weight"), F.col("total_weight"), F.col("receivers"))
         is_cut = ~F.col("is_copy") & of_variables(variable for variable in self._variables if variable.is_count)
-        parts = joined.withColumn("part", F.when(F.col("is_copy"), F.col("value")).otherwise(split))
+        parts = weighted.withColumn("part", F.when(F.col("is_copy"), F.col("value")).otherwise(split))
         return parts.withColumn("estimate", F.when(is_cut, whole_count(F.col("part"))).otherwise(F.col("part")))
 
     def spread(self, routes: DataFrame | None = None, whole_counts: bool = True) -> DataFrame:
@@ -192,29 +197,15 @@ class Allocation:
 
     @cached_property
     def _receivers(self) -> DataFrame:
-        """Each region once for every way in which some source can reach it."""
-        kinds = self._sources.kinds
-        receivers = []
-        if self._weights is not None:
-            splits = [kind for kind in kinds if kind.is_split]
-            is_asked_for = F.lit(False)
-            for level in (levels := sorted({kind.level for kind in splits})):
-                proxy_ids = (kind.proxy.id for kind in splits if kind.level == level)
-                is_asked_for |= (F.col("parent_level") == level) & is_in("weighting", proxy_ids)
-            weighted = self._weights.where(is_in("resolution", self._sources.target_levels)).selectExpr(
-                *PLACE,
-                "false AS is_copy",
-                "proxy_detail_id AS weighting",
-                "weight",
-                "confidence_level_id AS weight_confidence",
-            )
-            receivers.append(with_parents(weighted, levels).where(is_asked_for))
-        if (copied_levels := [kind.level for kind in kinds if kind.is_copy]) or not receivers:
-            everyone = self._hierarchy.at(*self._sources.target_levels).selectExpr(
-                *PLACE, "true AS is_copy", "0L AS weighting", "1D AS weight", "int(NULL) AS weight_confidence"
-            )
-            receivers.append(with_parents(everyone, copied_levels))
-        return union_all(receivers).withColumnRenamed("resolution", "target_level")
+        """Each region with its ``weights``, once for every level from which it may get a split or a copy."""
+        copied_from = {kind.level for kind in self._sources.kinds if kind.is_copy}
+        split_from = {kind.level for kind in self._sources.kinds if kind.is_split}
+        regions = self._hierarchy.regions.selectExpr(*PLACE, _WEIGHTS_OF_COPIES, "true AS is_copy")
+        receivers = [with_parents(regions, copied_from)] if copied_from or not split_from else []
+        if split_from:
+            receivers.append(with_parents(self._weights.withColumn("is_copy", F.lit(False)), split_from))
+        targeted = union_all(receivers).where(is_in("resolution", self._sources.target_levels))
+        return targeted.withColumnRenamed("resolution", "target_level")
 
 
 def unallocated(
@@ -247,22 +238,6 @@ def equal_splits(routes: DataFrame, catalog: Catalog) -> DataFrame:
     return catalog.with_names(counts).select("target_level", "country", "var_name", "year", "pathway", "source_regions")
 
 
-def shares_of_ancestors(weights: DataFrame, hierarchy: Hierarchy) -> DataFrame:
-    """Each region's share of each listed ancestor under each proxy, among the siblings that have a weight."""
-    keys = [*PARENT, "resolution", "proxy_detail_id"]
-    children = with_parents(weights)
-    ids = as_parents(hierarchy.at(*model.PARENT_LEVELS)).select(*PARENT, F.col("region_id").alias("parent_id"))
-    totals = children.groupBy(keys).agg(F.sum("weight").alias("total_weight"), F.count("*").alias("siblings"))
-    return hierarchy.join_parents(children, totals.join(ids, list(PARENT)), keys).select(
-        "proxy_detail_id",
-        "parent_id",
-        "region_id",
-        "siblings",
-        portion(F.lit(1.0), F.col("weight"), F.col("total_weight"), F.col("siblings")).alias("share"),
-        (F.col("total_weight") == 0).alias("is_bad_proxy"),
-    )
-
-
 def allocate_by_values(
     totals: DataFrame, variables: Sequence[Variable], values: DataFrame, hierarchy: Hierarchy, level: str
 ) -> DataFrame:
@@ -271,9 +246,10 @@ def allocate_by_values(
     A null value weighs 0, and nothing is truncated.
     """
     proxy = Proxy(id=0, confidence=None, status=EQUATION)
-    assigned = F.lit(proxy.id).cast("long")
-    weights = values.withColumns({"proxy_detail_id": assigned, "weight": F.coalesce("value", F.lit(0.0))})
-    sources = Sources.profile(with_targets(totals.withColumn("proxy_detail_id", assigned), [level]), variables, [proxy])
+    weight = "struct(coalesce(value, 0D) AS weight, confidence_level_id AS confidence)"
+    weights = values.selectExpr(*PLACE, f"map({proxy.id}L, {weight}) AS weights")
+    assigned = totals.withColumn("proxy_detail_id", F.lit(proxy.id).cast("long"))
+    sources = Sources.profile(with_targets(assigned, [level]), variables, [proxy])
     return Allocation(sources, hierarchy, weights).spread(whole_counts=False)
 
 

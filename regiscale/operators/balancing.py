@@ -7,7 +7,7 @@ Newton's method finds them in a handful of aggregations, where alternate scaling
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiscale.operators.hierarchy import Hierarchy
@@ -30,14 +30,12 @@ def balance(cells: DataFrame, totals: DataFrame, hierarchy: Hierarchy) -> DataFr
     open_parents, settled = totals.select("*", *(F.lit(1.0).alias(f"factor_{k}") for k in SECTORS)), None
     for step in range(MAX_STEPS):
         improved = _improve(hierarchy.join_parents(cells, open_parents, ["parent_code"]), is_first=step == 0)
-        progress = Observation()
-        state = improved if settled is None else improved.unionByName(settled)
-        state = materialize(state.observe(progress, F.max("gap").alias("gap")))
-        if (progress.get["gap"] or 0.0) <= TOLERANCE:
-            break
+        state = materialize(improved if settled is None else improved.unionByName(settled))
         open_parents, settled = state.where(F.col("gap") > TOLERANCE), state.where(F.col("gap") <= TOLERANCE)
+        if open_parents.isEmpty():
+            break
     else:
-        raise ArithmeticError(f"sector totals are still missed by {progress.get['gap']:.3g} after {MAX_STEPS} steps")
+        raise ArithmeticError(f"{open_parents.first().parent_code} still misses its totals after {MAX_STEPS} steps")
     due = _sum_of("total") * F.col("size") / F.col("parent_size")
     amounts = {f"amount_{k}": due * _share(k) for k in SECTORS}
     return hierarchy.join_parents(cells, state, ["parent_code"]).withColumns({"due": due, **amounts})

@@ -21,13 +21,16 @@ from regiscale.operators.skew import Salt, blocks_for, fits_broadcast
 
 # How many regions a task serves when each of them receives the rows of many variables and scenarios.
 MIN_REGIONS_PER_TASK = 500
+USUAL_REGIONS_PER_TASK = 4_000
 MAX_REGIONS_PER_TASK = 100_000
 # A parent with fewer regions than this is not worth salting in a join that does not multiply rows.
 MIN_REGIONS_TO_SALT = 10_000
 # Every region has four parents, so a parent beyond these holds at most a 2,500th of all regions.
 MAX_LARGE_PARENTS = 10_000
+_TASKS_PER_CORE = 3
 _BLOCKS_PER_TASK = 4
-_BYTES_PER_REGION = 48
+# Its id and its level; the code is measured.
+_BYTES_PER_REGION = 16
 _PARENT_HASH = "xxhash64(parent_code)"
 _COUNTRY_HASH = f"xxhash64(substring(parent_code, 1, {CODE_LENGTH[NUTS0]}))"
 
@@ -74,16 +77,17 @@ class Census:
         tasks = self._tasks(levels)
         if tasks == 1:
             return Layout(tasks, F.lit(0))
-        first, span, passed = {}, {}, 0
+        runs, passed = {}, 0
         for country in (parent for parent in self._large_parents if parent.is_country):
-            first[country.key] = passed * tasks // self.count()
+            first = round(passed * tasks / self.count())
             passed += country.regions
-            span[country.key] = max(1, passed * tasks // self.count() - first[country.key])
-        salt = self._salt(self._block(tasks))
-        start = F.coalesce(map_values(_COUNTRY_HASH, first, "int"), F.expr(f"pmod({_COUNTRY_HASH}, {tasks})"))
+            runs[country.key] = (first, max(1, round(passed * tasks / self.count()) - first))
+        # The countries that are too small to be listed share the tasks that are left.
+        taken = min(round(passed * tasks / self.count()), tasks - 1)
+        shared = F.expr(f"array({taken} + int(pmod({_COUNTRY_HASH}, {tasks - taken})), 1)")
+        run, salt = F.coalesce(map_values(_COUNTRY_HASH, runs, "array<int>"), shared), self._salt(self._block(tasks))
         position = F.expr(f"bigint(hash(parent_code)) + {salt.name if salt else 0}")
-        offset = F.coalesce(F.pmod(position, map_values(_COUNTRY_HASH, span, "int")), F.lit(0))
-        return Layout(tasks, start + offset, salt)
+        return Layout(tasks, run[0] + F.pmod(position, run[1]), salt)
 
     def _total(self, measure: str, levels: Sequence[str]) -> int:
         # Regions of an unknown level are measured together and always counted, so the total is an upper bound.
@@ -91,7 +95,9 @@ class Census:
 
     def _tasks(self, levels: Sequence[str] = ()) -> int:
         regions, cores = self.count(levels), self._spark.sparkContext.defaultParallelism
-        return max(1, min(cores, regions // MIN_REGIONS_PER_TASK), math.ceil(regions / MAX_REGIONS_PER_TASK))
+        one_per_core = min(cores, regions // MIN_REGIONS_PER_TASK)
+        several_per_core = min(_TASKS_PER_CORE * cores, regions // USUAL_REGIONS_PER_TASK)
+        return max(1, one_per_core, several_per_core, math.ceil(regions / MAX_REGIONS_PER_TASK))
 
     def _block(self, tasks: int) -> float:
         return self.count() / tasks / _BLOCKS_PER_TASK

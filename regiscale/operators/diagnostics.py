@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiscale.functions.codes import code_at, country_of
 from regiscale.functions.numeric import portion
 from regiscale.model import LAU, NUTS3
 from regiscale.operators.hierarchy import PARENT, Hierarchy, as_parents, with_parents
+from regiscale.operators.weights import each_weight
 from regiscale.sources.scratch import materialize
 
 DRIFT_TOLERANCE = 0.01
@@ -24,11 +25,8 @@ def rating_limits(sources: DataFrame, weights: DataFrame) -> DataFrame:
     link = [*PARENT, "proxy_detail_id"]
     ratings = {"by_source": "confidence_level_id", "by_proxy": "proxy_confidence", "by_operands": "weight_confidence"}
     senders = as_parents(sources).groupBy(*link, "var_detail_id", "confidence_level_id", "proxy_confidence").count()
-    receivers = (
-        with_parents(weights)
-        .groupBy(*link, F.col("confidence_level_id").alias("weight_confidence"))
-        .agg(F.count("*").alias("receivers"))
-    )
+    weighted = each_weight(with_parents(weights))
+    receivers = weighted.groupBy(*link, "weight_confidence").agg(F.count("*").alias("receivers"))
     pairs, rating = F.col("count") * F.col("receivers"), F.least(*ratings.values())
     return (
         senders.join(receivers, link)
@@ -58,24 +56,25 @@ def level_drift(allocated: DataFrame) -> DataFrame:
 def backtest(truths: DataFrame, weights: DataFrame, hierarchy: Hierarchy) -> DataFrame:
     """Per variable and proxy, the share that lands in the wrong municipality when NUTS3 sums are split back.
 
-    A municipality's weights travel as one map, with at most an entry per catalog proxy, and are unpacked only inside
+    A municipality's truths and weights travel as two maps, which the catalogs bound, and are unpacked only inside
     the aggregations. So the combinations of variable and proxy are never shuffled for single municipalities.
     """
-    weight_maps = materialize(_by_proxy(weights, ["region_id"], "weight").withColumnRenamed("by_proxy", "weights"))
-    known = materialize(truths.dropna(subset="value").withColumn("parent_code", code_at(NUTS3)))
-    cases, unpacked = known.join(weight_maps, "region_id"), F.explode("weights").alias("proxy_detail_id", "weight")
+    known = truths.dropna(subset="value").groupBy("region_id").agg(_as_map("var_detail_id", "value").alias("truths"))
+    municipalities = materialize(weights.join(known, "region_id")).withColumn("parent_code", code_at(NUTS3))
+    cases = municipalities.selectExpr("*", "explode(truths) AS (var_detail_id, value)").drop("truths")
 
     area = ["parent_code", "var_detail_id"]
     sums = F.struct(F.sum("value").alias("value"), F.sum("weight").alias("weight"), F.count("*").alias("size"))
-    per_proxy = cases.select("*", unpacked).groupBy(*area, "proxy_detail_id").agg(sums.alias("total"))
-    totals = _by_proxy(per_proxy, area, "total")
+    per_proxy = each_weight(cases).groupBy(*area, "proxy_detail_id").agg(sums.alias("total"))
+    totals = per_proxy.groupBy(area).agg(_as_map("proxy_detail_id", "total").alias("totals"))
+    pairs = hierarchy.fan_out(totals, municipalities, ["parent_code"], [LAU])
+    tested = pairs.withColumn("value", F.expr("truths[var_detail_id]")).where(F.col("value").isNotNull())
 
     estimate = portion(F.col("total.value"), F.col("weight"), F.col("total.weight"), F.col("total.size"))
     misplaced = F.try_divide(F.sum(F.abs(estimate - F.col("value"))), 2 * F.sum(F.abs("value")))
     return (
-        hierarchy.join_parents(cases, totals, area)
-        .select("*", unpacked)
-        .withColumn("total", F.col("by_proxy")[F.col("proxy_detail_id")])
+        each_weight(tested)
+        .withColumn("total", F.expr("totals[proxy_detail_id]"))
         .groupBy("var_detail_id", "proxy_detail_id")
         .agg(F.count("*").alias("municipalities"), F.round(misplaced, 9).alias("misplaced_share"))
     )
@@ -95,6 +94,5 @@ def correlations(targets: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def _by_proxy(rows: DataFrame, keys: list[str], column: str) -> DataFrame:
-    entries = F.collect_list(F.struct("proxy_detail_id", column))
-    return rows.groupBy(keys).agg(F.map_from_entries(entries).alias("by_proxy"))
+def _as_map(key: str, value: str) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct(key, value)))

@@ -6,7 +6,7 @@ substring. The region list grows with the data: it is broadcast only after being
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ PLACE = ("region_id", "region_code", "resolution")
 PARENT = ("parent_code", "parent_level")
 
 
-def with_parents(rows: DataFrame, levels: Sequence[str] = PARENT_LEVELS) -> DataFrame:
+def with_parents(rows: DataFrame, levels: Collection[str] = PARENT_LEVELS) -> DataFrame:
     """One copy of each row per level in ``levels`` above its own, with ``parent_level`` and ``parent_code``."""
     above = {level: tuple(parent for parent in coarser_than(level) if parent in levels) or None for level in LEVELS}
     copies = rows.withColumn("parent_level", F.explode(map_values("resolution", above, "array<string>")))

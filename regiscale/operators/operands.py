@@ -20,20 +20,15 @@ def in_passes(equations: Sequence[T]) -> list[Sequence[T]]:
     return [equations[start : start + EQUATIONS_PER_PASS] for start in range(0, len(equations), EQUATIONS_PER_PASS)]
 
 
-def least_sql(expressions: Iterable[str]) -> str:
-    """The smallest of one or more SQL expressions, skipping nulls."""
-    first, *others = expressions
-    return f"least({', '.join([first, *others])})" if others else first
-
-
 class Operands:
-    """A wide table with a value, a confidence and a year column per variable.
+    """A wide table with a value, a confidence and, if ``dated``, a year column per variable.
 
     Columns are named by position, because variable names may differ only in case or hold any character.
     """
 
-    def __init__(self, variables: Iterable[Variable]):
+    def __init__(self, variables: Iterable[Variable], dated: bool = True):
         self.variables = list(dict.fromkeys(variables))
+        self._dated = dated
         self._position = {variable.name: position for position, variable in enumerate(self.variables)}
 
     def column(self, kind: str, name: str) -> str:
@@ -45,13 +40,16 @@ class Operands:
     def align(self, rows: DataFrame, keys: Sequence[str], only: Sequence[Variable] | None = None) -> DataFrame:
         """One row per ``keys``. A variable's rows merge to the largest value, lowest confidence and oldest year."""
         variables = self.variables if only is None else only
-        merges = (("max", "value", "value"), ("min", "confidence_level_id", "confidence"), ("min", "year", "year"))
-        columns = (
-            F.expr(f"{merge}({source}) FILTER (WHERE var_detail_id = {v.id}) AS {self.column(kind, v.name)}")
-            for v in variables
-            for merge, source, kind in merges
-        )
-        return rows.where(of_variables(variables)).groupBy(*keys).agg(F.count("*").alias("operand_rows"), *columns)
+        merges = {"value": "max(value)", "confidence": "min(confidence_level_id)"}
+        if self._dated and "year" not in keys:
+            merges["year"] = "min(year)"
+        columns = [
+            F.expr(f"{merge} FILTER (WHERE var_detail_id = {variable.id}L) AS {self.column(kind, variable.name)}")
+            for variable in variables
+            for kind, merge in merges.items()
+        ]
+        chosen = rows.where(of_variables(variables))
+        return chosen.groupBy(*keys).agg(*columns) if columns else chosen.select(*keys)
 
     def unpivot(self, variables: Sequence[Variable], *further_kinds: str) -> str:
         """SQL that turns the columns of ``variables`` back into a row each. A missing row has a null confidence."""
@@ -63,10 +61,17 @@ class Operands:
 
         return f"inline(array({', '.join(map(entry, variables))}))"
 
-    def all_present(self, names: Iterable[str]) -> str:
+    def all_present(self, names: Sequence[str]) -> str:
         """SQL for whether each of ``names`` has a row, even one without a value. Every row has a confidence."""
         return " AND ".join(f"{self.column('confidence', name)} IS NOT NULL" for name in names)
 
-    def lowest(self, kind: str, names: Iterable[str]) -> str:
-        """SQL for the lowest ``confidence`` or ``year`` among ``names``."""
-        return least_sql(self.column(kind, name) for name in names)
+    def confidence(self, names: Sequence[str]) -> str:
+        """SQL for the lowest confidence among ``names``; null unless all are present."""
+        return f"if({self.all_present(names)}, {self._lowest('confidence', names)}, NULL)"
+
+    def oldest_year(self, names: Sequence[str]) -> str:
+        return self._lowest("year", names)
+
+    def _lowest(self, kind: str, names: Sequence[str]) -> str:
+        columns = [self.column(kind, name) for name in names]
+        return f"least({', '.join(columns)})" if len(columns) > 1 else columns[0]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from regiscale import model
 from regiscale.catalog import Catalog, Proxy, Variable, of_variables
 from regiscale.functions.codes import country_of
-from regiscale.functions.equations import Equation
+from regiscale.functions.equations import Equation, compiled_in_pieces
 from regiscale.functions.lookups import literal_sql
 from regiscale.operators.hierarchy import PLACE, Hierarchy
 from regiscale.operators.operands import Operands, in_passes
@@ -21,12 +22,13 @@ from regiscale.sources.small import small_frame
 _BYTES_PER_FIELD = 16
 _PLACE_SCHEMA = "region_id bigint, region_code string, resolution string"
 _NORMALIZED_SCHEMA = (
-    f"{_PLACE_SCHEMA}, var_detail_id bigint, value double, normalized double, year int, confidence_level_id int"
+    f"{_PLACE_SCHEMA}, var_detail_id bigint, value double, year int, confidence_level_id int, normalized double"
 )
-_WEIGHTS_SCHEMA = (
-    f"{_PLACE_SCHEMA}, proxy_detail_id bigint, raw_weight double, criterion_value double, year int, "
-    "confidence_level_id int, weight double"
+_ROWS_SCHEMA = (
+    f"{_PLACE_SCHEMA}, proxy_detail_id bigint, raw_weight double, criterion_value double, weight double, year int, "
+    "confidence_level_id int"
 )
+_MAPS_SCHEMA = f"{_PLACE_SCHEMA}, weights map<bigint, struct<weight double, confidence int>>"
 
 
 def operand_variables(catalog: Catalog, proxies: Iterable[Proxy]) -> list[Variable]:
@@ -42,7 +44,7 @@ def operand_rows(facts: DataFrame, variables: Sequence[Variable]) -> DataFrame:
 
 
 def normalize(located: DataFrame, hierarchy: Hierarchy, variables: Sequence[Variable]) -> DataFrame:
-    """One row per region and variable, with its value divided by the largest in its country and level."""
+    """Merge ``operand_rows`` per region and variable, and divide by the largest value in the country and level."""
     passes = []
     for group in in_passes(variables):
         operands = Operands(group)
@@ -51,8 +53,8 @@ def normalize(located: DataFrame, hierarchy: Hierarchy, variables: Sequence[Vari
     return union_all(passes or [small_frame(located.sparkSession, [], _NORMALIZED_SCHEMA)])
 
 
-def weigh(located: DataFrame, hierarchy: Hierarchy, catalog: Catalog, proxies: Sequence[Proxy]) -> DataFrame:
-    """One row per equation proxy and region that has a row for every operand of the equation.
+def weight_rows(located: DataFrame, hierarchy: Hierarchy, catalog: Catalog, proxies: Sequence[Proxy]) -> DataFrame:
+    """One row per equation proxy and region that has ``operand_rows`` for every operand of the equation.
 
     ``raw_weight`` is the equation's result over the normalised operands, or 0 if it has none. ``weight`` is the
     same, but 0 where ``criterion_value`` is below the proxy's threshold. Year and confidence are the oldest and the
@@ -61,16 +63,66 @@ def weigh(located: DataFrame, hierarchy: Hierarchy, catalog: Catalog, proxies: S
     passes = []
     for group in in_passes(proxies):
         operands = Operands(operand_variables(catalog, group))
-        entries = ", ".join(_weight_entry(proxy, operands) for proxy in group)
-        is_masked = F.col("criterion_value") < F.col("threshold")
-        passes.append(
-            _normalized_table(located, hierarchy, operands)
-            .selectExpr(*PLACE, f"inline(array({entries}))")
-            .where(F.col("confidence_level_id").isNotNull())
-            .withColumn("weight", F.when(is_masked, 0.0).otherwise(F.col("raw_weight")))
-            .drop("threshold")
-        )
-    return union_all(passes or [small_frame(located.sparkSession, [], _WEIGHTS_SCHEMA)])
+        entries = compiled_in_pieces(f"array({', '.join(_Weight.of(proxy, operands).as_row() for proxy in group)})")
+        table = _normalized_table(located, hierarchy, operands).selectExpr(*PLACE, f"{entries} AS entries")
+        passes.append(table.selectExpr(*PLACE, "inline_outer(entries)").where(F.col("confidence_level_id").isNotNull()))
+    return union_all(passes or [small_frame(located.sparkSession, [], _ROWS_SCHEMA)])
+
+
+def weight_maps(located: DataFrame, hierarchy: Hierarchy, catalog: Catalog, proxies: Sequence[Proxy]) -> DataFrame:
+    """``weight_rows`` as one row per region. Its ``weights`` map a proxy's id to weight and confidence, or to null.
+
+    In this form a region is stored, shuffled and sorted once however many proxies there are. The catalog bounds it.
+    """
+    passes = []
+    for group in in_passes(proxies):
+        operands = Operands(operand_variables(catalog, group), dated=False)
+        weights = compiled_in_pieces(f"map({', '.join(_Weight.of(proxy, operands).as_entry() for proxy in group)})")
+        passes.append(_normalized_table(located, hierarchy, operands).selectExpr(*PLACE, f"{weights} AS weights"))
+    table = union_all(passes or [small_frame(located.sparkSession, [], _MAPS_SCHEMA)])
+    merged = F.map_from_entries(F.flatten(F.collect_list(F.map_entries("weights")))).alias("weights")
+    return table.groupBy(*PLACE).agg(merged) if len(passes) > 1 else table
+
+
+def each_weight(rows: DataFrame) -> DataFrame:
+    """One copy of each row per entry of its ``weights``, with ``proxy_detail_id``, ``weight`` and its confidence."""
+    # A plain explode would add a test for emptiness, and with it work the weights out a second time.
+    entries = rows.selectExpr("*", "explode_outer(weights) AS (proxy_detail_id, entry)").where("entry IS NOT NULL")
+    fields = {"weight": F.col("entry.weight"), "weight_confidence": F.col("entry.confidence")}
+    return entries.withColumns(fields).drop("weights", "entry")
+
+
+@dataclass(frozen=True)
+class _Weight:
+    """SQL for each fact about a region's weight under one proxy. The confidence is null if the region has none."""
+
+    proxy_detail_id: str
+    raw_weight: str
+    criterion_value: str
+    weight: str
+    year: str
+    confidence_level_id: str
+
+    @classmethod
+    def of(cls, proxy: Proxy, operands: Operands) -> _Weight:
+        def result(equation: Equation) -> str:
+            return f"coalesce({equation.sql(lambda name: operands.column('normalized', name))}, 0D)"
+
+        raw_weight = weight = result(proxy.equation)
+        criterion_value = "double(NULL)"
+        if criterion := proxy.criterion:
+            has_criterion = operands.all_present(criterion.equation.operands)
+            criterion_value = f"if({has_criterion}, {result(criterion.equation)}, NULL)"
+            weight = f"if({criterion_value} < {literal_sql(criterion.threshold)}, 0D, {raw_weight})"
+        year, confidence = operands.oldest_year(proxy.equation.operands), operands.confidence(proxy.equation.operands)
+        return cls(literal_sql(proxy.id), raw_weight, criterion_value, weight, year, confidence)
+
+    def as_row(self) -> str:
+        return f"struct({', '.join(f'{sql} AS {name}' for name, sql in asdict(self).items())})"
+
+    def as_entry(self) -> str:
+        value = f"struct({self.weight} AS weight, {self.confidence_level_id} AS confidence)"
+        return f"{self.proxy_detail_id}, if({self.confidence_level_id} IS NULL, NULL, {value})"
 
 
 def _normalized_table(located: DataFrame, hierarchy: Hierarchy, operands: Operands) -> DataFrame:
@@ -79,7 +131,7 @@ def _normalized_table(located: DataFrame, hierarchy: Hierarchy, operands: Operan
     Dividing by the maximum keeps true zeros at zero. An operand that is the same throughout a country and level,
     null counting as a value, says nothing about where things are, and becomes 0.
     """
-    table = materialize(operands.align(operand_rows(located, operands.variables), PLACE))
+    table = materialize(operands.align(located, PLACE))
     extremes, normalized = [], []
     for variable in operands.variables:
         value, largest, smallest, result = (
@@ -91,19 +143,3 @@ def _normalized_table(located: DataFrame, hierarchy: Hierarchy, operands: Operan
     scales = table.groupBy(country_of(), "resolution").agg(*extremes)
     size = len(model.LEVELS) * (len(extremes) + 2) * _BYTES_PER_FIELD
     return hierarchy.join_countries(table, scales, ["resolution"], bytes_per_country=size).selectExpr("*", *normalized)
-
-
-def _weight_entry(proxy: Proxy, operands: Operands) -> str:
-    def result(equation: Equation) -> str:
-        return f"coalesce({equation.sql(lambda name: operands.column('normalized', name))}, 0D)"
-
-    criterion_value = threshold = "double(NULL)"
-    if criterion := proxy.criterion:
-        criterion_value = f"if({operands.all_present(criterion.equation.operands)}, {result(criterion.equation)}, NULL)"
-        threshold = literal_sql(criterion.threshold)
-    names = proxy.equation.operands
-    return (
-        f"struct({proxy.id}L AS proxy_detail_id, {result(proxy.equation)} AS raw_weight, "
-        f"{criterion_value} AS criterion_value, {threshold} AS threshold, {operands.lowest('year', names)} AS year, "
-        f"if({operands.all_present(names)}, {operands.lowest('confidence', names)}, NULL) AS confidence_level_id)"
-    )

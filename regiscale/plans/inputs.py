@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regiscale import model
 from regiscale.catalog import Catalog, Proxy, Variable, of_variables
-from regiscale.concurrency import computed_once
+from regiscale.concurrency import computed_once, run_together
 from regiscale.operators.allocation import Allocation, Sources, with_targets
 from regiscale.operators.hierarchy import Hierarchy
 from regiscale.operators.staging import STAGED_TABLE_OF, as_facts, is_on_grid, native_rows, native_values, union_all
-from regiscale.operators.weights import operand_rows, operand_variables, weigh
+from regiscale.operators.weights import operand_rows, operand_variables, weight_maps
 from regiscale.sources import schemas
 from regiscale.sources.database import Database, DatabaseTables
 from regiscale.sources.scratch import materialize
@@ -91,14 +91,18 @@ class Inputs:
         return self.hierarchy.locate(operand_rows(self.facts, variables), levels)
 
     def stored_weights(self, proxies: Sequence[Proxy], levels: Sequence[str] = model.TARGET_LEVELS) -> DataFrame:
-        """The weights of the regions of ``levels`` under ``proxies``, with operands from the stored fact table."""
+        """The regions of ``levels`` with their ``weights`` under ``proxies``, from operands in the stored facts."""
         operands = self.stored_operands(operand_variables(self.catalog, proxies), levels)
-        return weigh(operands, self.hierarchy, self.catalog, proxies)
+        return weight_maps(operands, self.hierarchy, self.catalog, proxies)
 
     def allocation(self, variables: Sequence[Variable], levels: Sequence[str] = model.TARGET_LEVELS) -> Allocation:
         """The allocation of the sources of ``variables`` to ``levels``, against the proxies already stored."""
-        proxies = [] if all(variable.family in model.CLIMATE for variable in variables) else self.catalog.proxies
-        sources = Sources.profile(materialize(with_targets(self.sources(variables), levels)), variables, proxies)
+
+        def profile_sources() -> Sources:
+            proxies = [] if all(variable.family in model.CLIMATE for variable in variables) else self.catalog.proxies
+            return Sources.profile(materialize(with_targets(self.sources(variables), levels)), variables, proxies)
+
+        sources, _ = run_together(self.spark, [profile_sources, lambda: self.hierarchy.census.layout(levels)])
         weights = materialize(self.stored_weights(sources.equations, levels)) if sources.equations else None
         return Allocation(sources, self.hierarchy, weights)
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from regiscale import model
 from regiscale.catalog import of_proxies, per_proxy
-from regiscale.operators.allocation import equal_splits, shares_of_ancestors
+from regiscale.operators.allocation import equal_splits
 from regiscale.operators.diagnostics import backtest, correlations, level_drift, rating_limits
 from regiscale.operators.hierarchy import as_parents
 from regiscale.operators.rollup import sum_beneath
+from regiscale.operators.shares import shares_of_ancestors
 from regiscale.operators.staging import union_all
-from regiscale.operators.weights import normalize, operand_variables
+from regiscale.operators.weights import normalize, operand_variables, weight_rows
 from regiscale.plans.inputs import InputDir, Inputs
 from regiscale.plans.waves import report_equal_splits
 from regiscale.sources.schemas import STAGED_COLLECTED, STAGED_PATHWAYS
@@ -56,7 +57,9 @@ def proxy_weights(
     with inputs.write(output_dir, version, "proxy weights") as target:
         target.warn("unusable_proxies", unusable)
     columns = ("proxy_detail_id", "region_id", "raw_weight", "criterion_value", "weight", "year", "confidence_level_id")
-    return inputs.stored_weights(inputs.catalog.equation_proxies).select(*columns)
+    proxies = inputs.catalog.equation_proxies
+    operands = inputs.stored_operands(operand_variables(inputs.catalog, proxies), model.TARGET_LEVELS)
+    return weight_rows(operands, inputs.hierarchy, inputs.catalog, proxies).select(*columns)
 
 
 def proxy_shares(spark: SparkSession, input_dir: InputDir) -> DataFrame:
@@ -87,7 +90,7 @@ def confidence_bottlenecks(spark: SparkSession, input_dir: InputDir) -> DataFram
     proxies = catalog.equation_proxies
     sources = inputs.sources(catalog.of_family(model.COLLECTED, model.PATHWAY))
     rated = sources.withColumn("proxy_confidence", per_proxy(proxies, lambda proxy: proxy.confidence, "int"))
-    limits = catalog.with_names(rating_limits(rated, inputs.stored_weights(proxies, [model.LAU])))
+    limits = catalog.with_names(rating_limits(rated, materialize(inputs.stored_weights(proxies, [model.LAU]))))
     return limits.select("country", "var_name", "pairs", "mean_rating", "by_source", "by_proxy", "by_operands")
 
 

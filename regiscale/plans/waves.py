@@ -17,7 +17,7 @@ from regiscale.catalog import Variable
 from regiscale.concurrency import computed_once, run_together
 from regiscale.operators.allocation import Allocation, Sources, equal_splits, unallocated
 from regiscale.operators.slices import Slice, outside_slices, sources_of_slices, wave_of
-from regiscale.operators.weights import operand_rows, operand_variables, weigh
+from regiscale.operators.weights import operand_rows, operand_variables, weight_maps
 from regiscale.plans.stages import ALLOCATED, ROUTES, Run
 from regiscale.sources.schemas import FACT_COLUMNS
 from regiscale.sources.scratch import materialize
@@ -103,7 +103,7 @@ class Waves:
             results = self._run.facts(*{_part(self._wave_of[variable]) for variable in fresh})
             replaced = [piece for piece in self._slices if piece.variable in fresh]
             operands = outside_slices(operands, replaced).unionByName(located(results, fresh))
-        return weigh(operands, hierarchy, catalog, sources.equations)
+        return weight_maps(operands, hierarchy, catalog, sources.equations)
 
     def _report(self) -> None:
         inputs, version, routes = self._inputs, self._run.version, self._run.routes()
