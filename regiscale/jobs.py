@@ -44,9 +44,7 @@ from regiscale.plans.estimation import (
     balance_sector_jobs,
     fill_gaps_from_ancestors,
     impute_missing_values,
-    learn_proxy_weights,
     learned_disaggregation,
-    suggest_proxy_equations,
 )
 from regiscale.plans.indicators import derive_indicators, derive_with_stored_sql
 from regiscale.plans.loading import (
@@ -76,6 +74,7 @@ from regiscale.plans.proxies import (
     proxy_weights,
     validate_proxy_catalog,
 )
+from regiscale.plans.proxy_design import learn_proxy_weights, suggest_proxy_equations
 from regiscale.plans.quality import (
     audit_region_hierarchy,
     coverage_and_confidence,
@@ -87,8 +86,8 @@ from regiscale.plans.quality import (
 )
 from regiscale.plans.release import build_all_levels, build_mini_release
 from regiscale.plans.similarity import municipality_typology, peer_municipalities
-from regiscale.streaming.corrections import stream_latest_revisions, stream_refresh_bursts
 from regiscale.streaming.deliveries import stream_climate_rollup, stream_load_collected, stream_pathway_allocation
+from regiscale.streaming.revisions import stream_latest_revisions, stream_refresh_bursts
 
 __all__ = [
     "build_all_levels",

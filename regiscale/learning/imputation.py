@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from regiscale.concurrency import run_together
 from regiscale.functions.numeric import dot, vector
-from regiscale.learning.least_squares import Moments, moments_by
+from regiscale.learning.least_squares import FOLDS, Moments, fold_of_region, moments_by
 
-FOLDS = 5
 # The ridge penalty weighs as much as this many observations, so it steadies small samples and fades in large ones.
 PRIOR_OBSERVATIONS = 10
 
@@ -22,9 +21,7 @@ def predict_out_of_fold(rows: DataFrame, width: int) -> DataFrame:
     on observed values are honest, and a region's own value never leaks into its prediction. The moments of the folds
     add up, so one pass over the rows trains all the models.
     """
-    folded = rows.withColumns(
-        {"fold": F.pmod(F.xxhash64("region_code"), F.lit(FOLDS)), "features": F.array_append("features", 1.0)}
-    )
+    folded = rows.select("*", fold_of_region()).withColumn("features", F.array_append("features", 1.0))
     labelled = folded.dropna(subset="observed").withColumnRenamed("observed", "value")
     extents = labelled.groupBy("fold").agg(F.min("value").alias("low"), F.max("value").alias("high"))
     moments, folds = run_together(rows.sparkSession, [lambda: moments_by("fold", labelled, width + 1), extents.collect])

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,9 +17,15 @@ from pyspark.sql import functions as F
 
 from regiscale.sources.small import collect_small
 
+FOLDS = 5
 _NEGLIGIBLE_GAIN = 1e-10
 
 
+def fold_of_region() -> Column:
+    """The ``fold`` in which a region is held out. It depends on nothing but the region's code."""
+    return F.pmod(F.xxhash64("region_code"), F.lit(FOLDS)).alias("fold")
+
+
 @dataclass(frozen=True)
 class Moments:
     """The weighted sums of products of a target's features and, in the last row and column, the target itself."""
@@ -26,6 +33,9 @@ class Moments:
     products: np.ndarray
     observations: int
 
+    def __add__(self, other: Moments) -> Moments:
+        return Moments(self.products + other.products, self.observations + other.observations)
+
     def fit(self, allowed: Sequence[int] | None = None) -> np.ndarray:
         """The non-negative coefficients with the least squared error; features that are not ``allowed`` get 0."""
         norms = np.sqrt(np.diag(self.products))
@@ -38,14 +48,12 @@ class Moments:
             coefficients[usable] = solution * norms[-1] / scale
         return coefficients
 
-    def relative_error(self, coefficients: np.ndarray) -> float:
-        """The root of the squared error as a share of the target's own sum of squares."""
+    def squared_error(self, coefficients: np.ndarray) -> float:
         residual = np.append(coefficients, -1.0)
-        total = self.products[-1, -1]
-        return float(np.sqrt(max(residual @ self.products @ residual, 0.0) / total)) if total > 0 else 0.0
+        return max(float(residual @ self.products @ residual), 0.0)
 
 
-def moments_by(key: str, observations: DataFrame, width: int, weight: Column | None = None) -> dict[int, Moments]:
+def moments_by(key: str, observations: DataFrame, width: int, weight: Column | None = None) -> dict[Any, Moments]:
     """The moments of each ``key``, from rows with a target ``value`` and an array of ``width`` ``features``."""
     products = ", ".join(f"sum(weight * term * terms[{position}])" for position in range(width + 1))
     terms = F.array_append("features", F.col("value"))

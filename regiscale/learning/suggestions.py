@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,16 +18,16 @@ from regiscale.functions.codes import code_at
 from regiscale.learning.least_squares import Moments
 from regiscale.sources.small import collect_small
 
-# A municipality without a value of an operand gets nothing at all, so patchy variables make poor operands.
+# A municipality without a row for an operand gets nothing at all, so patchy variables make poor operands.
 MIN_COVERAGE = 0.9
 MAX_TERMS = 3
 OBSERVATIONS_PER_TERM = 5
-MIN_IMPROVEMENT = 0.05
+MIN_IMPROVEMENT = 0.1
 # The weight of the most widespread operand, added where the fitted ones are 0 throughout some region.
 BACKSTOP_WEIGHT = 0.02
 THRESHOLDS = (0.0001, 0.0005, 0.001, 0.005, 0.01)
 MAX_MASKED_SHARE = 0.005
-# For each rating, the largest relative error and the fewest observations. The best rating is left to people.
+# For each rating, the largest held-out error and the fewest observations. The best rating is left to people.
 RATINGS = {4: (0.2, 30), 3: (0.35, 10), 2: (0.6, 3)}
 LOWEST_RATING, COPY_RATING = 1, 2
 
@@ -47,19 +50,22 @@ class Suggestion:
     criterion: str | None = None
     confidence: int = LOWEST_RATING
     training_regions: int = 0
-    relative_error: float | None = None
+    held_out_error: float | None = None
 
 
 def proxy_trouble(routes: DataFrame) -> DataFrame:
-    """Per variable, the kinds of trouble that its proxies cause, and how many allocations suffer from them."""
-    # An only child gets the whole value under any proxy, so that kind of equal split does no harm.
-    trouble = F.coalesce("proxy_problem", F.when(F.col("is_bad_proxy") & (F.col("receivers") > 1), "equal_split"))
+    """Per variable, the kinds of trouble that its proxies cause, and how many allocations suffer from them.
+
+    An ``only_child`` falls back to an equal split too, but gets the whole value under any proxy and does not suffer.
+    """
+    fallback = F.when(F.col("receivers") > 1, "equal_split").otherwise("only_child")
+    trouble = F.coalesce("proxy_problem", F.when(F.col("is_bad_proxy"), fallback))
     problems = F.array_join(F.sort_array(F.collect_set("trouble")), ",")
     return (
         routes.select("var_detail_id", trouble.alias("trouble"))
         .dropna()
         .groupBy("var_detail_id")
-        .agg(problems.alias("problems"), F.count("*").alias("affected"))
+        .agg(problems.alias("problems"), F.count_if(F.col("trouble") != "only_child").alias("affected"))
     )
 
 
@@ -71,7 +77,7 @@ def profile_candidates(normalized: DataFrame, variables: Sequence[Variable]) ->
     value = F.greatest("normalized", F.lit(0.0))
     masked = {f"masked_{position}": threshold for position, threshold in enumerate(THRESHOLDS)}
     regions = normalized.groupBy("var_detail_id", code_at(model.NUTS3)).agg(
-        F.count("normalized").alias("size"),
+        F.count("*").alias("size"),
         F.sum("value").alias("raw"),
         F.sum(value).alias("scaled"),
         F.max(value).alias("peak"),
@@ -92,22 +98,24 @@ def profile_candidates(normalized: DataFrame, variables: Sequence[Variable]) ->
     return candidates
 
 
-def suggest(variable: Variable, candidates: Sequence[Candidate], moments: Moments | None) -> Suggestion:
-    """A proxy for ``variable``, from the ``moments`` of its magnitudes and the candidates' sums in its regions."""
+def suggest(variable: Variable, candidates: Sequence[Candidate], folds: Sequence[Moments]) -> Suggestion:
+    """A proxy for ``variable``, from the moments of its magnitudes and the candidates' sums in ``folds`` of regions.
+
+    A fitted equation has to beat the most widespread candidate on held-out regions, and by more the fewer they are.
+    Otherwise the few values of a national variable would be explained by whatever happens to resemble them.
+    """
     if variable.method not in (model.SUM, None):
         return Suggestion(model.SAME_VALUE_PROXY, confidence=COPY_RATING)
     backstop = min(candidates, key=lambda candidate: candidate.empty_regions, default=None)
-    coefficients = _select_terms(moments, len(candidates)) if moments else np.zeros(0)
-    if not coefficients.any():
+    if backstop is None or len(folds) < 2:
         return Suggestion(backstop and backstop.name)
+    moments = reduce(add, folds)
+    regions = moments.observations
+    terms, error = {backstop: 1.0}, _held_out_error(lambda seen: seen.fit([candidates.index(backstop)]), folds)
+    if (fitted_error := _held_out_error(_select_terms, folds)) < error * (1 - OBSERVATIONS_PER_TERM / regions):
+        terms, error = _as_terms(_select_terms(moments), candidates, backstop), fitted_error
 
-    # Equations see operands divided by their maximum, so the coefficients are multiplied by it.
-    weights = {c: k * c.typical_maximum for c, k in zip(candidates, coefficients, strict=True) if k > 0}
-    terms = {c: weight / sum(weights.values()) for c, weight in sorted(weights.items(), key=lambda term: -term[1])}
-    if all(candidate.empty_regions > backstop.empty_regions for candidate in terms):
-        terms[backstop] = BACKSTOP_WEIGHT
     leading = next(iter(terms))
-    error, regions = moments.relative_error(coefficients), moments.observations
     earned = (rating for rating, (worst, fewest) in RATINGS.items() if error <= worst and regions >= fewest)
     composite = " + ".join(f"{weight:.3g}*{candidate.name}" for candidate, weight in terms.items())
     return Suggestion(
@@ -115,17 +123,35 @@ def suggest(variable: Variable, candidates: Sequence[Candidate], moments: Moment
         criterion=leading.safe_threshold and f"{leading.name}>={leading.safe_threshold}",
         confidence=max(earned, default=LOWEST_RATING),
         training_regions=regions,
-        relative_error=error,
+        held_out_error=error,
     )
 
 
-def _select_terms(moments: Moments, width: int) -> np.ndarray:
+def _as_terms(coefficients: np.ndarray, candidates: Sequence[Candidate], backstop: Candidate) -> dict[Candidate, float]:
+    """The weight of each operand, heaviest first. Equations see operands over their maximum, which is undone here."""
+    weights = {c: k * c.typical_maximum for c, k in zip(candidates, coefficients, strict=True) if k > 0}
+    terms = {c: weights[c] / sum(weights.values()) for c in sorted(weights, key=weights.get, reverse=True)}
+    if all(candidate.empty_regions > backstop.empty_regions for candidate in terms):
+        terms[backstop] = BACKSTOP_WEIGHT
+    return terms
+
+
+def _held_out_error(learn: Callable[[Moments], np.ndarray], folds: Sequence[Moments]) -> float:
+    """The root of the squared error on regions that were not learned from, relative to the values themselves."""
+    missed = sum(fold.squared_error(learn(reduce(add, (f for f in folds if f is not fold)))) for fold in folds)
+    total = sum(fold.products[-1, -1] for fold in folds)
+    return math.sqrt(missed / total) if total > 0 else 0.0
+
+
+def _select_terms(moments: Moments) -> np.ndarray:
     """Add operands one at a time, for as long as each cuts the error enough and the observations can support it."""
+    width = len(moments.products) - 1
     chosen, best = [], np.zeros(width)
     for _ in range(min(MAX_TERMS, width, max(1, moments.observations // OBSERVATIONS_PER_TERM))):
         fits = {k: moments.fit([*chosen, k]) for k in range(width) if k not in chosen}
-        addition = min(fits, key=lambda k: moments.relative_error(fits[k]))
-        if chosen and moments.relative_error(fits[addition]) >= (1 - MIN_IMPROVEMENT) * moments.relative_error(best):
+        errors = {k: moments.squared_error(fit) for k, fit in fits.items()}
+        addition = min(errors, key=errors.get)
+        if chosen and errors[addition] >= (1 - MIN_IMPROVEMENT) * moments.squared_error(best):
             break
         chosen, best = [*chosen, addition], fits[addition]
     return best

@@ -107,8 +107,19 @@ class Inputs:
         return Allocation(sources, self.hierarchy, weights)
 
     def write(
-        self, output_dir: OutputDir, version: str, job: str, by_area: bool = False, **settings: Any
+        self,
+        output_dir: OutputDir,
+        version: str,
+        job: str,
+        by_area: bool = False,
+        streamed: bool = False,
+        **settings: Any,
     ) -> AbstractContextManager[Version]:
-        """Start the version that ``job`` makes from these inputs, or continue it after a stop."""
-        folder = output_folder(self.spark, output_dir) / version
-        return write_version(folder, {"job": job, "input": str(self.tables), **settings}, by_area)
+        """Start the version that ``job`` makes from these inputs, or continue it after a stop.
+
+        Unless they are ``streamed``, input files must not have changed since, or old and new stages would be mixed.
+        """
+        settings = {"job": job, "input": str(self.tables), **settings}
+        if isinstance(self.tables, ParquetTables) and not streamed:
+            settings["input_sizes"] = self.tables.sizes()
+        return write_version(output_folder(self.spark, output_dir) / version, settings, by_area)

@@ -61,6 +61,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._file_system.isDirectory(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files beneath this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def children(self) -> list[str]:
         """The visible names in this folder, sorted; none if it does not exist."""
         entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []

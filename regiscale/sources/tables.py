@@ -40,8 +40,10 @@ class ParquetTables:
     def __str__(self) -> str:
         return ", ".join(folder.path for folder in self._folders)
 
-    def has(self, table: str) -> bool:
-        return self._location(table).exists()
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each table that is there. They tell cheaply whether a delivery has been changed."""
+        locations = {table: self._location(table) for table in SCHEMAS}
+        return {table: location.size() for table, location in locations.items() if location.exists()}
 
     def read(self, table: str) -> DataFrame:
         return conform(self._location(table).read_table(SCHEMAS[table]), table)

@@ -73,9 +73,9 @@ def write_version(folder: Location, settings: Mapping[str, Any], by_area: bool =
     Continuing under other ``settings`` would mix the results of two different runs, so it is refused.
     """
     (folder / _SETTINGS).write_json(settings)
-    first_settings = (folder / _SETTINGS).read_json()
-    if first_settings != settings:
-        raise ValueError(f"{folder} was started with {first_settings}; choose a new version for {settings}")
+    first = (folder / _SETTINGS).read_json()
+    if changed := sorted(key for key in first.keys() | settings.keys() if first.get(key) != settings.get(key)):
+        raise ValueError(f"{folder} was started with other {', '.join(changed)}; choose a new version")
     try:
         yield Version(folder, by_area)
     except Exception:

@@ -40,7 +40,7 @@ def stream_load_collected(
     """
     inputs = Inputs(spark, input_dir)
     reason = misplacement(inputs.catalog, F.lit(STAGED_COLLECTED))
-    with inputs.write(output_dir, version, "stream collected") as target:
+    with inputs.write(output_dir, version, "stream collected", streamed=True) as target:
 
         def load(batch: DataFrame, batch_id: int) -> None:
             checked = inputs.hierarchy.locate(as_facts(batch), how="left").withColumn("reason", reason)
@@ -73,7 +73,7 @@ def stream_climate_rollup(
     arriving = inputs.tables.stream(STAGED_CLIMATE, pace.files_per_batch)
     native = native_rows(rows_in(arriving), hierarchy, inputs.catalog, variables)
     rolled = roll_up(native, variables, per=("climate_experiment", "year"))
-    with inputs.write(output_dir, version, "stream climate") as target:
+    with inputs.write(output_dir, version, "stream climate", streamed=True) as target:
         table = UpsertTable(target.folder / "climate_rollups", _ROLLUP_SCHEMA, _ROLLUP_KEY)
 
         def upsert(changed: DataFrame, batch_id: int) -> None:
@@ -99,7 +99,7 @@ def stream_pathway_allocation(
     hierarchy, catalog = inputs.hierarchy, inputs.catalog
     variables, levels = catalog.of_family(model.PATHWAY), [model.LAU]
     weights = materialize(inputs.stored_weights(catalog.equation_proxies, levels))
-    with inputs.write(output_dir, version, "stream pathways") as target:
+    with inputs.write(output_dir, version, "stream pathways", streamed=True) as target:
 
         def allocate(batch: DataFrame, batch_id: int) -> None:
             rows = with_targets(native_rows(rows_in(as_facts(batch)), hierarchy, catalog, variables), levels)

@@ -40,7 +40,7 @@ def stream_latest_revisions(
     inputs = Inputs(spark, input_dir)
     # Remarks can be very long, and would be kept in the stream's state for ever.
     arriving = first_arrivals(inputs.tables.stream(REVISIONS, pace.files_per_batch).drop("remark"))
-    with inputs.write(output_dir, version, "stream revisions") as target:
+    with inputs.write(output_dir, version, "stream revisions", streamed=True) as target:
         table = UpsertTable(target.folder / "latest_revisions", _WINNERS_SCHEMA, REVISION_KEY)
 
         def merge(batch: DataFrame, batch_id: int) -> None:
@@ -78,7 +78,8 @@ def stream_refresh_bursts(
     gap, late = timedelta(minutes=gap_minutes), timedelta(hours=late_hours)
     columns = ("revision_id", "region_code", "var_name", "issued_at", "received_at")
     arriving = first_arrivals(inputs.tables.stream(REVISIONS, pace.files_per_batch).select(*columns))
-    with inputs.write(output_dir, version, "stream bursts", gap_minutes=gap_minutes, late_hours=late_hours) as target:
+    limits = {"gap_minutes": gap_minutes, "late_hours": late_hours}
+    with inputs.write(output_dir, version, "stream bursts", streamed=True, **limits) as target:
         table = UpsertTable(target.folder / "refresh_bursts", BURST_SCHEMA, BURST_KEY)
 
         def merge(batch: DataFrame, batch_id: int) -> None:

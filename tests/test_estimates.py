@@ -13,15 +13,16 @@ from regiscale import jobs
 from regiscale.functions.equations import Criterion, Equation
 from regiscale.learning import neighbours
 from regiscale.learning.typology import Typology, cluster
-from regiscale.model import SAME_VALUE_PROXY
+from regiscale.model import LEVELS, SAME_VALUE_PROXY
 from regiscale.operators.sketches import CLASS_BREAKS, SPREAD
-from regiscale.plans.estimation import PROXY_CANDIDATES, SECTOR_HINTS
+from regiscale.plans.estimation import SECTOR_HINTS
+from regiscale.plans.proxy_design import PROXY_CANDIDATES
 from regiscale.plans.similarity import PROFILE
 from regiscale.sources.files import Location
 from regiscale.sources.schemas import OBSERVATION_COLUMNS, STAGED_COLLECTED
 from regiscale.sources.small import small_frame
 from tests.brute_force import brute_force, grouped, merged
-from tests.support import read_report, records, write_table
+from tests.support import read_report, records, write_table, write_tables
 
 
 def assert_quantiles(row: dict, values: list[float], quantiles: dict[str, float]) -> None:
@@ -249,7 +250,7 @@ def test_suggestions_are_usable_entries_for_the_variables_in_trouble(spark, inpu
     lacking = {row["var_name"] for row in tables.unallocated_sources() if row["reason"].endswith("proxy")}
     falling_back = {row["var_name"] for row in tables.bad_proxy_report()}
     result = jobs.suggest_proxy_equations(spark, input_dir).collect()
-    assert lacking <= {row.var_name for row in result} <= lacking | falling_back
+    assert sorted(row.var_name for row in result) == sorted(lacking | falling_back)
     for row in result:
         assert 1 <= row.proxy_confidence_level <= 4
         if row.disaggregation_proxy != SAME_VALUE_PROXY:
@@ -257,3 +258,27 @@ def test_suggestions_are_usable_entries_for_the_variables_in_trouble(spark, inpu
         if row.disaggregation_binary_criteria:
             assert 0 < Criterion.from_text(row.disaggregation_binary_criteria).threshold < 1
     assert sum(row.still_affected for row in result) < sum(row.affected_allocations for row in result) / 4
+
+
+def test_a_suggestion_recovers_the_equation_behind_a_variable(spark, tmp_path):
+    rng = np.random.default_rng(1)
+    municipal = rng.lognormal(size=(3, 40, 4))
+    _, fields, woods = municipal / municipal.max(axis=(1, 2), keepdims=True)
+    harvest = (0.7 * fields + 0.3 * woods).sum(axis=1) * rng.normal(1000, 10, size=40)
+    names = ["residents", "fields", "woods", "harvest", "noise"]
+    input_dir = write_tables(
+        tmp_path,
+        regions=[(district, f"AA1{district:02d}", "NUTS3") for district in range(40)]
+        + [(100 + number, f"AA1{number // 4:02d}_{number}", "LAU") for number in range(160)],
+        original_resolutions=enumerate(LEVELS),
+        var_details=[(k, name, None, "SUM", 4 if k < 3 else 3) for k, name in enumerate(names)],
+        processed_data=[(100 + n, k, 5, None, 2020, x) for (k, n), x in np.ndenumerate(municipal.reshape(3, -1))],
+        staged_collected_data=[
+            (district, 3 + k, 5, None, 2020, value)
+            for (k, district), value in np.ndenumerate([harvest, rng.lognormal(sigma=2, size=40)])
+        ],
+    )
+    found = {row.var_name: row for row in jobs.suggest_proxy_equations(spark, input_dir).collect()}
+    terms = (term.split("*") for term in found["harvest"].disaggregation_proxy.split(" + "))
+    assert {name: float(weight) for weight, name in terms} == pytest.approx({"fields": 0.7, "woods": 0.3}, abs=0.03)
+    assert [found[name].proxy_confidence_level for name in ("harvest", "noise")] == [4, 1]

@@ -52,6 +52,14 @@ def test_loads_share_a_fact_table_and_a_rerun_adds_nothing(spark, given_dir, tmp
     assert_same_rows(stored.select(*schemas.FACT_COLUMNS), loaded)
 
 
+def test_a_changed_delivery_is_not_taken_for_a_finished_load(spark, tmp_path):
+    example = Example()
+    jobs.load_and_rollup_collected(spark, example.write(tmp_path / "in"), tmp_path)
+    example.staged("residents", dict.fromkeys(MUNICIPALITIES, 10))
+    with pytest.raises(ValueError, match="input_sizes; choose a new version"):
+        jobs.load_and_rollup_collected(spark, example.write(tmp_path / "in"), tmp_path)
+
+
 def test_accepted_and_faulty_rows_are_the_staged_rows(spark, awkward_dir, tmp_path):
     faulty = records(jobs.validate_staged_rows(spark, awkward_dir, tmp_path))
     for table in schemas.STAGED_TABLES:

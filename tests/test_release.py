@@ -56,6 +56,13 @@ def test_earlier_waves_weight_later_ones(spark, example, release):
     assert [values["eucalc_fuel_per_head"][code] for code in MUNICIPALITIES] == pytest.approx([0.4] * 3 + [2.4] * 2)
 
 
+def test_a_variable_native_to_nuts1_is_brought_down_too(spark, tmp_path):
+    example = Example()
+    example.staged("state_aid", {"AA1": 16}, example.proxy("area"))
+    values = example.by_variable(jobs.disaggregate_to_lau(spark, example.write(tmp_path)))
+    assert values == {"state_aid": dict(zip(MUNICIPALITIES, [4, 0, 2, 8, 2], strict=True))}
+
+
 def test_facts_are_filed_by_country_and_level(spark, release):
     municipal = spark.read.parquet(*map(str, release.glob("processed_data.parquet/*/country=AA/resolution=LAU")))
     in_municipalities = facts_of(spark, release).where(f"region_id >= {IDS[MUNICIPALITIES[0]]}")

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from regiscale import jobs
 from regiscale.expected import expected_sql
 from regiscale.sources import schemas
-from regiscale.streaming import corrections, deliveries, runner
+from regiscale.streaming import deliveries, revisions, runner
 from regiscale.streaming.runner import Pace
 from tests.brute_force import brute_force
 from tests.support import assert_same_rows, run_sql
@@ -46,7 +46,7 @@ def test_batches_and_restarts_change_nothing(spark, awkward_dir, tmp_path, monke
     pq.write_table(rows.take(first), inbox / "first.parquet")
     pq.write_table(rows.take(second), inbox / "second.parquet")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up stop"):
-        for module in (corrections, deliveries):
+        for module in (deliveries, revisions):
             patch.setattr(module, "run_stream", stopping_after_the_second_batch_is_written)
         catch_up()
     pq.write_table(rows.take(third), inbox / "third.parquet")
