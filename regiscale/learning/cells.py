@@ -64,14 +64,14 @@ def nearest_within(
     radius it meets just the one that it lies in, which finds near candidates but not always the nearest.
     """
     cells = Cells.around(candidates, leaf_size, count)
-    homes = cells.containing(candidates)
+    members_of = _by_cell(np.arange(len(candidates)), cells.containing(candidates))
     if squared_radius is None:
         rows, reached = np.arange(len(queries)), cells.containing(queries)
         squared_radius = np.full(len(queries), np.inf)
     else:
         rows, reached = cells.within(queries, squared_radius)
-    for cell in np.unique(reached):
-        visitors, members = rows[reached == cell], np.flatnonzero(homes == cell)
+    for cell, visitors in _by_cell(rows, reached).items():
+        members = members_of[cell]
         rank = min(count, len(members)) - 1
         for block in np.array_split(visitors, 1 + len(visitors) * len(members) // _DISTANCES_PER_BLOCK):
             squared = sum((a[:, None] - b) ** 2 for a, b in zip(queries[block].T, candidates[members].T, strict=True))
@@ -80,6 +80,12 @@ def nearest_within(
             yield block[near_rows], members[near_columns], squared[near_rows, near_columns]
 
 
+def _by_cell(rows: np.ndarray, cells: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(cells)
+    distinct, starts = np.unique(cells[order], return_index=True)
+    return dict(zip(distinct, np.split(rows[order], starts)[1:], strict=True))
+
+
 def _best_split(points: np.ndarray, smallest: int) -> tuple[int, float] | None:
     """The axis and value that best combine a wide axis with even halves. Equal values stay on one side."""
     ordered = np.sort(points, axis=0)

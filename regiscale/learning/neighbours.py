@@ -21,7 +21,7 @@ POINTS_PER_CELL = 2048
 SAMPLE_PER_CELL = 64
 # Beyond this the cells grow instead of the sample, which bounds what is collected and broadcast. Each task cuts its
 # cell into smaller ones again, so the work per point stays the same.
-MAX_SAMPLE = 2_000_000
+MAX_SAMPLE = 500_000
 POINTS_PER_LEAF = 128
 
 # The code of the cells travels with the tasks, so executors need not have this package installed.

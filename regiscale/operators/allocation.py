@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from regiscale import model
 from regiscale.catalog import EQUATION, SAME_VALUE, Catalog, Proxy, Variable, of_proxies, of_variables, per_proxy
+from regiscale.concurrency import run_together
 from regiscale.functions.codes import country_folder, country_of
 from regiscale.functions.lookups import is_in, map_values
 from regiscale.functions.numeric import portion, whole_count
@@ -30,7 +31,7 @@ from regiscale.sources.scratch import materialize
 from regiscale.sources.small import collect_small
 
 # Each source row is multiplied by its receivers, so far fewer of them make a full task than in a plain join.
-SOURCES_PER_BLOCK = 20_000
+SOURCES_PER_BLOCK = 2_000
 
 ROUTES_SCHEMA = (
     StructType(list(SCHEMAS[FACTS]))
@@ -90,15 +91,16 @@ class Sources:
         variable_of, proxy_of = {v.id: v for v in variables}, {proxy.id: proxy for proxy in proxies}
         rows = as_parents(located).select(*FACT_COLUMNS, *PARENT, "target_level")
         listed_proxy = F.when(of_proxies(proxies), F.col("proxy_detail_id"))
-        tally = rows.groupBy("var_detail_id", listed_proxy, "parent_level", "target_level").count()
-        counts = {
-            Kind(variable_of[variable], proxy_of.get(proxy), level, target_level): count
-            for variable, proxy, level, target_level, count in collect_small(tally, "the kinds of source")
-        }
-        if sum(counts.values()) <= SOURCES_PER_BLOCK:
-            return cls(rows, list(counts))
-        salt = hot_key_salt(rows, ["parent_code"], SOURCES_PER_BLOCK, varying=("var_detail_id", "year", "value"))
-        return cls(rows, list(counts), salt)
+        combinations = rows.select("var_detail_id", listed_proxy, "parent_level", "target_level").distinct()
+        found, salt = run_together(
+            rows.sparkSession,
+            [
+                lambda: collect_small(combinations, "the kinds of source"),
+                lambda: hot_key_salt(rows, ["parent_code"], SOURCES_PER_BLOCK),
+            ],
+        )
+        kinds = [Kind(variable_of[variable], proxy_of.get(proxy), *levels) for variable, proxy, *levels in found]
+        return cls(rows, kinds, salt)
 
     def of(self, variables: Iterable[Variable]) -> Sources:
         """The sources of some of the variables."""
@@ -136,19 +138,20 @@ class Allocation:
         return routed.withColumn("is_bad_proxy", F.col("total_weight").eqNullSafe(0.0)).select(ROUTES_SCHEMA.names)
 
     def pairs(self, routes: DataFrame | None = None) -> DataFrame:
-        """Each route with each of its receivers and their ``weight``. Pass ``routes`` if they are stored.
+        """Each route with each of its receivers and their ``weight``. ``routes``, if given, must be a stored table.
 
         The region columns are the receiver's, and ``part`` is its exact part of the value. The ``estimate`` is the
         same, except that split counts lose their fractions; copies never do.
         """
-        reached = (self.routes() if routes is None else routes).where(F.col("receivers").isNotNull())
-        country = country_folder("parent_code")
+        salt, country = self._sources.salt, country_folder("parent_code")
+        if routes is None:
+            routes = materialize(self.routes()) if salt else self.routes()
         joined = self._hierarchy.fan_out(
-            reached.drop("region_id").withColumn("country", country),
+            routes.where(F.col("receivers").isNotNull()).drop("region_id").withColumn("country", country),
             self._receivers.withColumn("country", country),
             ["country", *_LINK],
             self._sources.target_levels,
-            self._sources.salt,
+            salt and salt.row_by_row(),
         )
         own = F.col("weights")[F.col("weighting")]
         fields = {"weight": own["weight"], "weight_confidence": own["confidence"]}

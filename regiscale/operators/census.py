@@ -27,6 +27,7 @@ MAX_REGIONS_PER_TASK = 100_000
 MIN_REGIONS_TO_SALT = 10_000
 # Every region has four parents, so a parent beyond these holds at most a 2,500th of all regions.
 MAX_LARGE_PARENTS = 10_000
+_FEWEST_TASKS = 2
 _TASKS_PER_CORE = 3
 _BLOCKS_PER_TASK = 4
 # Its id and its level; the code is measured.
@@ -63,6 +64,10 @@ class Census:
         countries = max((level.countries for level in self._levels), default=0)
         return fits_broadcast(self._spark, countries * bytes_per_country)
 
+    @property
+    def tasks_to_fill_cluster(self) -> int:
+        return _TASKS_PER_CORE * self._spark.sparkContext.defaultParallelism
+
     def parent_salt(self) -> Salt | None:
         """A salt that cuts the regions of large parents into blocks, or none if no parent is large."""
         block = max(self._block(self._tasks()), MIN_REGIONS_TO_SALT)
@@ -75,8 +80,8 @@ class Census:
         and a task that writes its rows by country opens few files.
         """
         tasks = self._tasks(levels)
-        if tasks == 1:
-            return Layout(tasks, F.lit(0))
+        if tasks == _FEWEST_TASKS:
+            return Layout(tasks, F.expr(f"pmod({_COUNTRY_HASH}, {tasks})"))
         runs, passed = {}, 0
         for country in (parent for parent in self._large_parents if parent.is_country):
             first = round(passed * tasks / self.count())
@@ -96,8 +101,8 @@ class Census:
     def _tasks(self, levels: Sequence[str] = ()) -> int:
         regions, cores = self.count(levels), self._spark.sparkContext.defaultParallelism
         one_per_core = min(cores, regions // MIN_REGIONS_PER_TASK)
-        several_per_core = min(_TASKS_PER_CORE * cores, regions // USUAL_REGIONS_PER_TASK)
-        return max(1, one_per_core, several_per_core, math.ceil(regions / MAX_REGIONS_PER_TASK))
+        several_per_core = min(self.tasks_to_fill_cluster, regions // USUAL_REGIONS_PER_TASK)
+        return max(_FEWEST_TASKS, one_per_core, several_per_core, math.ceil(regions / MAX_REGIONS_PER_TASK))
 
     def _block(self, tasks: int) -> float:
         return self.count() / tasks / _BLOCKS_PER_TASK

@@ -133,7 +133,8 @@ class Hierarchy:
             added.append(layout.salt.name)
         if busy_parents:
             parents, children = busy_parents.deal(parents), busy_parents.replicate(children)
-            tasks, task = max(tasks, *busy_parents.blocks.values()), task + F.col(busy_parents.name)
+            tasks = max(tasks, min(max(busy_parents.blocks.values()), self.census.tasks_to_fill_cluster))
+            task += F.col(busy_parents.name)
             added.append(busy_parents.name)
         # A key that cannot be null spares both sides a filter that would work the task out a second time.
         task = F.coalesce((task % tasks).cast("int"), F.lit(0))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ def blocks_for(size: float, block_size: float) -> int:
 class Salt:
     """An extra join column, ``name``, that deals the rows of each hot key out to its number of ``blocks``.
 
-    ``key`` is SQL for the hash of a row's key, and ``dealt_by`` for a hash that differs between the rows of one key.
+    ``key`` is SQL for the hash of a row's key, and ``dealt_by`` for a number that differs between the rows of one key.
     """
 
     name: str
@@ -53,17 +53,22 @@ class Salt:
         last = F.coalesce(self._blocks_of_key() - 1, F.lit(0))
         return rows.withColumn(self.name, F.explode(F.sequence(F.lit(0), last)))
 
+    def row_by_row(self) -> Salt:
+        """The same salt, dealing rows by their position, which also separates exact copies that lie side by side.
+
+        Use it only on a stored table: rows that come from a shuffle change their order when a task is retried.
+        """
+        return replace(self, dealt_by="xxhash64(monotonically_increasing_id())")
+
     def _blocks_of_key(self) -> Column:
         return map_values(self.key, self.blocks, "int")
 
 
-def hot_key_salt(
-    rows: DataFrame, keys: Sequence[str], rows_per_block: int | None = None, varying: Sequence[str] = ()
-) -> Salt | None:
+def hot_key_salt(rows: DataFrame, keys: Sequence[str], rows_per_block: int | None = None) -> Salt | None:
     """A salt for the keys that fill more than one block, or none if there are no such keys.
 
     The keys are found in a sample, which decides only where rows are joined, never which. Rows are dealt by their
-    input partition and the ``varying`` columns: that separates exact copies too, and a retried task deals alike.
+    input partition: a key then stays about as spread out as it was, and a retried task deals alike.
     """
     rows_per_block = rows_per_block or ROWS_PER_BLOCK
     fraction = min(1.0, _SAMPLED_ROWS_PER_BLOCK / rows_per_block)
@@ -74,7 +79,7 @@ def hot_key_salt(
     if not hot:
         return None
     blocks = {hashed: blocks_for(count, sampled_block) for hashed, count in hot}
-    return Salt("hot_key_block", key, blocks, f"xxhash64({', '.join(['spark_partition_id()', *varying])})")
+    return Salt("hot_key_block", key, blocks, "spark_partition_id()")
 
 
 def join_on(

@@ -102,8 +102,8 @@ def cross_level_drift(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     inputs = Inputs(spark, input_dir)
     catalog = inputs.catalog
     allocation = inputs.allocation(catalog.collected_at(*model.coarser_than(model.NUTS3)), [model.NUTS3, model.LAU])
-    splits = allocation.routes().where(of_proxies(catalog.equation_proxies)).dropna(subset="value")
-    drift = catalog.with_names(level_drift(allocation.spread(splits, whole_counts=False)))
+    splits = allocation.spread(whole_counts=False).where(of_proxies(catalog.equation_proxies)).dropna(subset="value")
+    drift = catalog.with_names(level_drift(splits))
     return drift.select("nuts3_code", "var_name", "direct_value", "lau_value", "drifts")
 
 

@@ -138,6 +138,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
     It needs no server, but only this process sees it, so it serves trials on one machine and not a cluster.
     """
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError("executors in other processes cannot see an embedded database; name one that they can reach")
     system, manager = spark._jvm.java.lang.System, spark._jvm.java.sql.DriverManager
     if system.getProperty("derby.stream.error.method") is None:
         # Derby would otherwise leave a log file in the working directory.

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from regiscale import jobs
 from regiscale.operators import ordering
 from regiscale.operators.hierarchy import PARENT, Hierarchy, with_parents
-from regiscale.operators.skew import hot_key_salt
 from regiscale.plans.inputs import Inputs
 from regiscale.sources import small
-from regiscale.sources.schemas import AREA
+from regiscale.sources.schemas import AREA, STAGED_COLLECTED
 from regiscale.sources.scratch import CHECKPOINT_SETTING, shared_folder
 from tests.brute_force import grouped
+from tests.example import Example
 
 MUNICIPALITIES = 3000
 
@@ -76,12 +76,13 @@ def test_fanning_out_is_even_and_keeps_countries_together(spark, as_if_large, lo
     assert joined.select(F.spark_partition_id(), F.substring("region_code", 1, 2)).distinct().count() < 20 + tasks
 
 
-def test_a_parent_with_very_many_rows_is_split_too(spark, as_if_large, lopsided):
-    parents = spark.range(600).selectExpr("id AS source", "'11001' AS parent_code", "'NUTS3' AS parent_level")
-    salt = hot_key_salt(parents, ["parent_code"], rows_per_block=100, varying=["source"])
-    joined = lopsided.fan_out(parents, with_parents(lopsided.regions), PARENT, ["LAU"], salt)
-    assert joined.count() == 600 * lopsided.regions.where("region_code LIKE '11001%'").count()
-    assert largest_task_share(joined) < 0.25
+def test_exact_copies_of_one_source_are_allocated_by_many_tasks(spark, as_if_large, tmp_path):
+    example = Example()
+    example.staged("output", {"AA111": 80}, example.proxy("pop"))
+    example.tables[STAGED_COLLECTED] *= 600
+    allocated = jobs.disaggregate_collected(spark, example.write(tmp_path))
+    assert sorted(allocated.groupBy("value").count().collect()) == [(10, 600), (30, 600), (40, 600)]
+    assert largest_task_share(allocated) < 0.25
 
 
 def test_allocated_rows_reach_their_files_without_a_shuffle_or_sort(spark, given_dir, as_if_large, capsys):
