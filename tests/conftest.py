@@ -7,10 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from regiscale.operators import allocation, census, operands, skew
 from regiscale.session import build_session
 from tests import awkward
-from tests.support import write_tables
+from tests.support import paths_of_large_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,19 +31,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small tables take the paths of large ones: no broadcasts, salted keys, several ranges and passes."""
-    monkeypatch.setattr(skew, "ROWS_PER_BLOCK", 20)
-    monkeypatch.setattr(allocation, "SOURCES_PER_BLOCK", 20)
-    monkeypatch.setattr(census, "MIN_REGIONS_PER_TASK", 20)
-    monkeypatch.setattr(census, "MIN_REGIONS_TO_SALT", 5)
-    monkeypatch.setattr(operands, "EQUATIONS_PER_PASS", 6)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+def as_if_large(spark):
+    with paths_of_large_tables(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -1,22 +1,39 @@
-"""Writing small input tables, and comparing results."""
+"""Writing small input tables, running them as if they were large, and comparing results."""
 
 from __future__ import annotations
 
 import json
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from regiscale.operators import allocation, census, operands, skew
+from regiscale.session import default_settings
 from regiscale.sources.schemas import SCHEMAS
 
 
+@contextmanager
+def paths_of_large_tables(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of large ones: no broadcasts, salted keys, several ranges and passes."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with default_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "ROWS_PER_BLOCK", 20)
+        patch.setattr(allocation, "SOURCES_PER_BLOCK", 20)
+        patch.setattr(census, "MIN_REGIONS_PER_TASK", 20)
+        patch.setattr(census, "MIN_REGIONS_TO_SALT", 5)
+        patch.setattr(operands, "EQUATIONS_PER_PASS", 6)
+        yield
+
+
 def write_table(path: Path, table: str, rows: Iterable[Sequence]) -> None:
     """Write tuples in the table's column order; columns left out at the end are null."""
     schema = to_arrow_schema(SCHEMAS[table])
@@ -56,11 +73,11 @@ def read_report(path: Path):
     return [json.loads(line) for part in path.rglob("part-*") for line in part.read_text("utf-8").splitlines()]
 
 
-def assert_same_rows(actual: DataFrame | list[dict], expected: Iterable[dict]) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table | list[dict], expected: Iterable[dict]) -> None:
     """Both hold the same rows equally often, in the columns of ``actual``, with floats equal to nine digits."""
-    columns = actual.columns if isinstance(actual, DataFrame) else list(actual[0])
-    found = _by_exact_part(records(actual) if isinstance(actual, DataFrame) else actual, columns)
-    wanted = _by_exact_part(expected, columns)
+    actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    columns, rows = (list(actual[0]), actual) if isinstance(actual, list) else (actual.column_names, actual.to_pylist())
+    found, wanted = _by_exact_part(rows, columns), _by_exact_part(expected, columns)
     differing = [key for key in found.keys() | wanted.keys() if not _all_close(found[key], wanted[key])]
     details = "".join(f"\n{key}: found {found[key]}, wanted {wanted[key]}" for key in sorted(differing)[:5])
     assert not differing, f"{len(differing)} of {len(wanted)} groups differ in {columns}:{details}"

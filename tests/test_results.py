@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,38 +15,60 @@ from regiscale import jobs
 from regiscale.expected import expected_sql
 from regiscale.sources.schemas import SCHEMAS, STAGED_COLLECTED
 from tests.brute_force import BruteForce, brute_force
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, paths_of_large_tables, run_sql
 
 EXPECTED_SQL = expected_sql()
+JOBS_AT_ONCE = 5
 
 
-def expected_release(input_dir: str, mini: bool = False) -> list[dict]:
-    return brute_force(input_dir).release(run_sql(input_dir, EXPECTED_SQL["load_and_rollup"]).to_pylist(), mini)
+@pytest.fixture(scope="module", params=["given", "awkward"])
+def dataset(request) -> str:
+    return request.param
 
 
-@pytest.mark.parametrize("job", EXPECTED_SQL)
-def test_matches_sql(spark, input_dir, job):
-    result, expected = getattr(jobs, job)(spark, input_dir), run_sql(input_dir, EXPECTED_SQL[job])
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected.to_pylist())
-
+@pytest.fixture(scope="module")
+def input_dir(request, dataset) -> str:
+    return request.getfixturevalue(f"{dataset}_dir")
 
-@pytest.mark.parametrize("job", [job for job in jobs.__all__ if hasattr(BruteForce, job)])
-def test_matches_brute_force(spark, input_dir, job):
-    expected = list(getattr(brute_force(input_dir), job)())
-    assert expected
-    assert_same_rows(getattr(jobs, job)(spark, input_dir), expected)
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, dataset, input_dir):
+    """The results of the selected jobs. They run side by side, since on small tables they mostly wait for planning."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
 
-def test_mini_release_matches_brute_force(spark, input_dir):
-    assert_same_rows(jobs.build_mini_release(spark, input_dir), expected_release(input_dir, mini=True))
+    def run(job: str) -> pa.Table:
+        return getattr(jobs, job)(spark, input_dir).toArrow()
 
+    paths = paths_of_large_tables(spark) if dataset == "awkward" else nullcontext()
+    with paths, ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        outcomes = {case["job"]: pool.submit(run, case["job"]) for case in cases if case["dataset"] == dataset}
+    return lambda job: outcomes[job].result()
 
-def test_release_and_its_rebuild_match_brute_force(spark, input_dir, tmp_path):
-    assert_same_rows(jobs.build_all_levels(spark, input_dir, tmp_path / "out"), expected_release(input_dir))
 
+def corrected_delivery(input_dir: str, folder: Path) -> str:
     for table in SCHEMAS.keys() - {STAGED_COLLECTED}:
         source = Path(input_dir) / f"{table}.parquet"
-        (shutil.copytree if source.is_dir() else shutil.copyfile)(source, tmp_path / source.name)
-    pq.write_table(run_sql(input_dir, EXPECTED_SQL["merge_revisions"]), tmp_path / f"{STAGED_COLLECTED}.parquet")
-    assert_same_rows(jobs.rebuild_after_revisions(spark, input_dir, tmp_path / "out"), expected_release(str(tmp_path)))
+        (shutil.copytree if source.is_dir() else shutil.copyfile)(source, folder / source.name)
+    pq.write_table(run_sql(input_dir, EXPECTED_SQL["merge_revisions"]), folder / f"{STAGED_COLLECTED}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", ["rebuild_after_revisions", "build_all_levels", "build_mini_release"])
+def test_release_matches_brute_force(result_of, input_dir, job, tmp_path):
+    delivery = corrected_delivery(input_dir, tmp_path) if job == "rebuild_after_revisions" else input_dir
+    loaded = run_sql(delivery, EXPECTED_SQL["load_and_rollup"]).to_pylist()
+    assert_same_rows(result_of(job), brute_force(delivery).release(loaded, mini=job == "build_mini_release"))
+
+
+@pytest.mark.parametrize("job", [job for job in jobs.__all__ if hasattr(BruteForce, job)])
+def test_matches_brute_force(result_of, input_dir, job):
+    expected = list(getattr(brute_force(input_dir), job)())
+    assert expected
+    assert_same_rows(result_of(job), expected)
+
+
+@pytest.mark.parametrize("job", EXPECTED_SQL)
+def test_matches_sql(result_of, input_dir, job):
+    expected = run_sql(input_dir, EXPECTED_SQL[job])
+    assert result_of(job).column_names == expected.column_names
+    assert_same_rows(result_of(job), expected.to_pylist())
