@@ -10,13 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiscale.functions.lookups import map_values
+from regiscale.sources.small import small_frame
 
 ROWS_PER_BLOCK = 200_000
-# Any key beyond the hottest thousand holds less than a thousandth of the rows, and is joined unsalted.
-MAX_HOT_KEYS = 1000
+# Any key beyond the hottest million holds less than a millionth of the rows, and is joined unsalted.
+MAX_HOT_KEYS = 1_000_000
+# Up to this many hot keys are spelled out in an expression; more are broadcast as a table.
+MAX_KEYS_IN_EXPRESSION = 1000
 MAX_BLOCKS = 16_384
 _SAMPLED_ROWS_PER_BLOCK = 500
 _SIZE_UNITS = "kmgtp"
+_BYTES_PER_FIELD = 8
 
 
 def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
@@ -45,13 +49,13 @@ class Salt:
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Put each row in one block."""
-        block = F.pmod(F.expr(self.dealt_by), self._blocks_of_key()).cast("int")
-        return rows.withColumn(self.name, F.coalesce(block, F.lit(0)))
+        rows, blocks = self._with_blocks(rows)
+        return rows.withColumn(self.name, F.coalesce(F.pmod(F.expr(self.dealt_by), blocks).cast("int"), F.lit(0)))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Put each row in every block of its key."""
-        last = F.coalesce(self._blocks_of_key() - 1, F.lit(0))
-        return rows.withColumn(self.name, F.explode(F.sequence(F.lit(0), last)))
+        rows, blocks = self._with_blocks(rows)
+        return rows.withColumn(self.name, F.explode(F.sequence(F.lit(0), F.coalesce(blocks - 1, F.lit(0)))))
 
     def row_by_row(self) -> Salt:
         """The same salt, dealing rows by their position, which also separates exact copies that lie side by side.
@@ -60,8 +64,11 @@ class Salt:
         """
         return replace(self, dealt_by="xxhash64(monotonically_increasing_id())")
 
-    def _blocks_of_key(self) -> Column:
-        return map_values(self.key, self.blocks, "int")
+    def _with_blocks(self, rows: DataFrame) -> tuple[DataFrame, Column]:
+        if len(self.blocks) <= MAX_KEYS_IN_EXPRESSION:
+            return rows, map_values(self.key, self.blocks, "int")
+        table = small_frame(rows.sparkSession, self.blocks.items(), f"hot_key bigint, {self.name} int")
+        return rows.join(F.broadcast(table), F.expr(f"{self.key} = hot_key"), "left").drop("hot_key"), F.col(self.name)
 
 
 def hot_key_salt(rows: DataFrame, keys: Sequence[str], rows_per_block: int | None = None) -> Salt | None:
@@ -72,14 +79,18 @@ def hot_key_salt(rows: DataFrame, keys: Sequence[str], rows_per_block: int | Non
     """
     rows_per_block = rows_per_block or ROWS_PER_BLOCK
     fraction = min(1.0, _SAMPLED_ROWS_PER_BLOCK / rows_per_block)
-    sampled_block = rows_per_block * fraction
+    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    return counted_salt(counts, keys, rows_per_block * fraction)
+
+
+def counted_salt(counts: DataFrame, keys: Sequence[str], count_per_block: float | None = None) -> Salt | None:
+    """``hot_key_salt`` for a table whose keys have been counted already, in a column ``count``."""
+    count_per_block = count_per_block or ROWS_PER_BLOCK
     key = f"xxhash64({', '.join(keys)})"
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.expr(key)).count()
-    hot = counts.where(F.col("count") > sampled_block).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    if not hot:
-        return None
-    blocks = {hashed: blocks_for(count, sampled_block) for hashed, count in hot}
-    return Salt("hot_key_block", key, blocks, "spark_partition_id()")
+    hot = counts.where(F.col("count") > count_per_block).select(F.expr(key), "count")
+    hottest = hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+    blocks = {hashed: blocks_for(count, count_per_block) for hashed, count in reversed(hottest)}
+    return Salt("hot_key_block", key, blocks, "spark_partition_id()") if blocks else None
 
 
 def join_on(
@@ -106,3 +117,14 @@ def join_skewed(
 ) -> DataFrame:
     """``join_on`` with the hot keys of ``rows`` salted. Finding them reads the key columns of ``rows`` once more."""
     return join_on(rows, lookup, keys, how, nullable, hot_key_salt(rows, keys))
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", nullable: Sequence[str] = ()
+) -> DataFrame:
+    """Join with a stored, flat ``lookup``: it is broadcast if it measures small enough, and salted otherwise."""
+    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in lookup.dtypes if kind in ("string", "binary"))
+    size = lookup.select(F.sum(sum(texts, F.lit(_BYTES_PER_FIELD * len(lookup.columns))))).first()[0]
+    if fits_broadcast(rows.sparkSession, size or 0):
+        return join_on(rows, F.broadcast(lookup), keys, how, nullable)
+    return join_skewed(rows, lookup, keys, how, nullable)

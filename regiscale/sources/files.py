@@ -116,13 +116,6 @@ class Location:
             self._file_system.delete(attempt._hadoop_path, True)
             raise
 
-    def temporary_child(self, prefix: str) -> Location:
-        """A new, uniquely named folder in this one that is removed when the application ends."""
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._file_system.mkdirs(child._hadoop_path)
-        self._file_system.deleteOnExit(child._hadoop_path)
-        return child
-
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -130,3 +123,16 @@ class Location:
     @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder in ``parent`` that is removed when the application ends, at the latest."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._file_system.mkdirs(self._hadoop_path)
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)

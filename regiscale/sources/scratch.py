@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regiscale.sources.files import Location
+from regiscale.sources.files import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``. Only a session on a single machine may leave it unset."""
@@ -24,10 +27,19 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table that lasts until the application ends.
+    """Compute ``rows`` once into a scratch table that lasts until it is released or the application ends.
 
     Unlike a cache, the table survives the loss of executors, cuts the lineage, and gives later joins a true size.
     """
-    table = shared_folder(rows.sparkSession).temporary_child("scratch") / "rows"
-    rows.write.parquet(table.path)
-    return table.read_table(rows.schema)
+    folder = TemporaryFolder(shared_folder(rows.sparkSession), "scratch")
+    rows.write.parquet((folder / "rows").path)
+    table = (folder / "rows").read_table(rows.schema)
+    _FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of ``materialize`` that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            folder.remove()
