@@ -183,6 +183,11 @@ class Words:
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[encoded.indices]
 
+    def count_bytes(self, marked: bytes) -> np.ndarray:
+        """How many bytes of each text the table ``marked`` marks."""
+        marks, edges = np.frombuffer(self.data.translate(marked), bool), self.text_offsets.tolist()
+        return np.array([np.count_nonzero(marks[start:end]) for start, end in pairwise(edges)], np.int64)
+
     def phrases(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
         """The words from each of ``starts`` up to its end, joined by single spaces."""
         line, edges = join_bytes(self.strings, b" "), offsets_of(self.ends - self.starts + 1)

@@ -7,32 +7,21 @@ which the other is confident. In the end both are calibrated on labels that neit
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regiscale.concurrency import run_together
+from regiscale.llm import batches
 from regiscale.llm.corpus import bounded_sample, draw, store
+from regiscale.llm.page_features import FEATURES, VIEWS, unpack
 from regiscale.sources.scratch import release
 
-VIEWS = ("content", "metadata")
-METADATA_COLUMNS = ("source", "lang")
-
-_TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
-_TOKEN_FEATURES = 2**15
-_CATEGORY_FEATURES = 2**9
-# Everything but the capitals, digits, sentence marks and symbols, whose shares describe a page's layout.
-_PLAIN = r"[\p{Ll}\p{Lo}\p{M}\x20]+"
-_LAYOUT = {"capitals": r"\p{Lu}", "digits": r"\p{N}", "stops": "[.,;:?]", "symbols": r"[^\s\p{L}\p{N}.,;:?]"}
-_ROWS_PER_TRAINING_TASK = 5000
+_ROWS_PER_STEP = 128
+_LEARNING_RATE = 0.5
 
 
 @dataclass(frozen=True)
@@ -40,7 +29,8 @@ class CoTraining:
     """How to train. At most ``max_labels`` labelled documents are used, ``calibration_share`` of them to calibrate.
 
     In round ``r``, each view passes on about ``r * labels_per_round`` pseudo-labels, in the labels' class proportions,
-    drawn from all documents to which it gives a class at least the probability ``confidence``.
+    drawn from all documents to which it gives a class at least the probability ``confidence``. Each classifier is a
+    logistic regression, fitted in ``steps`` mini-batches by a task of its own on this bounded sample.
     """
 
     max_labels: int = 20_000
@@ -48,85 +38,60 @@ class CoTraining:
     rounds: int = 2
     labels_per_round: int = 3000
     confidence: float = 0.9
-    iterations: int = 25
+    steps: int = 800
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """For each view a classifier, and the slope and intercept that turn its margin into calibrated log-odds."""
+    """Per view, the ``weights`` of its features, and the slope and intercept that calibrate their sum as log-odds.
+
+    ``pseudo_labels`` tells how many were exchanged in each round.
+    """
 
-    classifiers: Mapping[str, LogisticRegressionModel]
+    weights: Mapping[str, np.ndarray]
     calibrations: Mapping[str, tuple[float, float]]
     pseudo_labels: tuple[int, ...] = ()
 
 
-def page_views(docs: DataFrame, metadata_columns: Sequence[str] = METADATA_COLUMNS) -> DataFrame:
-    """A stored table of ``doc_id`` and a feature vector per view, with a row for each input row.
-
-    A null text counts as empty, and null in a metadata column is a value of its own. Other columns are ignored.
-    """
-    text = F.coalesce("text", F.lit(""))
-    raw = docs.select(
-        "doc_id",
-        F.regexp_extract_all(text, F.lit(_TOKEN), 0).alias("tokens"),
-        F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in metadata_columns)).alias("facts"),
-        F.regexp_replace(text, _PLAIN, "").alias("marks"),
-        (F.length(text) + 1).alias("length"),
-    )
-    lines = F.regexp_count("marks", F.lit("\n")) + 1
-    layout = {name: F.sqrt(F.regexp_count("marks", F.lit(marks)) / F.col("length")) for name, marks in _LAYOUT.items()}
-    layout |= {"size": F.log("length"), "lines": F.log(lines), "line_length": F.log(F.col("length") / lines)}
-    variety = F.log1p(F.size(F.array_distinct("tokens"))) / F.log(F.size("tokens") + 2)
-    steps = [
-        HashingTF(inputCol="tokens", outputCol="counts", numFeatures=_TOKEN_FEATURES),
-        Normalizer(inputCol="counts", outputCol="shares"),
-        VectorSizeHint(inputCol="shares", size=_TOKEN_FEATURES, handleInvalid="optimistic"),
-        VectorAssembler(inputCols=["shares", "variety"], outputCol="content"),
-        HashingTF(inputCol="facts", outputCol="categories", numFeatures=_CATEGORY_FEATURES),
-        VectorAssembler(inputCols=[*layout, "categories"], outputCol="metadata"),
-    ]
-    return store(PipelineModel(steps).transform(raw.withColumns({**layout, "variety": variety})).select("doc_id", *VIEWS))
-
-
 def cotrain(views: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> QualityModel:
-    """Train on ``page_views`` and ``labels`` (``doc_id``, ``quality`` 0 or 1).
+    """Train on ``page_features.page_views`` and ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
     Null labels, labels of unknown documents and labels that contradict each other are ignored. Unless both classes are
     left to train on, the model gives every document the share of good labels, smoothed: 0.5 without any.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    known = known.where(F.col("label").isin(0, 1)).join(views.select("doc_id").distinct(), "doc_id")
-    sample = store(bounded_sample(store(known), settings.max_labels))
-    labelled = _for_training(views.join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"]), settings.max_labels)
-    unlabelled = views.join(F.broadcast(sample), "doc_id", "left_anti")
+    known = store(known.where(F.col("label").isin(0, 1)).join(views.select("doc_id").distinct(), "doc_id"))
+    sample = F.broadcast(store(bounded_sample(known, settings.max_labels)))
+    labelled = _one_row_per(views.join(sample, "doc_id"), ["doc_id", "label"])
+    unlabelled = views.join(sample, "doc_id", "left_anti")
     calibrates = draw("doc_id", F.lit("calibration")) < settings.calibration_share
-    training = labelled.where(~calibrates)
-    good_share = training.select(F.avg("label")).first()[0]
+    training = labelled.where(~calibrates).withColumn("pupil", F.explode(F.lit(list(VIEWS))))
+    shares = F.avg(F.when(~calibrates, F.col("label"))), F.count_if(F.col("label") == 1), F.count("*")
+    good_share, good, total = labelled.select(*shares).first()
     if good_share in (None, 0, 1):
-        good, total = labelled.select(F.count_if(F.col("label") == 1), F.count("*")).first()
-        return QualityModel({}, dict.fromkeys(VIEWS, (0.0, float(np.log((good + 1) / (total - good + 1))))))
+        prior = float(np.log((good + 1) / (total - good + 1)))
+        return QualityModel(dict.fromkeys(VIEWS, np.zeros(FEATURES)), dict.fromkeys(VIEWS, (0.0, prior)))
 
-    classifiers, passed = _fit_views(dict.fromkeys(VIEWS, training), settings), []
+    weights, exchanged = _fit_views(training, settings.steps), []
     for number in range(1, settings.rounds + 1):
         quota = number * settings.labels_per_round
-        pseudo = _pseudo_labels(_with_margins(unlabelled, classifiers), settings.confidence, quota, good_share)
-        passed.append(pseudo.count())
-        if passed[-1]:
-            taught = {view: pseudo.where(F.col("pupil") == view).drop("pupil") for view in VIEWS}
-            classifiers = _fit_views({view: training.unionByName(rows) for view, rows in taught.items()}, settings)
+        pseudo = _pseudo_labels(_with_margins(unlabelled, weights), settings.confidence, quota, good_share)
+        weights = _fit_views(training.unionByName(pseudo), settings.steps)
+        exchanged.append(pseudo.count())
         release(pseudo)
 
-    held_out = _with_margins(labelled.where(calibrates), classifiers).drop(*VIEWS).toArrow()
+    held_out = _with_margins(labelled.where(calibrates), weights).drop(*VIEWS).toArrow().sort_by("doc_id")
     truth = held_out["label"].to_numpy()
     calibrations = {view: platt_scaling(held_out[f"{view}_margin"].to_numpy(), truth) for view in VIEWS}
-    return QualityModel(classifiers, calibrations, tuple(passed))
+    release(known, labelled)
+    return QualityModel(weights, calibrations, tuple(exchanged))
 
 
 def score_quality(views: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
-    """For each row, ``doc_id``, its probability of being good overall and by view, and ``kept`` from ``threshold`` on."""
+    """Per row, its ``doc_id``, its probability of being good overall and by view, and ``kept`` from ``threshold`` on."""
     odds = {view: a * F.col(f"{view}_margin") + b for view, (a, b) in model.calibrations.items()}
     score = _sigmoid(sum(odds.values()) / len(odds))
-    return _with_margins(views, model.classifiers).select(
+    return _with_margins(views, model.weights).select(
         "doc_id",
         score.alias("quality_score"),
         (score >= threshold).alias("kept"),
@@ -154,30 +119,46 @@ def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float
     return float(fitted[0]), float(fitted[1])
 
 
-def _for_training(rows: DataFrame, bound: int) -> DataFrame:
-    return store(rows.repartition(1 + bound // _ROWS_PER_TRAINING_TASK))
+def _one_row_per(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """However often an id is repeated, it takes one place in a sample."""
+    return store(rows.groupBy(*keys).agg(F.min(F.struct(*VIEWS)).alias("views")).select(*keys, "views.*"))
+
+
+def _fit_views(training: DataFrame, steps: int) -> dict[str, np.ndarray]:
+    """For each view, the weights fitted on the rows whose ``pupil`` it is."""
+
+    def fit(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = pa.Table.from_batches(rows).sort_by("lot").combine_chunks().to_batches(_ROWS_PER_STEP)
+        weights, squares = np.zeros(FEATURES), np.full(FEATURES, 0.1)
+        for step in range(steps):
+            batch = examples[step % len(examples)]
+            owners, features, values = unpack(batch["vector"])
+            margins = np.bincount(owners, weights[features] * values, len(batch))
+            errors = batch["label"].to_numpy() - (1 + np.tanh(margins / 2)) / 2
+            gradient = np.bincount(features, errors[owners] * values, FEATURES)[features]
+            squares[features] += gradient**2
+            weights[features] += _LEARNING_RATE * gradient / np.sqrt(squares[features])
+        yield pa.record_batch({"view": examples[0]["pupil"][:1], "weights": [weights.tobytes()]})
 
+    position = F.array_position(F.lit(list(VIEWS)), F.col("pupil")).cast("int") - 1
+    examples = training.select("pupil", "label", draw("doc_id").alias("lot"), F.array(*VIEWS)[position].alias("vector"))
+    fitted = examples.repartitionById(len(VIEWS), position).mapInArrow(fit, "view string, weights binary")
+    return {view: np.frombuffer(weights) for view, weights in fitted.collect()}
 
-def _fit_views(training: Mapping[str, DataFrame], settings: CoTraining) -> dict[str, LogisticRegressionModel]:
-    def fit(view: str) -> LogisticRegressionModel:
-        # Token shares are on one scale already, and standardising them would blow up the rare ones.
-        penalty = {"regParam": 1e-5, "standardization": False} if view == "content" else {"regParam": 1e-3}
-        return LogisticRegression(featuresCol=view, maxIter=settings.iterations, **penalty).fit(training[view])
 
-    spark = training[VIEWS[0]].sparkSession
-    return dict(zip(VIEWS, run_together(spark, [partial(fit, view) for view in VIEWS]), strict=True))
+def _with_margins(views: DataFrame, weights: Mapping[str, np.ndarray]) -> DataFrame:
+    def margin(view: str) -> Column:
+        def kernel(vectors: pa.Array, own: np.ndarray = weights[view]) -> pa.Array:
+            owners, features, values = unpack(vectors)
+            return pa.array(np.bincount(owners, own[features] * values, len(vectors)))
 
+        return batches.text_function(kernel, "double")(view)
 
-def _with_margins(views: DataFrame, classifiers: Mapping[str, LogisticRegressionModel]) -> DataFrame:
-    scored = views.withColumns({f"{view}_margin": F.lit(0.0) for view in VIEWS})
-    for view, classifier in classifiers.items():
-        scored = classifier.transform(scored).withColumn(f"{view}_margin", vector_to_array("rawPrediction")[1])
-        scored = scored.drop("rawPrediction", "probability", "prediction")
-    return scored
+    return views.withColumns({f"{view}_margin": margin(view) for view in VIEWS})
 
 
 def _pseudo_labels(scored: DataFrame, confidence: float, quota: int, good_share: float) -> DataFrame:
-    """Documents with the ``label`` that one view is confident of, unless the other, its ``pupil``, is of the opposite."""
+    """Documents with the ``label`` that one view is confident of, unless its ``pupil`` is so of the opposite."""
     sure = float(np.log(confidence / (1 - confidence)))
 
     def lesson(teacher: str, pupil: str) -> Column:
@@ -190,8 +171,7 @@ def _pseudo_labels(scored: DataFrame, confidence: float, quota: int, good_share:
     for pupil, label, count in offers.groupBy("pupil", "label").count().collect():
         wanted = quota * (good_share if label else 1 - good_share)
         rate = F.when((F.col("pupil") == pupil) & (F.col("label") == label), wanted / count).otherwise(rate)
-    chosen = offers.where(draw("doc_id", "pupil") < rate).dropDuplicates(["doc_id", "pupil"])
-    return _for_training(chosen, len(VIEWS) * quota)
+    return _one_row_per(offers.where(draw("doc_id", "pupil") < rate), ["doc_id", "pupil", "label"])
 
 
 def _sigmoid(odds: Column) -> Column:

@@ -16,6 +16,7 @@ from regiscale.llm import (
     decontamination,
     language,
     mixing,
+    page_features,
     passages,
     personal_data,
     quality_rules,
@@ -95,7 +96,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is good, co-trained from the labelled and the unlabelled ones."""
-    views = cotraining.page_views(read_table(spark, folder, "documents"))
+    views = page_features.page_views(read_table(spark, folder, "documents"))
     return cotraining.score_quality(views, cotraining.cotrain(views, read_table(spark, folder, "labels")))
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -52,18 +50,13 @@ def measure(texts: pa.Array, scripts: np.ndarray) -> dict[str, np.ndarray | pa.A
     return {
         "n_words": words.counts,
         "word_chars": pc.utf8_length(texts).to_numpy() - blanks,
-        "n_symbols": _count_bytes(words, _SYMBOLS),
+        "n_symbols": words.count_bytes(_SYMBOLS),
         "n_dup_lines": _duplicate_lines(texts, words),
         "n_repeat_words": _repeated_words(words),
         "script": _main_script(words, scripts),
     }
 
 
-def _count_bytes(words: Words, byte_class: bytes) -> np.ndarray:
-    marks, ends = np.frombuffer(words.data.translate(byte_class), bool), words.text_offsets.tolist()
-    return np.array([np.count_nonzero(marks[start:end]) for start, end in pairwise(ends)], np.int64)
-
-
 def _duplicate_lines(texts: pa.Array, words: Words) -> np.ndarray:
     lines = Words(texts, _NOT_NEWLINE)
     has_word = np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts)
@@ -87,5 +80,5 @@ def _main_script(words: Words, scripts: np.ndarray) -> pa.Array:
     letters = np.bincount(owners * width + scripts.take(points, mode="clip"), minlength=texts * width)
     letters = letters.reshape(texts, width)
     letters[:, 0] = 0
-    letters[:, 1 + SCRIPTS.index("Latin")] += _count_bytes(words, _ASCII_LETTERS)
+    letters[:, 1 + SCRIPTS.index("Latin")] += words.count_bytes(_ASCII_LETTERS)
     return pa.array([None, *SCRIPTS]).take(letters.argmax(axis=1))
