@@ -64,7 +64,7 @@ class Vocabulary:
     @cached_property
     def is_byte_fallback(self) -> np.ndarray:
         """For each token, whether it is only part of a character, or a control character other than white space."""
-        unreadable = regex.compile(r"[�\x00-\x08\x0e-\x1f\x7f]")
+        unreadable = regex.compile(r"[\ufffd\x00-\x08\x0e-\x1f\x7f]")
         return np.array([bool(unreadable.search(self._tokenizer.spell(token))) for token in range(self.size)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +124,9 @@ def _load_sentencepiece(path: str) -> _Tokenizer:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
 
     def spell(token: int) -> str:
-        return model.decode([token]) if model.is_byte(token) else "�" if model.is_unknown(token) else ""
+        if model.is_unknown(token):
+            return "\N{REPLACEMENT CHARACTER}"
+        return model.decode([token]) if model.is_byte(token) else model.id_to_piece(token)
 
     return _Tokenizer(model.vocab_size(), lambda texts: model.encode(texts, num_threads=1), spell)
 
