@@ -6,11 +6,11 @@ much likelier under the first. That finds keys which no keyword announces and no
 
 from __future__ import annotations
 
-import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +35,8 @@ _ALPHABET = _ALPHANUMERIC + "+/_-"
 # State 0 stands for the start of a string and for any character outside the alphabet.
 _STATES = len(_ALPHABET) + 1
 _SMOOTHING = 0.5
+# This share of each step ignores the character before, so that one unseen pair of letters does not condemn a word.
+_BACK_OFF = 0.1
 
 # The alphabets in which keys are usually written: hexadecimal, base 32, base 36, base 62 and both kinds of base 64.
 _KEY_ALPHABETS = (
@@ -62,7 +64,7 @@ _IDENTIFIER_WORDS = """
     table task template test thread timeout transaction type unique update user utility validate value version view
     widget window with worker write zone
 """.split()
-_IDENTIFIER_SUFFIXES = ("", "", "", "", "", "", "1", "2", "3", "8", "10", "16", "32", "64", "256", "2019", "2024")
+_IDENTIFIER_NUMBERS = "0 1 2 3 4 5 8 01 10 16 32 64 86 100 128 256 512 1997 2019 2024".split()
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,7 @@ class SecretModel:
 
     def log_ratio(self, token: Column) -> Column:
         """The log-likelihood ratio of a string. It is positive if the string looks random."""
-        table = F.split(F.lit(",".join(f"{ratio:.3f}" for ratio in self.log_ratios)), ",").cast("array<double>")
+        table = F.lit(np.array(self.log_ratios).round(3))
         return F.aggregate(_transitions(token), F.lit(0.0), lambda total, transition: total + table[transition])
 
 
@@ -83,11 +85,10 @@ def train_secret_model(samples: DataFrame) -> SecretModel:
     Rows with a null in either are ignored. A chain without samples gives all transitions the same probability.
     """
     steps = samples.select("is_secret", F.explode(_transitions(F.col("sample"))).alias("transition"))
-    counts = {label: [_SMOOTHING] * _STATES**2 for label in (True, False)}
+    counts = {label: np.full(_STATES**2, _SMOOTHING) for label in (True, False)}
     for is_secret, transition, count in steps.dropna().groupBy("is_secret", "transition").count().collect():
         counts[is_secret][transition] += count
-    random, ordinary = (_log_probabilities(counts[label]) for label in (True, False))
-    return SecretModel(tuple(a - b for a, b in zip(random, ordinary, strict=True)))
+    return SecretModel(tuple((_log_probabilities(counts[True]) - _log_probabilities(counts[False])).tolist()))
 
 
 def labelled_samples(spark: SparkSession, words: Sequence[str] = (), size: int = 20_000, seed: int = 0) -> DataFrame:
@@ -111,11 +112,12 @@ def labelled_samples(spark: SparkSession, words: Sequence[str] = (), size: int =
         common, local = choice(_IDENTIFIER_WORDS, i), choice(words or _IDENTIFIER_WORDS, i)
         word, style = F.lower(F.when(roll(2, "origin") == 0, common).otherwise(local)), roll(5, "style")
         is_capital = (style == 1) | (style == 2) & (i > 1)
-        return F.when(style == 0, F.upper(word)).when(is_capital, F.initcap(word)).otherwise(word)
+        styled = F.when(style == 0, F.upper(word)).when(is_capital, F.initcap(word)).otherwise(word)
+        number = F.when(roll(6, i, "numbered") == 0, choice(_IDENTIFIER_NUMBERS, i, "number"))
+        return F.concat_ws("", styled, number)
 
     parts = F.transform(F.sequence(F.lit(1), 2 + roll(3, "parts")), part)
-    name = F.call_function("array_join", parts, choice(("", "", "_", "_", "-", "/"), "separator"))
-    identifier = F.concat(name, choice(_IDENTIFIER_SUFFIXES, "suffix"))
+    identifier = F.call_function("array_join", parts, choice(("", "", "_", "_", "-", "/"), "separator"))
     is_secret = F.col("id") % 2 == 0
     sample = F.when(is_secret, let(choice(_KEY_ALPHABETS, "alphabet"), key)).otherwise(identifier)
     return spark.range(2 * size).select(sample.alias("sample"), is_secret.alias("is_secret"))
@@ -161,6 +163,7 @@ def _transitions(token: Column) -> Column:
     return let(states, lambda path: F.transform(path, lambda to, i: F.zeroifnull(F.get(path, i - 1)) * _STATES + to))
 
 
-def _log_probabilities(counts: Sequence[float]) -> list[float]:
-    totals = [sum(counts[state * _STATES : (state + 1) * _STATES]) for state in range(_STATES)]
-    return [math.log(count / totals[transition // _STATES]) for transition, count in enumerate(counts)]
+def _log_probabilities(counts: np.ndarray) -> np.ndarray:
+    pairs = counts.reshape(_STATES, _STATES)
+    after_state, anywhere = pairs / pairs.sum(axis=1, keepdims=True), pairs.sum(axis=0) / pairs.sum()
+    return np.log((1 - _BACK_OFF) * after_state + _BACK_OFF * anywhere).ravel()
