@@ -38,7 +38,8 @@ def close_pairs(fingerprints: np.ndarray, bucket_sizes: np.ndarray, radius: int)
     exceeded = lanes_before(nexts[queries]) | ~lanes_before(ends[queries])
     # The counters start so high that they overflow just when a distance passes the radius.
     digits = max(1, radius.bit_length())
-    counters = [np.full(len(queries), _ALL * np.uint64((2**digits - 1 - radius) >> digit & 1)) for digit in range(digits)]
+    start = 2**digits - 1 - radius
+    counters = [np.full(len(queries), _ALL * np.uint64(start >> digit & 1)) for digit in range(digits)]
     for first_plane in range(0, BITS, _PLANES_BETWEEN_CHECKS):
         own = fingerprints[queries].view(np.int64)
         for plane in range(first_plane, first_plane + _PLANES_BETWEEN_CHECKS, 2):

@@ -38,7 +38,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     labels = merges.pop() if merges else arcs.withColumnRenamed("other", "component")
     for earlier in reversed(merges):
-        onward = join_lookup(earlier, labels.selectExpr("node AS component", "component AS final"), ["component"], "left")
+        later = labels.selectExpr("node AS component", "component AS final")
+        onward = join_lookup(earlier, later, ["component"], "left")
         finished, labels = labels, store(onward.select("node", F.coalesce("final", "component").alias("component")))
         release(finished, earlier)
     return labels

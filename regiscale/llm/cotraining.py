@@ -88,7 +88,7 @@ def cotrain(views: DataFrame, labels: DataFrame, settings: CoTraining = CoTraini
 
 
 def score_quality(views: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
-    """Per row, its ``doc_id``, its probability of being good overall and by view, and ``kept`` from ``threshold`` on."""
+    """Per row, ``doc_id``, the probability of being good overall and by view, and ``kept`` from ``threshold`` on."""
     odds = {view: a * F.col(f"{view}_margin") + b for view, (a, b) in model.calibrations.items()}
     score = _sigmoid(sum(odds.values()) / len(odds))
     return _with_margins(views, model.weights).select(

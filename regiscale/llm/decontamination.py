@@ -58,7 +58,8 @@ def find_contamination(
     hits = join_lookup(training, tests.select("fingerprint").distinct(), ["fingerprint"], "left_semi")
     test_windows = store(_extend(tests).select("fingerprint", "window", "item_id").distinct())
     matches = join_lookup(_extend(hits), test_windows, ["fingerprint", "window"])
-    positions = F.transform(F.collect_set(F.struct("start", "width")), lambda w: F.sequence(w.start, w.start + w.width - 1))
+    windows = F.collect_set(F.struct("start", "width"))
+    positions = F.transform(windows, lambda each: F.sequence(each.start, each.start + each.width - 1))
     found = matches.groupBy(*KEY).agg(
         F.sort_array(F.array_distinct(F.flatten(positions))).alias("hit"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),

@@ -57,7 +57,9 @@ class _Vectors(NamedTuple):
         return np.array([self.values[row] @ matrix.take(self.features[row], axis=0) for row in rows])
 
 
-def train_language_model(labelled: DataFrame, centroids_per_language: int = 4, max_examples: int = 1000) -> LanguageModel:
+def train_language_model(
+    labelled: DataFrame, centroids_per_language: int = 4, max_examples: int = 1000
+) -> LanguageModel:
     """Learn from ``text`` and ``lang`` alone. Rows with a null language or without a letter are ignored.
 
     Document frequencies are counted over all rows. Each language's centroids are fitted, in a task of its own, on at

@@ -7,7 +7,8 @@
    overlap is a candidate, aligned with the leader that most of them name.
 3. Each candidate is verified against its leader's words by exact Jaccard similarity.
 4. A leader may resemble a stretch too little although two later documents share it. Stretches that fail are therefore
-   grouped by their exact content, which makes the search complete for word-for-word repeats.
+   grouped by their exact content, which makes the search complete for word-for-word repeats. An inexact repeat is
+   missed if most of its signatures are led by documents that it does not resemble, as in a patchwork of stock phrases.
 """
 
 from __future__ import annotations
@@ -104,7 +105,8 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
 
     def per_document(rows: DataFrame, name: str) -> DataFrame:
         # One row per position first, so that the list of a much-copied document is no longer than its text.
-        longest = rows.groupBy(*KEY, "start").agg(F.max("length").alias("length"), F.min("source_id").alias("source_id"))
+        merges = F.max("length").alias("length"), F.min("source_id").alias("source_id")
+        longest = rows.groupBy(*KEY, "start").agg(*merges)
         return longest.groupBy(*KEY).agg(F.collect_list(F.struct("start", "length", "source_id")).alias(name))
 
     sources = matches.selectExpr(
@@ -233,7 +235,8 @@ def _shared_windows(stretches: _Stretches, shared: pa.Array) -> pd.DataFrame:
     for function, (hashes, anchors) in enumerate(stretches.trees()):
         left, right = compact_windows.subtree_bounds(hashes, anchors)
         places = known.get_indexer(hashes[anchors].view(np.int64))
-        anchors, left, right, entry = *(each[places >= 0] for each in (anchors, left, right)), entries[places[places >= 0]]
+        anchors, left, right = (each[places >= 0] for each in (anchors, left, right))
+        entry = entries[places[places >= 0]]
         local, room = stretches.local(anchors), stretches.words.room[anchors]
         columns = {
             "function": function,
@@ -254,7 +257,8 @@ def _compare(rules: PassageRules, excerpts: pa.Array, aligned: pa.Array, missing
     sizes, begins = np.diff(offsets), offsets[:-1] + missing.to_numpy()
     overlap = np.minimum(np.diff(lead_offsets), offsets[1:] - begins)
     lead = np.zeros_like(own)
-    lead[batches.ranges(begins, overlap)] = np.frombuffer(lead_data, np.uint64)[batches.ranges(lead_offsets[:-1], overlap)]
+    lead_words = np.frombuffer(lead_data, np.uint64)
+    lead[batches.ranges(begins, overlap)] = lead_words[batches.ranges(lead_offsets[:-1], overlap)]
 
     compared = batches.ranges(begins, np.maximum(overlap - rules.min_words + 1, 0))
     shingles = (batches.gram_hashes(side, rules.shingle_words) for side in (own, lead))

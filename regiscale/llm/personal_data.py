@@ -85,9 +85,13 @@ def find_personal_data(docs: DataFrame, model: SemiCrf) -> DataFrame:
     Each row is scanned on its own, so nulls in other columns and repeated rows pass through, and nothing is shuffled.
     """
     text = F.col("text")
-    found = docs.select(whole_row(), pattern_entities(text).alias("certain"), model_entities(text, model).alias("learned"))
+    certain, learned = pattern_entities(text).alias("certain"), model_entities(text, model).alias("learned")
     both = F.concat("certain", spans.not_within(F.col("learned"), F.col("certain")))
-    return with_results(found, pattern_spans=F.col("certain"), personal_data=spans.sort_spans(both, KINDS, kind_first=True))
+    return with_results(
+        docs.select(whole_row(), certain, learned),
+        pattern_spans=F.col("certain"),
+        personal_data=spans.sort_spans(both, KINDS, kind_first=True),
+    )
 
 
 def redact_personal_data(docs: DataFrame, model: SemiCrf) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from regiscale.llm.segments import TITLES
 from regiscale.llm.spans import SPANS
 
-# How each kind is spelled; None marks the look-alikes. ``#`` is any digit, ``N`` one from 2 to 9, and braces name a slot.
+# How each kind is spelled; None marks look-alikes. ``#`` is any digit, ``N`` one from 2 to 9, and braces name a slot.
 _SPELLINGS = {
     "email": (
         "{user}@{host}|{user}@{host}|{user} @ {host}|{user} [at] {host}|{user}(at){host}|{user} at {word} dot {tld}|"
@@ -36,13 +36,16 @@ _SPELLINGS = {
     "national_id": "N##-##-####|1##-##-####|0##-##-####",
     "iban": "{country}## #### #### #### #### ##|{country}####################|{country}## #### #### #### #### ####",
     "name": "{title} {Name}|{title}. {Name}|{title} {Name} {Name}|{title}. {Name} {Name}|{title}. {Name}-{Name}",
-    "address": "N# {Name} {street}|1## {Name} {street}|N### {Name} {street}|N {Name} {street}|N# {Name} {Name} {street}",
+    "address": (
+        "N# {Name} {street}|1## {Name} {street}|N### {Name} {street}|N {Name} {street}|N# {Name} {Name} {street}"
+    ),
     None: (
         "#|N#|N##|19##|20##|N####|N,###|N,###,###|#.#|N#.##|#.#.#|#.##.#|v#.#.##|Version #.#.|version #.|N#%|$N#.##|"
         "20##-0N-1#|1#/0N/20##|1#.0N.20##|1#:N#|1#:N#:N#|19##-20##|pp. N##-N##|N#.####, -N#.####|(19##)|[N#]|#N###|"
         "ISBN 978-#-###-#####-#|{not_card}|{not_card}|9##.{byte}.7##.{byte}|{byte}.3##.{byte}.{byte}|#.#.#.#.#.#|"
-        "N# N# N# N#|N## N### N# N## #|N# {word}|N {Name}|N# {Name} {Name}|{Name} N#|@{word}|N# @ $N.##|{word} dot {word}|"
-        "{digest}|{word}={digest}|{word} = \"{digest}\"|{code}|{code}|{code}-N###|{word}#|CC BY-NC #.#.|N#x N##|+N#|-N.#"
+        "N# N# N# N#|N## N### N# N## #|N# {word}|N {Name}|N# {Name} {Name}|{Name} N#|@{word}|N# @ $N.##|"
+        '{word} dot {word}|{digest}|{word}={digest}|{word} = "{digest}"|{code}|{code}|{code}-N###|{word}#|'
+        "CC BY-NC #.#.|N#x N##|+N#|-N.#"
     ),
 }
 # Words that often come before an entity or a look-alike.
@@ -58,13 +61,14 @@ _CUES = {
     None: ("order", "invoice", "page", "on", "in", "at", "about", "no.", "release", "total:"),
 }
 _STREETS = ("Street", "St", "Road", "Rd", "Avenue", "Ave", "Lane", "Drive", "Boulevard", "Way", "Court", "Square")
+_USER_ENDINGS = ("", "", ".{word}", "_{word}", "##", ".##", "-{word}")
 _TOP_LEVEL_DOMAINS = ("com", "org", "net", "edu", "io", "de", "fr", "es")
 _COUNTRIES = ("DE", "FR", "ES", "GB", "NL", "IT", "AT", "CH")
 _COMMON_WORDS = "the of and to in is for on that with as was it by at from or this be are we you please our see".split()
 
 
 def invented_examples(spark: SparkSession, words: Sequence[str] = (), size: int = 4000, seed: int = 0) -> DataFrame:
-    """``size`` rows of a ``text`` and its ``spans``. The texts are filled with ``words`` and with common English ones."""
+    """``size`` rows of a ``text`` and its ``spans``. The texts are filled with ``words`` and common English ones."""
     schema = StructType.fromDDL(f"text string, spans {SPANS}")
     arrow_schema = to_arrow_schema(schema)
 
@@ -124,7 +128,7 @@ class _Writer:
             "street": lambda: chance.choice(_STREETS),
             "country": lambda: chance.choice(_COUNTRIES),
             "tld": lambda: chance.choice(_TOP_LEVEL_DOMAINS),
-            "user": lambda: self._spell("{word}" + chance.choice(("", "", ".{word}", "_{word}", "##", ".##", "-{word}"))),
+            "user": lambda: self._word() + self._spell(chance.choice(_USER_ENDINGS)),
             "host": lambda: self._spell(chance.choice(("", "", "{word}.", "{word}#.", "{word}-")) + "{word}.{tld}"),
             "byte": lambda: str(chance.randrange(256)),
             "hex": lambda: self._letters("0123456789abcdef", 2, 4),

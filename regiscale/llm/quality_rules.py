@@ -87,7 +87,8 @@ def fit_bands(measured: DataFrame, vocabularies: int, tolerances: Tolerances = T
         least = rule.tolerance * (median if rule.is_relative else F.lit(1))
         bands[f"{rule.name}_median"] = median
         bands[f"{rule.name}_width"] = F.greatest(tolerances.spreads * (high - low), least)
-    return store(groups.where(F.col("n_docs") >= tolerances.min_documents).withColumns(bands).select("script", "lang", *bands))
+    large_enough = groups.where(F.col("n_docs") >= tolerances.min_documents)
+    return store(large_enough.withColumns(bands).select("script", "lang", *bands))
 
 
 def apply_bands(
@@ -107,7 +108,8 @@ def apply_bands(
 
     faults = {"base": F.col("base_failed"), "no_letters": F.col("script").isNull()}
     for rule in _rules(vocabularies, tolerances):
-        median, width = (F.coalesce(name, f"of_script.{name}") for name in (f"{rule.name}_median", f"{rule.name}_width"))
+        names = f"{rule.name}_median", f"{rule.name}_width"
+        median, width = (F.coalesce(name, f"of_script.{name}") for name in names)
         widening = F.sqrt(F.greatest(F.lit(1.0), F.try_divide(F.lit(tolerances.steady_tokens), rule.tokens)))
         excess = F.abs(rule.value - median) if rule.side == 0 else rule.side * (rule.value - median)
         faults[rule.name] = excess > width * widening

@@ -77,7 +77,8 @@ def lattice(batch: Sequence[Passage]) -> Lattice:
     def ahead(values: np.ndarray) -> np.ndarray:
         return sliding_window_view(values, MAX_TOKENS, axis=1)[:, _CONTEXT : _CONTEXT + size]
 
-    sequence, start, extra = np.nonzero(np.logical_or.accumulate(ahead(token.is_trigger), axis=2) & (ahead(token.word) > 0))
+    holds_trigger = np.logical_or.accumulate(ahead(token.is_trigger), axis=2)
+    sequence, start, extra = np.nonzero(holds_trigger & (ahead(token.word) > 0))
 
     def inside(values: np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
         return combine.accumulate(values, axis=2)[sequence, start, extra]
@@ -153,7 +154,8 @@ def _shape(token: str) -> str:
     if token.isdigit():
         return f"{min(len(token), 20)} digits" + " from 0" * (token[0] == "0")
     if token.isalpha():
-        return "title" if token in TITLES else "upper" if token.isupper() else "capital" if token[0].isupper() else "lower"
+        case = "upper" if token.isupper() else "capital" if token[0].isupper() else "lower"
+        return "title" if token in TITLES else case
     if re.fullmatch("[A-Z]{2}[0-9]{2}([A-Z0-9]{4}[0-9]{7,26})?", token):
         return "country and check digits" + " and account" * (len(token) > 4)
     return "short hex" if re.fullmatch("[0-9a-f]{1,4}", token) else "mixed" if len(token) < 16 else "long mixed"

@@ -56,7 +56,7 @@ class SemiCrf:
             rows, place, label = rows[place < tokens], place[place < tokens], label[place < tokens]
 
     def gradient(self, lattice: Lattice, gold: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Observed minus expected counts of each candidate's labels and of each transition, given the ``gold`` labels."""
+        """Counts under the ``gold`` labels minus expected counts, of each candidate's labels and of each transition."""
         is_gold = gold[:, None] == np.arange(1, len(self.transitions))
         observed = self.marginals(lattice, np.where(is_gold, _CERTAIN, _IMPOSSIBLE))
         expected = self.marginals(lattice, self._candidate_scores(lattice))
@@ -135,7 +135,7 @@ def train_semi_crf(
     model = SemiCrf(*(np.zeros(shape, np.float32) for shape in shapes))
     for _ in range(epochs):
         fitted = dealt.mapInArrow(partial(improve, model), "weights binary, transitions binary").collect()
-        means = (np.mean([np.frombuffer(part, np.float32) for part in parts], axis=0) for parts in zip(*fitted, strict=True))
+        means = (np.mean([np.frombuffer(row[field], np.float32) for row in fitted], axis=0) for field in (0, 1))
         model = SemiCrf(*(mean.reshape(shape) for mean, shape in zip(means, shapes, strict=True)))
     return model
 

@@ -63,7 +63,7 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
 def link_fingerprints(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket: int = MAX_BUCKET
 ) -> DataFrame:
-    """Links (``node``, ``other``) that connect just those distinct ``fingerprint`` values that chains of near ones do."""
+    """Links (``node``, ``other``) that connect the distinct ``fingerprint`` values just as all near pairs would."""
     spark, found = fingerprints.sparkSession, []
     crowded, masks = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0]
     while masks:
@@ -78,7 +78,8 @@ def link_fingerprints(
         found.append(buckets.agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1))
         masks = [row.mask for row in too_large.select("mask").distinct().collect()]
         if masks:
-            crowded = store(join_lookup(members, too_large, _BUCKET, "left_semi").select("fingerprint", "mask").distinct())
+            crowded = join_lookup(members, too_large, _BUCKET, "left_semi")
+            crowded = store(crowded.select("fingerprint", "mask").distinct())
 
     def compare(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
@@ -137,7 +138,8 @@ def _finer_masks(mask: int, max_distance: int) -> list[tuple[int, bool]]:
     With each comes whether it leaves enough bits to be refined again.
     """
     free, count = [bit for bit in range(BITS) if not mask >> bit & 1], max_distance + _FIXED_PARTS
-    chosen = ([bit for part in parts for bit in free[part::count]] for parts in combinations(range(count), _FIXED_PARTS))
+    parts = [free[offset::count] for offset in range(count)]
+    chosen = ([bit for part in fixed for bit in part] for fixed in combinations(parts, _FIXED_PARTS))
     return [(mask | _signed(bits), len(free) - len(bits) >= count) for bits in chosen]
 
 
