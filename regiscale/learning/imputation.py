@@ -20,11 +20,16 @@ def predict_out_of_fold(rows: DataFrame, width: int) -> DataFrame:
     The regions are hashed into folds, and each fold is predicted by a ridge regression on the others. So the errors
     on observed values are honest, and a region's own value never leaks into its prediction. The moments of the folds
     add up, so one pass over the rows trains all the models.
+
+    If all observed values fall into one fold, the first of their regions is moved to the next. A single observed value
+    is predicted everywhere, and without any the prediction is null.
     """
     folded = rows.select("*", fold_of_region()).withColumn("features", F.array_append("features", 1.0))
-    labelled = folded.dropna(subset="observed").withColumnRenamed("observed", "value")
-    extents = labelled.groupBy("fold").agg(F.min("value").alias("low"), F.max("value").alias("high"))
-    moments, folds = run_together(rows.sparkSession, [lambda: moments_by("fold", labelled, width + 1), extents.collect])
+    moments, folds = _summarise_folds(folded, width)
+    if len(folds) == 1 and folds[0].size > 1:
+        is_moved = (F.col("region_code") == folds[0].first_code).cast("int")
+        folded = folded.withColumn("fold", (F.col("fold") + is_moved) % FOLDS)
+        moments, folds = _summarise_folds(folded, width)
     predictions = (F.when(F.col("fold") == fold, _fit_without(fold, moments, folds)) for fold in range(FOLDS))
     return folded.withColumn("predicted", F.coalesce(*predictions)).drop("fold", "features")
 
@@ -39,12 +44,18 @@ def held_out_error(predictions: DataFrame) -> dict[str, float | None]:
     return summary.first().asDict()
 
 
+def _summarise_folds(folded: DataFrame, width: int) -> tuple[dict[int, Moments], list[Row]]:
+    labelled = folded.dropna(subset="observed").withColumnRenamed("observed", "value")
+    summary = "min(value) AS low", "max(value) AS high", "count(*) AS size", "min(region_code) AS first_code"
+    extents = labelled.groupBy("fold").agg(*map(F.expr, summary))
+    return tuple(run_together(folded.sparkSession, [lambda: moments_by("fold", labelled, width + 1), extents.collect]))
+
+
 def _fit_without(fold: int, moments: dict[int, Moments], folds: list[Row]) -> Column:
     """The prediction of a model that has not seen ``fold``, kept within the range of the values that it has seen."""
     seen = [other for other in folds if other.fold != fold]
     if not seen:
-        # All observed values, if there are any, lie in this fold. Nothing can be learned, so stay within their range.
-        return F.lit((folds[0].low + folds[0].high) / 2 if folds else None).cast("double")
+        return F.lit(folds[0].low if folds else None).cast("double")
     products = sum(moments[other.fold].products for other in seen)
     # The last feature is the constant, and the intercept is not penalised.
     penalty = np.diag([*[PRIOR_OBSERVATIONS] * (len(products) - 2), 0])

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from regiscale.sources.small import collect_small
 
 FOLDS = 5
+STEPS_PER_COEFFICIENT = 30
+# The most numbers that the moments of all keys may come to: 400 MB.
+MAX_MOMENTS = 50_000_000
 _NEGLIGIBLE_GAIN = 1e-10
 
 
@@ -64,7 +67,7 @@ def moments_by(key: str, observations: DataFrame, width: int, weight: Column | N
         .agg(F.expr(f"array({products}) AS products"), F.count("*").alias("observations"))
     )
     matrices = defaultdict(list)
-    for row in sorted(collect_small(sums, "the table of moments")):
+    for row in sorted(collect_small(sums, "the table of moments", MAX_MOMENTS // (width + 1))):
         matrices[row[key]].append(row)
     return {
         target: Moments(np.array([row.products for row in rows]), rows[0].observations)
@@ -75,10 +78,10 @@ def moments_by(key: str, observations: DataFrame, width: int, weight: Column | N
 def _active_set(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
     """The method of Lawson and Hanson (1974) on the normal equations."""
     solution, is_free = np.zeros(len(target)), np.zeros(len(target), dtype=bool)
-    for _ in range(10 * len(target)):
+    for _ in range(1 + STEPS_PER_COEFFICIENT * len(target)):
         gain = np.where(is_free, 0.0, target - gram @ solution)
-        if gain.max() <= _NEGLIGIBLE_GAIN:
-            break
+        if gain.max(initial=0.0) <= _NEGLIGIBLE_GAIN:
+            return solution
         is_free[gain.argmax()] = True
         while True:
             trial = np.zeros(len(target))
@@ -91,4 +94,4 @@ def _active_set(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
             solution = np.maximum(solution + reach.min() * (trial - solution), 0.0)
             is_free[negative[reach.argmin()]] = False
         solution = trial
-    return solution
+    raise ArithmeticError(f"the fit of {len(target)} non-negative coefficients does not converge")

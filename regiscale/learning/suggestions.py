@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 import numpy as np
@@ -18,6 +19,8 @@ from regiscale.functions.codes import code_at
 from regiscale.learning.least_squares import Moments
 from regiscale.sources.small import collect_small
 
+log = logging.getLogger(__name__)
+
 # A municipality without a row for an operand gets nothing at all, so patchy variables make poor operands.
 MIN_COVERAGE = 0.9
 MAX_TERMS = 3
@@ -69,8 +72,10 @@ def proxy_trouble(routes: DataFrame) -> DataFrame:
     )
 
 
-def profile_candidates(normalized: DataFrame, variables: Sequence[Variable]) -> list[Candidate]:
-    """Describe those ``variables`` that nearly all municipalities have, from their normalised values.
+def profile_candidates(
+    normalized: DataFrame, variables: Sequence[Variable], min_coverage: float = MIN_COVERAGE
+) -> list[Candidate]:
+    """Describe those ``variables`` that nearly all municipalities have, from their normalised values, and log the rest.
 
     A threshold is safe if it masks a negligible share of the variable and leaves every NUTS3 region a municipality.
     """
@@ -91,14 +96,18 @@ def profile_candidates(normalized: DataFrame, variables: Sequence[Variable]) ->
     rows = sorted(collect_small(overall.where("scaled > 0 AND raw > 0"), "the candidate operands"))
     names, fullest = {variable.id: variable.name for variable in variables}, max((row.size for row in rows), default=0)
     candidates = []
-    for row in (row for row in rows if row.size >= MIN_COVERAGE * fullest):
+    for row in (row for row in rows if row.size >= min_coverage * fullest):
         harmless = (t for name, t in masked.items() if row[name] <= MAX_MASKED_SHARE * row.scaled)
         threshold = max((t for t in harmless if t <= row.lowest_peak), default=None)
         candidates.append(Candidate(names[row.var_detail_id], row.raw / row.scaled, row.empty_regions, threshold))
+    if excluded := sorted(set(names.values()) - {candidate.name for candidate in candidates}):
+        log.warning("too patchy, or never positive, to serve as operands: %s", ", ".join(excluded))
     return candidates
 
 
-def suggest(variable: Variable, candidates: Sequence[Candidate], folds: Sequence[Moments]) -> Suggestion:
+def suggest(
+    variable: Variable, candidates: Sequence[Candidate], folds: Sequence[Moments], max_terms: int = MAX_TERMS
+) -> Suggestion:
     """A proxy for ``variable``, from the moments of its magnitudes and the candidates' sums in ``folds`` of regions.
 
     A fitted equation has to beat the most widespread candidate on held-out regions, and by more the fewer they are.
@@ -109,11 +118,11 @@ def suggest(variable: Variable, candidates: Sequence[Candidate], folds: Sequence
     backstop = min(candidates, key=lambda candidate: candidate.empty_regions, default=None)
     if backstop is None or len(folds) < 2:
         return Suggestion(backstop and backstop.name)
-    moments = reduce(add, folds)
+    moments, select = reduce(add, folds), partial(_select_terms, max_terms=max_terms)
     regions = moments.observations
     terms, error = {backstop: 1.0}, _held_out_error(lambda seen: seen.fit([candidates.index(backstop)]), folds)
-    if (fitted_error := _held_out_error(_select_terms, folds)) < error * (1 - OBSERVATIONS_PER_TERM / regions):
-        terms, error = _as_terms(_select_terms(moments), candidates, backstop), fitted_error
+    if (fitted_error := _held_out_error(select, folds)) < error * (1 - OBSERVATIONS_PER_TERM / regions):
+        terms, error = _as_terms(select(moments), candidates, backstop), fitted_error
 
     leading = next(iter(terms))
     earned = (rating for rating, (worst, fewest) in RATINGS.items() if error <= worst and regions >= fewest)
@@ -143,11 +152,11 @@ def _held_out_error(learn: Callable[[Moments], np.ndarray], folds: Sequence[Mome
     return math.sqrt(missed / total) if total > 0 else 0.0
 
 
-def _select_terms(moments: Moments) -> np.ndarray:
+def _select_terms(moments: Moments, max_terms: int) -> np.ndarray:
     """Add operands one at a time, for as long as each cuts the error enough and the observations can support it."""
     width = len(moments.products) - 1
     chosen, best = [], np.zeros(width)
-    for _ in range(min(MAX_TERMS, width, max(1, moments.observations // OBSERVATIONS_PER_TERM))):
+    for _ in range(min(max_terms, width, max(1, moments.observations // OBSERVATIONS_PER_TERM))):
         fits = {k: moments.fit([*chosen, k]) for k in range(width) if k not in chosen}
         errors = {k: moments.squared_error(fit) for k, fit in fits.items()}
         addition = min(errors, key=errors.get)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from regiscale.learning.features import Scaling, distance_to
 from regiscale.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 MAX_ITERATIONS = 100
 # In standard deviations. Once no mean moves further than this, well under 1% of the points still change type.
 TOLERANCE = 0.005
@@ -51,6 +54,8 @@ def cluster(points: DataFrame, types: int) -> tuple[DataFrame, Points]:
         return points.selectExpr("*", "int(NULL) AS type_id", "double(NULL) AS distance"), []
     k_means = KMeans(k=types, maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=SEED)
     fitted = k_means.fit(points.select(array_to_vector("features").alias("features")))
+    if fitted.summary.numIter >= MAX_ITERATIONS:
+        log.warning("the types had not settled after %d iterations; some members may be nearer another", MAX_ITERATIONS)
     centres = [centre.tolist() for centre in fitted.clusterCenters()]
     while True:
         groups = _describe(_with_type(points, centres, centres), len(centres[0]))

@@ -12,7 +12,15 @@ from regiscale import model
 from regiscale.catalog import Variable
 from regiscale.concurrency import run_together
 from regiscale.learning.least_squares import FOLDS, fold_of_region, moments_by
-from regiscale.learning.suggestions import Candidate, Suggestion, profile_candidates, proxy_trouble, suggest
+from regiscale.learning.suggestions import (
+    MAX_TERMS,
+    MIN_COVERAGE,
+    Candidate,
+    Suggestion,
+    profile_candidates,
+    proxy_trouble,
+    suggest,
+)
 from regiscale.operators.allocation import Allocation, Sources, with_targets
 from regiscale.operators.hierarchy import PARENT, as_parents
 from regiscale.operators.rollup import sum_beneath
@@ -58,13 +66,16 @@ def learn_proxy_weights(
         return target.table("proxy_coefficients").store(small_frame(spark, records, schema))
 
 
-def suggest_proxy_equations(spark: SparkSession, input_dir: InputDir) -> DataFrame:
+def suggest_proxy_equations(
+    spark: SparkSession, input_dir: InputDir, min_coverage: float = MIN_COVERAGE, max_terms: int = MAX_TERMS
+) -> DataFrame:
     """Propose a proxy entry for each variable whose proxy is missing, unusable or falls back to an equal split.
 
-    An amount gets the equation of up to three municipal variables that best explains it across its native regions,
-    a criterion that masks only negligible municipalities, and a rating from its error on held-out regions. A rate
-    is proposed to be copied. Each proposal is then tried on the variable's sources: ``affected_allocations`` counts the
-    pairs of source and level that are in trouble now, and ``still_affected`` those that would be.
+    An amount gets the equation of up to ``max_terms`` municipal variables that best explains it across its native
+    regions, a criterion that masks only negligible municipalities, and a rating from its error on held-out regions.
+    Operands need ``min_coverage`` of the best-covered one; the others are logged. A rate is proposed to be copied.
+    Each proposal is then tried on the variable's sources: ``affected_allocations`` counts the pairs of source and level
+    that are in trouble now, and ``still_affected`` those that would be.
     """
     inputs = Inputs(spark, input_dir)
     allocated = inputs.catalog.of_family(model.COLLECTED, model.PATHWAY)
@@ -73,8 +84,8 @@ def suggest_proxy_equations(spark: SparkSession, input_dir: InputDir) -> DataFra
         found = collect_small(proxy_trouble(inputs.allocation(allocated).routes()), "the variables in trouble")
         return {row.var_detail_id: (row.problems, row.affected) for row in found}
 
-    trouble, for_all = run_together(spark, [find_trouble, lambda: _propose(inputs, allocated)])
-    proposals = {variable: proposal for variable, proposal in for_all.items() if variable.id in trouble}
+    trouble, (candidates, sums) = run_together(spark, [find_trouble, lambda: _candidates(inputs, min_coverage)])
+    proposals = _propose(inputs, [v for v in allocated if v.id in trouble], candidates, sums, max_terms)
     records = ((v.id, v.name, *trouble[v.id], *astuple(proposal)) for v, proposal in proposals.items())
     remaining = _try_out(inputs, proposals).selectExpr("var_detail_id", "affected AS still_affected")
     tried = small_frame(spark, records, _PROPOSALS_SCHEMA).join(remaining, "var_detail_id", "left")
@@ -91,17 +102,18 @@ def _with_features(targets: DataFrame, sums: DataFrame, width: int) -> DataFrame
     return as_parents(targets.dropna(subset="value")).join(sums, list(PARENT), "left").withColumn("features", features)
 
 
-def _candidates(inputs: Inputs) -> tuple[list[Candidate], DataFrame]:
+def _candidates(inputs: Inputs, min_coverage: float) -> tuple[list[Candidate], DataFrame]:
     """The stored municipal variables that could serve as operands, and their sums beneath every parent."""
     additive = inputs.catalog.collected_at(model.LAU, method=model.SUM)
     normalized = materialize(normalize(inputs.stored_operands(additive, [model.LAU]), inputs.hierarchy, additive))
-    candidates = profile_candidates(normalized, additive)
+    candidates = profile_candidates(normalized, additive, min_coverage)
     names = [candidate.name for candidate in candidates]
     return candidates, _regional_sums(inputs, normalized, names, model.PARENT_LEVELS)
 
 
-def _propose(inputs: Inputs, variables: Sequence[Variable]) -> dict[Variable, Suggestion]:
-    candidates, sums = _candidates(inputs)
+def _propose(
+    inputs: Inputs, variables: Sequence[Variable], candidates: Sequence[Candidate], sums: DataFrame, max_terms: int
+) -> dict[Variable, Suggestion]:
     regions = inputs.sources(variables).groupBy("region_code", "resolution", "var_detail_id")
     observations = _with_features(regions.agg(F.avg(F.abs("value")).alias("value")), sums, len(candidates))
     folded = observations.withColumn("target", F.struct("var_detail_id", fold_of_region()))
@@ -109,7 +121,7 @@ def _propose(inputs: Inputs, variables: Sequence[Variable]) -> dict[Variable, Su
     weight = F.expr("coalesce(try_divide(1, abs(array_max(features))), 0D)")
     moments = moments_by("target", folded, len(candidates), weight)
     folds = {v: [moments[v.id, fold] for fold in range(FOLDS) if (v.id, fold) in moments] for v in variables}
-    return {variable: suggest(variable, candidates, folds[variable]) for variable in variables}
+    return {variable: suggest(variable, candidates, folds[variable], max_terms) for variable in variables}
 
 
 def _try_out(inputs: Inputs, proposals: dict[Variable, Suggestion]) -> DataFrame:

@@ -12,10 +12,14 @@ from pyspark.sql.types import StructType
 MAX_SMALL_ROWS = 1_000_000
 
 
-def collect_small(rows: DataFrame, what: str) -> list[Row]:
-    """All rows of a table whose size follows the catalog, not the data. A larger table is an error, never cut."""
-    found = rows.limit(MAX_SMALL_ROWS + 1).collect()
-    _check_size(len(found), what)
+def collect_small(rows: DataFrame, what: str, limit: int | None = None) -> list[Row]:
+    """All rows of a table whose size follows the catalog, not the data. A larger table is an error, never cut.
+
+    A lower ``limit`` than the usual one is for tables with wide rows.
+    """
+    limit = min(limit or MAX_SMALL_ROWS, MAX_SMALL_ROWS)
+    found = rows.limit(limit + 1).collect()
+    _check_size(len(found), what, limit)
     return found
 
 
@@ -23,11 +27,11 @@ def small_frame(spark: SparkSession, records: Iterable[Sequence], schema: Struct
     """A DataFrame of Python records that is known to be small enough to broadcast."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     rows = [dict(zip(schema.names, record, strict=True)) for record in records]
-    _check_size(len(rows), f"a table of {', '.join(schema.names)}")
+    _check_size(len(rows), f"a table of {', '.join(schema.names)}", MAX_SMALL_ROWS)
     # Going through Arrow gives a local relation of known size, and starts no Python workers.
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
-def _check_size(rows: int, what: str) -> None:
-    if rows > MAX_SMALL_ROWS:
-        raise ValueError(f"{what} has more than {MAX_SMALL_ROWS:,} rows, too many for catalog data")
+def _check_size(rows: int, what: str, limit: int) -> None:
+    if rows > limit:
+        raise ValueError(f"{what} has more than {limit:,} rows, too many for catalog data")
