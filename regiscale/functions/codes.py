@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,3 +34,10 @@ def folder_name(text: Column) -> Column:
 def country_folder(code: str = "region_code") -> Column:
     """The partition value under which the country of a region code is filed."""
     return folder_name(code_at(NUTS0, code))
+
+
+def distinct_codes(codes: Iterable[str] | None) -> list[str] | None:
+    """Codes that a user names, in a form in which their order and repeats do not matter. None, for all, stays."""
+    if isinstance(codes, str):
+        raise TypeError(f"expected several codes, such as [{codes!r}]")
+    return None if codes is None else sorted(set(codes))

@@ -8,6 +8,7 @@ routes by their receivers. Only sources and weights are shuffled, never the far
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -22,16 +23,19 @@ from regiscale.concurrency import run_together
 from regiscale.functions.codes import country_folder, country_of
 from regiscale.functions.lookups import is_in, map_values
 from regiscale.functions.numeric import portion, whole_count
+from regiscale.operators.exact_sums import final_totals, partial_totals
 from regiscale.operators.hierarchy import PARENT, PLACE, Hierarchy, as_parents, with_parents
 from regiscale.operators.skew import Salt, hot_key_salt, join_on
 from regiscale.operators.staging import union_all
-from regiscale.operators.weights import each_weight
+from regiscale.operators.weights import each_weight, weight_entry
 from regiscale.sources.schemas import AREA, FACT_COLUMNS, FACTS, SCENARIO_KEY, SCHEMAS
 from regiscale.sources.scratch import materialize
 from regiscale.sources.small import collect_small
 
 # Each source row is multiplied by its receivers, so far fewer of them make a full task than in a plain join.
 SOURCES_PER_BLOCK = 2_000
+# How many allocated rows a task should make, on average.
+ROWS_PER_TASK = 20_000_000
 
 ROUTES_SCHEMA = (
     StructType(list(SCHEMAS[FACTS]))
@@ -40,6 +44,7 @@ ROUTES_SCHEMA = (
     .add("target_level", "string")
     .add("is_copy", "boolean")
     .add("weighting", "long")
+    .add("slot", "integer")
     .add("proxy_confidence", "integer")
     .add("proxy_problem", "string")
     .add("total_weight", "double")
@@ -49,7 +54,7 @@ ROUTES_SCHEMA = (
 # Splits reach the regions that have a weight under their proxy. Copies reach all, which weigh alike under weighting 0.
 _LINK = ("target_level", "is_copy", *PARENT)
 _ROUTE = (*_LINK, "weighting")
-_WEIGHTS_OF_COPIES = "map(0L, struct(1D AS weight, int(NULL) AS confidence)) AS weights"
+_WEIGHTS_OF_COPIES = f"array({weight_entry('0L', '1D', 'int(NULL)')}) AS weights"
 
 
 def with_targets(sources: DataFrame, levels: Sequence[str] = model.TARGET_LEVELS) -> DataFrame:
@@ -60,12 +65,13 @@ def with_targets(sources: DataFrame, levels: Sequence[str] = model.TARGET_LEVELS
 
 @dataclass(frozen=True)
 class Kind:
-    """A combination that occurs among sources. ``proxy`` is none where they name no listed one."""
+    """A combination that occurs among sources, ``count`` times. ``proxy`` is none where they name no listed one."""
 
     variable: Variable
     proxy: Proxy | None
     level: str
     target_level: str
+    count: int
 
     @property
     def is_copy(self) -> bool:
@@ -91,7 +97,7 @@ class Sources:
         variable_of, proxy_of = {v.id: v for v in variables}, {proxy.id: proxy for proxy in proxies}
         rows = as_parents(located).select(*FACT_COLUMNS, *PARENT, "target_level")
         listed_proxy = F.when(of_proxies(proxies), F.col("proxy_detail_id"))
-        combinations = rows.select("var_detail_id", listed_proxy, "parent_level", "target_level").distinct()
+        combinations = rows.groupBy("var_detail_id", listed_proxy, "parent_level", "target_level").count()
         found, salt = run_together(
             rows.sparkSession,
             [
@@ -119,7 +125,7 @@ class Sources:
 
 
 class Allocation:
-    """The allocation of ``sources``. ``weights`` are the regions' ``weight_maps``, if any source is split."""
+    """The allocation of ``sources``. ``weights`` are the regions' ``weight_lists``, if any source is split."""
 
     def __init__(self, sources: Sources, hierarchy: Hierarchy, weights: DataFrame | None):
         self._sources = sources
@@ -132,8 +138,9 @@ class Allocation:
 
         ``proxy_problem`` is set where the source's proxy is to blame, and ``is_bad_proxy`` where the weights total 0.
         """
-        siblings = each_weight(self._receivers).withColumnRenamed("proxy_detail_id", "weighting").groupBy(*_ROUTE)
-        totals = siblings.agg(F.sum("weight").alias("total_weight"), F.count("*").alias("receivers"))
+        siblings = each_weight(self._receivers).withColumnRenamed("proxy_detail_id", "weighting")
+        keys = [*_ROUTE, "slot"]
+        totals = final_totals(partial_totals(siblings, keys), keys).withColumnRenamed("size", "receivers")
         routed = join_on(self._with_methods(), totals, _ROUTE, "left", salt=self._sources.salt)
         return routed.withColumn("is_bad_proxy", F.col("total_weight").eqNullSafe(0.0)).select(ROUTES_SCHEMA.names)
 
@@ -145,15 +152,16 @@ class Allocation:
         """
         salt, country = self._sources.salt, country_folder("parent_code")
         if routes is None:
-            routes = materialize(self.routes()) if salt else self.routes()
+            routes = materialize(self.routes()) if salt or self._may_be_large else self.routes()
         joined = self._hierarchy.fan_out(
             routes.where(F.col("receivers").isNotNull()).drop("region_id").withColumn("country", country),
             self._receivers.withColumn("country", country),
             ["country", *_LINK],
             self._sources.target_levels,
             salt and salt.row_by_row(),
+            self._tasks_for(routes),
         )
-        own = F.col("weights")[F.col("weighting")]
+        own = F.get("weights", "slot")
         fields = {"weight": own["weight"], "weight_confidence": own["confidence"]}
         weighted = joined.where(own.isNotNull()).withColumns(fields)
         split = portion(F.col("value"), F.col("weight"), F.col("total_weight"), F.col("receivers"))
@@ -178,6 +186,18 @@ class Allocation:
         routes = self.routes() if routes is None else routes
         return unallocated(routes, self._hierarchy, catalog, self._sources.target_levels, self._sources.salt)
 
+    @cached_property
+    def _may_be_large(self) -> bool:
+        """Whether the result could outgrow the tasks that its regions get, were each source to reach all of them."""
+        census, sources = self._hierarchy.census, self._sources
+        bound = sum(kind.count * census.count([kind.target_level]) for kind in sources.kinds)
+        return bound > ROWS_PER_TASK * census.tasks(sources.target_levels)
+
+    def _tasks_for(self, routes: DataFrame) -> int:
+        """The tasks that the result needs. The routes tell its size exactly, before any of it is made."""
+        rows = routes.select(F.sum("receivers")).first()[0] if self._may_be_large else None
+        return math.ceil((rows or 0) / ROWS_PER_TASK)
+
     def _with_methods(self) -> DataFrame:
         proxies = {kind.proxy for kind in self._sources.kinds if kind.proxy}
         is_climate = of_variables(variable for variable in self._variables if variable.family in model.CLIMATE)
@@ -249,8 +269,8 @@ def allocate_by_values(
     A null value weighs 0, and nothing is truncated.
     """
     proxy = Proxy(id=0, confidence=None, status=EQUATION)
-    weight = "struct(coalesce(value, 0D) AS weight, confidence_level_id AS confidence)"
-    weights = values.selectExpr(*PLACE, f"map({proxy.id}L, {weight}) AS weights")
+    entry = weight_entry(f"{proxy.id}L", "coalesce(value, 0D)", "confidence_level_id")
+    weights = values.selectExpr(*PLACE, f"array({entry}) AS weights")
     assigned = totals.withColumn("proxy_detail_id", F.lit(proxy.id).cast("long"))
     sources = Sources.profile(with_targets(assigned, [level]), variables, [proxy])
     return Allocation(sources, hierarchy, weights).spread(whole_counts=False)

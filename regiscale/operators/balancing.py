@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiscale.operators.hierarchy import Hierarchy
-from regiscale.sources.scratch import materialize
+from regiscale.sources.scratch import materialize, release
 
 SECTORS = range(3)
 # One more step follows the last measurement, and it squares the gap.
@@ -28,9 +28,12 @@ def balance(cells: DataFrame, totals: DataFrame, hierarchy: Hierarchy) -> DataFr
     """
     cells = materialize(cells)
     open_parents, settled = totals.select("*", *(F.lit(1.0).alias(f"factor_{k}") for k in SECTORS)), None
+    state = None
     for step in range(MAX_STEPS):
         improved = _improve(hierarchy.join_parents(cells, open_parents, ["parent_code"]), is_first=step == 0)
-        state = materialize(improved if settled is None else improved.unionByName(settled))
+        previous, state = state, materialize(improved if settled is None else improved.unionByName(settled))
+        if previous is not None:
+            release(previous)
         open_parents, settled = state.where(F.col("gap") > TOLERANCE), state.where(F.col("gap") <= TOLERANCE)
         if open_parents.isEmpty():
             break

@@ -38,10 +38,14 @@ _COUNTRY_HASH = f"xxhash64(substring(parent_code, 1, {CODE_LENGTH[NUTS0]}))"
 
 @dataclass(frozen=True)
 class Layout:
-    """Which of ``tasks`` tasks serves a row: ``task`` follows from its ``parent_code`` and its block under ``salt``."""
+    """Which of ``tasks`` tasks serves a row: ``task`` follows from its ``parent_code`` and its block under ``salt``.
+
+    The row's country is spread over ``run_length`` consecutive tasks.
+    """
 
     tasks: int
     task: Column
+    run_length: Column
     salt: Salt | None = None
 
 
@@ -68,49 +72,46 @@ class Census:
     def tasks_to_fill_cluster(self) -> int:
         return _TASKS_PER_CORE * self._spark.sparkContext.defaultParallelism
 
+    def tasks(self, levels: Sequence[str] = ()) -> int:
+        """How many tasks the regions of ``levels`` are worth, whatever they receive."""
+        regions, cores = self.count(levels), self._spark.sparkContext.defaultParallelism
+        one_per_core = min(cores, regions // MIN_REGIONS_PER_TASK)
+        several_per_core = min(self.tasks_to_fill_cluster, regions // USUAL_REGIONS_PER_TASK)
+        return max(_FEWEST_TASKS, one_per_core, several_per_core, math.ceil(regions / MAX_REGIONS_PER_TASK))
+
     def parent_salt(self) -> Salt | None:
         """A salt that cuts the regions of large parents into blocks, or none if no parent is large."""
-        block = max(self._block(self._tasks()), MIN_REGIONS_TO_SALT)
-        return self._salt(block) if self.count() > block else None
+        block = max(self._block(self.tasks()), MIN_REGIONS_TO_SALT)
+        return _salt(self._large_parents, block) if self.count() > block else None
 
-    def layout(self, levels: Sequence[str]) -> Layout:
-        """Share out tasks for the regions of ``levels``.
+    def layout(self, levels: Sequence[str], min_tasks: int = 0) -> Layout:
+        """Share out tasks for the regions of ``levels``, ``min_tasks`` at least.
 
         Each country gets a run of tasks in proportion to its size, and small ones share a task. So the load is even,
         and a task that writes its rows by country opens few files.
         """
-        tasks = self._tasks(levels)
+        tasks = max(self.tasks(levels), min_tasks)
         if tasks == _FEWEST_TASKS:
-            return Layout(tasks, F.expr(f"pmod({_COUNTRY_HASH}, {tasks})"))
+            return Layout(tasks, F.expr(f"pmod({_COUNTRY_HASH}, {tasks})"), F.lit(1))
+        large = self._large_parents if tasks <= self.tasks() else self._parents_above(self._block(tasks))
         runs, passed = {}, 0
-        for country in (parent for parent in self._large_parents if parent.is_country):
+        for country in (parent for parent in large if parent.is_country):
             first = round(passed * tasks / self.count())
             passed += country.regions
             runs[country.key] = (first, max(1, round(passed * tasks / self.count()) - first))
         # The countries that are too small to be listed share the tasks that are left.
         taken = min(round(passed * tasks / self.count()), tasks - 1)
         shared = F.expr(f"array({taken} + int(pmod({_COUNTRY_HASH}, {tasks - taken})), 1)")
-        run, salt = F.coalesce(map_values(_COUNTRY_HASH, runs, "array<int>"), shared), self._salt(self._block(tasks))
+        run, salt = F.coalesce(map_values(_COUNTRY_HASH, runs, "array<int>"), shared), _salt(large, self._block(tasks))
         position = F.expr(f"bigint(hash(parent_code)) + {salt.name if salt else 0}")
-        return Layout(tasks, run[0] + F.pmod(position, run[1]), salt)
+        return Layout(tasks, run[0] + F.pmod(position, run[1]), run[1], salt)
 
     def _total(self, measure: str, levels: Sequence[str]) -> int:
         # Regions of an unknown level are measured together and always counted, so the total is an upper bound.
         return sum(level[measure] for level in self._levels if not levels or level.resolution in (*levels, None))
 
-    def _tasks(self, levels: Sequence[str] = ()) -> int:
-        regions, cores = self.count(levels), self._spark.sparkContext.defaultParallelism
-        one_per_core = min(cores, regions // MIN_REGIONS_PER_TASK)
-        several_per_core = min(self.tasks_to_fill_cluster, regions // USUAL_REGIONS_PER_TASK)
-        return max(_FEWEST_TASKS, one_per_core, several_per_core, math.ceil(regions / MAX_REGIONS_PER_TASK))
-
     def _block(self, tasks: int) -> float:
-        return self.count() / tasks / _BLOCKS_PER_TASK
-
-    def _salt(self, block: float) -> Salt | None:
-        blocks = {parent.key: blocks_for(parent.regions, block) for parent in self._large_parents}
-        crowded = {key: count for key, count in blocks.items() if count > 1}
-        return Salt("parent_block", _PARENT_HASH, crowded, "xxhash64(region_code)") if crowded else None
+        return max(1.0, self.count() / tasks / _BLOCKS_PER_TASK)
 
     @computed_once
     def _levels(self) -> list[Row]:
@@ -124,13 +125,23 @@ class Census:
 
     @computed_once
     def _large_parents(self) -> list[Row]:
+        return self._parents_above(self._block(self.tasks()))
+
+    def _parents_above(self, regions: float) -> list[Row]:
         codes = F.posexplode(F.array(*map(code_at, PARENT_LEVELS))).alias("depth", "parent_code")
         return (
             self._regions.select(codes)
             .groupBy(F.expr(f"{_PARENT_HASH} AS key"), F.expr("depth = 0 AS is_country"))
             .agg(F.count("*").alias("regions"))
-            .where(F.col("regions") > self._block(self._tasks()))
+            .where(F.col("regions") > regions)
             .orderBy(F.desc("regions"), "key")
             .limit(MAX_LARGE_PARENTS)
             .collect()
         )
+
+
+def _salt(large_parents: Sequence[Row], block: float) -> Salt | None:
+    # A country's own code is also its prefix at every greater length, so it may be listed twice. The larger counts.
+    blocks = {parent.key: blocks_for(parent.regions, block) for parent in reversed(large_parents)}
+    crowded = {key: count for key, count in blocks.items() if count > 1}
+    return Salt("parent_block", _PARENT_HASH, crowded, "xxhash64(region_code)") if crowded else None

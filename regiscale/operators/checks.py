@@ -21,6 +21,8 @@ from regiscale.sources.small import small_frame
 # Roll-ups are rounded to five decimals, and long sums carry a little noise.
 ABSOLUTE_TOLERANCE = 0.00001
 RELATIVE_TOLERANCE = 1e-9
+# A value has not moved if it stays within the published precision and the noise of summing doubles.
+_UNMOVED_ABSOLUTE, _UNMOVED_RELATIVE = 1e-5, 1e-9
 _BYTES_PER_STATISTIC = 80
 
 
@@ -116,31 +118,58 @@ def differences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def indicator_faults(stored: DataFrame, expected: DataFrame) -> DataFrame:
-    """The keys at which ``stored`` derived rows differ from the ``expected`` ones, with the ``problem``.
-
-    Stored repeats merge as operands do: the largest value and the lowest confidence.
-    """
+def moved_values(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The regions, variables, years and pathways whose largest value or lowest confidence differs in two tables."""
 
-    def side(name: str, is_stored: bool) -> list[Column]:
+    def side(name: str) -> list[Column]:
         return [
-            F.max(F.when(F.col("is_stored") == is_stored, F.col("value"))).alias(f"{name}_value"),
-            F.min(F.when(F.col("is_stored") == is_stored, F.col("confidence_level_id"))).alias(f"{name}_confidence"),
+            F.expr(f"max(value) FILTER (WHERE side = '{name}') AS {name}_value"),
+            F.expr(f"min(confidence_level_id) FILTER (WHERE side = '{name}') AS {name}_confidence"),
         ]
 
-    found, wanted = F.col("stored_value"), F.col("expected_value")
+    before, after = F.col("old_value"), F.col("new_value")
+    is_near = F.abs(after - before) <= _UNMOVED_ABSOLUTE + _UNMOVED_RELATIVE * F.abs(before)
+    return (
+        old.withColumn("side", F.lit("old"))
+        .unionByName(new.withColumn("side", F.lit("new")))
+        .groupBy("region_id", "var_detail_id", "year", "pathway")
+        .agg(*side("old"), *side("new"))
+        .where(~F.coalesce(is_near, before.eqNullSafe(after)) | ~F.expr("old_confidence <=> new_confidence"))
+    )
+
+
+def indicator_faults(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """The keys at which any of the ``stored`` derived rows differs from the ``expected`` one, with the ``problem``.
+
+    Of several stored rows, ``stored_value`` shows the one that is farthest from the expected value.
+    """
+    merges = {
+        "lowest": "min(value)",
+        "highest": "max(value)",
+        "has_null": "bool_or(value IS NULL)",
+        "worst_confidence": "min(confidence_level_id)",
+        "best_confidence": "max(confidence_level_id)",
+    }
+    farthest = """CASE WHEN expected_value IS NULL THEN highest WHEN has_null THEN NULL
+        WHEN expected_value - lowest > highest - expected_value THEN lowest ELSE highest END"""
+    found, wanted, rating = F.col("stored_value"), F.col("expected_value"), F.col("expected_confidence")
     agree = F.coalesce(F.abs(found - wanted) <= RELATIVE_TOLERANCE * F.abs(wanted), found.eqNullSafe(wanted))
     problem = (
-        F.when(F.col("stored_confidence").isNull(), "missing")
-        .when(F.col("expected_confidence").isNull(), "orphaned")
+        F.when(F.col("worst_confidence").isNull(), "missing")
+        .when(rating.isNull(), "orphaned")
         .when(~agree, "wrong_value")
-        .when(F.col("stored_confidence") != F.col("expected_confidence"), "wrong_confidence")
+        .when((F.col("worst_confidence") != rating) | (F.col("best_confidence") != rating), "wrong_confidence")
     )
     return (
         stored.withColumn("is_stored", F.lit(True))
         .unionByName(expected.withColumn("is_stored", F.lit(False)))
         .groupBy("region_id", "var_detail_id", "year", "pathway")
-        .agg(*side("stored", True), *side("expected", False))
+        .agg(
+            *(F.expr(f"{merge} FILTER (WHERE is_stored) AS {name}") for name, merge in merges.items()),
+            F.expr("max(value) FILTER (WHERE NOT is_stored) AS expected_value"),
+            F.expr("min(confidence_level_id) FILTER (WHERE NOT is_stored) AS expected_confidence"),
+        )
+        .withColumn("stored_value", F.expr(farthest))
         .withColumn("problem", problem)
         .where(F.col("problem").isNotNull())
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from regiscale.functions.codes import code_at, country_of
 from regiscale.functions.numeric import portion
 from regiscale.model import LAU, NUTS3
+from regiscale.operators.exact_sums import final_totals, partial_totals
 from regiscale.operators.hierarchy import PARENT, Hierarchy, as_parents, with_parents
 from regiscale.operators.weights import each_weight
 from regiscale.sources.scratch import materialize
@@ -56,7 +57,7 @@ def level_drift(allocated: DataFrame) -> DataFrame:
 def backtest(truths: DataFrame, weights: DataFrame, hierarchy: Hierarchy) -> DataFrame:
     """Per variable and proxy, the share that lands in the wrong municipality when NUTS3 sums are split back.
 
-    A municipality's truths and weights travel as two maps, which the catalogs bound, and are unpacked only inside
+    A municipality's truths and weights travel in one row, which the catalogs bound, and are unpacked only inside
     the aggregations. So the combinations of variable and proxy are never shuffled for single municipalities.
     """
     known = truths.dropna(subset="value").groupBy("region_id").agg(_as_map("var_detail_id", "value").alias("truths"))
@@ -64,8 +65,9 @@ def backtest(truths: DataFrame, weights: DataFrame, hierarchy: Hierarchy) -> Dat
     cases = municipalities.selectExpr("*", "explode(truths) AS (var_detail_id, value)").drop("truths")
 
     area = ["parent_code", "var_detail_id"]
-    sums = F.struct(F.sum("value").alias("value"), F.sum("weight").alias("weight"), F.count("*").alias("size"))
-    per_proxy = each_weight(cases).groupBy(*area, "proxy_detail_id").agg(sums.alias("total"))
+    keys = [*area, "proxy_detail_id"]
+    sums = final_totals(partial_totals(each_weight(cases), keys, "value"), keys, "value")
+    per_proxy = sums.withColumn("total", F.struct("value", F.col("total_weight").alias("weight"), "size"))
     totals = per_proxy.groupBy(area).agg(_as_map("proxy_detail_id", "total").alias("totals"))
     pairs = hierarchy.fan_out(totals, municipalities, ["parent_code"], [LAU])
     tested = pairs.withColumn("value", F.expr("truths[var_detail_id]")).where(F.col("value").isNotNull())

@@ -15,10 +15,10 @@ from regiscale.functions.codes import code_at, country_folder, country_of, folde
 from regiscale.functions.lookups import is_in, map_values
 from regiscale.model import LAU, LEVELS, NUTS0, PARENT_LEVELS, coarser_than
 from regiscale.operators.census import Census
-from regiscale.operators.skew import Salt, join_on, join_skewed
+from regiscale.operators.skew import UNIFORM_SALT, Salt, join_on, join_skewed
 from regiscale.sources.files import gather_partitions
 from regiscale.sources.schemas import AREA
-from regiscale.sources.scratch import materialize
+from regiscale.sources.small import collect_small
 
 PLACE = ("region_id", "region_code", "resolution")
 PARENT = ("parent_code", "parent_level")
@@ -56,26 +56,24 @@ class Hierarchy:
         """The regions of ``levels``, or all regions if none is named."""
         return self.regions.where(is_in("resolution", levels)) if levels else self.regions
 
+    def countries(self) -> list[str]:
+        """The codes of the countries that have a listed region."""
+        return [row.country for row in collect_small(self.regions.select(country_of()).distinct(), "the countries")]
+
     def locate(
         self, rows: DataFrame, levels: Sequence[str] = (), how: str = "inner", by: str = "region_id"
     ) -> DataFrame:
         """Complete ``region_id``, ``region_code`` and ``resolution`` from the id or the code.
 
         One region may hold much of ``rows``: the regions are broadcast if they are small, and salted otherwise. A
-        stream cannot be sampled for hot keys, but the size of its batches bounds them.
+        stream cannot be sampled for hot keys, so all its keys are salted.
         """
         regions = self.at(*levels)
         if self.census.fits_broadcast(levels):
             return rows.join(F.broadcast(regions), by, how)
-        return rows.join(regions, by, how) if rows.isStreaming else join_skewed(rows, regions, [by], how)
-
-    def unlisted(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` whose region is not listed. Such ids are usually few, so finding them first saves a shuffle."""
-        if self.census.fits_broadcast():
-            return rows.join(F.broadcast(self.regions), "region_id", "left_anti")
-        in_use = rows.select("region_id").distinct().join(self.regions, "region_id", "left")
-        ids = materialize(in_use.where(F.col("resolution").isNull()).select("region_id"))
-        return join_skewed(rows, ids, ["region_id"], "left_semi")
+        if rows.isStreaming:
+            return join_on(rows, regions, [by], how, salt=UNIFORM_SALT)
+        return join_skewed(rows, regions, [by], how)
 
     def listed_parents(self, rows: DataFrame) -> DataFrame:
         """Turn rows grouped by parent into rows of that region. Codes that are not listed get no row."""
@@ -119,14 +117,15 @@ class Hierarchy:
         keys: Sequence[str],
         levels: Sequence[str],
         busy_parents: Salt | None = None,
+        min_tasks: int = 0,
     ) -> DataFrame:
         """``join_parents`` for children at ``levels``, where the result is far larger than the inputs.
 
         Adaptive execution sizes tasks by their input and would pack such a join into a few of them, so the tasks
-        follow the census instead. ``busy_parents`` also splits the parents that have very many rows of their own.
-        Each task's result holds few countries and comes sorted by ``keys``.
+        follow the census instead, or ``min_tasks`` if the result needs more. ``busy_parents`` also splits the parents
+        that have very many rows of their own. Each task's result holds few countries and comes sorted by ``keys``.
         """
-        layout = self.census.layout(levels)
+        layout = self.census.layout(levels, min_tasks)
         tasks, task, added = layout.tasks, layout.task, ["task"]
         if layout.salt:
             parents, children = layout.salt.replicate(parents), layout.salt.deal(children)
@@ -134,7 +133,8 @@ class Hierarchy:
         if busy_parents:
             parents, children = busy_parents.deal(parents), busy_parents.replicate(children)
             tasks = max(tasks, min(max(busy_parents.blocks.values()), self.census.tasks_to_fill_cluster))
-            task += F.col(busy_parents.name)
+            # Each block of a parent's rows gets a run of tasks of its own, so the two splits multiply.
+            task += F.col(busy_parents.name).cast("long") * layout.run_length
             added.append(busy_parents.name)
         # A key that cannot be null spares both sides a filter that would work the task out a second time.
         task = F.coalesce((task % tasks).cast("int"), F.lit(0))
@@ -176,6 +176,12 @@ def largest_parent(hierarchy: Hierarchy, parent_level: str, level: str) -> str |
     return None if largest is None else largest.parent_code
 
 
+def largest_countries(hierarchy: Hierarchy, count: int) -> list[str]:
+    """The ``count`` countries with the most listed municipalities; ties go to the smaller code."""
+    sizes = hierarchy.regions.groupBy(country_of()).agg(F.count_if(F.col("resolution") == LAU).alias("size"))
+    return [row.country for row in sizes.orderBy(F.desc("size"), "country").take(count)]
+
+
 def rows_beneath(rows: DataFrame, hierarchy: Hierarchy, code: str | None, level: str) -> DataFrame:
     """The rows of the regions of ``level`` that lie beneath ``code``, with their ``region_code``."""
     inside = F.lit(code).cast("string").isin([code_at(parent) for parent in coarser_than(level)])

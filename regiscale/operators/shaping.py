@@ -13,6 +13,7 @@ from regiscale.functions.codes import country_of
 from regiscale.operators.hierarchy import Hierarchy
 from regiscale.operators.staging import is_on_grid
 from regiscale.sources.schemas import SCENARIO_KEY
+from regiscale.sources.scratch import materialize
 from regiscale.sources.small import small_frame
 
 _LABELS = ("var_name", "var_unit", "family")
@@ -31,18 +32,21 @@ def label(facts: DataFrame, hierarchy: Hierarchy, catalog: Catalog) -> tuple[Dat
     entries = ((variable.id, variable.name, variable.unit, variable.family) for variable in catalog.variables)
     schema = "var_detail_id bigint, var_name string, var_unit string, family string"
     labels = F.broadcast(small_frame(facts.sparkSession, entries, schema))
-    labelled = hierarchy.locate(facts).join(labels, "var_detail_id")
-    nowhere = hierarchy.unlisted(facts).withColumn("reason", F.lit("unknown_region"))
-    nameless = hierarchy.locate(facts.where(~of_variables(catalog.variables)))
-    unlisted = nowhere.unionByName(nameless.select(*facts.columns, F.lit("unknown_variable").alias("reason")))
+    located = hierarchy.locate(facts, how="left")
+    # Both results come from one join with the regions, which is stored if it has to shuffle.
+    located = located if hierarchy.census.fits_broadcast() else materialize(located)
+    is_placed = F.col("region_code").isNotNull()
+    labelled = located.where(is_placed).join(labels, "var_detail_id")
+    reason = F.when(is_placed, "unknown_variable").otherwise("unknown_region").alias("reason")
+    unlisted = located.where(~is_placed | ~of_variables(catalog.variables)).select(*facts.columns, reason)
     return labelled.select(country_of(), "resolution", "region_code", *_LABELS, *_MEASUREMENT), unlisted
 
 
 def nest_by_region(facts: DataFrame, hierarchy: Hierarchy, catalog: Catalog) -> DataFrame:
     """One row per listed region with the sorted list of its distinct published ``facts``.
 
-    Further model runs and repeats are dropped before the shuffle, so a list is as long as the catalog and the grid
-    make it, however many rows the region has.
+    Further model runs and repeats are dropped before the shuffle, so neither lengthens a list. It has an entry
+    for each variable and published scenario, each collected year, and each value that a key has been restated with.
     """
     published = catalog.with_names(facts.where(is_on_grid(catalog.variables)).dropna(subset="value"))
     distinct = published.select("region_id", "var_name", *_MEASUREMENT).distinct()

@@ -11,6 +11,7 @@ from regiscale.functions.codes import parent_code
 from regiscale.functions.lookups import map_values
 from regiscale.functions.numeric import portion
 from regiscale.model import LEVELS, PARENT_LEVELS, TARGET_LEVELS
+from regiscale.operators.exact_sums import final_totals, merge_partial_totals, partial_totals
 from regiscale.operators.hierarchy import PARENT, Hierarchy, as_parents, with_parents
 from regiscale.operators.weights import each_weight
 from regiscale.sources.scratch import materialize
@@ -24,18 +25,19 @@ def shares_of_ancestors(weights: DataFrame, hierarchy: Hierarchy) -> DataFrame:
     Regions with the same nearest parent have all their ancestors in common. So the totals are worked out per such
     family, and the weights are shuffled once instead of once per ancestor.
     """
-    kind = ["resolution", "proxy_detail_id"]
+    kind = ["resolution", "proxy_detail_id", "slot"]
     nearest = weights.withColumn("parent_level", map_values("resolution", _LEVEL_ABOVE, "string"))
     members = nearest.select(*weights.columns, parent_code().alias("parent_code"))
-    families = each_weight(members).groupBy(F.col("parent_code").alias("region_code"), *kind)
-    links = with_parents(materialize(families.agg(F.sum("weight").alias("weight"), F.count("*").alias("size"))))
+    families = materialize(partial_totals(each_weight(members), ["parent_code", *kind]))
+    links, keys = with_parents(families.withColumnRenamed("parent_code", "region_code")), [*PARENT, *kind]
 
     ids = as_parents(hierarchy.at(*PARENT_LEVELS)).select(*PARENT, F.col("region_id").alias("parent_id"))
-    totals = links.groupBy(*PARENT, *kind).agg(F.sum("weight").alias("total_weight"), F.sum("size").alias("siblings"))
-    ancestors = hierarchy.join_parents(links, totals.join(ids, list(PARENT)), [*PARENT, *kind])
+    totals = final_totals(merge_partial_totals(links, keys), keys).withColumnRenamed("size", "siblings")
+    family_links = links.select("region_code", *keys).distinct()
+    ancestors = hierarchy.join_parents(family_links, totals.join(ids, list(PARENT)), keys)
     of_family = ancestors.selectExpr("region_code AS parent_code", *kind, "parent_id", "total_weight", "siblings")
     pairs = hierarchy.fan_out(of_family, members, ["parent_code", "resolution"], TARGET_LEVELS)
-    weight = F.expr("weights[proxy_detail_id].weight")
+    weight = F.get("weights", "slot")["weight"]
     return pairs.where(weight.isNotNull()).select(
         "proxy_detail_id",
         "parent_id",

@@ -46,6 +46,7 @@ class Salt:
     key: str
     blocks: Mapping[int, int]
     dealt_by: str
+    blocks_of_other_keys: int = 1
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Put each row in one block."""
@@ -55,7 +56,7 @@ class Salt:
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Put each row in every block of its key."""
         rows, blocks = self._with_blocks(rows)
-        return rows.withColumn(self.name, F.explode(F.sequence(F.lit(0), F.coalesce(blocks - 1, F.lit(0)))))
+        return rows.withColumn(self.name, F.explode(F.sequence(F.lit(0), blocks - 1)))
 
     def row_by_row(self) -> Salt:
         """The same salt, dealing rows by their position, which also separates exact copies that lie side by side.
@@ -66,9 +67,15 @@ class Salt:
 
     def _with_blocks(self, rows: DataFrame) -> tuple[DataFrame, Column]:
         if len(self.blocks) <= MAX_KEYS_IN_EXPRESSION:
-            return rows, map_values(self.key, self.blocks, "int")
-        table = small_frame(rows.sparkSession, self.blocks.items(), f"hot_key bigint, {self.name} int")
-        return rows.join(F.broadcast(table), F.expr(f"{self.key} = hot_key"), "left").drop("hot_key"), F.col(self.name)
+            blocks = map_values(self.key, self.blocks, "int")
+        else:
+            table = F.broadcast(small_frame(rows.sparkSession, self.blocks.items(), f"hot_key bigint, {self.name} int"))
+            rows, blocks = rows.join(table, F.expr(f"{self.key} = hot_key"), "left").drop("hot_key"), F.col(self.name)
+        return rows, F.coalesce(blocks, F.lit(self.blocks_of_other_keys))
+
+
+# For rows whose hot keys cannot be known beforehand: every key is dealt out, at the price of a larger lookup side.
+UNIFORM_SALT = Salt("block", "NULL", {}, "spark_partition_id()", blocks_of_other_keys=16)
 
 
 def hot_key_salt(rows: DataFrame, keys: Sequence[str], rows_per_block: int | None = None) -> Salt | None:

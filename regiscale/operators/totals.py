@@ -1,7 +1,8 @@
 """Regional totals that can be corrected without recounting the rows that a correction leaves alone.
 
 A total keeps the sum, count, extremes and confidence of its rows, and these merge exactly. After a correction only
-the smallest enclosing region is recounted; the levels above are merged from it and its siblings' stored totals.
+the smallest enclosing region is recounted, from its stored *pieces*: one per native region, variable and year, which is
+the unit that a correction replaces. The levels above are merged from it and its siblings' stored totals.
 """
 
 from __future__ import annotations
@@ -19,12 +20,17 @@ from regiscale.operators.hierarchy import PARENT, Hierarchy, with_parents
 from regiscale.operators.revisions import REVISION_KEY, SET
 from regiscale.operators.skew import join_on
 from regiscale.operators.staging import is_native, native_groups, union_all
+from regiscale.sources.files import Location
 from regiscale.sources.scratch import materialize
+from regiscale.sources.upserts import UpsertTable
 
 TOTALS_KEY = (*PARENT, "var_detail_id")
-TOTALS_SCHEMA = (
-    "parent_code string, parent_level string, var_detail_id bigint, value_sum double, value_count bigint, "
-    "smallest double, largest double, confidence_level_id int, value double"
+_MEASURES = "value_sum double, value_count bigint, smallest double, largest double, confidence_level_id int"
+_TOTALS_SCHEMA = f"parent_code string, parent_level string, var_detail_id bigint, {_MEASURES}, value double"
+# A piece that comes from a correction says which, so that an older one cannot replace it. A withdrawn one is empty.
+_PIECES_SCHEMA = (
+    "region_id bigint, var_detail_id bigint, year int, region_code string, resolution string, parent_code string, "
+    f"parent_level string, {_MEASURES}, issued_at timestamp, revision_id bigint"
 )
 # What a total keeps, and how each part merges.
 _MERGED_BY = {
@@ -36,9 +42,38 @@ _MERGED_BY = {
 }
 
 
-def key_totals(staged: DataFrame, hierarchy: Hierarchy, catalog: Catalog, variables: Sequence[Variable]) -> DataFrame:
-    """One located total per native region, variable and year, which is the unit that a correction replaces."""
-    return native_groups(_as_totals(staged), hierarchy, catalog, variables, ["year"], *_merges())
+def totals_table(folder: Location) -> UpsertTable:
+    """The stored totals. Those of one country and variable, which are merged together, share a bucket."""
+    country = f"substring(parent_code, 1, {model.CODE_LENGTH[model.NUTS0]})"
+    return UpsertTable(folder / "totals", _TOTALS_SCHEMA, TOTALS_KEY, [country, "var_detail_id"])
+
+
+def pieces_table(folder: Location) -> UpsertTable:
+    """The stored pieces. Those of one smallest enclosing region and variable share a bucket."""
+    return UpsertTable(folder / "pieces", _PIECES_SCHEMA, REVISION_KEY, ["parent_code", "var_detail_id"])
+
+
+def staged_pieces(
+    staged: DataFrame, hierarchy: Hierarchy, catalog: Catalog, variables: Sequence[Variable]
+) -> DataFrame:
+    """The pieces of the staged rows, before any correction."""
+    pieces = native_groups(_as_totals(staged), hierarchy, catalog, variables, ["year"], *_merges())
+    uncorrected = pieces.selectExpr("*", "timestamp(NULL) AS issued_at", "bigint(NULL) AS revision_id")
+    return _with_nearest_parent(uncorrected, catalog, variables)
+
+
+def corrected_pieces(winners: DataFrame, catalog: Catalog, variables: Sequence[Variable]) -> DataFrame:
+    """The pieces that the ``winners`` for native regions stand for."""
+    pieces = _as_totals(winners.where(is_native(catalog, variables)))
+    measures = {name: F.when(F.col("change_kind") == SET, F.col(name)) for name in _MERGED_BY}
+    return _with_nearest_parent(pieces.withColumns(measures), catalog, variables)
+
+
+def newer_pieces(corrected: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``corrected`` pieces that were issued after those which are ``stored`` for their keys."""
+    held = stored.dropna(subset="issued_at").selectExpr(*REVISION_KEY, "struct(issued_at, revision_id) AS held")
+    compared = join_on(corrected, held, REVISION_KEY, "left", nullable=["year"])
+    return compared.where("held IS NULL OR struct(issued_at, revision_id) > held").drop("held")
 
 
 def totals(pieces: DataFrame, variables: Sequence[Variable]) -> DataFrame:
@@ -55,30 +90,34 @@ def totals(pieces: DataFrame, variables: Sequence[Variable]) -> DataFrame:
 
 def revised_totals(
     stored: DataFrame,
-    per_key: DataFrame,
-    winners: DataFrame,
+    pieces: DataFrame,
+    corrected: DataFrame,
     hierarchy: Hierarchy,
     catalog: Catalog,
     variables: Sequence[Variable],
 ) -> DataFrame:
-    """The new state of every total above one of the ``winners``; all null where no rows are left beneath it."""
+    """The new state of every total above a ``corrected`` piece; all null where no rows are left beneath it."""
     key = list(TOTALS_KEY)
-    native_level = per_variable(variables, catalog.native_level, "string")
-    nearest_level = per_variable(variables, lambda v: model.coarser_than(catalog.native_level(v))[-1], "string")
-    winners = winners.where(is_native(catalog, variables))
-    touched = materialize(with_parents(winners).select(key).distinct())
-
-    enclosed = per_key.withColumn("parent_level", nearest_level).withColumn("parent_code", parent_code())
-    nearby = hierarchy.join_parents(enclosed, touched, key, "left_semi")
-    uncorrected = join_on(nearby, winners.select(*REVISION_KEY), REVISION_KEY, "left_anti", nullable=["year"])
-    corrected = _as_totals(winners.where(F.col("change_kind") == SET))
-    siblings = stored.where(F.col("parent_level") == nearest_level).join(touched, key, "left_anti")
+    touched = materialize(with_parents(corrected).select(key).distinct())
+    nearby = hierarchy.join_parents(pieces, touched, key, "left_semi")
+    uncorrected = join_on(nearby, corrected.select(*REVISION_KEY), REVISION_KEY, "left_anti", nullable=["year"])
+    siblings = stored.where(F.col("parent_level") == _nearest_level(catalog, variables)).join(touched, key, "left_anti")
     # A sibling's total stands in for its rows, so it takes their level and counts toward all their ancestors.
+    native_level = per_variable(variables, catalog.native_level, "string")
     stand_ins = siblings.withColumns({"region_code": F.col("parent_code"), "resolution": native_level})
 
     columns = ["region_code", "resolution", "var_detail_id", *_MERGED_BY]
-    pieces = union_all(rows.select(columns) for rows in (uncorrected, corrected, stand_ins))
-    return touched.join(totals(pieces, variables), key, "left")
+    merged = union_all(rows.select(columns) for rows in (uncorrected, corrected, stand_ins))
+    return touched.join(totals(merged, variables), key, "left")
+
+
+def _nearest_level(catalog: Catalog, variables: Sequence[Variable]) -> Column:
+    return per_variable(variables, lambda variable: model.coarser_than(catalog.native_level(variable))[-1], "string")
+
+
+def _with_nearest_parent(located: DataFrame, catalog: Catalog, variables: Sequence[Variable]) -> DataFrame:
+    levelled = located.withColumn("parent_level", _nearest_level(catalog, variables))
+    return levelled.withColumn("parent_code", parent_code())
 
 
 def _as_totals(rows: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ _ROWS_SCHEMA = (
     f"{_PLACE_SCHEMA}, proxy_detail_id bigint, raw_weight double, criterion_value double, weight double, year int, "
     "confidence_level_id int"
 )
-_MAPS_SCHEMA = f"{_PLACE_SCHEMA}, weights map<bigint, struct<weight double, confidence int>>"
+_ENTRY_TYPE = "struct<proxy_detail_id bigint, weight double, confidence int>"
 
 
 def operand_variables(catalog: Catalog, proxies: Iterable[Proxy]) -> list[Variable]:
@@ -45,8 +45,9 @@ def operand_rows(facts: DataFrame, variables: Sequence[Variable]) -> DataFrame:
 
 def normalize(located: DataFrame, hierarchy: Hierarchy, variables: Sequence[Variable]) -> DataFrame:
     """Merge ``operand_rows`` per region and variable, and divide by the largest value in the country and level."""
-    passes = []
-    for group in in_passes(variables):
+    groups, passes = in_passes(variables), []
+    located = _for_passes(located, groups)
+    for group in groups:
         operands = Operands(group)
         long = _normalized_table(located, hierarchy, operands).selectExpr(*PLACE, operands.unpivot(group, "normalized"))
         passes.append(long.where(F.col("confidence_level_id").isNotNull()))
@@ -60,8 +61,9 @@ def weight_rows(located: DataFrame, hierarchy: Hierarchy, catalog: Catalog, prox
     same, but 0 where ``criterion_value`` is below the proxy's threshold. Year and confidence are the oldest and the
     lowest of the equation's operands; the criterion's do not count.
     """
-    passes = []
-    for group in in_passes(proxies):
+    groups, passes = in_passes(proxies), []
+    located = _for_passes(located, groups)
+    for group in groups:
         operands = Operands(operand_variables(catalog, group))
         entries = compiled_in_pieces(f"array({', '.join(_Weight.of(proxy, operands).as_row() for proxy in group)})")
         table = _normalized_table(located, hierarchy, operands).selectExpr(*PLACE, f"{entries} AS entries")
@@ -69,27 +71,42 @@ def weight_rows(located: DataFrame, hierarchy: Hierarchy, catalog: Catalog, prox
     return union_all(passes or [small_frame(located.sparkSession, [], _ROWS_SCHEMA)])
 
 
-def weight_maps(located: DataFrame, hierarchy: Hierarchy, catalog: Catalog, proxies: Sequence[Proxy]) -> DataFrame:
-    """``weight_rows`` as one row per region. Its ``weights`` map a proxy's id to weight and confidence, or to null.
+def weight_lists(located: DataFrame, hierarchy: Hierarchy, catalog: Catalog, proxies: Sequence[Proxy]) -> DataFrame:
+    """``weight_rows`` as one row per region. Its ``weights`` have a *slot* per proxy, with a ``weight_entry`` or null.
 
-    In this form a region is stored, shuffled and sorted once however many proxies there are. The catalog bounds it.
+    In this form a region is stored, shuffled and sorted once however many proxies there are, and a weight is found by
+    its slot without a search. The catalog bounds the list.
     """
-    passes = []
-    for group in in_passes(proxies):
+    groups, passes = in_passes(proxies), []
+    located = _for_passes(located, groups)
+    for group in groups:
         operands = Operands(operand_variables(catalog, group), dated=False)
-        weights = compiled_in_pieces(f"map({', '.join(_Weight.of(proxy, operands).as_entry() for proxy in group)})")
+        weights = compiled_in_pieces(f"array({', '.join(_Weight.of(proxy, operands).as_entry() for proxy in group)})")
         passes.append(_normalized_table(located, hierarchy, operands).selectExpr(*PLACE, f"{weights} AS weights"))
-    table = union_all(passes or [small_frame(located.sparkSession, [], _MAPS_SCHEMA)])
-    merged = F.map_from_entries(F.flatten(F.collect_list(F.map_entries("weights")))).alias("weights")
-    return table.groupBy(*PLACE).agg(merged) if len(passes) > 1 else table
+    if not passes:
+        return small_frame(located.sparkSession, [], f"{_PLACE_SCHEMA}, weights array<{_ENTRY_TYPE}>")
+    if len(passes) == 1:
+        return passes[0]
+    no_entry = f"CAST(NULL AS {_ENTRY_TYPE})"
+    pieces = (
+        f"coalesce(first(weights) FILTER (WHERE pass = {number}), array_repeat({no_entry}, {len(group)}))"
+        for number, group in enumerate(groups)
+    )
+    numbered = union_all(rows.withColumn("pass", F.lit(number)) for number, rows in enumerate(passes))
+    return numbered.groupBy(*PLACE).agg(F.expr(f"concat({', '.join(pieces)}) AS weights"))
+
+
+def weight_entry(proxy_id: str, weight: str, confidence: str) -> str:
+    """SQL for what a slot of ``weights`` holds."""
+    return f"struct({proxy_id} AS proxy_detail_id, {weight} AS weight, {confidence} AS confidence)"
 
 
 def each_weight(rows: DataFrame) -> DataFrame:
-    """One copy of each row per entry of its ``weights``, with ``proxy_detail_id``, ``weight`` and its confidence."""
+    """One copy of each row per filled ``slot`` of its ``weights``, with the proxy's id, weight and confidence."""
     # A plain explode would add a test for emptiness, and with it work the weights out a second time.
-    entries = rows.selectExpr("*", "explode_outer(weights) AS (proxy_detail_id, entry)").where("entry IS NOT NULL")
-    fields = {"weight": F.col("entry.weight"), "weight_confidence": F.col("entry.confidence")}
-    return entries.withColumns(fields).drop("weights", "entry")
+    entries = rows.selectExpr("*", "posexplode_outer(weights) AS (slot, entry)").where("entry IS NOT NULL")
+    fields = {"proxy_detail_id": "proxy_detail_id", "weight": "weight", "weight_confidence": "confidence"}
+    return entries.withColumns({name: F.col("entry")[field] for name, field in fields.items()}).drop("weights", "entry")
 
 
 @dataclass(frozen=True)
@@ -121,8 +138,13 @@ class _Weight:
         return f"struct({', '.join(f'{sql} AS {name}' for name, sql in asdict(self).items())})"
 
     def as_entry(self) -> str:
-        value = f"struct({self.weight} AS weight, {self.confidence_level_id} AS confidence)"
-        return f"{self.proxy_detail_id}, if({self.confidence_level_id} IS NULL, NULL, {value})"
+        entry = weight_entry(self.proxy_detail_id, self.weight, self.confidence_level_id)
+        return f"if({self.confidence_level_id} IS NULL, NULL, {entry})"
+
+
+def _for_passes(located: DataFrame, groups: Sequence) -> DataFrame:
+    """The operand rows, stored by variable if several passes would each read the fact table and locate it again."""
+    return materialize(located.sortWithinPartitions("var_detail_id")) if len(groups) > 1 else located
 
 
 def _normalized_table(located: DataFrame, hierarchy: Hierarchy, operands: Operands) -> DataFrame:

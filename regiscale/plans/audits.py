@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiscale import model
-from regiscale.catalog import of_variables
+from regiscale.catalog import Variable, of_variables
+from regiscale.concurrency import run_together
 from regiscale.functions.codes import country_of
 from regiscale.operators.checks import indicator_faults
 from regiscale.operators.derivation import derived_rows
+from regiscale.operators.slices import finer_slices, wave_of
+from regiscale.operators.staging import union_all
 from regiscale.plans.inputs import InputDir, Inputs
+from regiscale.plans.release import REBUILD_JOB, RELEASE_JOB
+from regiscale.plans.stages import ALLOCATED, LOADED
 
 
 def trace_estimates(
@@ -21,13 +27,14 @@ def trace_estimates(
     """Show how each estimate at one level comes about, so that a question about a published value can be answered.
 
     A row gives the source, the ``method`` (``copy``, ``proportional`` or ``equal_split``), the region's weight among
-    its siblings, the resulting value, and the three ratings of which the lowest is published. By default all
-    collected variables are traced.
+    its siblings, the resulting value, and the three ratings of which the lowest is published. By default all variables
+    are traced: collected, climate and pathway. In a release, each is traced against the operands that its wave saw, so
+    the values are the published ones. Any other fact table supplies its operands as they are stored.
     """
     inputs = Inputs(spark, input_dir)
     catalog = inputs.catalog
-    traced = catalog.of_family(model.COLLECTED) if variables is None else catalog.required(*variables)
-    return catalog.with_names(inputs.allocation(traced, [model.target_level(level)]).pairs()).selectExpr(
+    traced = catalog.variables if variables is None else catalog.required(*variables)
+    return catalog.with_names(_pairs_as_built(inputs, traced, [model.target_level(level)])).selectExpr(
         "region_code",
         "var_name",
         "year",
@@ -84,3 +91,19 @@ def stale_indicators(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     stored = inputs.facts.where(of_variables(catalog.of_family(model.DERIVED)))
     faults = catalog.with_names(indicator_faults(stored, derived_rows(inputs.facts, catalog)))
     return faults.select("region_id", "var_name", "year", "pathway", "problem", "stored_value", "expected_value")
+
+
+def _pairs_as_built(inputs: Inputs, variables: Sequence[Variable], levels: Sequence[str]) -> DataFrame:
+    catalog = inputs.catalog
+    if not variables or inputs.base is None or inputs.base.settings()["job"] not in (RELEASE_JOB, REBUILD_JOB):
+        return inputs.allocation(variables, levels).pairs()
+    slices = finer_slices(catalog, catalog.variables, levels)
+    waves = {piece.variable: wave_of(catalog, piece.variable) for piece in slices}
+
+    def pairs_of(wave: int) -> DataFrame:
+        is_done = of_variables(variable for variable in waves if waves[variable] < wave)
+        seen = F.col("stage").startswith(F.when(is_done, ALLOCATED).otherwise(LOADED))
+        return inputs.storing_only(seen).allocation([v for v in variables if waves.get(v) == wave], levels).pairs()
+
+    wanted = sorted({wave_of(catalog, variable) for variable in variables})
+    return union_all(run_together(inputs.spark, (partial(pairs_of, wave) for wave in wanted)))

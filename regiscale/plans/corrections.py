@@ -2,29 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiscale import model
-from regiscale.catalog import Variable, of_variables
+from regiscale.catalog import Catalog, Variable
 from regiscale.concurrency import run_together
 from regiscale.functions.codes import country_folder, country_of, folder_name
+from regiscale.operators import totals
 from regiscale.operators.revisions import apply_revisions, check_revisions, latest_revisions, resolve_keys
 from regiscale.operators.skew import fits_broadcast, join_skewed
-from regiscale.operators.totals import TOTALS_KEY, TOTALS_SCHEMA, key_totals, revised_totals, totals
 from regiscale.plans.inputs import InputDir, Inputs
 from regiscale.plans.planning import dependencies_of
-from regiscale.plans.release import Scope, build_release, run_release
-from regiscale.plans.stages import Run
+from regiscale.plans.release import REBUILD_JOB, Scope, build_release, run_release
+from regiscale.plans.stages import ROUTES, Run
+from regiscale.sources.files import Location
 from regiscale.sources.schemas import REVISIONS, STAGED_COLLECTED
-from regiscale.sources.scratch import materialize
-from regiscale.sources.small import collect_small, small_frame
-from regiscale.sources.upserts import UpsertTable
-from regiscale.sources.versions import FIRST_VERSION, KEPT, OutputDir, Version, output_folder
+from regiscale.sources.scratch import materialize, scratch_scope
+from regiscale.sources.small import small_frame
+from regiscale.sources.versions import (
+    FIRST_VERSION,
+    KEPT,
+    OutputDir,
+    Selection,
+    Version,
+    output_folder,
+    require_complete,
+)
 
 _BYTES_PER_PAIR = 40
+_APPLIED = "applied_revisions"
 
 
 def resolve_revision_keys(spark: SparkSession, input_dir: InputDir) -> DataFrame:
@@ -52,29 +62,34 @@ def merge_revisions(
 
 
 def incremental_rollup(
-    spark: SparkSession, input_dir: InputDir, output_dir: OutputDir = None, version: str = FIRST_VERSION
+    spark: SparkSession,
+    input_dir: InputDir,
+    output_dir: OutputDir = None,
+    version: str = FIRST_VERSION,
+    totals_name: str = "regional_totals",
 ) -> DataFrame:
     """Update only the regional totals that corrections touch, and return each of them before and after.
 
-    The version's table ``totals`` starts with the totals of the staged rows, and the new ones are upserted into it.
+    The totals lie in ``totals_name`` in the output folder. The first run counts the staged rows into them. After that,
+    each delivery of corrections takes a ``version`` of its own and reads no staged row, only the stored buckets that it
+    touches. It may repeat earlier corrections: those that are applied or outdated already change nothing.
     """
-    inputs = Inputs(spark, input_dir)
-    catalog, hierarchy = inputs.catalog, inputs.hierarchy
-    variables = [variable for variable in catalog.collected_at(*model.TARGET_LEVELS) if variable.method]
-    with inputs.write(output_dir, version, "incremental roll-up") as target:
-        table = UpsertTable(target.folder / "totals", TOTALS_SCHEMA, TOTALS_KEY)
-
-        def count_staged_rows() -> DataFrame:
-            counted = materialize(key_totals(inputs.read(STAGED_COLLECTED), hierarchy, catalog, variables))
-            table.upsert(totals(counted, variables), batch_id=0)
-            return counted
-
-        per_key, winners = run_together(spark, [count_staged_rows, lambda: _winners(inputs, target)])
-        old = table.read()
-        new = revised_totals(old, per_key, winners, hierarchy, catalog, variables)
-        compared = new.join(old.select(*TOTALS_KEY, F.col("value").alias("old_value")), list(TOTALS_KEY), "left")
-        changes = target.table("changed_totals").store(compared)
-        table.upsert(changes, batch_id=1)
+    folder, inputs = output_folder(spark, output_dir), Inputs(spark, input_dir)
+    catalog, hierarchy, variables = inputs.catalog, inputs.hierarchy, _rolled_up(inputs.catalog)
+    stored_totals, stored_pieces = totals.totals_table(folder / totals_name), totals.pieces_table(folder / totals_name)
+    with inputs.write(folder.path, version, "incremental roll-up", totals=totals_name) as target:
+        count_once = partial(_count_totals, Inputs(spark, input_dir), folder, totals_name)
+        _, winners = run_together(spark, [count_once, lambda: _winners(inputs, target)])
+        batch_id = _delivery_number(folder, totals_name, version)
+        offered = totals.corrected_pieces(winners, catalog, variables)
+        pieces, old = run_together(spark, [lambda: stored_pieces.read(offered), lambda: stored_totals.read(offered)])
+        # Both results are stored before either table changes, so a restart never compares with half-applied totals.
+        corrected = target.table("changed_pieces").store(totals.newer_pieces(offered, pieces))
+        new = totals.revised_totals(old, pieces, corrected, hierarchy, catalog, variables)
+        before = old.select(*totals.TOTALS_KEY, F.col("value").alias("old_value"))
+        changes = target.table("changed_totals").store(new.join(before, list(totals.TOTALS_KEY), "left"))
+        stored_pieces.upsert(corrected, batch_id)
+        stored_totals.upsert(changes, batch_id)
     return catalog.with_names(hierarchy.listed_parents(changes)).selectExpr(
         "region_code", "var_name", "old_value", "value AS new_value", "confidence_level_id AS new_confidence"
     )
@@ -89,28 +104,68 @@ def rebuild_after_revisions(
 ) -> DataFrame:
     """Bring a release up to date after corrections, and return the whole updated fact table.
 
-    ``base_version`` is the release of the uncorrected delivery, and is built first unless it is there. A correction
-    can move an operand's maximum, so its variable is redone for the whole country, along with everything weighted by
-    it or derived from it. All other rows are carried over. The result equals a full build from the merged rows.
+    ``base_version`` is the release of the uncorrected delivery, which is built first unless it is there, or the result
+    of an earlier rebuild. A correction that it lacks can move an operand's maximum, so that variable is redone for the
+    whole country, along with everything weighted by it or derived from it. The new version refers to the files of the
+    base for the other rows. The result equals a full build from the merged rows.
     """
-    output_dir = output_folder(spark, output_dir).path
-    inputs = Inputs(spark, input_dir)
-    with inputs.write(output_dir, version, "rebuild", by_area=True, base_version=base_version) as target:
+    folder, inputs = output_folder(spark, output_dir), Inputs(spark, input_dir)
+    base = Version(folder / base_version, by_area=True)
+    is_corrected = base.exists() and base.settings()["job"] == REBUILD_JOB
+    with inputs.write(folder.path, version, REBUILD_JOB, by_area=True, base_version=base_version) as target:
+
+        def prepare_base() -> None:
+            if is_corrected:
+                require_complete(base.folder)
+                inputs.require_unchanged(base, ignoring=[REVISIONS])
+            else:
+                build_release(Inputs(spark, input_dir), folder.path, base_version)
 
         def correct() -> tuple[Inputs, DataFrame]:
-            winners = _winners(inputs, target)
+            changed = winners = target.table(_APPLIED).store(_winners(inputs, target))
+            if is_corrected:
+                applied = base.table(_APPLIED).read_table(winners.schema)
+                changed = winners.subtract(applied).union(applied.subtract(winners))
             corrected = inputs.replacing(STAGED_COLLECTED, _merge(inputs, target, winners))
-            affected = target.table("affected").store(_affected(corrected, winners))
+            affected = target.table("affected").store(_affected(corrected, changed))
             target.report("redone", inputs.catalog.with_names(affected).select("country", "var_name"))
             return corrected, affected
 
-        build_base = partial(build_release, inputs, output_dir, base_version)
-        base, (corrected, affected) = run_together(spark, [build_base, correct])
+        _, (corrected, affected) = run_together(spark, [prepare_base, correct])
         rebuild = _Rebuild(corrected, target, Run(inputs, base), affected)
         run_together(spark, [lambda: run_release(rebuild, Scope(inputs.catalog.variables)), rebuild.keep_the_rest])
     return target.facts()
 
 
+def _rolled_up(catalog: Catalog) -> Sequence[Variable]:
+    return [variable for variable in catalog.collected_at(*model.TARGET_LEVELS) if variable.method]
+
+
+def _count_totals(inputs: Inputs, folder: Location, totals_name: str) -> None:
+    """Fill the tables of totals from the staged rows, unless they have been filled from the same rows before."""
+
+    @scratch_scope()
+    def count() -> None:
+        staged, variables = inputs.read(STAGED_COLLECTED), _rolled_up(inputs.catalog)
+        pieces = materialize(totals.staged_pieces(staged, inputs.hierarchy, inputs.catalog, variables))
+        totals.pieces_table(folder / totals_name).upsert(pieces, batch_id=0)
+        totals.totals_table(folder / totals_name).upsert(totals.totals(pieces, variables), batch_id=0)
+
+    with inputs.write(folder.path, totals_name, "count totals") as target:
+        target.run_stage("count", count)
+
+
+def _delivery_number(folder: Location, totals_name: str, version: str) -> int:
+    """The place of ``version``, from 1, among those that update the totals. It gets none while another is under way."""
+    register = folder / totals_name / "deliveries"
+    earlier = [(register / name).read_json() for name in register.children()]
+    if version not in earlier:
+        for last in earlier[-1:]:
+            require_complete(folder / last)
+        (register / f"{len(earlier) + 1:09d}.json").write_json(version)
+    return [*earlier, version].index(version) + 1
+
+
 def _winners(inputs: Inputs, target: Version) -> DataFrame:
     """The correction that counts for each key. Invalid ones go to the quarantine of ``target``."""
     valid, invalid = check_revisions(inputs.read(REVISIONS), inputs.hierarchy, inputs.catalog)
@@ -135,36 +190,36 @@ def _affected(corrected: Inputs, winners: DataFrame) -> DataFrame:
 
 
 class _Rebuild(Run):
-    """A run that computes only the ``affected`` countries and variables, and takes the rest from ``base``."""
+    """A run that computes only the ``affected`` countries and variables, and inherits the rest from ``base``."""
 
     def __init__(self, inputs: Inputs, version: Version, base: Run, affected: DataFrame):
-        super().__init__(inputs, version)
-        countries = dict(collect_small(affected.groupBy("var_detail_id").count(), "the affected variables"))
+        # The catalog bounds the one set, and the length of a country's code the other.
+        summary = F.collect_set("var_detail_id"), F.collect_set("country"), F.count("*")
+        ids, countries, pairs = affected.select(*summary).first()
+        super().__init__(inputs, version, (variable for variable in inputs.catalog.variables if variable.id in ids))
         self._base = base
         self._affected = affected.withColumn("country", folder_name(F.col("country")))
-        self._variables = {variable for variable in inputs.catalog.variables if variable.id in countries}
-        self._is_small = fits_broadcast(inputs.spark, sum(countries.values()) * _BYTES_PER_PAIR)
+        self._is_small = fits_broadcast(inputs.spark, pairs * _BYTES_PER_PAIR)
+        self._touched = Selection(sorted(ids), None, sorted(countries))
+        version.inherit(base.version, self._touched)
+        routes = base.routes().withColumn("country", country_folder("parent_code"))
+        (version.folder / ROUTES / KEPT).write_table(self._unaffected(routes).drop("country"))
 
     def keep_the_rest(self) -> None:
-        self.version.run_stage(KEPT, lambda: self.version.append_facts(KEPT, self._unaffected(self._base.facts())))
-
-    def is_due(self, variable: Variable) -> bool:
-        return variable in self._variables
+        """Write again the rows that are hidden in the base although they are not affected."""
+        hidden = self._base.version.all_facts().where(self._touched.condition())
+        self.version.run_stage(KEPT, lambda: self.add(KEPT, self._unaffected(hidden)))
 
     def due(self, rows: DataFrame) -> DataFrame:
         filed = rows if "country" in rows.columns else rows.withColumn("country", country_folder())
-        candidates = filed.where(of_variables(self._variables))
-        return self._match(candidates, ["country", "var_detail_id"], "left_semi").select(rows.columns)
+        return self._match(filed, ["country", "var_detail_id"], "left_semi").select(rows.columns)
 
     def in_due_countries(self, filed: DataFrame) -> DataFrame:
-        return self._match(filed, ["country"], "left_semi")
+        return filed.where(Selection(countries=self._touched.countries).condition())
 
     def facts(self, *parts: str) -> DataFrame:
-        return super().facts(*parts).unionByName(self._unaffected(self._base.facts(*parts)))
-
-    def routes(self) -> DataFrame:
-        filed = self._base.routes().withColumn("country", country_folder("parent_code"))
-        return super().routes().unionByName(self._unaffected(filed).drop("country"))
+        inherited = self.in_due_countries(self._base.version.all_facts(*parts)).drop("stage")
+        return super().facts(*parts).unionByName(self._unaffected(inherited))
 
     def _unaffected(self, filed: DataFrame) -> DataFrame:
         return self._match(filed, ["country", "var_detail_id"], "left_anti")

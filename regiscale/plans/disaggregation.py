@@ -13,61 +13,93 @@ from pyspark.sql import DataFrame, SparkSession
 from regiscale import model
 from regiscale.catalog import Variable, of_proxies, of_variables
 from regiscale.concurrency import run_together
+from regiscale.functions.codes import distinct_codes
 from regiscale.operators.allocation import allocate_by_values, allocate_stepwise
 from regiscale.operators.apportionment import apportion
 from regiscale.operators.dependencies import proxies_in_use
 from regiscale.operators.job_log import JobLog
-from regiscale.operators.slices import Slice, disaggregation_jobs, drop_slices, drop_variables, finer_slices
+from regiscale.operators.slices import LAST_WAVE, Slice, disaggregation_jobs, drop_slices, drop_variables, finer_slices
 from regiscale.operators.staging import as_facts, native_levels, native_values
 from regiscale.plans.inputs import RESIDENTS, InputDir, Inputs
-from regiscale.plans.stages import ALLOCATED, Run
-from regiscale.plans.waves import Waves
+from regiscale.plans.stages import ALLOCATED, CLIMATE_LOAD, COLLECTED_LOAD, LOADED, PATHWAY_LOAD, Run, load
+from regiscale.plans.updates import Update, rows_around_slices, rows_of_variables, write_update
+from regiscale.plans.waves import Waves, wave_part
 from regiscale.sources.schemas import FACT_COLUMNS, JOB_LOG, OBSERVATION_COLUMNS, STAGED_COLLECTED, STAGED_PATHWAYS
 from regiscale.sources.scratch import materialize
-from regiscale.sources.versions import FIRST_VERSION, KEPT, OutputDir, Version
+from regiscale.sources.versions import FIRST_VERSION, OutputDir, Selection, Version
 
 
 def disaggregate_to_level(
-    spark: SparkSession, input_dir: InputDir, level: str, output_dir: OutputDir = None, version: str = FIRST_VERSION
+    spark: SparkSession,
+    input_dir: InputDir,
+    level: str,
+    output_dir: OutputDir = None,
+    version: str = FIRST_VERSION,
+    variables: Sequence[str] | None = None,
+    countries: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Bring all coarser variables down to ``level``, and return the new rows.
+    """Bring coarser ``variables`` down to ``level`` in ``countries``, by default all of both, and return the new rows.
 
     Variables go in waves from fine to coarse, so that the results of one wave can weight the next. The new version
     holds the stored fact table with these variables' rows at ``level`` replaced, the sources that reached nobody,
-    and the level's bad-proxy report.
+    the level's bad-proxy report, and a list of the variables that were cleared although nothing is staged for them.
     """
-    inputs, levels = Inputs(spark, input_dir), [model.target_level(level)]
-    with inputs.write(output_dir, version, "disaggregate", level=level) as target:
-        _replace_slices(inputs, target, finer_slices(inputs.catalog, inputs.catalog.variables, levels), levels)
-    return target.stored_facts(ALLOCATED).select(*FACT_COLUMNS, "is_bad_proxy")
+    inputs, levels, countries = Inputs(spark, input_dir), [model.target_level(level)], distinct_codes(countries)
+    names = distinct_codes(variables)
+    chosen = inputs.catalog.variables if names is None else inputs.catalog.required(*names)
+    slices, scope = finer_slices(inputs.catalog, chosen, levels), {"variables": names, "countries": countries}
+    touched = rows_around_slices(slices, countries)
+    with write_update(inputs, output_dir, version, "disaggregate", touched, level=level, **scope) as update:
+        _replace_slices(update, slices, levels, countries)
+    return update.facts(ALLOCATED).select(*FACT_COLUMNS, "is_bad_proxy")
 
 
 def disaggregate_to_nuts1(
-    spark: SparkSession, input_dir: InputDir, output_dir: OutputDir = None, version: str = FIRST_VERSION
+    spark: SparkSession,
+    input_dir: InputDir,
+    output_dir: OutputDir = None,
+    version: str = FIRST_VERSION,
+    variables: Sequence[str] | None = None,
+    countries: Sequence[str] | None = None,
 ) -> DataFrame:
     """Bring national collected and pathway values down to NUTS1, and return the new rows."""
-    return disaggregate_to_level(spark, input_dir, model.NUTS1, output_dir, version)
+    return disaggregate_to_level(spark, input_dir, model.NUTS1, output_dir, version, variables, countries)
 
 
 def disaggregate_to_nuts2(
-    spark: SparkSession, input_dir: InputDir, output_dir: OutputDir = None, version: str = FIRST_VERSION
+    spark: SparkSession,
+    input_dir: InputDir,
+    output_dir: OutputDir = None,
+    version: str = FIRST_VERSION,
+    variables: Sequence[str] | None = None,
+    countries: Sequence[str] | None = None,
 ) -> DataFrame:
     """Bring national collected and pathway values down to NUTS2, and return the new rows."""
-    return disaggregate_to_level(spark, input_dir, model.NUTS2, output_dir, version)
+    return disaggregate_to_level(spark, input_dir, model.NUTS2, output_dir, version, variables, countries)
 
 
 def disaggregate_to_nuts3(
-    spark: SparkSession, input_dir: InputDir, output_dir: OutputDir = None, version: str = FIRST_VERSION
+    spark: SparkSession,
+    input_dir: InputDir,
+    output_dir: OutputDir = None,
+    version: str = FIRST_VERSION,
+    variables: Sequence[str] | None = None,
+    countries: Sequence[str] | None = None,
 ) -> DataFrame:
     """Bring NUTS2 and then national values down to NUTS3, and return the new rows."""
-    return disaggregate_to_level(spark, input_dir, model.NUTS3, output_dir, version)
+    return disaggregate_to_level(spark, input_dir, model.NUTS3, output_dir, version, variables, countries)
 
 
 def disaggregate_to_lau(
-    spark: SparkSession, input_dir: InputDir, output_dir: OutputDir = None, version: str = FIRST_VERSION
+    spark: SparkSession,
+    input_dir: InputDir,
+    output_dir: OutputDir = None,
+    version: str = FIRST_VERSION,
+    variables: Sequence[str] | None = None,
+    countries: Sequence[str] | None = None,
 ) -> DataFrame:
     """Bring climate, NUTS3, NUTS2 and then national values down to municipalities, and return the new rows."""
-    return disaggregate_to_level(spark, input_dir, model.LAU, output_dir, version)
+    return disaggregate_to_level(spark, input_dir, model.LAU, output_dir, version, variables, countries)
 
 
 def resume_stopped_run(
@@ -81,10 +113,48 @@ def resume_stopped_run(
     inputs = Inputs(spark, input_dir)
     job_log = JobLog(inputs.read(JOB_LOG), inputs.catalog)
     pending = [job for job in disaggregation_jobs(inputs.catalog) if job not in job_log.finished]
-    with inputs.write(output_dir, version, "resume") as target:
-        _replace_slices(inputs, target, pending, model.TARGET_LEVELS)
-        target.table(JOB_LOG).write_table(job_log.extended_by(pending))
-    return target.facts()
+    with write_update(inputs, output_dir, version, "resume", rows_around_slices(pending)) as update:
+        _replace_slices(update, pending, model.TARGET_LEVELS)
+        update.version.table(JOB_LOG).write_table(job_log.extended_by(pending))
+    return update.version.facts()
+
+
+def refresh_variables(
+    spark: SparkSession,
+    input_dir: InputDir,
+    variables: Sequence[str],
+    output_dir: OutputDir = None,
+    version: str = FIRST_VERSION,
+    countries: Sequence[str] | None = None,
+) -> DataFrame:
+    """Reload collected and climate variables, roll them up and bring them down again, and return the whole fact table.
+
+    All their stored rows are replaced, or only those in ``countries``. The waves keep their order, so a refreshed
+    variable weights later ones with its new rows. Other variables serve as they are stored and do not change, even if
+    they depend on a refreshed one. Sources that reach nobody are quarantined, and equal splits are reported.
+    """
+    inputs, names, countries = Inputs(spark, input_dir), distinct_codes(variables), distinct_codes(countries)
+    chosen, local = inputs.catalog.required(*names), inputs.within(countries)
+    if others := [variable.name for variable in chosen if variable.family not in (model.COLLECTED, *model.CLIMATE)]:
+        raise ValueError(f"only collected and climate variables can be refreshed here, not {', '.join(others)}")
+
+    def remaining(stored: DataFrame) -> DataFrame:
+        if countries is None:
+            return drop_variables(stored, chosen)
+        elsewhere = local.hierarchy.locate(stored.where(of_variables(chosen)), how="left_anti")
+        return drop_variables(stored, chosen).unionByName(elsewhere)
+
+    def recompute(run: Run) -> None:
+        waves = Waves(run, finer_slices(inputs.catalog, chosen), model.TARGET_LEVELS)
+        run_together(spark, [lambda: load(run, [COLLECTED_LOAD, CLIMATE_LOAD]), waves.prepare])
+        stored = drop_variables(inputs.stored(Selection(countries=countries)).drop("stage"), chosen)
+        waves.allocate(stored.unionByName(run.facts(LOADED).select(stored.columns)))
+        waves.report()
+
+    touched, scope = rows_of_variables(chosen, countries), {"variables": names, "countries": countries}
+    with write_update(inputs, output_dir, version, "refresh variables", touched, **scope) as update:
+        run_together(spark, [lambda: recompute(Run(local, update.version, chosen)), lambda: update.keep(remaining)])
+    return update.version.facts()
 
 
 def refresh_pathway_variable(
@@ -103,16 +173,17 @@ def refresh_pathway_variable(
     if variables[0].named_family != model.PATHWAY:
         raise ValueError(f"{var_name!r} is not a pathway variable")
     reloaded = as_facts(inputs.read(STAGED_PATHWAYS).where(of_variables(variables)))
-    unsplit = drop_variables(inputs.facts, variables).unionByName(reloaded)
-    with inputs.write(output_dir, version, "refresh", var_name=var_name) as target:
+    touched = rows_of_variables(variables)
+    with write_update(inputs, output_dir, version, "refresh", touched, var_name=var_name) as update:
         run_together(
             spark,
             [
-                lambda: target.append_facts(KEPT, unsplit),
-                lambda: target.append_facts("refreshed", _allocate(inputs, target, variables)),
+                lambda: update.add(wave_part(LAST_WAVE), _allocate(inputs, update.version, variables)),
+                lambda: update.add(PATHWAY_LOAD.part, reloaded),
+                lambda: update.keep(lambda stored: drop_variables(stored, variables)),
             ],
         )
-    return target.facts()
+    return update.version.facts()
 
 
 def disaggregate_collected(
@@ -172,19 +243,22 @@ def stepwise_disaggregation(spark: SparkSession, input_dir: InputDir) -> DataFra
     return allocate_stepwise(split, weights, inputs.hierarchy, catalog).select(*OBSERVATION_COLUMNS)
 
 
-def _replace_slices(inputs: Inputs, target: Version, slices: Sequence[Slice], levels: Sequence[str]) -> None:
-    """Fill ``target`` with the stored facts outside ``slices``, and with fresh rows for them."""
-    waves = Waves(Run(inputs, target), slices, levels)
+def _replace_slices(
+    update: Update, slices: Sequence[Slice], levels: Sequence[str], countries: Sequence[str] | None = None
+) -> None:
+    """Keep the stored facts outside ``slices`` or outside ``countries``, and add fresh rows for the rest."""
+    inputs = update.inputs.within(countries)
+    waves = Waves(Run(inputs, update.version), slices, levels)
 
     def disaggregate() -> None:
         waves.prepare()
-        waves.allocate(inputs.facts)
+        waves.allocate(inputs.stored(Selection(countries=countries)))
         waves.report()
 
     def keep_the_rest() -> None:
-        target.append_facts(KEPT, drop_slices(inputs.facts, inputs.hierarchy, slices))
+        update.keep(lambda stored: drop_slices(stored, inputs.hierarchy, slices))
 
-    run_together(inputs.spark, [disaggregate, lambda: target.run_stage(KEPT, keep_the_rest)])
+    run_together(inputs.spark, [disaggregate, keep_the_rest])
 
 
 def _allocate_families(inputs: Inputs, families: Sequence[str], output_dir: OutputDir, version: str) -> DataFrame:

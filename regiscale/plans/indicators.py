@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -15,12 +16,19 @@ from regiscale.operators.slices import drop_variables
 from regiscale.operators.stored_sql import statement_rows
 from regiscale.plans.inputs import InputDir, Inputs
 from regiscale.plans.stages import DERIVED, Run, derive
+from regiscale.plans.updates import rows_of_variables, write_update
 from regiscale.session import child_session
 from regiscale.sources.schemas import FACTS, VARIABLES
-from regiscale.sources.versions import FIRST_VERSION, KEPT, OutputDir, Version
+from regiscale.sources.versions import FIRST_VERSION, OutputDir
 
-# SQLSTATE classes that blame the statement or its data rather than the cluster.
-_STATEMENT_FAULTS = ("0A", "21", "22", "42", "P0")
+# The SQLSTATE classes that always blame a statement or its data, whatever else the message quotes.
+_STATEMENT_FAULT = re.compile("SQLSTATE: (0A|21|22|42(?!K03)|P0)")
+# How lost executors, failed fetches, storage errors, exhausted memory and cancellation show in an error or its causes.
+_CLUSTER_FAULT = re.compile(
+    r"ExecutorLostFailure|FetchFailed|FAILED_READ_FILE|PATH_NOT_FOUND|OutOfMemoryError|InterruptedException"
+    r"|(java\.(io|net|nio)|org\.apache\.hadoop)\.[\w.]*Exception\b|SPARK_JOB_CANCELLED|cancelled|SparkContext"
+    r"( was| has been) shut ?down|stopped SparkContext"
+)
 
 
 def derive_indicators(
@@ -34,15 +42,15 @@ def derive_indicators(
     """
     inputs = Inputs(spark, input_dir)
     derived = inputs.catalog.of_family(model.DERIVED)
-    with inputs.write(output_dir, version, "derive") as target:
+    with write_update(inputs, output_dir, version, "derive", rows_of_variables(derived)) as update:
         run_together(
             spark,
             [
-                lambda: derive(Run(inputs, target), inputs.facts, derived),
-                lambda: target.append_facts(KEPT, drop_variables(inputs.facts, derived)),
+                lambda: derive(update, inputs.facts, derived),
+                lambda: update.keep(lambda stored: drop_variables(stored, derived)),
             ],
         )
-    return target.facts(DERIVED)
+    return update.version.facts(DERIVED)
 
 
 def derive_with_stored_sql(
@@ -59,27 +67,24 @@ def derive_with_stored_sql(
     inputs.facts.createTempView(FACTS)
     # Reading the catalog has just checked its size.
     inputs.read(VARIABLES).hint("broadcast").createTempView(VARIABLES)
-    with inputs.write(output_dir, version, "derive with stored SQL") as target:
-        keep_the_rest = partial(target.append_facts, KEPT, drop_variables(inputs.facts, derived))
-        _, *errors = run_together(session, [keep_the_rest, *(partial(_run, session, target, v) for v in derived)])
+    with write_update(inputs, output_dir, version, "derive with stored SQL", rows_of_variables(derived)) as update:
+        keep_the_rest = partial(update.keep, lambda stored: drop_variables(stored, derived))
+        _, *errors = run_together(session, [keep_the_rest, *(partial(_run, update, v) for v in derived)])
         outcomes = zip(derived, errors, strict=True)
-        target.warn("failed_statements", [{"var_name": v.name, "error": error} for v, error in outcomes if error])
-    return target.in_session(spark).facts(DERIVED)
+        update.version.warn("failed_statements", [{"var_name": v.name, "error": why} for v, why in outcomes if why])
+    return update.version.in_session(spark).facts(DERIVED)
 
 
-def _run(session: SparkSession, target: Version, variable: Variable) -> str | None:
-    """Store the rows of one statement, or return what is wrong with it. Trouble with the cluster is raised."""
+def _run(run: Run, variable: Variable) -> str | None:
+    """Store the rows of one statement, or return what is wrong with it. Only trouble with the cluster is raised."""
     if variable.statement is None:
         return "no statement is stored"
     try:
-        target.append_facts(f"{DERIVED}_variable_{variable.id}", statement_rows(session, variable))
-    except PySparkException as error:
-        if not (error.getSqlState() or _STATEMENT_FAULTS[0]).startswith(_STATEMENT_FAULTS):
+        run.add(f"{DERIVED}_variable_{variable.id}", statement_rows(run.inputs.spark, variable))
+    except (PySparkException, Py4JJavaError) as error:
+        lines = [line.strip(": \t") for line in str(error).strip().splitlines()] or [type(error).__name__]
+        account = "\n".join(line for line in lines if not line.startswith("at "))
+        if _CLUSTER_FAULT.search(account) and not _STATEMENT_FAULT.search(account):
             raise
-        return str(error).strip().splitlines()[0]
-    except Py4JJavaError as error:
-        message = error.java_exception.getMessage() or ""
-        if not any(f"SQLSTATE: {state}" in message for state in _STATEMENT_FAULTS):
-            raise
-        return message.splitlines()[0]
+        return lines[1] if isinstance(error, Py4JJavaError) else lines[0]
     return None

@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 import copy
-from collections.abc import Iterable, Sequence
-from contextlib import AbstractContextManager
+import threading
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regiscale import model
 from regiscale.catalog import Catalog, Proxy, Variable, of_variables
 from regiscale.concurrency import computed_once, run_together
+from regiscale.functions.codes import code_at
+from regiscale.functions.numeric import finite_or_null
 from regiscale.operators.allocation import Allocation, Sources, with_targets
 from regiscale.operators.hierarchy import Hierarchy
 from regiscale.operators.staging import STAGED_TABLE_OF, as_facts, is_on_grid, native_rows, native_values, union_all
-from regiscale.operators.weights import operand_rows, operand_variables, weight_maps
+from regiscale.operators.weights import operand_rows, operand_variables, weight_lists
 from regiscale.sources import schemas
 from regiscale.sources.database import Database, DatabaseTables
 from regiscale.sources.scratch import materialize
 from regiscale.sources.tables import Folders, ParquetTables
-from regiscale.sources.versions import OutputDir, Version, output_folder, write_version
+from regiscale.sources.versions import OutputDir, Selection, Version, output_folder, write_version
 
 InputDir = Folders | Database
 
@@ -34,20 +39,46 @@ class Inputs:
         self.spark = spark
         self.tables = (DatabaseTables if isinstance(input_dir, Database) else ParquetTables)(spark, input_dir)
         self.catalog = Catalog(self.read)
+        self.countries: Sequence[str] | None = None
         self._frames: dict[str, DataFrame] = {}
+        self._replaced: dict[str, DataFrame] = {}
+        self._targets: list[Version] = []
+        self._lock = threading.RLock()
 
     def read(self, table: str) -> DataFrame:
         """A table as it was when this job first asked for it, even if more files arrive while the job runs."""
-        if table not in self._frames:
-            self._frames.setdefault(table, self.tables.read(table))
-        return self._frames[table]
+        with self._lock:
+            if table not in self._frames:
+                for target in self._targets:
+                    target.record_input(table, partial(self.tables.fingerprint, table))
+                self._frames[table] = self.tables.read(table)
+        return self._replaced.get(table, self._frames[table])
 
     def replacing(self, table: str, rows: DataFrame) -> Inputs:
-        """These inputs with other rows for one staged table."""
+        """These inputs with other rows for one table."""
         changed = copy.copy(self)
-        changed._frames = {**self._frames, table: rows}
+        changed._replaced = {**self._replaced, table: rows}
+        if table in (schemas.VARIABLES, schemas.PROXIES, schemas.RESOLUTIONS):
+            changed.catalog = Catalog(changed.read)
+        if table == schemas.REGIONS:
+            changed.hierarchy = Hierarchy(rows)
         return changed
 
+    def within(self, countries: Sequence[str] | None) -> Inputs:
+        """These inputs as if only the regions of ``countries`` were listed; none means all."""
+        if countries is None:
+            return self
+        regions = self.read(schemas.REGIONS).where(code_at(model.NUTS0).isin(list(countries)))
+        narrowed = self.replacing(schemas.REGIONS, regions)
+        narrowed.countries = countries
+        return narrowed
+
+    def storing_only(self, condition: Column) -> Inputs:
+        """These inputs with just those ``stored`` facts of the base version that meet ``condition``."""
+        narrowed = copy.copy(self)
+        narrowed._base_facts = self._base_facts.where(condition)
+        return narrowed
+
     @computed_once
     def hierarchy(self) -> Hierarchy:
         return Hierarchy(self.read(schemas.REGIONS))
@@ -57,6 +88,22 @@ class Inputs:
         """The fact table as earlier runs left it."""
         return self.read(schemas.FACTS)
 
+    @computed_once
+    def base(self) -> Version | None:
+        """The version that holds the fact table, if it is in one."""
+        return self.tables.fact_version() if isinstance(self.tables, ParquetTables) else None
+
+    def stored(self, selection: Selection) -> DataFrame:
+        """At least the facts in ``selection``. Those of a version come with their area, by which they are pruned."""
+        facts = self.facts
+        if self.base is None:
+            return facts
+        return self._base_facts.where(selection.condition()).withColumn("value", finite_or_null(F.col("value")))
+
+    def facts_at(self, levels: Sequence[str], countries: Sequence[str] | None = None) -> DataFrame:
+        """At least the facts of these levels and countries. The files of others are skipped, if they lie apart."""
+        return self.stored(Selection(None, levels, countries or self.countries)).select(*schemas.FACT_COLUMNS)
+
     def staged(self, variables: Sequence[Variable]) -> DataFrame:
         """The staged rows of ``variables`` in the fact columns, each family from its own table."""
         by_table: dict[str, list[Variable]] = {}
@@ -84,16 +131,20 @@ class Inputs:
     def sources(self, variables: Iterable[Variable], grid: model.Grid = model.FULL_GRID) -> DataFrame:
         """The rows that finer levels are made from: native, on the grid, and not municipal already."""
         coarse = [variable for variable in variables if model.finer_than(self.catalog.native_level(variable))]
-        return self.native(coarse).where(is_on_grid(coarse, grid))
+
+        def published(group: Sequence[Variable]) -> DataFrame:
+            return self.staged(group).where(is_on_grid(group, grid))
+
+        return native_rows(published, self.hierarchy, self.catalog, coarse)
 
     def stored_operands(self, variables: Sequence[Variable], levels: Sequence[str]) -> DataFrame:
         """The located rows of the stored fact table through which ``variables`` serve as proxies at ``levels``."""
-        return self.hierarchy.locate(operand_rows(self.facts, variables), levels)
+        return self.hierarchy.locate(operand_rows(self.facts_at(levels), variables), levels)
 
     def stored_weights(self, proxies: Sequence[Proxy], levels: Sequence[str] = model.TARGET_LEVELS) -> DataFrame:
         """The regions of ``levels`` with their ``weights`` under ``proxies``, from operands in the stored facts."""
         operands = self.stored_operands(operand_variables(self.catalog, proxies), levels)
-        return weight_maps(operands, self.hierarchy, self.catalog, proxies)
+        return weight_lists(operands, self.hierarchy, self.catalog, proxies)
 
     def allocation(self, variables: Sequence[Variable], levels: Sequence[str] = model.TARGET_LEVELS) -> Allocation:
         """The allocation of the sources of ``variables`` to ``levels``, against the proxies already stored."""
@@ -106,6 +157,7 @@ class Inputs:
         weights = materialize(self.stored_weights(sources.equations, levels)) if sources.equations else None
         return Allocation(sources, self.hierarchy, weights)
 
+    @contextmanager
     def write(
         self,
         output_dir: OutputDir,
@@ -114,12 +166,32 @@ class Inputs:
         by_area: bool = False,
         streamed: bool = False,
         **settings: Any,
-    ) -> AbstractContextManager[Version]:
+    ) -> Iterator[Version]:
         """Start the version that ``job`` makes from these inputs, or continue it after a stop.
 
-        Unless they are ``streamed``, input files must not have changed since, or old and new stages would be mixed.
+        The version records the state of every table that is read for it. Unless they are ``streamed``, these must not
+        have changed since, or old and new stages would be mixed. Tables that the job does not read are free to change.
         """
-        settings = {"job": job, "input": str(self.tables), **settings}
-        if isinstance(self.tables, ParquetTables) and not streamed:
-            settings["input_sizes"] = self.tables.sizes()
-        return write_version(output_folder(self.spark, output_dir) / version, settings, by_area)
+        folder = output_folder(self.spark, output_dir) / version
+        self.require_unchanged(Version(folder))
+        source = {"streamed": str(self.tables)} if streamed else {}
+        with write_version(folder, {"job": job, **source, **settings}, by_area) as target:
+            if not streamed:
+                with self._lock:
+                    for table in self._frames:
+                        target.record_input(table, partial(self.tables.fingerprint, table))
+                    self._targets.append(target)
+            try:
+                yield target
+            finally:
+                self._targets[:] = (other for other in self._targets if other is not target)
+
+    def require_unchanged(self, version: Version, ignoring: Sequence[str] = ()) -> None:
+        """Raise an error unless the tables that were read for ``version`` are still as they were then."""
+        recorded = {table: state for table, state in version.recorded_inputs().items() if table not in ignoring}
+        if changed := [table for table, state in recorded.items() if self.tables.fingerprint(table) != state]:
+            raise ValueError(f"{version.folder} was made from other {', '.join(changed)}; choose a new version")
+
+    @computed_once
+    def _base_facts(self) -> DataFrame:
+        return self.base.all_facts()

@@ -13,8 +13,10 @@ from regiscale.operators.compaction import compact
 from regiscale.operators.job_log import JobLog
 from regiscale.operators.slices import Slice, drop_slices, drop_variables
 from regiscale.plans.inputs import InputDir, Inputs
-from regiscale.sources.schemas import FACTS, JOB_LOG
-from regiscale.sources.versions import FIRST_VERSION, KEPT, OutputDir
+from regiscale.plans.stages import Run
+from regiscale.plans.updates import rows_around_slices, rows_of_variables, write_update
+from regiscale.sources.schemas import AREA, FACTS, JOB_LOG
+from regiscale.sources.versions import FIRST_VERSION, KEPT, OutputDir, Selection
 
 log = logging.getLogger(__name__)
 
@@ -29,12 +31,15 @@ def delete_slice(
     output_dir: OutputDir = None,
     version: str = FIRST_VERSION,
 ) -> DataFrame:
-    """Remove the rows of one variable, or only those of one level, year or pathway, and return the remaining rows."""
+    """Remove the rows of one variable, or only those of one level, year or pathway, and return the remaining rows.
+
+    A row without a listed region, a year or a pathway stays if one is named. An unlisted name removes nothing.
+    """
     inputs = Inputs(spark, input_dir)
-    slices = [Slice(variable, level, year, pathway) for variable in inputs.catalog.required(var_name)]
-    with inputs.write(output_dir, version, "delete slice", slice=[var_name, level, year, pathway]) as target:
-        target.append_facts(KEPT, drop_slices(inputs.facts, inputs.hierarchy, slices))
-    return target.facts()
+    slices = [Slice(variable, level, year, pathway) for variable in inputs.catalog.named(var_name)]
+    if not slices:
+        log.warning("the catalog lists no variable called %r, so nothing is removed", var_name)
+    return _clear(inputs, slices, output_dir, version, "delete slice", slice=[var_name, level, year, pathway])
 
 
 def clear_failed_slices(
@@ -46,9 +51,7 @@ def clear_failed_slices(
     """
     inputs = Inputs(spark, input_dir)
     failed = JobLog(inputs.read(JOB_LOG), inputs.catalog).failed
-    with inputs.write(output_dir, version, "clear failed slices") as target:
-        target.append_facts(KEPT, drop_slices(inputs.facts, inputs.hierarchy, failed))
-    return target.facts()
+    return _clear(inputs, failed, output_dir, version, "clear failed slices")
 
 
 def purge_collected_variables(
@@ -89,10 +92,32 @@ def compact_fact_table(
         return target.table(FACTS).store(compact(inputs.facts))
 
 
+def consolidate_version(
+    spark: SparkSession, input_dir: InputDir, output_dir: OutputDir = None, version: str = FIRST_VERSION
+) -> DataFrame:
+    """Write the fact table, unchanged, as a version that is filed by area and needs no other, and return it.
+
+    Run it on a plain table so that later jobs read and write only the countries and levels that they touch, and after
+    many updates so that the versions which these inherit from can be retired.
+    """
+    inputs = Inputs(spark, input_dir)
+    with inputs.write(output_dir, version, "consolidate", by_area=True) as target:
+        Run(inputs, target).add(KEPT, inputs.stored(Selection()).drop(*AREA))
+    return target.facts()
+
+
+def _clear(
+    inputs: Inputs, slices: Sequence[Slice], output_dir: OutputDir, version: str, job: str, **settings
+) -> DataFrame:
+    with write_update(inputs, output_dir, version, job, rows_around_slices(slices), **settings) as update:
+        update.keep(lambda stored: drop_slices(stored, inputs.hierarchy, slices))
+    return update.version.facts()
+
+
 def _purge(inputs: Inputs, variables: Sequence[Variable], output_dir: OutputDir, version: str) -> DataFrame:
     names = [variable.name for variable in variables]
-    with inputs.write(output_dir, version, "purge", variables=names) as target:
-        target.append_facts(KEPT, drop_variables(inputs.facts, variables))
-        target.report("removed_variables", names)
+    with write_update(inputs, output_dir, version, "purge", rows_of_variables(variables), variables=names) as update:
+        update.keep(lambda stored: drop_variables(stored, variables))
+        update.version.report("removed_variables", names)
     log.info("removed %d variables: %s", len(names), ", ".join(names))
-    return target.facts()
+    return update.version.facts()

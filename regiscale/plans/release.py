@@ -10,13 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from regiscale import model
 from regiscale.catalog import Catalog, Variable
 from regiscale.concurrency import run_together
+from regiscale.functions.codes import distinct_codes
 from regiscale.operators.slices import finer_slices
 from regiscale.plans.inputs import InputDir, Inputs
 from regiscale.plans.stages import ALLOCATED, LOADED, Run, derive, load
+from regiscale.plans.updates import write_update
 from regiscale.plans.waves import Waves
 from regiscale.sources.schemas import MINI_VARIABLES
 from regiscale.sources.small import collect_small
-from regiscale.sources.versions import FIRST_VERSION, OutputDir, Version
+from regiscale.sources.versions import FIRST_VERSION, OutputDir, Selection, Version
+
+# The jobs whose versions hold a release, with every row in the stage that a full build would give it.
+RELEASE_JOB, REBUILD_JOB = "release", "rebuild"
 
 # The allow-lists that admit a variable of each family to a reduced release.
 _ALLOW_LISTS = {
@@ -56,7 +61,7 @@ def run_release(run: Run, scope: Scope) -> None:
 
 def build_release(inputs: Inputs, output_dir: OutputDir, version: str, mini: bool = False) -> Version:
     """Write the release of ``inputs``, or what a stopped run has left of it to do."""
-    with inputs.write(output_dir, version, "release", by_area=True, mini=mini) as target:
+    with inputs.write(output_dir, version, RELEASE_JOB, by_area=True, mini=mini) as target:
         scope = Scope(inputs.catalog.variables)
         if mini:
             scope = Scope.from_allow_lists(inputs.catalog, inputs.read(MINI_VARIABLES))
@@ -91,3 +96,29 @@ def build_mini_release(
     and time series only for two years each.
     """
     return build_all_levels(spark, input_dir, output_dir, version, mini=True)
+
+
+def rebuild_countries(
+    spark: SparkSession,
+    input_dir: InputDir,
+    countries: Sequence[str] | None = None,
+    output_dir: OutputDir = None,
+    version: str = FIRST_VERSION,
+) -> DataFrame:
+    """Run the whole release for some countries, by default for all, and return the whole fact table.
+
+    All stored rows of their listed regions are replaced by those that ``build_all_levels`` gives them. No country
+    depends on another, so the others are not computed, and their rows stay, as do those of unlisted regions.
+    """
+    inputs, countries = Inputs(spark, input_dir), distinct_codes(countries)
+    touched = Selection(countries=countries)
+    chosen = inputs.within(inputs.hierarchy.countries() if countries is None else countries)
+    with write_update(inputs, output_dir, version, "rebuild countries", touched, True, countries=countries) as update:
+        run_together(
+            spark,
+            [
+                lambda: run_release(Run(chosen, update.version), Scope(inputs.catalog.variables)),
+                lambda: update.keep(lambda stored: chosen.hierarchy.locate(stored, how="left_anti")),
+            ],
+        )
+    return update.version.facts()

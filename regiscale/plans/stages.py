@@ -6,14 +6,14 @@ costs at most the stages that were under way. Loading and deriving are here, dis
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from regiscale import model
-from regiscale.catalog import Variable
+from regiscale.catalog import Variable, of_variables
 from regiscale.concurrency import run_together
 from regiscale.operators.allocation import ROUTES_SCHEMA
 from regiscale.operators.derivation import evaluate_formulas, order_formulas
@@ -23,6 +23,7 @@ from regiscale.operators.slices import drop_variables
 from regiscale.operators.staging import as_facts, is_native
 from regiscale.plans.inputs import Inputs
 from regiscale.sources import schemas
+from regiscale.sources.scratch import materialize, scratch_scope
 from regiscale.sources.versions import Version
 
 # How the names of the parts of each kind of stage begin.
@@ -50,25 +51,36 @@ LOADS = (CLIMATE_LOAD, COLLECTED_LOAD, PATHWAY_LOAD)
 class Run:
     """What the stages of one run share: their inputs, what they have to compute, and what is computed already.
 
-    A plain run computes everything. One that updates an earlier version narrows what is *due*.
+    A plain run computes everything. One for some ``variables``, for inputs ``within`` some countries, or that updates
+    an earlier version narrows what is *due*.
     """
 
-    def __init__(self, inputs: Inputs, version: Version):
+    def __init__(self, inputs: Inputs, version: Version, variables: Iterable[Variable] | None = None):
         self.inputs = inputs
         self.version = version
+        self._variables = None if variables is None else set(variables)
 
     def is_due(self, variable: Variable) -> bool:
         """Whether this run computes ``variable`` anywhere."""
-        return True
+        return self._variables is None or variable in self._variables
+
+    def of_due_variables(self, rows: DataFrame) -> DataFrame:
+        return rows if self._variables is None else rows.where(of_variables(self._variables))
 
     def due(self, rows: DataFrame) -> DataFrame:
-        """The located or filed ``rows`` of the countries and variables that this run computes."""
+        """Of located or filed ``rows`` of due variables, those in the countries in which these are due."""
         return rows
 
     def in_due_countries(self, filed: DataFrame) -> DataFrame:
         """The rows of the countries in which this run computes anything."""
         return filed
 
+    def add(self, part: str, rows: DataFrame) -> None:
+        """Append a part to the version's fact table. Rows that lack their area are filed first, if the version is."""
+        if self.version.is_by_area and not set(schemas.AREA) <= set(rows.columns):
+            rows = gather_by_area(self.inputs.hierarchy.locate(rows, how="left"))
+        self.version.append_facts(part, rows)
+
     def facts(self, *parts: str) -> DataFrame:
         """The rows of the stages so far whose parts begin with one of ``parts``."""
         return self.version.stored_facts(*parts)
@@ -96,16 +108,21 @@ def derive(run: Run, facts: DataFrame, variables: Sequence[Variable]) -> None:
             run.version.run_stage(part, partial(_derive, run, part, given, due))
 
 
+@scratch_scope()
 def _load(run: Run, how: Load) -> None:
     catalog, hierarchy = run.inputs.catalog, run.inputs.hierarchy
-    rows = run.due(hierarchy.locate(as_facts(run.inputs.read(how.table)), how="left"))
+    staged = as_facts(run.of_due_variables(run.inputs.read(how.table)))
+    # Rows of unlisted regions are copied too, unless the run is for certain countries.
+    rows = run.due(hierarchy.locate(staged, how="left" if run.inputs.countries is None else "inner"))
     if how.roll_up and (variables := [v for v in catalog.of_family(*how.families) if run.is_due(v)]):
+        # The rows are used twice, and a join that shuffles them should not be.
+        rows = rows if hierarchy.census.fits_broadcast() else materialize(rows)
         rows = rows.unionByName(how.roll_up(rows.where(is_native(catalog, variables)), hierarchy, variables))
     if how is COLLECTED_LOAD:
         collected = catalog.of_family(model.COLLECTED)
         unsupported = [{"var_name": v.name, "method": v.declared_method} for v in collected if not v.method]
         run.version.warn("unsupported_methods", unsupported)
-    run.version.append_facts(how.part, gather_by_area(rows))
+    run.add(how.part, gather_by_area(rows))
 
 
 def _derive(run: Run, part: str, given: DataFrame, formulas: Sequence[Variable]) -> None:
@@ -113,4 +130,4 @@ def _derive(run: Run, part: str, given: DataFrame, formulas: Sequence[Variable])
     operands = {operand for variable in formulas for operand in catalog.named(*variable.formula.operands)}
     if any(operand.family == model.DERIVED for operand in operands.difference(formulas)):
         given = given.unionByName(run.facts(DERIVED).select(given.columns))
-    run.version.append_facts(part, run.due(evaluate_formulas(run.in_due_countries(given), catalog, formulas)))
+    run.add(part, run.due(evaluate_formulas(run.in_due_countries(given), catalog, formulas)))

@@ -17,11 +17,11 @@ from regiscale.catalog import Variable
 from regiscale.concurrency import computed_once, run_together
 from regiscale.operators.allocation import Allocation, Sources, equal_splits, unallocated
 from regiscale.operators.slices import Slice, outside_slices, sources_of_slices, wave_of
-from regiscale.operators.weights import operand_rows, operand_variables, weight_maps
+from regiscale.operators.weights import operand_rows, operand_variables, weight_lists
 from regiscale.plans.stages import ALLOCATED, ROUTES, Run
 from regiscale.sources.schemas import FACT_COLUMNS
-from regiscale.sources.scratch import materialize
-from regiscale.sources.versions import Version
+from regiscale.sources.scratch import materialize, scratch_scope
+from regiscale.sources.versions import Selection, Version
 
 _REPORT_STAGE = "report_on_sources"
 
@@ -57,17 +57,17 @@ class Waves:
         """
         version, together = self._run.version, []
         for wave in sorted({self._wave_of[variable] for variable in self._due}):
-            if version.has_finished(_part(wave)):
+            if version.has_finished(wave_part(wave)):
                 continue
             if not together or any(self._wave_of[operand] in together[-1] for operand in self._fresh_operands(wave)):
                 together.append([])
             together[-1].append(wave)
         for waves in together:
-            stages = (partial(version.run_stage, _part(wave), partial(self._run_wave, wave, stored)) for wave in waves)
+            stages = (partial(version.run_stage, wave_part(n), partial(self._run_wave, n, stored)) for n in waves)
             run_together(self._inputs.spark, stages)
 
     def report(self) -> None:
-        """Quarantine the sources that reached nobody, and list per level those that were split equally."""
+        """Quarantine the sources that reached nobody. List those split equally, and the variables that had none."""
         self._run.version.run_stage(_REPORT_STAGE, self._report)
 
     @computed_once
@@ -86,24 +86,27 @@ class Waves:
 
     def _run_wave(self, wave: int, stored: DataFrame) -> None:
         sources, version = self._sources_of(wave), self._run.version
-        weights = materialize(self._weights(wave, sources, stored)) if sources.equations else None
-        allocation = Allocation(sources, self._inputs.hierarchy, weights)
-        routes = (version.folder / ROUTES / _part(wave)).store(allocation.routes())
-        version.append_facts(_part(wave), allocation.spread(routes))
+        with scratch_scope():
+            weights = materialize(self._weights(wave, sources, stored)) if sources.equations else None
+            allocation = Allocation(sources, self._inputs.hierarchy, weights)
+            routes = (version.folder / ROUTES / wave_part(wave)).store(allocation.routes())
+            self._run.add(wave_part(wave), allocation.spread(routes))
 
     def _weights(self, wave: int, sources: Sources, stored: DataFrame) -> DataFrame:
         catalog, hierarchy = self._inputs.catalog, self._inputs.hierarchy
 
         def located(facts: DataFrame, variables: Sequence[Variable]) -> DataFrame:
+            if "resolution" in facts.columns:
+                facts = facts.where(Selection(levels=sources.target_levels).condition())
             rows = operand_rows(self._run.in_due_countries(facts), variables).select(*FACT_COLUMNS)
             return hierarchy.locate(rows, sources.target_levels)
 
         operands = located(stored, operand_variables(catalog, sources.equations))
         if fresh := self._fresh_operands(wave):
-            results = self._run.facts(*{_part(self._wave_of[variable]) for variable in fresh})
+            results = self._run.facts(*{wave_part(self._wave_of[variable]) for variable in fresh})
             replaced = [piece for piece in self._slices if piece.variable in fresh]
             operands = outside_slices(operands, replaced).unionByName(located(results, fresh))
-        return weight_maps(operands, hierarchy, catalog, sources.equations)
+        return weight_lists(operands, hierarchy, catalog, sources.equations)
 
     def _report(self) -> None:
         inputs, version, routes = self._inputs, self._run.version, self._run.routes()
@@ -116,8 +119,11 @@ class Waves:
             report = equal_splits(routes, inputs.catalog)
             report_equal_splits(version, materialize(report) if len(self._levels) > 1 else report, self._levels)
 
+        supplied = {kind.variable for kind in self._sources.kinds}
+        version.report("variables_without_sources", [v.name for v in self._due if v not in supplied])
         run_together(inputs.spark, [quarantine, list_equal_splits])
 
 
-def _part(wave: int) -> str:
+def wave_part(wave: int) -> str:
+    """The name of a wave's part of the fact table."""
     return f"{ALLOCATED}_{wave}"

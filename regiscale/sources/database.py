@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import logging
+import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from regiscale.sources import schemas
+from regiscale.sources.files import content_digest
 from regiscale.sources.schemas import SCHEMAS
 from regiscale.sources.small import small_frame
 from regiscale.sources.tables import conform
@@ -21,19 +24,25 @@ log = logging.getLogger(__name__)
 
 MIN_ROWS_PER_CONNECTION = 50_000
 MAX_APPEND_ATTEMPTS = 3
-# The tables that grow, each with the id by whose ranges it is read in parallel.
-_RANGE_COLUMN = {
-    schemas.REGIONS: "id",
-    schemas.STAGED_COLLECTED: "region_id",
-    schemas.STAGED_CLIMATE: "region_id",
-    schemas.STAGED_PATHWAYS: "var_detail_id",
-    schemas.FACTS: "region_id",
-    schemas.REVISIONS: "revision_id",
+OBSERVATION_SPLIT = ("region_id", "var_detail_id", "year")
+# The tables that grow, each with the whole-number columns by which it is shared out among the connections.
+_SPLIT_COLUMNS = {
+    schemas.REGIONS: ("id",),
+    schemas.REVISIONS: ("revision_id",),
+    **dict.fromkeys((*schemas.STAGED_TABLES, schemas.FACTS), OBSERVATION_SPLIT),
 }
+_SPLIT_PRIME = 1009
 _BULK_OPTIONS = {"fetchsize": "10000", "batchsize": "10000"}
 _DERBY_DROPPED = "08006"
 
 
+class Statement(NamedTuple):
+    """SQL with a question mark for each of ``texts``."""
+
+    sql: str
+    texts: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class Database:
     """Connection settings: a JDBC ``url``, further JDBC ``options`` such as the user, and renamed ``tables``."""
@@ -45,11 +54,12 @@ class Database:
 
 
 class DatabaseTables:
-    """Reads and appends to the tables of a ``Database`` through up to ``connections`` tasks at a time."""
+    """Reads and changes the tables of a ``Database`` through up to ``connections`` tasks at a time."""
 
     def __init__(self, spark: SparkSession, database: Database):
         self.spark = spark
         self._database = database
+        self._spellings: dict[str, dict[str, str]] = {}
 
     def __str__(self) -> str:
         """The address without its parameters, which may hold a password."""
@@ -57,15 +67,22 @@ class DatabaseTables:
 
     def read(self, table: str) -> DataFrame:
         """A table with its declared schema."""
-        reader = self._reader(table).option("customSchema", SCHEMAS[table].toDDL())
-        rows = reader.load()
-        if column := _RANGE_COLUMN.get(table):
-            stored = self._quoted(next(name for name in rows.columns if name.lower() == column))
-            lowest, highest, size = self._measure(table, f"MIN({stored})", f"MAX({stored})", "COUNT(*)")
-            ranges = min(self._database.connections, 1 + size // MIN_ROWS_PER_CONNECTION)
-            # The bounds only place the cuts: the first and last range are open, so no id is left out.
-            rows = reader.load(partitionColumn=column, lowerBound=lowest, upperBound=highest, numPartitions=ranges)
-        return conform(rows, table)
+        return conform(self._load(table, SCHEMAS[table], _SPLIT_COLUMNS.get(table, ())), table)
+
+    def query(self, select: str, schema: StructType | None = None, split_by: Sequence[str] = ()) -> DataFrame:
+        """The result of a SELECT in the database's own dialect, in parallel if it has whole numbers to ``split_by``."""
+        return self._load(f"({select.strip().removesuffix(';')}) selected", schema, split_by)
+
+    def read_variables(self, variable_ids: Sequence[int]) -> DataFrame:
+        """The facts of some variables, which the database selects."""
+        column = self._columns(schemas.FACTS)["var_detail_id"]
+        chosen = f"{column} IN ({', '.join(str(int(number)) for number in variable_ids)})" if variable_ids else "1 = 0"
+        select = f"SELECT * FROM {self._name(schemas.FACTS)} WHERE {chosen}"
+        return conform(self.query(select, SCHEMAS[schemas.FACTS], OBSERVATION_SPLIT), schemas.FACTS)
+
+    def fingerprint(self, table: str) -> str:
+        """A digest of the table's content. A database offers nothing cheaper that tells whether it has changed."""
+        return content_digest(self.read(table))
 
     def stored_schema(self, table: str) -> StructType:
         return self._reader(table).load().schema
@@ -74,27 +91,74 @@ class DatabaseTables:
         """Create an empty table, by default with its declared schema. An existing table is an error."""
         self._writer(small_frame(self.spark, [], schema or SCHEMAS[table]), table).mode("errorifexists").save()
 
-    def append(self, rows: DataFrame, table: str) -> None:
+    def deletion(
+        self, variable_id: int, level: str | None = None, year: int | None = None, pathway: str | None = None
+    ) -> Statement:
+        """The statement that deletes the facts of a variable, narrowed by each further argument that is given.
+
+        Text is matched with LIKE, because many databases ignore trailing spaces when they test for equality.
+        """
+        facts, matches = self._columns(schemas.FACTS), "LIKE ? ESCAPE '!'"
+        conditions = [f"{facts['var_detail_id']} = {int(variable_id)}"]
+        if level is not None:
+            regions, name = self._columns(schemas.REGIONS), self._name(schemas.REGIONS)
+            conditions.append(
+                f"{facts['region_id']} IN (SELECT {regions['id']} FROM {name} WHERE {regions['resolution']} {matches})"
+            )
+        if year is not None:
+            conditions.append(f"{facts['year']} = {int(year)}")
+        if pathway is not None:
+            conditions.append(f"{facts['pathway']} {matches}")
+        texts = [re.sub("([!%_])", r"!\1", text) for text in (level, pathway) if text is not None]
+        return Statement(f"DELETE FROM {self._name(schemas.FACTS)} WHERE {' AND '.join(conditions)}", texts)
+
+    def execute(self, *statements: Statement) -> None:
+        """Run ``statements`` in one transaction."""
+        with self._connect() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for sql, texts in statements:
+                    prepared = connection.prepareStatement(sql)
+                    for position, text in enumerate(texts, start=1):
+                        prepared.setString(position, text)
+                    prepared.execute()
+                connection.commit()
+            except Exception:
+                connection.rollback()
+                raise
+
+    def append(self, rows: DataFrame, table: str, after: Sequence[Statement] = ()) -> None:
         """Append all of ``rows`` once, or none of them. Columns go by name, and those that ``rows`` lack stay null.
 
         A task that is lost just after its commit runs again and doubles its rows. So the tasks fill a table of their
-        own, which is counted and then moved over in one transaction.
+        own, which is counted and then moved over in one transaction, ``after`` further statements such as deletions.
         """
-        expected = rows.count()
+        expected, stored = rows.count(), self._columns(table)
+        target = f"{self._name(table)} ({', '.join(stored[name.lower()] for name in rows.columns)})"
         for _ in range(MAX_APPEND_ATTEMPTS):
             arrivals = f"{self._name(table)}_{uuid.uuid4().hex[:12]}"
             self.create(arrivals, rows.schema)
             try:
                 self._writer(rows, arrivals).mode("append").save()
-                if self._measure(arrivals, "COUNT(*)") == [expected]:
-                    columns = self._quoted(*rows.columns)
-                    self._execute(f"INSERT INTO {self._name(table)} ({columns}) SELECT {columns} FROM {arrivals}")
+                if self._count(arrivals) == expected:
+                    self.execute(*after, Statement(f"INSERT INTO {target} SELECT * FROM {arrivals}"))
                     return
                 log.warning("the database did not receive exactly %d rows for %s", expected, table)
             finally:
-                self._execute(f"DROP TABLE {arrivals}")
+                self.execute(Statement(f"DROP TABLE {arrivals}"))
         raise OSError(f"could not append to {table} in {MAX_APPEND_ATTEMPTS} attempts; it is unchanged")
 
+    def _load(self, table: str, schema: StructType | None, split_by: Sequence[str]) -> DataFrame:
+        """Connections share the rows by a remainder of several columns, which no hot or far-off id can unbalance."""
+        reader = self._reader(table).option("customSchema", schema.toDDL() if schema else "")
+        shares = min(self._database.connections, 1 + self._count(table) // MIN_ROWS_PER_CONNECTION) if split_by else 1
+        if shares == 1:
+            return reader.load()
+        stored = self._columns(table)
+        mixed = " + ".join(f"MOD(COALESCE({stored[name.lower()]}, 0), {_SPLIT_PRIME})" for name in split_by)
+        predicates = [f"MOD(ABS({mixed}), {shares}) = {share}" for share in range(shares)]
+        return reader.jdbc(self._database.url, self._name(table), predicates=predicates)
+
     def _name(self, table: str) -> str:
         return self._database.tables.get(table, table)
 
@@ -115,21 +179,19 @@ class DatabaseTables:
             properties.setProperty(key, value)
         return closing(self.spark._jvm.java.sql.DriverManager.getConnection(self._database.url, properties))
 
-    def _quoted(self, *columns: str) -> str:
-        with self._connect() as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-        return ", ".join(f"{quote}{column}{quote}" for column in columns)
-
-    def _execute(self, statement: str) -> None:
-        with self._connect() as connection:
-            connection.createStatement().execute(statement)
+    def _columns(self, table: str) -> dict[str, str]:
+        """How each column is written in SQL, by its name in lower case."""
+        if table not in self._spellings:
+            with self._connect() as connection:
+                quote = connection.getMetaData().getIdentifierQuoteString()
+            self._spellings[table] = {name.lower(): quote + name + quote for name in self.stored_schema(table).names}
+        return self._spellings[table]
 
-    def _measure(self, table: str, *aggregates: str) -> list[int]:
-        """Whole-number aggregates that the database works out itself; 0 where they are null."""
+    def _count(self, table: str) -> int:
         with self._connect() as connection:
-            row = connection.createStatement().executeQuery(f"SELECT {', '.join(aggregates)} FROM {self._name(table)}")
+            row = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {self._name(table)}")
             row.next()
-            return [row.getLong(position + 1) for position in range(len(aggregates))]
+            return row.getLong(1)
 
 
 @contextmanager

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import json
 import sys
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 _FILE_SIZE_CLASSES = (0, 2**18, 2**21, sys.maxsize)
 _WRITERS_PER_PARTITION = 8
+# More files than this are listed by a Spark job, and not one by one.
+MAX_FILES_LISTED_DIRECTLY = 200
 
 
 def gather_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -38,6 +41,12 @@ def scan_by_file_size(table: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, scans)
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A digest of all rows that does not depend on their order."""
+    hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)")
+    return "{} rows, hashes adding up to {}".format(*rows.select(F.count("*"), F.sum(hashes)).first())
+
+
 class Location:
     """A path whose content appears whole or not at all, and is never overwritten.
 
@@ -61,15 +70,35 @@ class Location:
     def is_folder(self) -> bool:
         return self._file_system.isDirectory(self._hadoop_path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files beneath this folder."""
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+    def absolute(self) -> str:
+        """The path with its file system, which names the same place from any working directory."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
+    def fingerprint(self) -> str | None:
+        """A digest of the paths, lengths and modification times of the files here; none if there is nothing."""
+        if not self.exists():
+            return None
+        pending, files = [self._file_system.getFileStatus(self._hadoop_path)], []
+        while pending:
+            if len(pending) + len(files) > MAX_FILES_LISTED_DIRECTLY:
+                listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.path)
+                return content_digest(listing.select("path", "length", F.unix_millis("modificationTime")))
+            if (entry := pending.pop()).isDirectory():
+                children = self._file_system.listStatus(entry.getPath())
+                pending += (child for child in children if _is_visible(child.getPath().getName()))
+            else:
+                files.append((entry.getPath().toString(), entry.getLen(), entry.getModificationTime()))
+        return hashlib.sha256(json.dumps(sorted(files)).encode()).hexdigest()
+
+    def glob(self, pattern: str) -> list[Location]:
+        matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
+        return [Location(self.spark, match.getPath().toString()) for match in matches]
 
     def children(self) -> list[str]:
         """The visible names in this folder, sorted; none if it does not exist."""
         entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
         names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(filter(_is_visible, names))
 
     def read_table(self, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
         return self.spark.read.schema(schema).format(file_format).load(self.path)
@@ -113,9 +142,13 @@ class Location:
             if self.exists() or not self._file_system.rename(attempt._hadoop_path, self._hadoop_path):
                 raise OSError(f"could not publish {self.path}; is another run writing to it?")
         except Exception:
-            self._file_system.delete(attempt._hadoop_path, True)
+            attempt.remove()
             raise
 
+    def remove(self) -> None:
+        """Delete a folder that the caller has made itself."""
+        self._file_system.delete(self._hadoop_path, True)
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -134,5 +167,9 @@ class TemporaryFolder(Location):
         self._file_system.deleteOnExit(self._hadoop_path)
 
     def remove(self) -> None:
-        self._file_system.delete(self._hadoop_path, True)
+        super().remove()
         self._file_system.cancelDeleteOnExit(self._hadoop_path)
+
+
+def _is_visible(name: str) -> bool:
+    return not name.startswith(("_", "."))

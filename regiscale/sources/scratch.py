@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,7 @@ from regiscale.sources.files import Location, TemporaryFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_MADE_IN_SCOPE: ContextVar[list[DataFrame]] = ContextVar("scratch tables")
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -35,6 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet((folder / "rows").path)
     table = (folder / "rows").read_table(rows.schema)
     _FOLDERS[table] = folder
+    _MADE_IN_SCOPE.get([]).append(table)
     return table
 
 
@@ -43,3 +48,15 @@ def release(*tables: DataFrame) -> None:
     for table in tables:
         if folder := _FOLDERS.pop(table, None):
             folder.remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release at its end all that this thread materializes within it."""
+    made: list[DataFrame] = []
+    token = _MADE_IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_SCOPE.reset(token)
+        release(*made)

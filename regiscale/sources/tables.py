@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from regiscale.functions.numeric import finite_or_null
 from regiscale.sources.files import Location
-from regiscale.sources.schemas import SCHEMAS
-from regiscale.sources.versions import require_complete
+from regiscale.sources.schemas import FACTS, SCHEMAS
+from regiscale.sources.versions import Version, require_complete
 
 Folders = str | PathLike | Sequence[str | PathLike]
 
@@ -40,12 +40,20 @@ class ParquetTables:
     def __str__(self) -> str:
         return ", ".join(folder.path for folder in self._folders)
 
-    def sizes(self) -> dict[str, int]:
-        """The bytes of each table that is there. They tell cheaply whether a delivery has been changed."""
-        locations = {table: self._location(table) for table in SCHEMAS}
-        return {table: location.size() for table, location in locations.items() if location.exists()}
+    def fingerprint(self, table: str) -> list:
+        """What tells, without reading a row, whether the table has been changed or replaced."""
+        if table == FACTS and (version := self.fact_version()):
+            return [version.own_facts().fingerprint(), version.layers()]
+        return [self._location(table).fingerprint()]
+
+    def fact_version(self) -> Version | None:
+        """The version that the fact table comes from; none if it comes from a plain folder."""
+        holder = next((version for version in map(Version, self._folders) if version.has_facts()), None)
+        return holder if holder and holder.exists() else None
 
     def read(self, table: str) -> DataFrame:
+        if table == FACTS and (version := self.fact_version()):
+            return conform(version.all_facts(), table)
         return conform(self._location(table).read_table(SCHEMAS[table]), table)
 
     def stored_schema(self, table: str) -> StructType:

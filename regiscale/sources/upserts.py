@@ -1,58 +1,113 @@
-"""A Parquet table that takes upserts in numbered batches."""
+"""A Parquet table that takes upserts in numbered batches.
+
+::
+
+    <table>/batch=<number>/is_snapshot=<true or false>/bucket=<number>/
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from regiscale.sources.files import Location
+from regiscale.concurrency import computed_once
+from regiscale.functions.lookups import is_in
+from regiscale.sources.files import Location, gather_partitions
 
 MAX_CHANGE_FOLDERS = 15
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+MIN_BUCKETS = 8
+_FOLDERS = ("is_snapshot", "bucket")
+
+
+class _Piece(NamedTuple):
+    """What one batch wrote for one bucket."""
+
+    batch: int
+    is_snapshot: bool
+    folder: Location
 
 
 class UpsertTable:
-    """A snapshot and the batches of changes since. A batch replaces all earlier rows of the keys that it holds.
+    """Buckets of rows, each a snapshot and the changes since. A batch replaces all earlier rows of the keys it holds.
 
-    Most batches cost only their own size. Now and then one is stored as a new snapshot, which keeps reading cheap.
+    Rows are bucketed by a hash of the SQL expressions ``bucket_by``, which follow from the keys and by default are
+    the keys. A batch writes only its own rows, and a reader opens only the buckets that it asks about. A bucket with
+    many changes is merged into a new snapshot on its own. There are as many buckets as the session that creates the
+    table has shuffle partitions.
     """
 
-    def __init__(self, location: Location, schema: StructType | str, keys: Sequence[str]):
+    def __init__(self, location: Location, schema: str, keys: Sequence[str], bucket_by: Sequence[str] = ()):
         self._location = location
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema = StructType.fromDDL(schema)
         self._keys = list(keys)
+        self._bucket_by = bucket_by or keys
+        self._own_batches: set[int] = set()
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply a batch. One that has been applied before is ignored, so replaying it after a failure is safe."""
-        number = f"{batch_id:012d}"
-        if any(name.startswith(number) for name in self._location.children()):
+        batch = self._location / f"batch={batch_id}"
+        if batch.exists():
             return
-        current, changes = self._current(), rows.select(self._schema.names)
-        if 0 < len(current) <= MAX_CHANGE_FOLDERS:
-            (self._location / f"{number}-{_CHANGES}").write_table(changes)
-        else:
-            (self._location / f"{number}-{_SNAPSHOT}").write_table(self._overlay(*current, changes))
-
-    def read(self) -> DataFrame:
-        """The table after all batches so far."""
-        current = self._current()
-        return self._overlay(*current) if current else self._location.spark.read.schema(self._schema).parquet()
-
-    def _current(self) -> list[DataFrame]:
-        names = self._location.children()
-        start = max((position for position, name in enumerate(names) if name.endswith(_SNAPSHOT)), default=0)
-        return [(self._location / name).read_table(self._schema) for name in names[start:]]
-
-    def _overlay(self, snapshot: DataFrame, *batches: DataFrame) -> DataFrame:
-        if not batches:
-            return snapshot
-        numbered = (batch.withColumn("batch", F.lit(number)) for number, batch in enumerate(batches))
-        changes = reduce(DataFrame.unionByName, numbered)
-        recency = F.rank().over(Window.partitionBy(self._keys).orderBy(F.desc("batch")))
-        newest = changes.withColumn("recency", recency).where("recency = 1").select(self._schema.names)
+        history = self._history()
+        due = [bucket for bucket, pieces in history.items() if len(_current(pieces)) > MAX_CHANGE_FOLDERS]
+        rows = rows.select(self._schema.names).to(self._schema)
+        if due:
+            rows = self._overlay(self._read(history[bucket] for bucket in due), rows)
+        filed = rows.withColumn("bucket", self._bucket)
+        filed = filed.withColumn("is_snapshot", ~is_in("bucket", history.keys() - due))
+        batch.write_table(gather_partitions(filed, _FOLDERS), _FOLDERS)
+        self._own_batches.add(batch_id)
+        # What has just been merged stays for readers that are under way; what it had replaced itself can go.
+        for pieces in (history[bucket] for bucket in due):
+            for piece in pieces[: -len(_current(pieces))]:
+                if piece.batch in self._own_batches:
+                    piece.folder.remove()
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table after all batches so far; or only the buckets into which the rows of ``near`` would go."""
+        history = self._history()
+        if near is None or not history:
+            return self._read(history.values())
+        return self._read(history.get(bucket, []) for (bucket,) in near.select(self._bucket).distinct().collect())
+
+    @computed_once
+    def _bucket(self) -> Column:
+        layout = self._location / "layout.json"
+        partitions = layout.spark.conf.get("spark.sql.shuffle.partitions")
+        layout.write_json({"buckets": max(MIN_BUCKETS, int(partitions))})
+        return F.expr(f"pmod(xxhash64({', '.join(self._bucket_by)}), {layout.read_json()['buckets']})")
+
+    def _history(self) -> dict[int, list[_Piece]]:
+        history = defaultdict(list)
+        for folder in self._location.glob("batch=*/is_snapshot=*/bucket=*"):
+            batch, is_snapshot, bucket = (name.partition("=")[2] for name in folder.path.split("/")[-3:])
+            history[int(bucket)].append(_Piece(int(batch), is_snapshot == "true", folder))
+        return {bucket: sorted(pieces) for bucket, pieces in history.items()}
+
+    def _read(self, buckets: Iterable[list[_Piece]]) -> DataFrame:
+        def load(pieces: list[_Piece]) -> DataFrame:
+            reader = self._location.spark.read.schema(StructType(list(self._schema)).add("batch", "long"))
+            reader = reader.option("basePath", self._location.path) if pieces else reader
+            return reader.parquet(*(piece.folder.path for piece in pieces))
+
+        current = [piece for pieces in buckets for piece in _current(pieces)]
+        snapshots = load([piece for piece in current if piece.is_snapshot]).select(self._schema.names)
+        if not (changes := [piece for piece in current if not piece.is_snapshot]):
+            return snapshots
+        newest_first = Window.partitionBy(self._keys).orderBy(F.desc("batch"))
+        ranked = load(changes).withColumn("recency", F.rank().over(newest_first))
+        return self._overlay(snapshots, ranked.where("recency = 1").select(self._schema.names))
+
+    def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
         same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self._keys]
-        return snapshot.alias("old").join(changes.alias("new"), same_key, "left_anti").unionByName(newest)
+        return old.alias("old").join(new.alias("new"), same_key, "left_anti").unionByName(new)
+
+
+def _current(pieces: list[_Piece]) -> list[_Piece]:
+    """A bucket's last snapshot and the changes since."""
+    return pieces[max((position for position, piece in enumerate(pieces) if piece.is_snapshot), default=0) :]

@@ -4,9 +4,10 @@
 
     <output folder>/<version>/
         processed_data.parquet/part=<stage>/     in a release, further by country=<code>/resolution=<level>/
+        fact_changes.parquet/part=<stage>/       instead, in a version that inherits the other rows from its base
         quarantine/<name>/                       rows that were set aside, each with its reason
         reports/<name>.json
-        run/                                     settings, finished stages with their durations, errors, the end mark
+        run/                                     settings, inputs, inherited layers, finished stages, errors, end mark
 """
 
 from __future__ import annotations
@@ -15,15 +16,20 @@ import logging
 import time
 import traceback
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
+from functools import reduce
 from os import PathLike
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from regiscale.functions.codes import folder_name
+from regiscale.functions.lookups import is_in
 from regiscale.sources.files import Location, scan_by_file_size
 from regiscale.sources.schemas import AREA, FACT_COLUMNS, FACTS, SCHEMAS
 from regiscale.sources.scratch import shared_folder
@@ -37,12 +43,40 @@ KEPT = "kept"
 
 _SETTINGS = "run/settings.json"
 _COMPLETE = "run/complete.json"
-_FLAG = "is_bad_proxy"
-_STORED_SCHEMA = (
-    StructType(list(SCHEMAS[FACTS])).add(_FLAG, "boolean").add("country", "string").add("resolution", "string")
+_INPUTS = "run/inputs"
+_INHERITED = "run/inherited.json"
+_CHANGES = "fact_changes"
+# A row that has been taken over remembers in ``stage`` the part in which it was first written.
+_OPTIONAL_COLUMNS = ("is_bad_proxy", "stage")
+STORED_SCHEMA = (
+    StructType(list(SCHEMAS[FACTS]))
+    .add("is_bad_proxy", "boolean")
+    .add("stage", "string")
+    .add("country", "string")
+    .add("resolution", "string")
 )
 
 
+@dataclass(frozen=True)
+class Selection:
+    """The stored rows that may belong to some variable ids, levels and countries. A field that is not set allows all.
+
+    Rows that are not filed by area may belong anywhere. For the others, only the matching folders are read.
+    """
+
+    variables: Sequence[int] | None = None
+    levels: Sequence[str] | None = None
+    countries: Sequence[str] | None = None
+
+    def condition(self) -> Column:
+        condition = F.lit(True) if self.variables is None else is_in("var_detail_id", self.variables)
+        for column, texts in (("resolution", self.levels), ("country", self.countries)):
+            if texts is not None:
+                folders = [text if text.isascii() else folder_name(F.lit(text)) for text in texts]
+                condition &= F.col(column).isNull() | F.col(column).isin(folders)
+        return condition
+
+
 def output_folder(spark: SparkSession, output_dir: OutputDir) -> Location:
     """``output_dir``, or for a trial run without one, a new folder in the cluster's shared folder."""
     if output_dir is not None:
@@ -53,8 +87,12 @@ def output_folder(spark: SparkSession, output_dir: OutputDir) -> Location:
 
 
 def require_complete(folder: Location) -> None:
-    """Refuse to read a version whose run has not ended. Folders that are not versions pass."""
-    if (folder / _SETTINGS).exists() and not (folder / _COMPLETE).exists():
+    """Refuse to read a version whose run has not ended.
+
+    Folders that are not versions pass. So do the versions of streams, which are whole after every batch.
+    """
+    version = Version(folder)
+    if version.exists() and not version.is_complete() and not version.settings().get("streamed"):
         raise ValueError(f"{folder} is an unfinished version; run its job again to finish it")
 
 
@@ -89,40 +127,87 @@ def write_version(folder: Location, settings: Mapping[str, Any], by_area: bool =
 class Version:
     """The tables, reports and progress of one run. Everything in it is written once.
 
-    With ``by_area``, facts are filed by country and level. Jobs that take over a stored fact table go without, as
-    filing it would shuffle all the rows that they leave alone.
+    With ``by_area``, its facts are filed by country and level. Its fact table consists of *layers*: its own parts,
+    and the parts of the versions that it inherits from, less the rows that later versions hide.
     """
 
     def __init__(self, folder: Location, by_area: bool = False):
         self.folder = folder
         self._partitions = AREA if by_area else ()
 
+    @property
+    def is_by_area(self) -> bool:
+        return bool(self._partitions)
+
     def in_session(self, spark: SparkSession) -> Version:
         """The same version, used through another session."""
-        return Version(Location(spark, self.folder.path), bool(self._partitions))
+        return Version(Location(spark, self.folder.path), self.is_by_area)
+
+    def exists(self) -> bool:
+        return (self.folder / _SETTINGS).exists()
+
+    def is_complete(self) -> bool:
+        return (self.folder / _COMPLETE).exists()
+
+    def settings(self) -> dict[str, Any]:
+        return (self.folder / _SETTINGS).read_json()
+
+    def record_input(self, table: str, fingerprint: Callable[[], Any]) -> None:
+        """Remember the state in which a table was first read for this version."""
+        record = self.folder / _INPUTS / f"{table}.json"
+        if not record.exists():
+            record.write_json(fingerprint())
+
+    def recorded_inputs(self) -> dict[str, Any]:
+        records = self.folder / _INPUTS
+        return {name.removesuffix(".json"): (records / name).read_json() for name in records.children()}
 
     def table(self, name: str) -> Location:
         """Where this version keeps a table, named so that the version can be read like an input folder."""
         return self.folder / f"{name}.parquet"
 
+    def inherit(self, base: Version, hidden: Selection) -> None:
+        """Take over the facts of ``base`` outside ``hidden`` by referring to its files. This precedes all appending."""
+        layers = [{**layer, "hidden": [*layer["hidden"], asdict(hidden)]} for layer in base.layers() if layer["parts"]]
+        (self.folder / _INHERITED).write_json(layers)
+
+    def layers(self) -> list[dict[str, Any]]:
+        """The inherited layers and then the own one, each as its ``table``, its ``parts`` and what is ``hidden``."""
+        manifest, own = self.folder / _INHERITED, self.own_facts()
+        inherited = manifest.read_json() if manifest.exists() else []
+        return [*inherited, {"table": own.absolute(), "parts": own.children(), "hidden": []}]
+
+    def own_facts(self) -> Location:
+        """Where the version's own parts lie. Only a whole table has the usual name, so no reader mistakes a piece."""
+        return self.table(_CHANGES if (self.folder / _INHERITED).exists() else FACTS)
+
+    def has_facts(self) -> bool:
+        return (self.folder / _INHERITED).exists() or self.table(FACTS).exists()
+
     def append_facts(self, part: str, rows: DataFrame) -> None:
         """Add ``rows`` to the fact table by column name, unless the part of this name is there already."""
-        stored = rows.select(*FACT_COLUMNS, *({_FLAG} & set(rows.columns)), *self._partitions)
-        (self.table(FACTS) / f"part={part}").write_table(stored, self._partitions)
+        optional = (column for column in _OPTIONAL_COLUMNS if column in rows.columns)
+        stored = rows.select(*FACT_COLUMNS, *optional, *self._partitions)
+        (self.own_facts() / f"part={part}").write_table(stored, self._partitions)
 
     def facts(self, *parts: str) -> DataFrame:
-        """The fact table in its eight columns; or only the parts whose names begin with one of ``parts``."""
-        return self.stored_facts(*parts).select(*FACT_COLUMNS)
+        """The whole fact table in its eight columns; or only the own parts whose names begin with one of ``parts``."""
+        return (self.stored_facts(*parts) if parts else self.all_facts()).select(*FACT_COLUMNS)
 
     def stored_facts(self, *parts: str) -> DataFrame:
-        """``facts`` with ``is_bad_proxy``, ``country`` and ``resolution``, which are null where they are not stored."""
-        table, prefixes = self.table(FACTS), tuple(f"part={part}" for part in parts) or ""
-        paths = [(table / name).path for name in table.children() if name.startswith(prefixes)]
-        reader = self.folder.spark.read.schema(_STORED_SCHEMA)
-        if not paths:
-            return reader.parquet()
-        rows = reader.option("basePath", table.path).parquet(*paths)
-        return (scan_by_file_size(rows) if self._partitions else rows).select(_STORED_SCHEMA.names)
+        """The own parts whose names begin with one of ``parts``, with null in the columns that they do not store."""
+        own, prefixes = self.own_facts(), tuple(f"part={part}" for part in parts)
+        return self._read(own, [name for name in own.children() if name.startswith(prefixes)]).drop("stage")
+
+    def all_facts(self, *stages: str) -> DataFrame:
+        """The rows of all layers in ``STORED_SCHEMA``; or only those whose ``stage`` begins with one of ``stages``."""
+        prefixes, found = tuple(f"part={part}" for part in (*stages, KEPT)) if stages else "", []
+        for layer in self.layers():
+            parts = [name for name in layer["parts"] if name.startswith(prefixes)]
+            visible = (~Selection(**hidden).condition() for hidden in layer["hidden"])
+            found.append(reduce(lambda rows, test: rows.where(test), visible, self._read(layer["table"], parts)))
+        rows = reduce(DataFrame.union, found)
+        return rows.where(F.col("stage").rlike(f"^({'|'.join(stages)})")) if stages else rows
 
     def quarantine(self, name: str) -> Location:
         """Where rows are set aside, each with a ``reason``."""
@@ -162,6 +247,12 @@ class Version:
         records = sorted(((stages / name).read_json() for name in stages.children()), key=lambda r: r["finished_at"])
         return {record["stage"]: record["seconds"] for record in records}
 
+    def _read(self, table: Location | str, parts: Sequence[str]) -> DataFrame:
+        reader = self.folder.spark.read.schema(StructType(list(STORED_SCHEMA)).add("part", "string"))
+        rows = (reader.option("basePath", str(table)) if parts else reader).parquet(*(f"{table}/{p}" for p in parts))
+        rows = scan_by_file_size(rows) if parts and self.is_by_area else rows
+        return rows.withColumn("stage", F.coalesce("stage", "part")).select(STORED_SCHEMA.names)
+
     def _record(self, stage: str) -> Location:
         return self.folder / f"run/stages/{stage}.json"
 

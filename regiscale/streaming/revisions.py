@@ -46,7 +46,7 @@ def stream_latest_revisions(
         def merge(batch: DataFrame, batch_id: int) -> None:
             valid, invalid = check_revisions(batch, inputs.hierarchy, inputs.catalog)
             keys = valid.select(*REVISION_KEY).distinct()
-            challenged = join_on(table.read(), keys, REVISION_KEY, "left_semi", nullable=["year"])
+            challenged = join_on(table.read(near=keys), keys, REVISION_KEY, "left_semi", nullable=["year"])
             contenders = challenged.unionByName(valid.withColumn("revisions", F.lit(1)).select(challenged.columns))
             winners = latest_revisions(contenders, F.sum("revisions").alias("revisions"))
             quarantine = target.quarantine(f"revisions/batch={batch_id}")
@@ -85,7 +85,7 @@ def stream_refresh_bursts(
         def merge(batch: DataFrame, batch_id: int) -> None:
             listed = resolve_keys(batch, inputs.hierarchy, inputs.catalog).where(F.col("status") == "ok")
             new = short_bursts(listed, gap, late)
-            stored = table.read().join(new, list(BURST_KEY), "left_semi")
+            stored = table.read(near=new).join(new, list(BURST_KEY), "left_semi")
             table.upsert(join_bursts(stored.unionByName(new), gap), batch_id)
 
         run_stream(arriving, target, pace, merge)
