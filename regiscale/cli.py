@@ -56,10 +56,12 @@ def build_parser() -> argparse.ArgumentParser:
         job = getattr(jobs, name)
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        _, inputs, *parameters = inspect.signature(job).parameters.values()
-        _add_inputs(command, allow_database=inputs.annotation == "InputDir")
+        _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
-            _add_parameter(command, parameter)
+            if parameter.name == "input_dir":
+                _add_inputs(command, allow_database=parameter.annotation == "InputDir")
+            else:
+                _add_parameter(command, parameter)
         command.add_argument("--result", metavar="FOLDER", help="write the returned rows here instead of showing some")
         command.add_argument("--conf", type=setting, action="append", metavar="KEY=VALUE", help="a Spark setting")
     return parser

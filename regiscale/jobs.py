@@ -26,6 +26,13 @@ from regiscale.plans.corrections import (
     rebuild_after_revisions,
     resolve_revision_keys,
 )
+from regiscale.plans.databases import (
+    delete_slice_in_database,
+    export_to_database,
+    query_database,
+    replace_in_database,
+    replace_variable_in_database,
+)
 from regiscale.plans.disaggregation import (
     allocate_by_residents,
     allocate_whole_counts,
@@ -37,6 +44,7 @@ from regiscale.plans.disaggregation import (
     disaggregate_to_nuts2,
     disaggregate_to_nuts3,
     refresh_pathway_variable,
+    refresh_variables,
     resume_stopped_run,
     stepwise_disaggregation,
 )
@@ -49,7 +57,6 @@ from regiscale.plans.estimation import (
 from regiscale.plans.indicators import derive_indicators, derive_with_stored_sql
 from regiscale.plans.loading import (
     database_round_trip,
-    export_to_database,
     load_and_rollup,
     load_and_rollup_climate,
     load_and_rollup_collected,
@@ -58,11 +65,13 @@ from regiscale.plans.loading import (
 from regiscale.plans.maintenance import (
     clear_failed_slices,
     compact_fact_table,
+    consolidate_version,
     delete_slice,
     purge_collected_variables,
     purge_unfinished_variables,
 )
 from regiscale.plans.planning import plan_disaggregation_jobs, variable_build_order, variable_dependents
+from regiscale.plans.previews import preview_proxy_change
 from regiscale.plans.proxies import (
     bad_proxy_report,
     confidence_bottlenecks,
@@ -84,91 +93,99 @@ from regiscale.plans.quality import (
     unallocated_sources,
     validate_staged_rows,
 )
-from regiscale.plans.release import build_all_levels, build_mini_release
+from regiscale.plans.release import build_all_levels, build_mini_release, rebuild_countries
 from regiscale.plans.similarity import municipality_typology, peer_municipalities
 from regiscale.streaming.deliveries import stream_climate_rollup, stream_load_collected, stream_pathway_allocation
 from regiscale.streaming.revisions import stream_latest_revisions, stream_refresh_bursts
 
 __all__ = [
+    "allocate_by_residents",
+    "allocate_whole_counts",
+    "annual_pathway_budgets",
+    "approx_pathway_spread",
+    "approx_region_coverage",
+    "approx_value_quantiles",
+    "audit_region_hierarchy",
+    "bad_proxy_report",
+    "balance_sector_jobs",
     "build_all_levels",
     "build_mini_release",
-    "load_and_rollup",
-    "load_and_rollup_collected",
-    "load_and_rollup_climate",
-    "load_pathways",
+    "clear_failed_slices",
+    "climate_exposure",
+    "climate_trends",
+    "compact_fact_table",
+    "confidence_bottlenecks",
+    "consolidate_version",
+    "coverage_and_confidence",
+    "cross_level_drift",
     "database_round_trip",
-    "export_to_database",
+    "delete_slice",
+    "delete_slice_in_database",
+    "derive_indicators",
+    "derive_with_stored_sql",
+    "disaggregate_climate",
+    "disaggregate_collected",
+    "disaggregate_pathways",
+    "disaggregate_to_lau",
     "disaggregate_to_nuts1",
     "disaggregate_to_nuts2",
     "disaggregate_to_nuts3",
-    "disaggregate_to_lau",
-    "resume_stopped_run",
-    "refresh_pathway_variable",
-    "disaggregate_collected",
-    "disaggregate_pathways",
-    "disaggregate_climate",
-    "allocate_by_residents",
-    "allocate_whole_counts",
-    "stepwise_disaggregation",
-    "derive_indicators",
-    "derive_with_stored_sql",
-    "delete_slice",
-    "clear_failed_slices",
-    "purge_collected_variables",
-    "purge_unfinished_variables",
-    "compact_fact_table",
-    "resolve_revision_keys",
-    "merge_revisions",
+    "export_to_database",
+    "fill_gaps_from_ancestors",
+    "impute_missing_values",
     "incremental_rollup",
-    "rebuild_after_revisions",
-    "plan_disaggregation_jobs",
-    "variable_build_order",
-    "variable_dependents",
-    "validate_proxy_catalog",
+    "learn_proxy_weights",
+    "learned_disaggregation",
+    "load_and_rollup",
+    "load_and_rollup_climate",
+    "load_and_rollup_collected",
+    "load_pathways",
+    "lookup_values",
+    "merge_revisions",
+    "municipal_indicator_matrix",
+    "municipal_rankings",
+    "municipality_typology",
     "normalize_proxies",
-    "proxy_weights",
-    "proxy_shares",
-    "bad_proxy_report",
-    "confidence_bottlenecks",
-    "cross_level_drift",
+    "outlier_values",
+    "pathway_savings",
+    "peer_municipalities",
+    "plan_disaggregation_jobs",
+    "preview_proxy_change",
     "proxy_backtest",
     "proxy_correlations",
-    "validate_staged_rows",
-    "audit_region_hierarchy",
-    "unallocated_sources",
-    "outlier_values",
-    "release_diff",
+    "proxy_shares",
+    "proxy_weights",
+    "publish_country_datasets",
+    "purge_collected_variables",
+    "purge_unfinished_variables",
+    "query_database",
+    "rebuild_after_revisions",
+    "rebuild_countries",
     "reconcile_levels",
-    "coverage_and_confidence",
-    "stale_indicators",
-    "trace_estimates",
-    "truncation_losses",
+    "refresh_pathway_variable",
+    "refresh_variables",
     "region_ancestors",
-    "subtree_slice",
-    "lookup_values",
-    "municipal_indicator_matrix",
-    "publish_country_datasets",
     "region_profiles",
-    "municipal_rankings",
+    "release_diff",
+    "replace_in_database",
+    "replace_variable_in_database",
     "resident_weighted_rollup",
-    "pathway_savings",
-    "annual_pathway_budgets",
-    "climate_trends",
-    "climate_exposure",
-    "approx_value_quantiles",
-    "approx_region_coverage",
-    "approx_pathway_spread",
-    "fill_gaps_from_ancestors",
-    "balance_sector_jobs",
-    "impute_missing_values",
-    "learn_proxy_weights",
-    "learned_disaggregation",
-    "suggest_proxy_equations",
-    "peer_municipalities",
-    "municipality_typology",
-    "stream_load_collected",
+    "resolve_revision_keys",
+    "resume_stopped_run",
+    "stale_indicators",
+    "stepwise_disaggregation",
     "stream_climate_rollup",
-    "stream_pathway_allocation",
     "stream_latest_revisions",
+    "stream_load_collected",
+    "stream_pathway_allocation",
     "stream_refresh_bursts",
+    "subtree_slice",
+    "suggest_proxy_equations",
+    "trace_estimates",
+    "truncation_losses",
+    "unallocated_sources",
+    "validate_proxy_catalog",
+    "validate_staged_rows",
+    "variable_build_order",
+    "variable_dependents",
 ]
