@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -54,7 +54,7 @@ def names_in(text):
 
 
 def split(value, weights):
-    total = sum(weights)
+    total = math.fsum(weights)
     return [None if value is None else value * w / total if total else value / len(weights) for w in weights]
 
 
@@ -204,7 +204,7 @@ class BruteForce:
         parts = split(source["value"], [receiver["weight"] for receiver in receivers])
         if truncate and variable["family"] == "collected" and variable["var_unit"] == "number":
             parts = [part and float(math.trunc(round(part, 6))) for part in parts]
-        source["is_bad_proxy"] = sum(receiver["weight"] for receiver in receivers) == 0
+        source["is_bad_proxy"] = math.fsum(receiver["weight"] for receiver in receivers) == 0
         return [
             source
             | {"region_id": receiver["region_id"], "value": part}
@@ -283,6 +283,9 @@ class BruteForce:
         is_native = variable.get("family") == family and self.level(row) == variable["level"]
         return is_native and self.finer(variable["level"])
 
+    def consolidate_version(self):
+        return self.facts
+
     def disaggregate_to_nuts1(self):
         return self.in_waves("NUTS1", self.facts)[0]
 
@@ -341,7 +344,7 @@ class BruteForce:
             for parent, level in list(self.children):
                 siblings = self.receivers({"proxy_detail_id": proxy_id, "region_id": parent}, level, self.stored)
                 weights = [sibling["weight"] for sibling in siblings]
-                family = {"parent_id": parent, "siblings": len(siblings), "is_bad_proxy": sum(weights) == 0}
+                family = {"parent_id": parent, "siblings": len(siblings), "is_bad_proxy": math.fsum(weights) == 0}
                 yield from (row | family | {"share": s} for row, s in zip(siblings, split(1.0, weights), strict=True))
 
     def validate_proxy_catalog(self):
@@ -355,7 +358,7 @@ class BruteForce:
         for source in self.splittable("collected", "pathway"):
             for level in self.finer(self.level(source)):
                 receivers = self.receivers(source, level, self.stored)
-                if receivers and sum(receiver["weight"] for receiver in receivers) == 0:
+                if receivers and math.fsum(receiver["weight"] for receiver in receivers) == 0:
                     regions[(level, self.code(source["region_id"])[:2], *self.job(source))].add(source["region_id"])
         columns = ("target_level", "country", "var_name", "year", "pathway", "source_regions")
         return [dict(zip(columns, (*key, len(ids)), strict=True)) for key, ids in regions.items()]
@@ -400,11 +403,12 @@ class BruteForce:
             yield {"nuts3_code": code, "var_name": name, "direct_value": a, "lau_value": b, "drifts": drifts}
 
     def trace_estimates(self):
-        for source in self.sources("collected"):
-            rows, is_copy = self.allocate(source, "LAU", self.stored), self.status(source) == "same_value"
-            total = None if is_copy else sum(r["weight"] for r in self.receivers(source, "LAU", self.stored))
+        for source in self.sources():
+            rows, is_copy = self.allocate(source, "LAU", self.stored), self.status(source) != "equation"
+            total = None if is_copy else math.fsum(r["weight"] for r in self.receivers(source, "LAU", self.stored))
+            proxy = {} if self.status(source) == "climate" else self.proxies.get(source["proxy_detail_id"])
             for row in rows:
-                weight = self.stored.get((row["proxy_detail_id"], row["region_id"]), {})
+                weight = {} if is_copy else self.stored[row["proxy_detail_id"], row["region_id"]]
                 yield row | {
                     "region_code": self.code(row["region_id"]),
                     "var_name": self.name(row),
@@ -415,7 +419,7 @@ class BruteForce:
                     "total_weight": total,
                     "receivers": len(rows),
                     "source_confidence": source["confidence_level_id"],
-                    "proxy_confidence": self.proxies[row["proxy_detail_id"]]["proxy_confidence_level"],
+                    "proxy_confidence": proxy.get("proxy_confidence_level", 3),
                     "weight_confidence": weight.get("confidence_level_id"),
                 }
 
@@ -439,19 +443,22 @@ class BruteForce:
 
     def stale_indicators(self):
         def by_key(rows):
-            groups = grouped(rows, lambda row: (row["region_id"], self.name(row), row["year"], row["pathway"]))
-            return {key: merged(group) for key, group in groups.items()}
+            return dict(grouped(rows, lambda row: (row["region_id"], self.name(row), row["year"], row["pathway"])))
+
+        def distance(found, wanted):
+            return (0 if found == wanted else math.inf if None in (found, wanted) else abs(found - wanted)), found or 0
 
         derived = {key for key, variable in self.variables.items() if variable["family"] == "derived"}
         stored = by_key(row for row in self.facts if row["var_detail_id"] in derived)
         expected = by_key(self.derive(self.facts))
         for key in stored.keys() | expected.keys():
-            a, b = (side.get(key, {}).get("value") for side in (stored, expected))
+            b = merged(expected.get(key, []))["value"]
+            a = max((row["value"] for row in stored.get(key, [])), key=partial(distance, wanted=b), default=None)
             if key not in stored or key not in expected:
                 problem = "orphaned" if key in stored else "missing"
             elif a != b and (None in (a, b) or abs(a - b) > 1e-9 * abs(b)):
                 problem = "wrong_value"
-            elif stored[key]["confidence_level_id"] != expected[key]["confidence_level_id"]:
+            elif len({row["confidence_level_id"] for row in stored[key] + expected[key]}) > 1:
                 problem = "wrong_confidence"
             else:
                 continue

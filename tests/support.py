@@ -18,7 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from regiscale.operators import allocation, census, operands, skew
 from regiscale.session import default_settings
-from regiscale.sources.schemas import SCHEMAS
+from regiscale.sources.schemas import FACTS, SCHEMAS
+from regiscale.sources.tables import ParquetTables
 
 
 @contextmanager
@@ -61,6 +62,16 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def facts_in(spark: SparkSession, version: Path) -> DataFrame:
+    """The fact table of a version, with the rows that it inherits."""
+    return ParquetTables(spark, version).read(FACTS)
+
+
+def plan_of(rows: DataFrame, capsys, mode: str = "simple") -> str:
+    rows.explain(mode)
+    return capsys.readouterr().out
+
+
 def files_in(folder: Path) -> dict[Path, int]:
     """When each file beneath ``folder`` was last written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

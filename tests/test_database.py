@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime, timezone
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from regiscale import jobs
 from regiscale.sources import database, schemas
-from regiscale.sources.database import Database, DatabaseTables, embedded_database
+from regiscale.sources.database import Database, DatabaseTables, Statement, embedded_database
 from regiscale.sources.tables import ParquetTables
-from tests.example import Example
-from tests.support import assert_same_rows, records
+from tests.example import IDS, MUNICIPALITIES, Example
+from tests.support import assert_same_rows, read_report, records
 
 
 @pytest.fixture
@@ -27,17 +29,67 @@ def test_parallel_reads_lose_no_id(spark, awkward_dir, connection, monkeypatch):
     assert_same_rows(returned.select(*schemas.OBSERVATION_COLUMNS), staged)
 
 
-def test_jobs_read_from_and_export_to_a_database(spark, connection, tmp_path):
+def filled(spark, connection: Database, input_dir: str, names) -> DatabaseTables:
+    tables = DatabaseTables(spark, connection)
+    for table in names:
+        tables.create(table)
+        tables.append(ParquetTables(spark, input_dir).read(table), table)
+    return tables
+
+
+def test_jobs_read_from_a_database_and_export_back_without_doubling(spark, connection, tmp_path):
     example = Example()
     example.staged("output", {"AA111": 80}, example.proxy("pop"))
-    input_dir, tables = example.write(tmp_path), DatabaseTables(spark, connection)
-    for table in example.tables:
-        tables.create(table)
-        if table != schemas.FACTS:
-            tables.append(ParquetTables(spark, input_dir).read(table), table)
-    jobs.export_to_database(spark, input_dir, connection)
-    values = example.by_variable(jobs.disaggregate_collected(spark, connection))
+    filled(spark, connection, example.write(tmp_path / "in"), example.tables)
+    values = example.by_variable(jobs.disaggregate_to_lau(spark, connection, tmp_path))
     assert values == {"output": {"AA111_1": 10, "AA111_2": 30, "AA111_3": 40}}
+    assert [jobs.export_to_database(spark, tmp_path / "v1", connection).count() for _ in range(2)] == [18, 18]
+
+
+def test_a_database_whose_values_have_changed_needs_a_new_version(spark, connection, tmp_path):
+    example = Example()
+    tables = filled(spark, connection, example.write(tmp_path / "in"), [schemas.FACTS])
+    for _ in range(2):
+        jobs.compact_fact_table(spark, connection, tmp_path)
+    tables.execute(Statement('UPDATE published_facts SET "value" = 11 WHERE "value" = 10'))
+    with pytest.raises(ValueError, match="choose a new version"):
+        jobs.compact_fact_table(spark, connection, tmp_path)
+
+
+def test_slices_are_deleted_and_variables_replaced_in_place(spark, connection, tmp_path):
+    example, logged = Example(), datetime(2024, 1, 1, tzinfo=timezone.utc)
+    fuel, doubled = example.variable("eucalc_fuel"), example.variable("doubled", formula="2 * pop")
+    itself = example.variable("itself", formula="itself + 1")
+    places = [("AA111_1", 2030, "a_b"), ("AA111_1", 2030, "a_b "), ("AA111_1", 2030, "a-b"), ("AA111_1", 2030, "A_B")]
+    places += [("AA111_1", 2035, "a_b"), ("AA111", 2030, "a_b"), ("AA111_1", None, None)]
+    example.tables[schemas.FACTS] += [(IDS[code], fuel, 3, None, year, 1, None, run) for code, year, run in places]
+    example.tables[schemas.FACTS] += [(IDS["AA"], stale, 1, None, 2020, 99) for stale in (doubled, itself)]
+    example.tables[schemas.JOB_LOG] = [(1, "eucalc_fuel", "LAU", 2030, "a_b", "failed", logged)]
+    input_dir = example.write(tmp_path / "in")
+    filled(spark, connection, input_dir, [schemas.REGIONS, schemas.VARIABLES, schemas.FACTS])
+
+    facts = jobs.replace_in_database(spark, input_dir, connection, tmp_path)
+    kept = facts.where(f"var_detail_id = {fuel}").select("region_id", "year", "pathway").collect()
+    assert set(kept) == {(IDS[code], year, run) for code, year, run in places[1:]}
+    derived = example.by_variable(facts.where(f"var_detail_id > {fuel}"))
+    assert derived == {"doubled": dict(zip(MUNICIPALITIES, [20, 60, 80, 0, 0], strict=True))}
+    assert read_report(tmp_path / "v1/reports/formula_problems.json") == [{"var_name": "itself", "problem": "cycle"}]
+    once = records(facts)
+    assert_same_rows(jobs.replace_in_database(spark, input_dir, connection), once)
+
+    assert jobs.delete_slice_in_database(spark, connection, "pop", level="LAU").count() == len(once) - 5
+    assert_same_rows(jobs.replace_variable_in_database(spark, input_dir, connection, "pop"), once)
+    select = 'SELECT "region_id", "value" FROM published_facts WHERE "value" > 50;'
+    selected = jobs.query_database(spark, connection, select, ["region_id"]).collect()
+    assert sorted(row.value for row in selected) == [60, 80]
+
+
+def test_a_failed_replacement_changes_nothing(spark, connection, tmp_path):
+    tables = filled(spark, connection, Example().write(tmp_path), [schemas.FACTS])
+    tables.execute(Statement('ALTER TABLE published_facts ADD CHECK ("region_id" < 100)'))
+    with pytest.raises(Py4JJavaError):
+        tables.append(spark.range(101).toDF("region_id"), schemas.FACTS, after=[tables.deletion(0)])
+    assert tables.read(schemas.FACTS).count() == 15
 
 
 @pytest.mark.parametrize(("doubled_attempts", "stored_rows"), [(1, 3), (database.MAX_APPEND_ATTEMPTS, 0)])

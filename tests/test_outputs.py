@@ -12,15 +12,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from regiscale import jobs
-from regiscale.operators.totals import TOTALS_KEY, TOTALS_SCHEMA
-from regiscale.sources import schemas, upserts
+from regiscale.operators.totals import totals_table
+from regiscale.sources import files, schemas, upserts
 from regiscale.sources.datasets import CountryDatasets
 from regiscale.sources.files import Location
+from regiscale.sources.scratch import materialize, release, scratch_scope
 from regiscale.sources.small import small_frame
 from regiscale.sources.upserts import UpsertTable
 from tests.brute_force import brute_force
 from tests.example import IDS, MUNICIPALITIES, Example
-from tests.support import assert_same_rows, files_in, read_report, records
+from tests.support import assert_same_rows, files_in, read_report, records, write_table
 
 
 def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
@@ -41,6 +42,27 @@ def test_upserts_replace_keys_across_snapshots_and_ignore_replays(spark, tmp_pat
         assert_same_rows(table.read(), [{"year": year, "value": value} for year, value in expected.items()])
 
 
+def test_a_batch_of_one_key_reads_and_merges_one_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_CHANGE_FOLDERS", 1)
+    table = UpsertTable(Location(spark, tmp_path), "id long, value long", ["id"])
+    table.upsert(spark.range(500).withColumn("value", F.lit(0)), 0)
+    for batch_id in range(1, 5):
+        table.upsert(spark.range(1).withColumn("value", F.lit(batch_id)), batch_id)
+    (bucket,) = {path.split("/")[-2] for path in table.read(near=spark.range(1)).inputFiles()}
+    assert {path.name for path in tmp_path.glob("batch=[1-4]/*/*")} == {bucket}
+    assert not list(tmp_path.glob(f"batch=[01]/*/{bucket}"))
+    assert sorted(table.read().groupBy("value").count().collect()) == [(0, 499), (4, 1)]
+
+
+def test_scratch_tables_go_with_their_scope_and_nothing_else_does(spark, tmp_path):
+    given = Location(spark, tmp_path / "given").store(spark.range(1))
+    with scratch_scope():
+        (scratch_file, *_) = materialize(given).inputFiles()
+        assert Location(spark, scratch_file).exists()
+    release(given)
+    assert not Location(spark, scratch_file).exists() and given.count() == 1
+
+
 def test_loads_share_a_fact_table_and_a_rerun_adds_nothing(spark, given_dir, tmp_path):
     loads = (jobs.load_pathways, jobs.load_and_rollup_climate)
     loaded = [row for load in loads for row in records(load(spark, given_dir, tmp_path))]
@@ -52,12 +74,22 @@ def test_loads_share_a_fact_table_and_a_rerun_adds_nothing(spark, given_dir, tmp
     assert_same_rows(stored.select(*schemas.FACT_COLUMNS), loaded)
 
 
-def test_a_changed_delivery_is_not_taken_for_a_finished_load(spark, tmp_path):
+@pytest.mark.parametrize("listed_directly", [files.MAX_FILES_LISTED_DIRECTLY, 0])
+def test_a_change_of_equal_size_is_not_taken_for_a_finished_load(spark, tmp_path, monkeypatch, listed_directly):
+    monkeypatch.setattr(files, "MAX_FILES_LISTED_DIRECTLY", listed_directly)
     example = Example()
-    jobs.load_and_rollup_collected(spark, example.write(tmp_path / "in"), tmp_path)
-    example.staged("residents", dict.fromkeys(MUNICIPALITIES, 10))
-    with pytest.raises(ValueError, match="input_sizes; choose a new version"):
-        jobs.load_and_rollup_collected(spark, example.write(tmp_path / "in"), tmp_path)
+    example.staged("residents", {"AA111_1": 10})
+    input_dir = example.write(tmp_path / "in")
+    staged = tmp_path / f"in/{schemas.STAGED_COLLECTED}.parquet/part-0.parquet"
+    jobs.load_and_rollup_collected(spark, input_dir, tmp_path)
+    write_table(tmp_path / f"in/{schemas.JOB_LOG}.parquet/more.parquet", schemas.JOB_LOG, [])
+    jobs.load_and_rollup_collected(spark, input_dir, tmp_path)
+
+    size = staged.stat().st_size
+    write_table(staged, schemas.STAGED_COLLECTED, [(*row[:-1], 11) for row in example.tables[schemas.STAGED_COLLECTED]])
+    assert staged.stat().st_size == size
+    with pytest.raises(ValueError, match=f"other {schemas.STAGED_COLLECTED}; choose a new version"):
+        jobs.load_and_rollup_collected(spark, input_dir, tmp_path)
 
 
 def test_accepted_and_faulty_rows_are_the_staged_rows(spark, awkward_dir, tmp_path):
@@ -103,10 +135,12 @@ def test_deleting_a_slice_takes_nothing_else(spark, awkward_dir, narrowed):
     assert_same_rows(jobs.delete_slice(spark, awkward_dir, name, **narrowed), remaining)
 
 
-def test_an_unlisted_variable_is_an_error(spark, given_dir):
-    for job in (jobs.refresh_pathway_variable, jobs.delete_slice):
-        with pytest.raises(ValueError, match="eucalc_nothing"):
-            job(spark, given_dir, var_name="eucalc_nothing")
+def test_an_unlisted_variable_cannot_be_refreshed_and_deletes_nothing(spark, given_dir):
+    with pytest.raises(ValueError, match="eucalc_nothing"):
+        jobs.refresh_pathway_variable(spark, given_dir, var_name="eucalc_nothing")
+    with pytest.raises(ValueError, match="nothing"):
+        jobs.refresh_variables(spark, given_dir, ["residents", "nothing"])
+    assert jobs.delete_slice(spark, given_dir, "eucalc_nothing").count() == len(brute_force(given_dir).facts)
 
 
 def test_purging_twice_equals_purging_once(spark, awkward_dir, tmp_path):
@@ -122,11 +156,11 @@ def test_corrected_totals_equal_totals_counted_afresh(spark, awkward_dir, tmp_pa
     corrected = [tmp_path / "merged", awkward_dir]
     assert_same_rows(jobs.merge_revisions(spark, corrected), records(merged))
 
-    jobs.incremental_rollup(spark, awkward_dir, tmp_path, "updated")
-    jobs.incremental_rollup(spark, corrected, tmp_path, "afresh")
-    updated = UpsertTable(Location(spark, tmp_path / "updated/totals"), TOTALS_SCHEMA, TOTALS_KEY).read()
-    (afresh,) = (tmp_path / "afresh/totals").glob("*snapshot")
-    assert_same_rows(updated.dropna(subset="value_count"), pq.read_table(afresh).to_pylist())
+    jobs.incremental_rollup(spark, awkward_dir, tmp_path / "updated")
+    jobs.incremental_rollup(spark, corrected, tmp_path / "afresh")
+    updated = totals_table(Location(spark, tmp_path / "updated/regional_totals")).read()
+    afresh = pq.read_table(tmp_path / "afresh/regional_totals/totals/batch=0")
+    assert_same_rows(updated.dropna(subset="value_count"), afresh.to_pylist())
 
 
 def test_a_rebuild_redoes_only_what_a_correction_reaches(spark, tmp_path):
@@ -143,8 +177,8 @@ def test_a_rebuild_redoes_only_what_a_correction_reaches(spark, tmp_path):
     assert [values["timber_per_output"].get(code) for code in MUNICIPALITIES[:3]] == pytest.approx([0.05, None, None])
     redone = {row["var_name"] for row in read_report(tmp_path / "v2/reports/redone.json")}
     assert redone == {"residents", "output", "timber_per_output"}
-    kept = spark.read.parquet(str(tmp_path / "v2/processed_data.parquet/part=kept"))
-    assert example.by_variable(kept).keys() == {"forest", "timber"}
+    written = spark.read.parquet(str(tmp_path / "v2/fact_changes.parquet"))
+    assert example.by_variable(written).keys() == redone == values.keys() - {"forest", "timber"}
 
 
 def test_publishing_one_country_again_leaves_the_others_alone(spark, awkward_dir, tmp_path):

@@ -12,7 +12,7 @@ from regiscale.model import BEHAVIOURAL, NATIONAL, TARGET_LEVELS
 from regiscale.sources import schemas
 from regiscale.sources.versions import Version, latest_version
 from tests.example import IDS, MUNICIPALITIES, Example
-from tests.support import assert_same_rows, files_in, read_report, records
+from tests.support import assert_same_rows, facts_in, files_in, read_report, records
 
 
 @pytest.fixture(scope="module")
@@ -124,5 +124,5 @@ def test_stages_run_one_by_one_give_the_same_release(spark, example_dir, release
     for stage in [*stages, jobs.derive_indicators]:
         stage(spark, folders, tmp_path, stage.__name__)
         folders = [tmp_path / stage.__name__, example_dir]
-    assert_same_rows(facts_of(spark, folders[0]), records(facts_of(spark, release)))
+    assert_same_rows(facts_in(spark, folders[0]), records(facts_of(spark, release)))
     assert read_report(tmp_path / "disaggregate_to_lau/reports/bad_proxy_LAU.json") == []

@@ -70,5 +70,6 @@ def test_matches_brute_force(result_of, input_dir, job):
 @pytest.mark.parametrize("job", EXPECTED_SQL)
 def test_matches_sql(result_of, input_dir, job):
     expected = run_sql(input_dir, EXPECTED_SQL[job])
+    assert expected.num_rows
     assert result_of(job).column_names == expected.column_names
     assert_same_rows(result_of(job), expected.to_pylist())

@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regiscale import jobs
-from regiscale.operators import ordering
+from regiscale.model import SAME_VALUE_PROXY
+from regiscale.operators import allocation, ordering, skew
 from regiscale.operators.hierarchy import PARENT, Hierarchy, with_parents
 from regiscale.plans.inputs import Inputs
 from regiscale.sources import small
-from regiscale.sources.schemas import AREA, STAGED_COLLECTED
+from regiscale.sources.schemas import AREA, REGIONS, STAGED_COLLECTED
 from regiscale.sources.scratch import CHECKPOINT_SETTING, shared_folder
 from tests.brute_force import grouped
-from tests.example import Example
+from tests.example import IDS, Example
+from tests.support import plan_of
 
 MUNICIPALITIES = 3000
 
@@ -38,11 +40,6 @@ def values(lopsided) -> DataFrame:
     return rows.selectExpr("*", f"double({value}) AS value")
 
 
-def plan_of(rows: DataFrame, capsys, mode: str = "simple") -> str:
-    rows.explain(mode)
-    return capsys.readouterr().out
-
-
 def largest_task_share(rows: DataFrame) -> float:
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -85,6 +82,34 @@ def test_exact_copies_of_one_source_are_allocated_by_many_tasks(spark, as_if_lar
     assert largest_task_share(allocated) < 0.25
 
 
+@pytest.mark.parametrize("sources", [20, 160])
+def test_rows_per_task_stay_bounded_as_sources_grow(spark, tmp_path, monkeypatch, sources):
+    monkeypatch.setattr(allocation, "ROWS_PER_TASK", 10_000)
+    monkeypatch.setattr(allocation, "SOURCES_PER_BLOCK", 100)
+    example = Example()
+    example.tables[REGIONS] += [(len(IDS) + number, f"AA112_x{number}", "LAU") for number in range(3995)]
+    example.staged("subsidy", {"AA": 1}, example.proxy(SAME_VALUE_PROXY))
+    example.tables[STAGED_COLLECTED] *= sources
+    allocated = jobs.disaggregate_collected(spark, example.write(tmp_path))
+    sizes = [size for _, size in allocated.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == sources * 4004 and max(sizes) <= 2 * allocation.ROWS_PER_TASK
+
+
+def test_more_hot_keys_than_an_expression_holds_are_all_split(spark, as_if_large):
+    keys = skew.MAX_KEYS_IN_EXPRESSION + 200
+    rows = spark.range(keys * 80, numPartitions=8).selectExpr(f"id % {keys} AS key")
+    salt = skew.hot_key_salt(rows, ["key"])
+    assert salt.deal(rows).groupBy("key", salt.name).count().agg(F.max("count")).first()[0] == skew.ROWS_PER_BLOCK
+    assert skew.join_on(rows, spark.range(keys).toDF("key"), ["key"], salt=salt).count() == keys * 80
+
+
+def test_the_published_years_reach_the_scan_on_the_salted_path(spark, given_dir, as_if_large, capsys):
+    inputs = Inputs(spark, given_dir)
+    plan = plan_of(inputs.sources(inputs.catalog.of_family("pathway")), capsys, "formatted")
+    assert "hot_key_block" in plan
+    assert any("In(year," in line for line in plan.splitlines() if line.startswith("PushedFilters"))
+
+
 def test_allocated_rows_reach_their_files_without_a_shuffle_or_sort(spark, given_dir, as_if_large, capsys):
     inputs = Inputs(spark, given_dir)
     as_written = inputs.allocation(inputs.catalog.variables).spread().sortWithinPartitions(*AREA)

@@ -5,8 +5,11 @@ from __future__ import annotations
 from contextlib import suppress
 
 import duckdb
+import pytest
 
 from regiscale import jobs
+from regiscale.plans import indicators
+from regiscale.sources.schemas import FACTS, SCHEMAS
 from tests.brute_force import brute_force
 from tests.example import MUNICIPALITIES, Example
 from tests.support import assert_same_rows, read_report, run_sql
@@ -41,6 +44,8 @@ def test_a_bad_statement_is_reported_and_harms_nothing(spark, tmp_path):
         "unknown_table": "SELECT * FROM nowhere",
         "lacks_a_column": select.format("value AS amount"),
         "divides_by_zero": select.format("1 / value AS value"),
+        "throws_without_a_state": select.replace("pathway", "format_string('%d', value) AS pathway").format("value"),
+        "quotes_a_cluster_fault": select.format("if(value = 40, raise_error('ExecutorLostFailure'), value) AS value"),
         "fails_midway": select.format("if(value = 40, raise_error('made up'), value) AS value"),
     }
     example = Example()
@@ -53,3 +58,12 @@ def test_a_bad_statement_is_reported_and_harms_nothing(spark, tmp_path):
     assert [row["var_name"] for row in read_report(tmp_path / "v1/reports/failed_statements.json")] == list(bad)
     assert not stolen.exists()
     assert not spark.catalog.tableExists("processed_data")
+
+
+def test_a_storage_failure_stops_the_run(spark, tmp_path, monkeypatch):
+    example, damaged = Example(), tmp_path / "damaged.parquet"
+    example.variable("doubled", formula="2 * pop", statement="SELECT 1")
+    damaged.write_text("deliberately not Parquet")
+    monkeypatch.setattr(indicators, "statement_rows", lambda s, _: s.read.schema(SCHEMAS[FACTS]).parquet(str(damaged)))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        jobs.derive_with_stored_sql(spark, example.write(tmp_path / "in"), tmp_path)

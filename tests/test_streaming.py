@@ -9,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from regiscale import jobs
 from regiscale.expected import expected_sql
+from regiscale.plans.inputs import Inputs
 from regiscale.sources import schemas
 from regiscale.streaming import deliveries, revisions, runner
 from regiscale.streaming.runner import Pace
 from tests.brute_force import brute_force
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, facts_in, plan_of, run_sql
 
 STREAMED_TABLE = {
     "stream_load_collected": schemas.STAGED_COLLECTED,
@@ -63,3 +64,21 @@ def test_sources_that_reach_nobody_are_quarantined(spark, awkward_dir, tmp_path)
     stranded = brute_force(awkward_dir).unallocated_sources()
     expected = [row for row in stranded if row["pathway"] and row["target_level"] == "LAU"]
     assert_same_rows(spark.read.parquet(str(tmp_path / "v1/quarantine/sources")).drop("batch"), expected)
+
+
+def test_committed_batches_can_be_read_before_a_stream_ends(spark, awkward_dir, tmp_path, monkeypatch):
+    seen = []
+
+    def run_and_look(stream, target, pace, handle):
+        runner.run_stream(stream, target, pace, handle)
+        seen.append((target.is_complete(), facts_in(spark, tmp_path / "v1").count()))
+
+    monkeypatch.setattr(deliveries, "run_stream", run_and_look)
+    loaded = jobs.stream_load_collected(spark, awkward_dir, tmp_path).count()
+    assert seen == [(False, loaded)] and loaded
+
+
+def test_a_stream_meets_many_regions_in_a_salted_join(spark, awkward_dir, as_if_large, capsys):
+    inputs = Inputs(spark, awkward_dir)
+    plan = plan_of(inputs.hierarchy.locate(inputs.tables.stream(schemas.STAGED_CLIMATE, 1)), capsys)
+    assert "SPARK_PARTITION_ID" in plan and "Broadcast" not in plan
