@@ -4,4 +4,4 @@
 transformations in ``operators`` and ``learning``; ``sources`` holds all input and output.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
