@@ -140,7 +140,9 @@ class Allocation:
         """
         siblings = each_weight(self._receivers).withColumnRenamed("proxy_detail_id", "weighting")
         keys = [*_ROUTE, "slot"]
-        totals = final_totals(partial_totals(siblings, keys), keys).withColumnRenamed("size", "receivers")
+        # One shuffle serves both the last step of the totals and the join.
+        partial = partial_totals(siblings, keys).repartition(*_ROUTE)
+        totals = final_totals(partial, keys).withColumnRenamed("size", "receivers")
         routed = join_on(self._with_methods(), totals, _ROUTE, "left", salt=self._sources.salt)
         return routed.withColumn("is_bad_proxy", F.col("total_weight").eqNullSafe(0.0)).select(ROUTES_SCHEMA.names)
 
