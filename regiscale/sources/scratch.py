@@ -51,12 +51,12 @@ def release(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Release at its end all that this thread materializes within it."""
+def scratch_scope() -> Iterator[list[DataFrame]]:
+    """Release at its end all that this thread materializes within it, unless it is taken off the yielded list."""
     made: list[DataFrame] = []
     token = _MADE_IN_SCOPE.set(made)
     try:
-        yield
+        yield made
     finally:
         _MADE_IN_SCOPE.reset(token)
         release(*made)
