@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from regiscale.llm import decontamination, mixing, quality_rules, queries, secret_scans, simhash
 from regiscale.llm.corpus import read_table, store, whole_row, with_results
-from regiscale.sources.scratch import release
+from regiscale.sources.scratch import release, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +55,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each one's result is written as Parquet to the shared folder and reread."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        previous, docs = docs, store(stage(spark, docs, sf_dir))
+        with scratch_scope() as temporary:
+            previous, docs = docs, store(stage(spark, docs, sf_dir))
+            temporary.remove(docs)
         release(previous)
     return docs
