@@ -11,7 +11,6 @@ the blocks of the next round. The last two of a source are rounded in the landin
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import product
@@ -120,46 +119,56 @@ def repeat_copies(sampled: DataFrame) -> DataFrame:
     return sampled.where(F.col("copies") > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 
 
-def flight(probabilities: list[float], sizes: Sequence[int], random: np.random.Generator) -> list[int]:
+def flight(probabilities: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Settle all but at most two of ``probabilities`` in place, keeping both totals, and return which are left.
 
-    ``sizes`` descend. Each step takes the two largest open units and the smallest: the large ones then trade with each
-    other and settle early, so those left for the landing are small.
+    ``sizes`` descend. Each step goes to one of the two ends of a line on which the totals hold, with the odds that keep
+    every expectation, and so settles at least one unit.
     """
-    waiting = deque(unit for unit, probability in enumerate(probabilities) if 0 < probability < 1)
+    waiting = np.flatnonzero((probabilities > 0) & (probabilities < 1))
     while len(waiting) > _CONSTRAINTS:
-        units = waiting.popleft(), waiting.popleft(), waiting.pop()
-        a, b, c = (sizes[unit] for unit in units)
-        # The cross product of the constraints (1, 1, 1) and (a, b, c) spans their null space.
-        direction = (b - c, c - a, a - b) if a != c else (1, -1, 0)
-        moving = [(probabilities[unit], step) for unit, step in zip(units, direction, strict=True) if step]
-        forward = min((1 - p) / step if step > 0 else -p / step for p, step in moving)
-        backward = min(p / step if step > 0 else (p - 1) / step for p, step in moving)
-        distance = forward if random.random() * (forward + backward) < backward else -backward
-        for unit, step in zip(units, direction, strict=True):
-            moved = probabilities[unit] + distance * step
-            probabilities[unit] = 0.0 if moved < _SETTLED else 1.0 if moved > 1 - _SETTLED else moved
-        waiting.extendleft(unit for unit in units[1::-1] if 0 < probabilities[unit] < 1)
-        waiting.extend(unit for unit in units[2:] if 0 < probabilities[unit] < 1)
-    return list(waiting)
-
-
-def land(probabilities: list[float], sizes: Sequence[int], left: Sequence[int]) -> None:
+        current = probabilities[waiting]
+        direction = _null_direction(current, sizes[waiting])
+        room = np.where(direction > 0, 1 - current, current)
+        forward, backward = (1 / np.max(np.abs(direction) / side) for side in (room, 1 - room))
+        moved = current + direction * (forward if random.random() * (forward + backward) < backward else -backward)
+        is_open = (moved > _SETTLED) & (moved < 1 - _SETTLED)
+        probabilities[waiting], waiting = np.where(is_open, moved, moved > 0.5), waiting[is_open]
+    return waiting
+
+
+def land(probabilities: np.ndarray, sizes: np.ndarray, left: np.ndarray) -> None:
     """Round the units that are ``left`` in place, as near as can be to their tokens and then to their documents."""
 
     def miss(choice: Sequence[float]) -> tuple[float, float]:
-        errors = [taken - probabilities[unit] for unit, taken in zip(left, choice, strict=True)]
-        return abs(sum(error * sizes[unit] for unit, error in zip(left, errors, strict=True))), abs(sum(errors))
+        errors = choice - probabilities[left]
+        return abs(errors @ sizes[left]), abs(errors.sum())
+
+    probabilities[left] = min(product((0.0, 1.0), repeat=len(left)), key=miss)
 
-    for unit, taken in zip(left, min(product((0.0, 1.0), repeat=len(left)), key=miss), strict=True):
-        probabilities[unit] = taken
+
+def _null_direction(probabilities: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A change of ``probabilities`` that moves neither their sum nor their sum weighted by ``sizes``.
+
+    The largest unit moves and all others make up for it, the undecided ones most. So the long documents are settled
+    while there are still enough others to balance them, and those left for the landing are short.
+    """
+    direction = np.zeros(len(sizes))
+    if sizes[1] == sizes[-1]:
+        direction[1:3] = 1, -1
+        return direction
+    shares = probabilities[1:] * (1 - probabilities[1:])
+    shares /= shares.sum()
+    deviations = sizes - shares @ sizes[1:]
+    direction[0] = 1
+    direction[1:] = -shares * (1 + deviations[0] * deviations[1:] / (shares @ deviations[1:] ** 2))
+    return direction
 
 
 def _settle_block(block: pd.DataFrame) -> pd.DataFrame:
     block = block.sort_values(["size", "lot", "copies"], ascending=False)
-    certain, sizes = np.floor(block["copies"].to_numpy()), block["size"].tolist()
-    probabilities = (block["copies"] - certain).tolist()
-    blocks = int(block["blocks"].iloc[0])
+    probabilities, certain = np.modf(block["copies"].to_numpy())
+    sizes, blocks = block["size"].to_numpy(float), int(block["blocks"].iloc[0])
     left = flight(probabilities, sizes, np.random.default_rng([int(block["lot"].iloc[0]) % 2**64, blocks]))
     if blocks == 1:
         land(probabilities, sizes, left)

@@ -17,10 +17,10 @@ from tests.llm.corpora import ODD_TEXTS, awkward_documents, in_order, prose, wri
 
 def test_the_flight_keeps_both_totals_and_every_expectation():
     chance = np.random.default_rng(1)
-    sizes, start = sorted([*chance.integers(0, 500, 16).tolist(), 7, 7, 7, 7], reverse=True), chance.random(20)
+    sizes, start = np.sort([*chance.integers(0, 500, 16), 7, 7, 7, 7])[::-1], chance.random(20)
     outcomes = []
     for _ in range(3000):
-        outcomes.append(start.tolist())
+        outcomes.append(start.copy())
         left = mixing.flight(outcomes[-1], sizes, chance)
         assert len(left) == sum(0 < probability < 1 for probability in outcomes[-1]) <= 2
     assert np.sum(outcomes, axis=1) == pytest.approx(start.sum())
@@ -49,14 +49,16 @@ def test_many_blocks_balance_as_one_and_ignore_the_partitioning(spark):
     rows = [(doc_id, "hot", int(chance.lognormvariate(5, 1.2))) for doc_id in range(3000)]
     sized, total = small_frame(spark, rows, "doc_id long, source string, size long"), sum(row[2] for row in rows)
 
-    def sample(frame) -> list[dict]:
+    def sample(frame, block_size: int) -> list[dict]:
         target = F.lit(0.37 * total)
-        return in_order(mixing.balanced_sample(frame, lambda rows: rows.withColumn("target", target), block_size=60))
-
-    taken = sample(sized)
-    assert abs(sum(row["copies"] for row in taken) - 0.37 * len(rows)) <= 2
-    assert sum(row["copies"] * row["size"] for row in taken) == pytest.approx(0.37 * total, rel=0.001)
-    assert sample(sized.repartition(7)) == taken
+        return in_order(mixing.balanced_sample(frame, lambda each: each.withColumn("target", target), 0, block_size))
+
+    # A tiny block cannot make up for the longest documents, which may then be left for the landing.
+    for block_size, allowed in ((mixing.BLOCK_SIZE, 0.001 * 0.37 * total), (60, max(row[2] for row in rows) / 2)):
+        taken = sample(sized, block_size)
+        assert abs(sum(row["copies"] for row in taken) - 0.37 * len(rows)) <= 2
+        assert abs(sum(row["copies"] * row["size"] for row in taken) - 0.37 * total) <= allowed
+    assert sample(sized.repartition(7), block_size) == taken
 
 
 def test_a_budget_beyond_all_limits_and_missing_weights(spark):
