@@ -53,12 +53,17 @@ def corpus_personal_data_model(docs: DataFrame, max_documents: int = 500, max_wo
 
 def pattern_entities(text: Column) -> Column:
     """Mail addresses, IPv4 addresses, card numbers that pass the Luhn check, and international phone numbers."""
-    return F.concat(
-        spans.pattern_spans(F.when(text.contains("@"), text), "email", _EMAIL),
-        spans.pattern_spans(text, "ip", _IP, _has_byte_parts),
-        spans.pattern_spans(text, "card", _CARD, _is_card_number),
-        spans.pattern_spans(text, "phone", _PHONE, lambda match: F.length(_digits(match)).between(*_PHONE_DIGITS)),
-    )
+
+    def numbers(with_digits: Column) -> Column:
+        return F.concat(
+            spans.pattern_spans(with_digits, "ip", _IP, _has_byte_parts),
+            spans.pattern_spans(with_digits, "card", _CARD, _is_card_number),
+            spans.pattern_spans(with_digits, "phone", _PHONE, _is_phone_number),
+        )
+
+    # A pattern runs only on the texts that have a character without which it cannot match.
+    addresses = spans.pattern_spans(F.when(text.contains("@"), text), "email", _EMAIL)
+    return F.concat(addresses, let(F.when(text.rlike("[0-9]"), text), numbers))
 
 
 def model_entities(text: Column, model: SemiCrf) -> Column:
@@ -129,6 +134,10 @@ def _has_byte_parts(match: Column) -> Column:
     return F.forall(F.split(match, r"\."), lambda part: part.try_cast("int") <= 255)
 
 
+def _is_phone_number(match: Column) -> Column:
+    return F.length(_digits(match)).between(*_PHONE_DIGITS)
+
+
 def _is_card_number(match: Column) -> Column:
     def passes_luhn(digits: Column) -> Column:
         weighted = F.transform(F.split(F.reverse(digits), ""), lambda digit, place: digit.cast("int") * (1 + place % 2))
