@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from regiscale.llm import batches
 from regiscale.llm.corpus import store, whole_row, with_results, with_running_sums
+from regiscale.operators.ordering import with_positions
 from regiscale.operators.skew import join_lookup
 
 BLOCK_SIZE = 1000
@@ -91,6 +92,7 @@ def balanced_sample(
         F.xxhash64("document.doc_id", "document.size", F.lit(seed)).alias("lot"),
     )
     targets = store(set_targets(source_sizes(units)).select("source", "source_size", "source_docs", "target"))
+    units = _spread_repeats(units, block_size)
     units = store(join_lookup(units, targets, ["source"], "left", nullable=["source"]))
     flying = units.withColumns(
         {
@@ -147,6 +149,14 @@ def land(probabilities: np.ndarray, sizes: np.ndarray, left: np.ndarray) -> None
     probabilities[left] = min(product((0.0, 1.0), repeat=len(left)), key=miss)
 
 
+def _spread_repeats(units: DataFrame, block_size: int) -> DataFrame:
+    """Repeats of a row share their lot, and so their block. If they would crowd it, each gets a lot of its own."""
+    if units.groupBy("lot").count().where(F.col("count") > block_size).isEmpty():
+        return units
+    counted = with_positions(units, ["source", "lot"], ["row"], "size")
+    return counted.withColumn("lot", F.xxhash64("lot", "before")).select(units.columns)
+
+
 def _null_direction(probabilities: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A change of ``probabilities`` that moves neither their sum nor their sum weighted by ``sizes``.
 

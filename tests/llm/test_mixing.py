@@ -61,6 +61,20 @@ def test_many_blocks_balance_as_one_and_ignore_the_partitioning(spark):
     assert sample(sized.repartition(7), block_size) == taken
 
 
+def test_repeats_of_one_row_do_not_crowd_a_block(spark, monkeypatch):
+    settle = mixing._settle_block
+
+    def settle_small_block(block):
+        if len(block) > 200:
+            raise ValueError("crowded block")
+        return settle(block)
+
+    monkeypatch.setattr(mixing, "_settle_block", settle_small_block)
+    sized = spark.range(2000).selectExpr("7L AS doc_id", "'web' AS source", "10L AS size")
+    sampled = mixing.balanced_sample(sized, lambda sources: sources.withColumn("target", F.lit(5000.0)), block_size=100)
+    assert sorted(sampled.groupBy("copies").count().collect()) == [(0, 1500), (1, 500)]
+
+
 def test_a_budget_beyond_all_limits_and_missing_weights(spark):
     rows = [("a", 10, 1), ("b", 30, 9), ("c", 50, None)]
     sources = small_frame(spark, rows, "source string, source_size long, weight double")
