@@ -13,54 +13,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regiscale.llm import batches, compact_windows
-from regiscale.llm.batches import Words, text_function
-from regiscale.llm.compact_windows import Intervals
+from regiscale.llm import stretches
+from regiscale.llm.batches import text_function
 from regiscale.llm.corpus import KEY, keyed, store, text_hash, whole_row, with_results
+from regiscale.llm.stretches import HASH_BYTES, PassageRules
 from regiscale.operators.skew import counted_salt, join_lookup, join_on, join_skewed
 from regiscale.sources.scratch import release
 
-# Excerpts travel as ``words``: the hashes of their words, packed into bytes. All positions here count words.
-_HASH_BYTES = 8
-_SIGNATURES = "array<struct<signature: long, anchor: int>>"
-_EXCERPTS = (
-    "candidates array<struct<start: int, source_id: long, source_start: int, source_anchor: int, words: binary>>, "
-    "leading array<struct<lead_start: int, lead_end: int, lead_words: binary>>"
-)
-_VERDICT = "similar array<struct<offset: int, length: int>>, unlike array<struct<offset: int, digest: long>>"
-_CUT = "text string, passages array<struct<start: int, end: int>>, n_removed_words long, n_shared_words long"
-
-
-@dataclass(frozen=True)
-class PassageRules:
-    """A *stretch* is ``min_words`` consecutive words. Two are near if their shingles have ``min_similarity``.
-
-    A stretch is verified if ``min_shared`` of its ``hashes`` signatures are shared. With the defaults, that holds for
-    98% of stretches at a similarity of 0.8, for more above it, and for all exact repeats.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    min_similarity: float = 0.8
-    hashes: int = 6
-    min_shared: int = 3
-
-    @property
-    def width(self) -> int:
-        """The shingles in a stretch."""
-        return self.min_words - self.shingle_words + 1
-
 
 def match_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Verified pairs: ``length`` words from ``start`` in the document ``KEY``, and from ``source_start`` in another.
@@ -69,7 +33,8 @@ def match_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Dat
     is smaller. A stretch that a document has several times is listed at its first place only.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    signatures = texts.select("doc_id", F.inline(text_function(partial(_signatures, rules), _SIGNATURES)("text")))
+    sign = text_function(partial(stretches.window_signatures, rules), stretches.SIGNATURES)
+    signatures = texts.select("doc_id", F.inline(sign("text")))
     occurrences = F.min(F.struct("doc_id", "anchor")).alias("first"), F.max("doc_id").alias("last_id")
     leaders = store(
         signatures.groupBy("signature")
@@ -80,7 +45,9 @@ def match_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Dat
     led = join_on(signatures.drop("anchor"), leaders, ["signature"], salt=counted_salt(leaders, ["signature"]))
     windows = F.collect_set(F.struct("signature", "source_id", "source_anchor")).alias("shared")
     shared = store(led.groupBy("doc_id").agg(windows))
-    cut_out = text_function(partial(_excerpts, rules), _EXCERPTS)("text", "doc_id", "shared").alias("excerpts")
+
+    take = text_function(partial(stretches.take_excerpts, rules), stretches.EXCERPTS)
+    cut_out = take("text", "doc_id", "shared").alias("excerpts")
     excerpts = store(texts.join(shared, "doc_id").select("doc_id", text_hash(), cut_out).select(*KEY, "excerpts.*"))
     verdicts = store(_verify(excerpts, rules))
     release(leaders, shared, excerpts)
@@ -114,7 +81,8 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     )
     roles = per_document(matches, "copied").join(per_document(sources, "original"), list(KEY), "full")
     has_repeats = F.col("copied").isNotNull() | F.col("original").isNotNull()
-    cut = text_function(partial(_cut, rules), _CUT)(F.when(has_repeats, F.col("document.text")), "copied", "original")
+    cut_from = text_function(partial(stretches.cut, rules), stretches.CUT)
+    cut = cut_from(F.when(has_repeats, F.col("document.text")), "copied", "original")
     return with_results(
         keyed(docs, whole_row()).join(roles, list(KEY), "left").withColumn("cut", cut),
         text=F.when(has_repeats, F.col("cut.text")).otherwise(F.col("document.text")),
@@ -133,8 +101,9 @@ def _verify(excerpts: DataFrame, rules: PassageRules) -> DataFrame:
     pairs = join_skewed(candidates, leading.dropDuplicates(["source_id", "source_hash", "lead_start"]), ["source_id"])
     pairs = pairs.where("lead_start <= source_anchor AND source_anchor < lead_end")
     ahead = F.col("source_start") - F.col("lead_start")
-    aligned = F.col("lead_words").substr(F.greatest(ahead, F.lit(0)) * _HASH_BYTES + 1, F.length("words"))
-    verdict = text_function(partial(_compare, rules), _VERDICT)("words", aligned, F.greatest(-ahead, F.lit(0)))
+    aligned = F.col("lead_words").substr(F.greatest(ahead, F.lit(0)) * HASH_BYTES + 1, F.length("words"))
+    compare = text_function(partial(stretches.compare, rules), stretches.VERDICT)
+    verdict = compare("words", aligned, F.greatest(-ahead, F.lit(0)))
     place = [*KEY, "start", "source_id", "source_hash", "source_start"]
     return pairs.select(*place, verdict.alias("verdict")).select(*place, "verdict.*")
 
@@ -145,163 +114,3 @@ def _exact_repeats(verdicts: DataFrame, rules: PassageRules) -> DataFrame:
     groups = unlike.groupBy("digest").agg(first, F.max("doc_id").alias("last_id")).where("first.source_id < last_id")
     repeats = join_lookup(unlike, store(groups.select("digest", "first.*")), ["digest"])
     return repeats.drop("digest").withColumn("length", F.lit(rules.min_words))
-
-
-class _Stretches:
-    """The words of some texts, and the ``starts`` at which a whole stretch fits."""
-
-    def __init__(self, rules: PassageRules, texts: pa.Array):
-        self.rules, self.words = rules, Words(pc.ascii_lower(texts))
-        self.starts = np.flatnonzero(self.words.room >= rules.min_words)
-
-    def trees(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each hash function, the shingles' hashes and the anchors of the compact windows."""
-        shingles = batches.gram_hashes(self.words.hashes, self.rules.shingle_words)
-        for function in range(self.rules.hashes):
-            hashes = batches.mix(shingles, function)
-            yield hashes, compact_windows.wide_nodes(hashes, self.starts, self.rules.width)
-
-    def identities(self) -> np.ndarray:
-        """For each position, a number that only equal stretches of the same text share."""
-        return batches.gram_hashes(self.words.hashes, self.rules.min_words).view(np.int64) + self.words.owners
-
-    def local(self, positions: np.ndarray) -> np.ndarray:
-        return positions - self.words.offsets[self.words.owners[positions]]
-
-    def marked_runs(self, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        first, last = batches.runs(marks, self.words.owners)
-        return first[marks[first]], last[marks[first]]
-
-    def packed(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-        hashes = self.words.hashes
-        return pa.array([hashes[start:end].tobytes() for start, end in zip(starts, ends, strict=True)], pa.binary())
-
-    def by_text(self, positions: np.ndarray, **fields) -> pa.Array:
-        return batches.lists(batches.structs(**fields), self.words.owners[positions], len(self.words.counts))
-
-
-def _signatures(rules: PassageRules, texts: pa.Array) -> pa.Array:
-    stretches, found = _Stretches(rules, texts), []
-    for hashes, anchors in stretches.trees():
-        anchors = anchors[batches.runs(hashes[anchors], stretches.words.owners[anchors])[0]]
-        found.append(np.stack([anchors, hashes[anchors].view(np.int64)]))
-    anchors, signatures = (both := np.hstack(found))[:, np.argsort(both[0], kind="stable")]
-    return stretches.by_text(anchors, signature=signatures, anchor=stretches.local(anchors))
-
-
-def _excerpts(rules: PassageRules, texts: pa.Array, doc_ids: pa.Array, shared: pa.Array) -> pa.Array:
-    """The ``candidates`` of each text, and the words around the windows that it is ``leading`` itself."""
-    stretches = _Stretches(rules, texts)
-    words, windows = stretches.words, _shared_windows(stretches, shared)
-    anchors, source_ids, shifts = (windows[name].to_numpy() for name in ("anchor", "source_id", "shift"))
-    leads = (source_ids == doc_ids.to_numpy()[words.owners[anchors]]) & (shifts == 0)
-
-    # An alignment is named by the first window that has it, so windows agree if they lay the same text beside this one.
-    alignments = windows.reset_index().groupby([words.owners[anchors], source_ids, shifts])["index"].transform("first")
-    columns = [windows["first"].to_numpy(), windows["last"].to_numpy(), alignments.to_numpy()]
-    layers = [Intervals(*(c[windows["function"] == function] for c in columns)) for function in range(rules.hashes)]
-    first, last, alignment = compact_windows.join_intervals(layers, rules.min_shared)
-    sizes = np.where(leads[alignment], 0, last - first + 1)
-    starts, alignment = batches.ranges(first, sizes), np.repeat(alignment, sizes)
-    is_new = ~pd.Index(stretches.identities()[starts]).duplicated()
-    starts, alignment = starts[is_new], alignment[is_new]
-    first, last = batches.runs(alignment, starts - np.arange(len(starts)))
-    first, last, alignment = starts[first], starts[last], alignment[first]
-    # The leader's excerpt is found by an anchor of the alignment that lies in the candidate's first stretch.
-    aligned_anchors = np.sort(columns[2] * len(words) + anchors)
-    anchor = aligned_anchors[np.searchsorted(aligned_anchors, alignment * len(words) + first)] - alignment * len(words)
-    candidates = stretches.by_text(
-        first,
-        start=stretches.local(first),
-        source_id=source_ids[alignment],
-        source_start=stretches.local(first) + shifts[alignment],
-        source_anchor=stretches.local(anchor) + shifts[alignment],
-        words=stretches.packed(first, last + rules.min_words),
-    )
-
-    own = anchors[leads]
-    before, after = np.minimum(stretches.local(own), rules.width - 1), np.minimum(words.room[own], rules.min_words)
-    first, last = stretches.marked_runs(batches.covered(len(words), own - before, own + after))
-    bounds = {"lead_start": stretches.local(first), "lead_end": stretches.local(last) + 1}
-    leading = stretches.by_text(first, **bounds, lead_words=stretches.packed(first, last + 1))
-    return batches.structs(candidates=candidates, leading=leading)
-
-
-def _shared_windows(stretches: _Stretches, shared: pa.Array) -> pd.DataFrame:
-    """The compact windows with a shared signature: their leader, and the ``first`` and ``last`` stretch in them."""
-    signatures, source_ids, source_anchors = (field.to_numpy() for field in shared.flatten().flatten())
-    signatures, entries = np.unique(signatures, return_index=True)
-    known, rules, found = pd.Index(signatures), stretches.rules, []
-    for function, (hashes, anchors) in enumerate(stretches.trees()):
-        left, right = compact_windows.subtree_bounds(hashes, anchors)
-        places = known.get_indexer(hashes[anchors].view(np.int64))
-        anchors, left, right = (each[places >= 0] for each in (anchors, left, right))
-        entry = entries[places[places >= 0]]
-        local, room = stretches.local(anchors), stretches.words.room[anchors]
-        columns = {
-            "function": function,
-            "anchor": anchors,
-            "first": np.maximum(left, anchors - np.minimum(local, rules.width - 1)),
-            "last": np.minimum(right - rules.width + 1, anchors + np.minimum(0, room - rules.min_words)),
-            "source_id": source_ids[entry],
-            "shift": source_anchors[entry] - local,
-        }
-        found.append(pd.DataFrame(columns))
-    return pd.concat(found, ignore_index=True)
-
-
-def _compare(rules: PassageRules, excerpts: pa.Array, aligned: pa.Array, missing: pa.Array) -> pa.Array:
-    """Verify excerpts against the leaders' ``aligned`` words, of which some are ``missing`` at the front."""
-    (data, offsets), (lead_data, lead_offsets) = batches.raw_bytes(excerpts), batches.raw_bytes(aligned)
-    own, offsets, lead_offsets = np.frombuffer(data, np.uint64), offsets // _HASH_BYTES, lead_offsets // _HASH_BYTES
-    sizes, begins = np.diff(offsets), offsets[:-1] + missing.to_numpy()
-    overlap = np.minimum(np.diff(lead_offsets), offsets[1:] - begins)
-    lead = np.zeros_like(own)
-    lead_words = np.frombuffer(lead_data, np.uint64)
-    lead[batches.ranges(begins, overlap)] = lead_words[batches.ranges(lead_offsets[:-1], overlap)]
-
-    compared = batches.ranges(begins, np.maximum(overlap - rules.min_words + 1, 0))
-    shingles = (batches.gram_hashes(side, rules.shingle_words) for side in (own, lead))
-    similar = compared[compact_windows.jaccard(*shingles, compared, rules.width) >= rules.min_similarity]
-    unlike = np.setdiff1d(batches.ranges(offsets[:-1], sizes - rules.min_words + 1), similar, assume_unique=True)
-    first, last = (similar[edge] for edge in batches.runs(similar - np.arange(len(similar))))
-    owners = np.repeat(np.arange(len(excerpts)), sizes)
-
-    def by_excerpt(starts: np.ndarray, **fields: np.ndarray) -> pa.Array:
-        found = batches.structs(offset=starts - offsets[owners[starts]], **fields)
-        return batches.lists(found, owners[starts], len(excerpts))
-
-    return batches.structs(
-        similar=by_excerpt(first, length=last - first + rules.min_words),
-        unlike=by_excerpt(unlike, digest=batches.gram_hashes(own, rules.min_words)[unlike].view(np.int64)),
-    )
-
-
-def _cut(rules: PassageRules, texts: pa.Array, copied: pa.Array, original: pa.Array) -> pa.Array:
-    stretches = _Stretches(rules, texts)
-    words, identities = stretches.words, stretches.identities()
-
-    def words_of(matches: pa.Array) -> np.ndarray:
-        """The words of the matched stretches, and of all equal stretches in the same text."""
-        start, length, _ = (field.to_numpy() for field in matches.flatten().flatten())
-        owners = np.repeat(np.arange(len(texts)), pc.list_value_length(matches).fill_null(0))
-        matched = identities[batches.ranges(words.offsets[owners] + start, length - rules.min_words + 1)]
-        starts = stretches.starts[pd.Index(identities[stretches.starts]).isin(matched)]
-        return batches.covered(len(words), starts, starts + rules.min_words)
-
-    removed = words_of(copied)
-    first, last = stretches.marked_runs(removed)
-    data = np.frombuffer(batches.raw_bytes(texts)[0], np.uint8)
-    text_start, text_end = words.text_offsets[words.owners[first]], words.text_offsets[words.owners[first] + 1]
-    # The white space behind a passage goes with it.
-    next_word = np.minimum(np.append(words.starts, len(data))[last + 1], text_end)
-    stays = ~batches.covered(len(data), words.starts[first], next_word)
-    offsets = batches.offsets_of(stays)[words.text_offsets].astype(np.int32)
-    code_points = batches.offsets_of(data & 0xC0 != 0x80)
-    start, end = (code_points[edge] - code_points[text_start] for edge in (words.starts[first], words.ends[last]))
-    return batches.structs(
-        text=pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(data[stays])),
-        passages=stretches.by_text(first, start=start, end=end),
-        n_removed_words=np.bincount(words.owners[removed], minlength=len(texts)),
-        n_shared_words=np.bincount(words.owners[removed | words_of(original)], minlength=len(texts)),
-    )
