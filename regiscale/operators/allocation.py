@@ -138,12 +138,7 @@ class Allocation:
 
         ``proxy_problem`` is set where the source's proxy is to blame, and ``is_bad_proxy`` where the weights total 0.
         """
-        siblings = each_weight(self._receivers).withColumnRenamed("proxy_detail_id", "weighting")
-        keys = [*_ROUTE, "slot"]
-        # One shuffle serves both the last step of the totals and the join.
-        partial = partial_totals(siblings, keys).repartition(*_ROUTE)
-        totals = final_totals(partial, keys).withColumnRenamed("size", "receivers")
-        routed = join_on(self._with_methods(), totals, _ROUTE, "left", salt=self._sources.salt)
+        routed = join_on(self._with_methods(), self._totals(), _ROUTE, "left", salt=self._sources.salt)
         return routed.withColumn("is_bad_proxy", F.col("total_weight").eqNullSafe(0.0)).select(ROUTES_SCHEMA.names)
 
     def pairs(self, routes: DataFrame | None = None) -> DataFrame:
@@ -188,6 +183,16 @@ class Allocation:
         routes = self.routes() if routes is None else routes
         return unallocated(routes, self._hierarchy, catalog, self._sources.target_levels, self._sources.salt)
 
+    def _totals(self) -> DataFrame:
+        siblings = each_weight(self._receivers).withColumnRenamed("proxy_detail_id", "weighting")
+        keys = [*_ROUTE, "slot"]
+        if not self._sources.equations:
+            # The weights of copies are all 1, so a plain sum is exact.
+            return siblings.groupBy(keys).agg(F.sum("weight").alias("total_weight"), F.count("*").alias("receivers"))
+        # One shuffle serves both the last step of the totals and the join with the sources.
+        partial = partial_totals(siblings, keys).repartition(*_ROUTE)
+        return final_totals(partial, keys).withColumnRenamed("size", "receivers")
+
     @cached_property
     def _may_be_large(self) -> bool:
         """Whether the result could outgrow the tasks that its regions get, were each source to reach all of them."""
