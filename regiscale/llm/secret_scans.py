@@ -9,6 +9,7 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,9 +27,10 @@ MIN_LOG_RATIO = 12.0
 PLACEHOLDER = "[SECRET]"
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-_MIN_ASSIGNED_LENGTH = 6
+_SHORTEST_VALUE = 6
 _ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 _HEX_RUN = "[0-9a-f]{24,}"
+_TOKEN = rf"[\w+/-]{{{MIN_TOKEN_LENGTH},}}"
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
 _ALPHABET = _ALPHANUMERIC + "+/_-"
@@ -75,8 +77,11 @@ class SecretModel:
 
     def log_ratio(self, token: Column) -> Column:
         """The log-likelihood ratio of a string. It is positive if the string looks random."""
-        table = F.lit(np.array(self.log_ratios).round(3))
-        return F.aggregate(_transitions(token), F.lit(0.0), lambda total, transition: total + table[transition])
+        return F.aggregate(_transitions(token), F.lit(0.0), lambda total, transition: total + self._table[transition])
+
+    @cached_property
+    def _table(self) -> Column:
+        return F.lit(np.array(self.log_ratios).round(3))
 
 
 def train_secret_model(samples: DataFrame) -> SecretModel:
@@ -137,18 +142,24 @@ def find_secrets(docs: DataFrame, model: SecretModel, min_log_ratio: float = MIN
     Each row is scanned on its own, so nulls in other columns and repeated rows pass through, and nothing is shuffled.
     """
     text = F.col("text")
-    by_pattern = F.concat(
-        spans.pattern_spans(text, "assign", _ASSIGNMENT, lambda value: F.length(value) >= _MIN_ASSIGNED_LENGTH, 2),
-        spans.pattern_spans(text, "access", _ACCESS_KEY),
-        spans.pattern_spans(text, "hex", _HEX_RUN),
-    )
 
     def is_random(token: Column) -> Column:
         return token.rlike("[A-Za-z]") & (model.log_ratio(token) >= min_log_ratio)
 
-    by_model = spans.pattern_spans(text, "random", f"[A-Za-z0-9+/_-]{{{MIN_TOKEN_LENGTH},}}", is_random)
-    both = let(by_pattern, lambda known: F.concat(known, spans.not_within(by_model, known)))
-    return docs.withColumn("secrets", spans.sort_spans(both, KINDS))
+    def locate(suspect: Column) -> Column:
+        assigning = F.when(text.contains("=") | text.contains(":"), text)
+        by_pattern = F.concat(
+            spans.pattern_spans(assigning, "assign", _ASSIGNMENT, lambda value: F.length(value) >= _SHORTEST_VALUE, 2),
+            spans.pattern_spans(suspect, "access", _ACCESS_KEY),
+            spans.pattern_spans(suspect, "hex", _HEX_RUN),
+        )
+        by_model = spans.pattern_spans(suspect, "random", _TOKEN, is_random)
+        return let(by_pattern, lambda known: F.concat(known, spans.not_within(by_model, known)))
+
+    # Access keys, hexadecimal runs and random strings all lie in long tokens, so one search rules all three out.
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    has_key = F.exists(tokens, lambda token: token.rlike(f"{_ACCESS_KEY}|{_HEX_RUN}") | is_random(token))
+    return docs.withColumn("secrets", spans.sort_spans(let(F.when(has_key, text), locate), KINDS))
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel, min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
