@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from regiscale.llm import stretches
 from regiscale.llm.batches import text_function
 from regiscale.llm.corpus import KEY, keyed, store, text_hash, whole_row, with_results
-from regiscale.llm.stretches import HASH_BYTES, PassageRules
+from regiscale.llm.stretches import BLOCK_STRETCHES, HASH_BYTES, PassageRules
 from regiscale.operators.skew import counted_salt, join_lookup, join_on, join_skewed
 from regiscale.sources.scratch import release
 
@@ -30,7 +30,7 @@ def match_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Dat
     """Verified pairs: ``length`` words from ``start`` in the document ``KEY``, and from ``source_start`` in another.
 
     Every stretch of such a run is near the aligned one of the document ``source_id`` (with ``source_hash``), whose id
-    is smaller. A stretch that a document has several times is listed at its first place only.
+    is smaller. A stretch that a document has several times is listed at its first place only, and a long run in pieces.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     sign = text_function(partial(stretches.window_signatures, rules), stretches.SIGNATURES)
@@ -96,10 +96,16 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
 
 def _verify(excerpts: DataFrame, rules: PassageRules) -> DataFrame:
     """Each candidate with its runs of ``similar`` stretches and the digests of those that are ``unlike`` the leader."""
-    candidates = excerpts.select(*KEY, F.inline("candidates"))
-    leading = excerpts.selectExpr("doc_id AS source_id", "text_hash AS source_hash", "inline(leading)")
-    pairs = join_skewed(candidates, leading.dropDuplicates(["source_id", "source_hash", "lead_start"]), ["source_id"])
-    pairs = pairs.where("lead_start <= source_anchor AND source_anchor < lead_end")
+    # An alignment may put a candidate's first words before the beginning of its leader.
+    entry = F.greatest("source_start", F.lit(0))
+    candidates = excerpts.select(*KEY, F.inline("candidates")).withColumn("block", F.floor(entry / BLOCK_STRETCHES))
+    leading = (
+        excerpts.selectExpr("doc_id AS source_id", "text_hash AS source_hash", "inline(leading)")
+        .dropDuplicates(["source_id", "source_hash", "lead_start"])
+        .withColumn("block", F.floor(F.col("lead_start") / BLOCK_STRETCHES))
+    )
+    pairs = join_skewed(candidates, leading, ["source_id", "block"])
+    pairs = pairs.where((F.col("lead_start") <= entry) & (entry < F.col("lead_end")))
     ahead = F.col("source_start") - F.col("lead_start")
     aligned = F.col("lead_words").substr(F.greatest(ahead, F.lit(0)) * HASH_BYTES + 1, F.length("words"))
     compare = text_function(partial(stretches.compare, rules), stretches.VERDICT)

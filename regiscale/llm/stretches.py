@@ -16,9 +16,11 @@ from regiscale.llm.compact_windows import Intervals
 
 # Excerpts travel as ``words``: the hashes of their words, packed into bytes. All positions here count words.
 HASH_BYTES = 8
+# Excerpts are cut into blocks of this many stretches of the leader's text, so that none grows with its document.
+BLOCK_STRETCHES = 1024
 SIGNATURES = "array<struct<signature: long, anchor: int>>"
 EXCERPTS = (
-    "candidates array<struct<start: int, source_id: long, source_start: int, source_anchor: int, words: binary>>, "
+    "candidates array<struct<start: int, source_id: long, source_start: int, words: binary>>, "
     "leading array<struct<lead_start: int, lead_end: int, lead_words: binary>>"
 )
 VERDICT = "similar array<struct<offset: int, length: int>>, unlike array<struct<offset: int, digest: long>>"
@@ -89,7 +91,10 @@ def window_signatures(rules: PassageRules, texts: pa.Array) -> pa.Array:
 
 
 def take_excerpts(rules: PassageRules, texts: pa.Array, doc_ids: pa.Array, shared: pa.Array) -> pa.Array:
-    """The ``candidates`` of each text, and the words around the windows that it is ``leading`` itself."""
+    """The ``candidates`` of each text, and the stretches from ``lead_start`` to ``lead_end`` that it is ``leading``.
+
+    Both are cut at the same blocks, so all that a candidate is compared with lies in one excerpt of its leader.
+    """
     stretches = _Stretches(rules, texts)
     words, windows = stretches.words, _shared_windows(stretches, shared)
     anchors, source_ids, shifts = (windows[name].to_numpy() for name in ("anchor", "source_id", "shift"))
@@ -104,26 +109,32 @@ def take_excerpts(rules: PassageRules, texts: pa.Array, doc_ids: pa.Array, share
     starts, alignment = batches.ranges(first, sizes), np.repeat(alignment, sizes)
     is_new = ~pd.Index(stretches.identities()[starts]).duplicated()
     starts, alignment = starts[is_new], alignment[is_new]
-    first, last = batches.runs(alignment, starts - np.arange(len(starts)))
+    blocks = np.maximum(stretches.local(starts) + shifts[alignment], 0) // BLOCK_STRETCHES
+    first, last = batches.runs(alignment, blocks, starts - np.arange(len(starts)))
     first, last, alignment = starts[first], starts[last], alignment[first]
-    # The leader's excerpt is found by an anchor of the alignment that lies in the candidate's first stretch.
-    aligned_anchors = np.sort(columns[2] * len(words) + anchors)
-    anchor = aligned_anchors[np.searchsorted(aligned_anchors, alignment * len(words) + first)] - alignment * len(words)
     candidates = stretches.by_text(
         first,
         start=stretches.local(first),
         source_id=source_ids[alignment],
         source_start=stretches.local(first) + shifts[alignment],
-        source_anchor=stretches.local(anchor) + shifts[alignment],
         words=stretches.packed(first, last + rules.min_words),
     )
+    return batches.structs(candidates=candidates, leading=_excerpts_around(stretches, anchors[leads]))
+
 
-    own = anchors[leads]
-    before, after = np.minimum(stretches.local(own), rules.width - 1), np.minimum(words.room[own], rules.min_words)
-    first, last = stretches.marked_runs(batches.covered(len(words), own - before, own + after))
-    bounds = {"lead_start": stretches.local(first), "lead_end": stretches.local(last) + 1}
-    leading = stretches.by_text(first, **bounds, lead_words=stretches.packed(first, last + 1))
-    return batches.structs(candidates=candidates, leading=leading)
+def _excerpts_around(stretches: _Stretches, anchors: np.ndarray) -> pa.Array:
+    """For each text, the runs of stretches that hold one of ``anchors``, block by block."""
+    words, rules = stretches.words, stretches.rules
+    earliest = anchors - np.minimum(stretches.local(anchors), rules.width - 1)
+    starts = np.flatnonzero(batches.covered(len(words), earliest, anchors + 1))
+    blocks = stretches.local(starts) // BLOCK_STRETCHES
+    first, last = (starts[edge] for edge in batches.runs(words.owners[starts], blocks, starts - np.arange(len(starts))))
+    return stretches.by_text(
+        first,
+        lead_start=stretches.local(first),
+        lead_end=stretches.local(last) + 1,
+        lead_words=stretches.packed(first, last + np.minimum(words.room[last], rules.min_words)),
+    )
 
 
 def _shared_windows(stretches: _Stretches, shared: pa.Array) -> pd.DataFrame:

@@ -7,6 +7,7 @@ import random
 import numpy as np
 
 from regiscale.llm import compact_windows, passages, queries
+from regiscale.llm.stretches import BLOCK_STRETCHES, PassageRules
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, awkward_documents, documents, in_order, prose, read_rows, write_corpus
 
@@ -78,6 +79,16 @@ def test_a_passage_that_all_documents_hold_makes_one_pair_each(spark, as_if_larg
     assert len(matches) < 2 * len(texts)
 
 
+def test_long_copies_are_verified_block_by_block_and_lose_nothing_at_the_borders(spark, as_if_large):
+    original, length = prose(1, 4 * BLOCK_STRETCHES).split(), PassageRules().min_words
+    edited = [f"new{place}" if place % 170 == 0 else word for place, word in enumerate(original)]
+    across = [original[start : start + length] for start in range(BLOCK_STRETCHES - length, BLOCK_STRETCHES + 2)]
+    texts = [" ".join(words) for words in (original, ["longer", "start", *original, "end"], edited, *across)]
+    docs = documents(spark, texts)
+    assert_between_exact_and_near(texts, in_order(passages.remove_repeated_passages(docs)), near=False)
+    assert max(row.length for row in passages.match_passages(docs).collect()) < BLOCK_STRETCHES + length
+
+
 def test_awkward_rows_a_long_text_and_an_empty_table(spark, tmp_path):
     long = prose(1, 150_000)
     docs = awkward_documents(spark, [prose(1), long, f"ünique {long}", None], "passages", "copied", "cut", "shared")
