@@ -20,11 +20,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 # A kernel sees about this many bytes at a time, or one longer text. That bounds its memory and suits the CPU's cache.
-PIECE_BYTES = 2**20
+PIECE_BYTES = 2**18
 _BYTES_PER_ROW = 256
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
 _LOW_HALF = np.uint64(2**32 - 1)
+_LOWEST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def byte_class(pattern: bytes) -> bytes:
@@ -179,9 +180,16 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        encoded = self.strings.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[encoded.indices]
+        """64 bits for each word. Up to 16 bytes are read as two numbers and mixed; the few longer words take XXH3."""
+        sizes = self.ends - self.starts
+        eight_bytes_from = np.ndarray(len(self.data) + 8, "<u8", self.data + bytes(16), strides=1)
+        head, tail = (eight_bytes_from[self.starts + at] & _LOWEST_BYTES.take(sizes - at, mode="clip") for at in (0, 8))
+        hashes = mix(mix(mix(head) + sizes.view(np.uint64)) + tail)
+        hashes ^= hashes >> _HALF
+        longer = np.flatnonzero(sizes > 16)
+        places = map(slice, self.starts[longer].tolist(), self.ends[longer].tolist())
+        hashes[longer] = np.fromiter((xxhash.xxh3_64_intdigest(self.data[place]) for place in places), np.uint64)
+        return hashes
 
     def count_bytes(self, marked: bytes) -> np.ndarray:
         """How many bytes of each text the table ``marked`` marks."""

@@ -35,12 +35,13 @@ def match_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Dat
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     sign = text_function(partial(stretches.window_signatures, rules), stretches.SIGNATURES)
     signatures = texts.select("doc_id", F.inline(sign("text")))
-    occurrences = F.min(F.struct("doc_id", "anchor")).alias("first"), F.max("doc_id").alias("last_id")
+    # Plain numbers are aggregated in a hash table, whereas the least of a struct would have all signatures sorted.
+    first = F.min("doc_id").alias("source_id"), F.min_by("anchor", "doc_id").alias("source_anchor")
     leaders = store(
         signatures.groupBy("signature")
-        .agg(*occurrences, F.count("*").alias("count"))
-        .where("first.doc_id < last_id")
-        .selectExpr("signature", "first.doc_id AS source_id", "first.anchor AS source_anchor", "count")
+        .agg(*first, F.max("doc_id").alias("last_id"), F.count("*").alias("count"))
+        .where("source_id < last_id")
+        .drop("last_id")
     )
     led = join_on(signatures.drop("anchor"), leaders, ["signature"], salt=counted_salt(leaders, ["signature"]))
     windows = F.collect_set(F.struct("signature", "source_id", "source_anchor")).alias("shared")

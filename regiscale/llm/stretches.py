@@ -81,12 +81,11 @@ class _Stretches:
 
 
 def window_signatures(rules: PassageRules, texts: pa.Array) -> pa.Array:
-    """The min-hash and the anchor of every compact window. Of a run with the same min-hash, the first is enough."""
-    stretches, found = _Stretches(rules, texts), []
-    for hashes, anchors in stretches.trees():
-        anchors = anchors[batches.runs(hashes[anchors], stretches.words.owners[anchors])[0]]
-        found.append(np.stack([anchors, hashes[anchors].view(np.int64)]))
-    anchors, signatures = (both := np.hstack(found))[:, np.argsort(both[0], kind="stable")]
+    """Each min-hash that the compact windows of a text have, once, with its first anchor."""
+    stretches = _Stretches(rules, texts)
+    found = np.hstack([np.stack([anchors, hashes[anchors].view(np.int64)]) for hashes, anchors in stretches.trees()])
+    found = found[:, np.argsort(found[0], kind="stable")]
+    anchors, signatures = found[:, ~pd.Index(found[1] + stretches.words.owners[found[0]]).duplicated()]
     return stretches.by_text(anchors, signature=signatures, anchor=stretches.local(anchors))
 
 
