@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -47,6 +48,17 @@ class PassageRules:
         return self.min_words - self.shingle_words + 1
 
 
+class _Windows(NamedTuple):
+    """Compact windows: the ``first`` and ``last`` stretch in each, and the ``shift`` to its place in the leader."""
+
+    function: np.ndarray
+    anchor: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    source_id: np.ndarray
+    shift: np.ndarray
+
+
 class _Stretches:
     """The words of some texts, and the ``starts`` at which a whole stretch fits."""
 
@@ -96,13 +108,12 @@ def take_excerpts(rules: PassageRules, texts: pa.Array, doc_ids: pa.Array, share
     """
     stretches = _Stretches(rules, texts)
     words, windows = stretches.words, _shared_windows(stretches, shared)
-    anchors, source_ids, shifts = (windows[name].to_numpy() for name in ("anchor", "source_id", "shift"))
+    anchors, source_ids, shifts = windows.anchor, windows.source_id, windows.shift
     leads = (source_ids == doc_ids.to_numpy()[words.owners[anchors]]) & (shifts == 0)
 
     # An alignment is named by the first window that has it, so windows agree if they lay the same text beside this one.
-    alignments = windows.reset_index().groupby([words.owners[anchors], source_ids, shifts])["index"].transform("first")
-    columns = [windows["first"].to_numpy(), windows["last"].to_numpy(), alignments.to_numpy()]
-    layers = [Intervals(*(c[windows["function"] == function] for c in columns)) for function in range(rules.hashes)]
+    columns = windows.first, windows.last, _first_alike(words.owners[anchors], source_ids, shifts)
+    layers = [Intervals(*(c[windows.function == function] for c in columns)) for function in range(rules.hashes)]
     first, last, alignment = compact_windows.join_intervals(layers, rules.min_shared)
     sizes = np.where(leads[alignment], 0, last - first + 1)
     starts, alignment = batches.ranges(first, sizes), np.repeat(alignment, sizes)
@@ -136,8 +147,17 @@ def _excerpts_around(stretches: _Stretches, anchors: np.ndarray) -> pa.Array:
     )
 
 
-def _shared_windows(stretches: _Stretches, shared: pa.Array) -> pd.DataFrame:
-    """The compact windows with a shared signature: their leader, and the ``first`` and ``last`` stretch in them."""
+def _first_alike(*columns: np.ndarray) -> np.ndarray:
+    """For each row, the index of the first that equals it in all ``columns``."""
+    order = np.lexsort(columns)
+    first, last = batches.runs(*(column[order] for column in columns))
+    firsts = np.empty_like(order)
+    firsts[order] = np.repeat(order[first], last - first + 1)
+    return firsts
+
+
+def _shared_windows(stretches: _Stretches, shared: pa.Array) -> _Windows:
+    """The compact windows whose signatures are among the ``shared`` ones."""
     signatures, source_ids, source_anchors = (field.to_numpy() for field in shared.flatten().flatten())
     signatures, entries = np.unique(signatures, return_index=True)
     known, rules, found = pd.Index(signatures), stretches.rules, []
@@ -147,16 +167,16 @@ def _shared_windows(stretches: _Stretches, shared: pa.Array) -> pd.DataFrame:
         anchors, left, right = (each[places >= 0] for each in (anchors, left, right))
         entry = entries[places[places >= 0]]
         local, room = stretches.local(anchors), stretches.words.room[anchors]
-        columns = {
-            "function": function,
-            "anchor": anchors,
-            "first": np.maximum(left, anchors - np.minimum(local, rules.width - 1)),
-            "last": np.minimum(right - rules.width + 1, anchors + np.minimum(0, room - rules.min_words)),
-            "source_id": source_ids[entry],
-            "shift": source_anchors[entry] - local,
-        }
-        found.append(pd.DataFrame(columns))
-    return pd.concat(found, ignore_index=True)
+        windows = _Windows(
+            function=np.full(len(anchors), function),
+            anchor=anchors,
+            first=np.maximum(left, anchors - np.minimum(local, rules.width - 1)),
+            last=np.minimum(right - rules.width + 1, anchors + np.minimum(0, room - rules.min_words)),
+            source_id=source_ids[entry],
+            shift=source_anchors[entry] - local,
+        )
+        found.append(windows)
+    return _Windows(*map(np.concatenate, zip(*found, strict=True)))
 
 
 def compare(rules: PassageRules, excerpts: pa.Array, aligned: pa.Array, missing: pa.Array) -> pa.Array:
