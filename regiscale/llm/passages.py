@@ -4,11 +4,11 @@
    several documents have is *shared*, and its first occurrence *leads* it. Windows are tied to their leader only, so a
    passage that a million documents hold makes a million pairs, not a million squared.
 2. Within each document, the shared windows are joined by their intervals. A stretch on which enough hash functions
-   overlap is a candidate, aligned with the leader that most of them name.
+   overlap is a candidate, aligned with the earlier leader that most of them name.
 3. Each candidate is verified against its leader's words by exact Jaccard similarity.
-4. A leader may resemble a stretch too little although two later documents share it. Stretches that fail are therefore
-   grouped by their exact content, which makes the search complete for word-for-word repeats. An inexact repeat is
-   missed if most of its signatures are led by documents that it does not resemble, as in a patchwork of stock phrases.
+4. A stretch may be unlike that leader and yet near another earlier one, as in a chain of revisions. Every stretch that
+   fails therefore goes to the exact ``prefix_search`` among all stretches with enough shared signatures, removed or
+   not. Only copies of a leader are left out of these, since the leader stands for them.
 """
 
 from __future__ import annotations
@@ -18,11 +18,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regiscale.llm import stretches
+from regiscale.llm import prefix_search, stretches
 from regiscale.llm.batches import text_function
 from regiscale.llm.corpus import KEY, keyed, store, text_hash, whole_row, with_results
 from regiscale.llm.stretches import BLOCK_STRETCHES, HASH_BYTES, PassageRules
-from regiscale.operators.skew import counted_salt, join_lookup, join_on, join_skewed
+from regiscale.operators.skew import counted_salt, join_on, join_skewed
 from regiscale.sources.scratch import release
 
 
@@ -50,13 +50,17 @@ def match_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Dat
     take = text_function(partial(stretches.take_excerpts, rules), stretches.EXCERPTS)
     cut_out = take("text", "doc_id", "shared").alias("excerpts")
     excerpts = store(texts.join(shared, "doc_id").select("doc_id", text_hash(), cut_out).select(*KEY, "excerpts.*"))
+    release(leaders, shared)
     verdicts = store(_verify(excerpts, rules))
-    release(leaders, shared, excerpts)
 
     similar = verdicts.select("*", F.inline("similar")).selectExpr(
         *KEY, "start + offset AS start", "length", "source_id", "source_hash", "source_start + offset AS source_start"
     )
-    return similar.unionByName(_exact_repeats(verdicts, rules)).where("source_id < doc_id")
+    similar, wordings = store(similar), store(_wordings(excerpts, verdicts))
+    release(excerpts, verdicts)
+    others = prefix_search.match_earlier(wordings, rules)
+    release(wordings)
+    return similar.unionByName(others)
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -96,7 +100,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
 
 
 def _verify(excerpts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each candidate with its runs of ``similar`` stretches and the digests of those that are ``unlike`` the leader."""
+    """Each candidate with its runs of ``similar`` stretches and its ``variants`` of the leader's words."""
     # An alignment may put a candidate's first words before the beginning of its leader.
     entry = F.greatest("source_start", F.lit(0))
     candidates = excerpts.select(*KEY, F.inline("candidates")).withColumn("block", F.floor(entry / BLOCK_STRETCHES))
@@ -115,9 +119,9 @@ def _verify(excerpts: DataFrame, rules: PassageRules) -> DataFrame:
     return pairs.select(*place, verdict.alias("verdict")).select(*place, "verdict.*")
 
 
-def _exact_repeats(verdicts: DataFrame, rules: PassageRules) -> DataFrame:
-    unlike = verdicts.select(*KEY, "start", F.inline("unlike")).selectExpr(*KEY, "start + offset AS start", "digest")
-    first = F.expr("min(struct(doc_id AS source_id, text_hash AS source_hash, start AS source_start)) AS first")
-    groups = unlike.groupBy("digest").agg(first, F.max("doc_id").alias("last_id")).where("first.source_id < last_id")
-    repeats = join_lookup(unlike, store(groups.select("digest", "first.*")), ["digest"])
-    return repeats.drop("digest").withColumn("length", F.lit(rules.min_words))
+def _wordings(excerpts: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The originals and the variants, each once and with an ``excerpt`` number."""
+    originals = excerpts.select(*KEY, F.inline("originals"), F.array().cast("array<int>").alias("unmatched"))
+    variants = verdicts.select(*KEY, "start", F.inline("variants"))
+    both = originals.unionByName(variants.selectExpr(*KEY, "start + offset AS start", "words", "unmatched"))
+    return both.withColumn("excerpt", F.xxhash64(*both.columns)).dropDuplicates(["excerpt"])

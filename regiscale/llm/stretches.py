@@ -22,9 +22,13 @@ BLOCK_STRETCHES = 1024
 SIGNATURES = "array<struct<signature: long, anchor: int>>"
 EXCERPTS = (
     "candidates array<struct<start: int, source_id: long, source_start: int, words: binary>>, "
-    "leading array<struct<lead_start: int, lead_end: int, lead_words: binary>>"
+    "leading array<struct<lead_start: int, lead_end: int, lead_words: binary>>, "
+    "originals array<struct<start: int, words: binary>>"
+)
+VERDICT = (
+    "similar array<struct<offset: int, length: int>>, "
+    "variants array<struct<offset: int, words: binary, unmatched: array<int>>>"
 )
-VERDICT = "similar array<struct<offset: int, length: int>>, unlike array<struct<offset: int, digest: long>>"
 CUT = "text string, passages array<struct<start: int, end: int>>, n_removed_words long, n_shared_words long"
 
 
@@ -84,6 +88,12 @@ class _Stretches:
         first, last = batches.runs(marks, self.words.owners)
         return first[marks[first]], last[marks[first]]
 
+    def block_runs(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and last of each run of consecutive ``starts`` within one block of a text."""
+        blocks = self.local(starts) // BLOCK_STRETCHES
+        first, last = batches.runs(self.words.owners[starts], blocks, starts - np.arange(len(starts)))
+        return starts[first], starts[last]
+
     def packed(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         hashes = self.words.hashes
         return pa.array([hashes[start:end].tobytes() for start, end in zip(starts, ends, strict=True)], pa.binary())
@@ -105,20 +115,33 @@ def take_excerpts(rules: PassageRules, texts: pa.Array, doc_ids: pa.Array, share
     """The ``candidates`` of each text, and the stretches from ``lead_start`` to ``lead_end`` that it is ``leading``.
 
     Both are cut at the same blocks, so all that a candidate is compared with lies in one excerpt of its leader.
+    ``originals`` share enough signatures to be candidates, but none with an earlier document.
     """
     stretches = _Stretches(rules, texts)
     words, windows = stretches.words, _shared_windows(stretches, shared)
     anchors, source_ids, shifts = windows.anchor, windows.source_id, windows.shift
-    leads = (source_ids == doc_ids.to_numpy()[words.owners[anchors]]) & (shifts == 0)
+    is_own = source_ids == doc_ids.to_numpy()[words.owners[anchors]]
 
     # An alignment is named by the first window that has it, so windows agree if they lay the same text beside this one.
     columns = windows.first, windows.last, _first_alike(words.owners[anchors], source_ids, shifts)
-    layers = [Intervals(*(c[windows.function == function] for c in columns)) for function in range(rules.hashes)]
-    first, last, alignment = compact_windows.join_intervals(layers, rules.min_shared)
-    sizes = np.where(leads[alignment], 0, last - first + 1)
-    starts, alignment = batches.ranges(first, sizes), np.repeat(alignment, sizes)
-    is_new = ~pd.Index(stretches.identities()[starts]).duplicated()
-    starts, alignment = starts[is_new], alignment[is_new]
+
+    def overlaps(chosen: np.ndarray, min_layers: int) -> tuple[np.ndarray, np.ndarray]:
+        masks = (chosen & (windows.function == function) for function in range(rules.hashes))
+        layers = [Intervals(*(column[mask] for column in columns)) for mask in masks]
+        first, last, value = compact_windows.join_intervals(layers, min_layers)
+        return batches.ranges(first, last - first + 1), np.repeat(value, last - first + 1)
+
+    starts, _ = overlaps(np.ones_like(is_own), rules.min_shared)
+    starts = starts[~pd.Index(stretches.identities()[starts]).duplicated()]
+    led, votes = overlaps(~is_own, 1)
+    alignment = np.full(len(words), -1)
+    alignment[led] = votes
+    first, last = stretches.block_runs(starts[alignment[starts] < 0])
+    packed = stretches.packed(first, last + rules.min_words)
+    originals = stretches.by_text(first, start=stretches.local(first), words=packed)
+
+    starts = starts[alignment[starts] >= 0]
+    alignment = alignment[starts]
     blocks = np.maximum(stretches.local(starts) + shifts[alignment], 0) // BLOCK_STRETCHES
     first, last = batches.runs(alignment, blocks, starts - np.arange(len(starts)))
     first, last, alignment = starts[first], starts[last], alignment[first]
@@ -129,16 +152,15 @@ def take_excerpts(rules: PassageRules, texts: pa.Array, doc_ids: pa.Array, share
         source_start=stretches.local(first) + shifts[alignment],
         words=stretches.packed(first, last + rules.min_words),
     )
-    return batches.structs(candidates=candidates, leading=_excerpts_around(stretches, anchors[leads]))
+    leading = _excerpts_around(stretches, anchors[is_own & (shifts == 0)])
+    return batches.structs(candidates=candidates, leading=leading, originals=originals)
 
 
 def _excerpts_around(stretches: _Stretches, anchors: np.ndarray) -> pa.Array:
     """For each text, the runs of stretches that hold one of ``anchors``, block by block."""
     words, rules = stretches.words, stretches.rules
     earliest = anchors - np.minimum(stretches.local(anchors), rules.width - 1)
-    starts = np.flatnonzero(batches.covered(len(words), earliest, anchors + 1))
-    blocks = stretches.local(starts) // BLOCK_STRETCHES
-    first, last = (starts[edge] for edge in batches.runs(words.owners[starts], blocks, starts - np.arange(len(starts))))
+    first, last = stretches.block_runs(np.flatnonzero(batches.covered(len(words), earliest, anchors + 1)))
     return stretches.by_text(
         first,
         lead_start=stretches.local(first),
@@ -180,7 +202,10 @@ def _shared_windows(stretches: _Stretches, shared: pa.Array) -> _Windows:
 
 
 def compare(rules: PassageRules, excerpts: pa.Array, aligned: pa.Array, missing: pa.Array) -> pa.Array:
-    """Verify excerpts against the leaders' ``aligned`` words, of which some are ``missing`` at the front."""
+    """Verify excerpts against the leaders' ``aligned`` words, of which some are ``missing`` at the front.
+
+    The runs of stretches that differ from the leader's are ``variants``, and those not even near it ``unmatched``.
+    """
     (data, offsets), (lead_data, lead_offsets) = batches.raw_bytes(excerpts), batches.raw_bytes(aligned)
     own, offsets, lead_offsets = np.frombuffer(data, np.uint64), offsets // HASH_BYTES, lead_offsets // HASH_BYTES
     sizes, begins = np.diff(offsets), offsets[:-1] + missing.to_numpy()
@@ -191,19 +216,26 @@ def compare(rules: PassageRules, excerpts: pa.Array, aligned: pa.Array, missing:
 
     compared = batches.ranges(begins, np.maximum(overlap - rules.min_words + 1, 0))
     shingles = (batches.gram_hashes(side, rules.shingle_words) for side in (own, lead))
-    similar = compared[compact_windows.jaccard(*shingles, compared, rules.width) >= rules.min_similarity]
-    unlike = np.setdiff1d(batches.ranges(offsets[:-1], sizes - rules.min_words + 1), similar, assume_unique=True)
-    first, last = (similar[edge] for edge in batches.runs(similar - np.arange(len(similar))))
-    owners = np.repeat(np.arange(len(excerpts)), sizes)
+    similarity = np.zeros(len(own))
+    similarity[compared] = compact_windows.jaccard(*shingles, compared, rules.width)
+    every = batches.ranges(offsets[:-1], sizes - rules.min_words + 1)
+    is_near, owners = similarity[every] >= rules.min_similarity, np.repeat(np.arange(len(excerpts)), sizes)
+
+    def runs_of(starts: np.ndarray) -> Iterator[np.ndarray]:
+        return (starts[edge] for edge in batches.runs(starts - np.arange(len(starts))))
 
-    def by_excerpt(starts: np.ndarray, **fields: np.ndarray) -> pa.Array:
+    def by_excerpt(starts: np.ndarray, **fields) -> pa.Array:
         found = batches.structs(offset=starts - offsets[owners[starts]], **fields)
         return batches.lists(found, owners[starts], len(excerpts))
 
-    return batches.structs(
-        similar=by_excerpt(first, length=last - first + rules.min_words),
-        unlike=by_excerpt(unlike, digest=batches.gram_hashes(own, rules.min_words)[unlike].view(np.int64)),
-    )
+    first, last = runs_of(every[is_near])
+    similar = by_excerpt(first, length=last - first + rules.min_words)
+    first, last = runs_of(every[similarity[every] < 1])
+    words = [own[start:end].tobytes() for start, end in zip(first, last + rules.min_words, strict=True)]
+    variant = np.searchsorted(first, every[~is_near], "right") - 1
+    unmatched = batches.lists(every[~is_near] - first[variant], variant, len(first))
+    variants = by_excerpt(first, words=pa.array(words, pa.binary()), unmatched=unmatched)
+    return batches.structs(similar=similar, variants=variants)
 
 
 def cut(rules: PassageRules, texts: pa.Array, copied: pa.Array, original: pa.Array) -> pa.Array:

@@ -59,7 +59,7 @@ def test_edited_copies_patchworks_and_periodic_texts(spark, as_if_large):
             words[place : place + seed % 2] = [f"new{seed}"] * (seed % 3 > 0 or seed % 2 == 0)
         texts.append(f"{prose(100 + seed, 20)} {' '.join(words)}")
     edited = slice(2, len(texts))
-    # Each patch is first seen alone, so the leaders of a patchwork resemble it too little: only exact repeats are sure.
+    # Each patch is first seen alone, so the leaders of a patchwork resemble it too little.
     patches = [prose(200 + seed, 18) for seed in range(4)]
     texts += [f"{prose(300 + seed, 60)} {patch} {prose(400 + seed, 60)}" for seed, patch in enumerate(patches * 3)]
     texts += [f"{prose(500 + seed, seed)} {' '.join(chance.choices(patches, k=4))}" for seed in range(30)]
@@ -72,6 +72,36 @@ def test_edited_copies_patchworks_and_periodic_texts(spark, as_if_large):
     assert not found[-1]["has_repeats"]
 
 
+def revised(words: list[str], tag: str, *places: int) -> list[str]:
+    return [f"{tag}{place}" if place in places else word for place, word in enumerate(words)]
+
+
+def test_revisions_are_matched_with_whichever_earlier_version_they_are_near(spark, as_if_large):
+    # The edits are made up for the test. No revision is near the first version, and the fourths are near removed ones.
+    first = prose(1, 50).split()
+    second = revised(first, "second", 10, 35)
+    thirds = [revised(second, "third", place) for place in range(15, 31)]
+    fourths = [revised(third, f"fourth{number}", 42) for number, third in enumerate(thirds)]
+    texts = [" ".join(words) for words in (first, second, *thirds, *fourths, second)]
+    found = in_order(passages.remove_repeated_passages(documents(spark, texts).repartition(3)))
+    removed, removable = assert_between_exact_and_near(texts, found)
+    assert removed.sum() == removable.sum() == 50 * (len(texts) - 2)
+
+
+def test_no_near_stretch_is_lost_once_it_is_a_candidate(spark):
+    # Made-up texts, each an earlier one with words replaced, inserted, dropped or repeated.
+    chance, versions = random.Random(2), [prose(1, 54).split(), prose(2, 14).split() * 4]
+    for number in range(50):
+        words, place = list(chance.choice(versions)), chance.randrange(50)
+        words[place : place + chance.randrange(3)] = chance.choice([[], [f"new{number}"], words[place : place + 6] * 2])
+        versions.append(words)
+    chance.shuffle(versions)
+    texts = [" ".join(words) for words in versions]
+    found = in_order(passages.remove_repeated_passages(documents(spark, texts), PassageRules(min_shared=1)))
+    removed, removable = assert_between_exact_and_near(texts, found)
+    assert removed.sum() == removable.sum()
+
+
 def test_a_passage_that_all_documents_hold_makes_one_pair_each(spark, as_if_large):
     texts = [f"{prose(seed, 10)} {prose(-1_000, 60)}" for seed in range(300)]
     matches = passages.match_passages(documents(spark, texts).repartition(4)).collect()
@@ -93,6 +123,9 @@ def test_awkward_rows_a_long_text_and_an_empty_table(spark, tmp_path):
     long = prose(1, 150_000)
     docs = awkward_documents(spark, [prose(1), long, f"ünique {long}", None], "passages", "copied", "cut", "shared")
     found = in_order(passages.remove_repeated_passages(docs))
-    assert [row["text"] for row in found] == [*[prose(1)] * 3, long[len(prose(1)) + 1 :], "ünique ", None, prose(1)]
+    # A stretch that overhangs an earlier text by up to five words is still near that text's first or last stretch.
+    beginnings = {0: prose(1), 1: prose(1, 260), 2: f"ünique {prose(1, 260)}"}
+    assert brute_force.repeated_words(beginnings, 0.8) == {0: set(), 1: set(range(205)), 2: set(range(261))}
+    assert [row["text"] for row in found] == [*[prose(1)] * 3, long[len(prose(1, 205)) + 1 :], "", None, prose(1)]
     assert {row["a.b"] for row in found} == {row["cut"] for row in found} == {"x"}
     assert queries.deduplicated_passages(spark, write_corpus(tmp_path, [])).count() == 0
