@@ -7,7 +7,10 @@ addresses, national ids, bank accounts, titled names and street addresses, and p
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -37,16 +40,28 @@ _PASSAGES_PER_STEP = 16
 _PASSAGES_PER_DECODING = 48
 
 
-def train_personal_data_model(examples: DataFrame, shards: int = 4, epochs: int = 2) -> SemiCrf:
+@dataclass(frozen=True)
+class PersonalDataModel(SemiCrf):
+    """The fitted model, with the pattern of the tokens that ``trigger`` its candidates."""
+
+    trigger: str
+
+
+def train_personal_data_model(examples: DataFrame, shards: int = 4, epochs: int = 2) -> PersonalDataModel:
     """Fit the model on all rows of ``examples``: a ``text`` and its ``spans`` of ``KINDS``, which do not overlap.
 
-    Rows with a null text are ignored, as are spans of other kinds and spans that are not among the ``segments``.
+    If any span lacks the usual trigger, as a bare name does, the model learns from and decodes all tokens, which is
+    slower. Rows with a null text are ignored, as are spans of other kinds, spans that begin or end within a token, and
+    spans of more than ``segments.MAX_TOKENS`` tokens.
     """
     rows = store(examples.where(F.col("text").isNotNull()).select("text", "spans"))
-    return train_semi_crf(rows, _labelled_lattices, len(KINDS), shards, epochs)
+    untriggered = rows.where(batches.text_function(_has_untriggered_span, "boolean")("text", "spans"))
+    trigger = segments.TRIGGER if untriggered.isEmpty() else segments.ANY_TOKEN
+    fitted = train_semi_crf(rows, partial(_labelled_lattices, trigger), len(KINDS), shards, epochs)
+    return PersonalDataModel(fitted.weights, fitted.transitions, trigger)
 
 
-def corpus_personal_data_model(docs: DataFrame, max_documents: int = 500, max_words: int = 5000) -> SemiCrf:
+def corpus_personal_data_model(docs: DataFrame, max_documents: int = 500, max_words: int = 5000) -> PersonalDataModel:
     """A model from ``invented_examples`` among up to ``max_words`` words of up to ``max_documents`` documents."""
     return train_personal_data_model(invented_examples(docs.sparkSession, sample_words(docs, max_documents, max_words)))
 
@@ -66,13 +81,13 @@ def pattern_entities(text: Column) -> Column:
     return F.concat(addresses, let(F.when(text.rlike("[0-9]"), text), numbers))
 
 
-def model_entities(text: Column, model: SemiCrf) -> Column:
+def model_entities(text: Column, model: PersonalDataModel) -> Column:
     """The entities in the model's best segmentation of a text, in order."""
 
     def kernel(texts: pa.Array) -> pa.Array:
         found = []
-        for batch in _passage_batches(texts, _PASSAGES_PER_DECODING):
-            for sequence, start, length, label in model.decode(segments.lattice(batch)):
+        for batch in _passage_batches(texts, model.trigger, _PASSAGES_PER_DECODING):
+            for sequence, start, length, label in model.decode(segments.lattice(batch, model.trigger)):
                 row, _, places, core = batch[sequence]
                 if start in core:
                     found.append((row, places[start, 0], places[start + length - 1, 1], label))
@@ -83,7 +98,7 @@ def model_entities(text: Column, model: SemiCrf) -> Column:
     return batches.text_function(kernel, spans.SPANS)(text)
 
 
-def find_personal_data(docs: DataFrame, model: SemiCrf) -> DataFrame:
+def find_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
     """Add ``pattern_spans``, and ``personal_data``: these and the model's spans that none of them contains.
 
     Both cover the whole text, and are ordered as in ``KINDS`` and then by start. A null or empty text has no spans.
@@ -99,23 +114,31 @@ def find_personal_data(docs: DataFrame, model: SemiCrf) -> DataFrame:
     )
 
 
-def redact_personal_data(docs: DataFrame, model: SemiCrf) -> DataFrame:
+def redact_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
     """``find_personal_data``, with each entity in ``text`` replaced by its kind, such as ``[EMAIL]``."""
     redacted = spans.redact(F.col("text"), F.col("personal_data"), lambda kind: F.format_string("[%s]", F.upper(kind)))
     return find_personal_data(docs, model).withColumn("text", redacted)
 
 
-def _passage_batches(texts: pa.Array, size: int) -> Iterator[list[Passage]]:
-    rows = np.flatnonzero(pc.match_substring_regex(texts, segments.TRIGGER)).tolist()
-    passages = (passage for row in rows for passage in segments.passages(row, texts[row].as_py()))
+def _has_untriggered_span(texts: pa.Array, entities: pa.Array) -> pa.Array:
+    search = re.compile(segments.TRIGGER).search
+    return pa.array(
+        any(span["kind"] in KINDS and not search(text[span["start"] : span["end"]]) for span in labelled or ())
+        for text, labelled in zip(texts.to_pylist(), entities.to_pylist(), strict=True)
+    )
+
+
+def _passage_batches(texts: pa.Array, trigger: str, size: int) -> Iterator[list[Passage]]:
+    rows = np.flatnonzero(pc.match_substring_regex(texts, trigger)).tolist()
+    passages = (passage for row in rows for passage in segments.passages(row, texts[row].as_py(), trigger))
     while batch := list(islice(passages, size)):
         yield batch
 
 
-def _labelled_lattices(examples: pa.RecordBatch) -> Iterator[tuple[Lattice, np.ndarray]]:
+def _labelled_lattices(trigger: str, examples: pa.RecordBatch) -> Iterator[tuple[Lattice, np.ndarray]]:
     entities = examples["spans"].to_pylist()
-    for batch in _passage_batches(examples["text"], _PASSAGES_PER_STEP):
-        lattice = segments.lattice(batch)
+    for batch in _passage_batches(examples["text"], trigger, _PASSAGES_PER_STEP):
+        lattice = segments.lattice(batch, trigger)
         labels = np.zeros(lattice.shape, int)
         for sequence, (row, _, places, _) in enumerate(batch):
             firsts, lasts = ({place: token for token, place in enumerate(edge)} for edge in places.T.tolist())

@@ -1,8 +1,8 @@
 """Candidate segments for personal data, and the features of their whole spans.
 
-Every entity holds a *trigger*: a token with a digit, an at sign or a title. Candidates are all runs of up to
-``MAX_TOKENS`` tokens that hold one. Far from any trigger the only segmentation is "outside", so only the passages
-around the triggers need to be decoded.
+Candidates are all runs of up to ``MAX_TOKENS`` tokens that hold a *trigger*. Far from any trigger the only segmentation
+is "outside", so only the passages around the triggers need to be decoded. The usual ``TRIGGER`` is a token with a digit,
+an at sign or a title. For entities that have none of these, such as bare names, it is ``ANY_TOKEN``.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from regiscale.llm.semi_crf import FEATURE_BITS, Lattice
 MAX_TOKENS = 16
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Mme", "Mlle", "Sr", "Sra")
 TRIGGER = rf"[0-9@]|\[at\]|\(at\)|\b(?:dot|{'|'.join(TITLES)})\b"
+ANY_TOKEN = r"\S"
 
 _TOKEN = r"\[(?:at|dot)\]|\((?:at|dot)\)|[^\W_]+|\S"
 _CONTEXT = 2
@@ -52,10 +53,10 @@ class _Token(NamedTuple):
     luhn_odd: int
 
 
-def passages(row: int, text: str) -> Iterator[Passage]:
+def passages(row: int, text: str, trigger: str) -> Iterator[Passage]:
     """The parts of ``text`` in which there are candidates."""
     spans = np.fromiter((token.span() for token in re.finditer(_TOKEN, text)), np.dtype((np.int64, 2)))
-    triggers = np.searchsorted(spans[:, 1], [found.start() for found in re.finditer(TRIGGER, text)], "right")
+    triggers = np.searchsorted(spans[:, 1], [found.start() for found in re.finditer(trigger, text)], "right")
     near = batches.covered(len(spans), np.maximum(triggers - _REACH, 0), np.minimum(triggers + _REACH, len(spans)))
     for first, last in zip(*batches.runs(near), strict=True):
         for core in range(first, last + 1, _PART_TOKENS) if near[first] else ():
@@ -64,10 +65,11 @@ def passages(row: int, text: str) -> Iterator[Passage]:
             yield Passage(row, tokens, spans[begin:end], range(core - begin, core - begin + _PART_TOKENS))
 
 
-def lattice(batch: Sequence[Passage]) -> Lattice:
+def lattice(batch: Sequence[Passage], trigger: str) -> Lattice:
     """The candidates of some passages with their hashed features."""
     size = max(len(passage.tokens) for passage in batch) + 1
-    described = {token: _describe(token) for token in {token for passage in batch for token in passage.tokens}}
+    distinct = {token for passage in batch for token in passage.tokens}
+    described = {token: _describe(token, trigger) for token in distinct}
     table = np.zeros((len(_Token._fields) + 1, len(batch), _CONTEXT + size + _REACH), np.int64)
     for i, (_, tokens, spans, _) in enumerate(batch):
         table[:-1, i, _CONTEXT : _CONTEXT + len(tokens)] = np.array([described[token] for token in tokens]).T
@@ -132,14 +134,14 @@ def _hash(number: int, parts: Sequence[np.ndarray]) -> np.ndarray:
     return (hashed >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
 
 
-def _describe(token: str) -> _Token:
+def _describe(token: str, trigger: str) -> _Token:
     digits, lower, shape = [int(digit) for digit in re.findall("[0-9]", token)], token.lower(), _shape(token)
     evens, odds = digits[::2], digits[1::2]
     return _Token(
         word=1 + xxhash.xxh32_intdigest(shape if digits else lower),
         shape=1 + xxhash.xxh32_intdigest(shape),
         mark=1 + _MARKS.index(lower) if lower in _MARKS else 0 if token.isalnum() else 1 + len(_MARKS),
-        is_trigger=bool(re.search(TRIGGER, token)),
+        is_trigger=bool(re.search(trigger, token)),
         is_word=token.isalnum() and len(digits) < len(token),
         digits=len(digits),
         is_above_byte=len(digits) > 3 or len(digits) == 3 and digits > [2, 5, 5],

@@ -7,9 +7,10 @@ import random
 import numpy as np
 import pytest
 
-from regiscale.llm import personal_data, queries
+from regiscale.llm import personal_data, queries, segments
 from regiscale.llm.personal_examples import invented_examples
 from regiscale.llm.semi_crf import Lattice, SemiCrf
+from regiscale.llm.spans import SPANS
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, awkward_documents, documents, in_order, read_rows, write_corpus
 
@@ -78,6 +79,30 @@ def test_the_model_adds_what_patterns_miss_and_passes_over_look_alikes(spark, mo
     assert [row["text"] for row in redacted] == list(cases.values())
 
 
+def test_annotated_samples_teach_entities_without_a_digit_or_a_title(spark):
+    # The names and streets are made up for the test.
+    chance, examples = random.Random(1), []
+    for _ in range(120):
+        one, two = ("".join(chance.choices("abcdefghiklmnoprstu", k=6)).capitalize() for _ in range(2))
+        examples.append((f"Contact {one} {two} today.", [{"kind": "name", "start": 8, "end": 21}]))
+        examples.append((f"We live on {one} Lane now.", [{"kind": "address", "start": 11, "end": 22}]))
+        examples.append((f"{two} is {one.lower()} today.", []))
+    taught = personal_data.train_personal_data_model(spark.createDataFrame(examples, f"text string, spans {SPANS}"))
+    cases = {
+        "Contact Jane Smith today.": "Contact [NAME] today.",
+        "We live on Larch Lane now.": "We live on [ADDRESS] now.",
+        "Nothing is private today.": "Nothing is private today.",
+        " \u2003": " \u2003",
+        None: None,
+    }
+    redacted = in_order(personal_data.redact_personal_data(documents(spark, cases), taught))
+    assert [row["text"] for row in redacted] == list(cases.values())
+
+
+def test_a_model_whose_examples_all_have_triggers_decodes_only_around_them(model):
+    assert model.trigger == segments.TRIGGER
+
+
 def test_awkward_rows_long_texts_and_an_empty_table(spark, model):
     texts = ["é a@b.org", None, "", "x" * 300_000 + " @ " + "7" * 100_000, "call 415-555-2671, " * 500]
     docs = awkward_documents(spark, texts, "certain", "learned", "personal_data")
