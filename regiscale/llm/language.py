@@ -66,13 +66,15 @@ def train_language_model(
     most ``max_examples`` of its distinct texts.
     """
     usable = labelled.select("text", "lang").where(F.col("lang").isNotNull() & _has_letter())
-    sizes = collect_small(usable.groupBy("lang").count(), "the list of languages")
+    # Copies draw the same lot, so the rate of the sample follows from the distinct texts, not from the rows.
+    copies = usable.groupBy("lang", draw("text").alias("lot")).count()
+    sizes = collect_small(copies.groupBy("lang").agg(F.sum("count"), F.count("*")), "the list of languages")
     if len(sizes) * centroids_per_language > MAX_CENTROIDS:
         raise ValueError(f"{len(sizes)} languages would need more than {MAX_CENTROIDS} centroids")
     counted = usable.select("text").mapInArrow(_document_frequencies, "feature long, documents long")
     totals, frequencies = counted.groupBy("feature").sum("documents").toArrow(), np.zeros(FEATURES)
     frequencies[totals[0].to_numpy()] = totals[1].to_numpy()
-    idf = (1 + np.log((1 + sum(size for _, size in sizes)) / (1 + frequencies))).astype(np.float32)
+    idf = (1 + np.log((1 + sum(rows for _, rows, _ in sizes)) / (1 + frequencies))).astype(np.float32)
 
     def vectorise(texts: pa.Array) -> pa.Array:
         offsets, features, values = _tf_idf(texts, idf)
@@ -85,8 +87,9 @@ def train_language_model(
         centroids = _spherical_k_means(vectors, centroids_per_language).T.ravel()
         return pa.table({"lang": examples["lang"][:1], "centroids": [centroids.tobytes()]})
 
+    languages = small_frame(labelled.sparkSession, sizes, "lang string, documents long, texts long")
     examples = (
-        usable.join(F.broadcast(small_frame(labelled.sparkSession, sizes, "lang string, texts long")), "lang")
+        usable.join(F.broadcast(languages), "lang")
         .withColumn("lot", draw("text"))
         .where(F.col("lot") < sampling_rate(max_examples, F.col("texts")))
         .select("lang", "lot", batches.text_function(vectorise, "array<struct<feature: int, value: float>>")("text"))

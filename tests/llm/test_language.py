@@ -42,6 +42,14 @@ def test_several_centroids_serve_a_language_with_two_scripts(spark):
     assert min(scores[0]) > max(scores[1])
 
 
+def test_a_large_group_of_copies_takes_no_examples_from_its_language(spark):
+    rows = [(prose(seed, 8, lang), lang) for seed, lang in enumerate(["en", "fr"] * 10)]
+    distinct = small_frame(spark, rows, "text string, lang string")
+    copies = small_frame(spark, rows[-1:], "text string, lang string").crossJoin(spark.range(20_000)).drop("id")
+    model = language.train_language_model(distinct.union(copies), centroids_per_language=10, max_examples=10)
+    assert Counter(model.languages) == {"en": 10, "fr": 10}
+
+
 def test_awkward_rows_a_long_text_and_nothing_to_learn_from(spark, tmp_path):
     docs = awkward_documents(spark, [prose(1), prose(2, 300_000), None], "score", "lang_pred", "lot", "radius")
     identified = language.identify_languages(docs, language.train_language_model(docs))
