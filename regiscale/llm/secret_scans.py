@@ -27,6 +27,7 @@ MIN_LOG_RATIO = 12.0
 PLACEHOLDER = "[SECRET]"
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_VALUE_GROUP = 2
 _SHORTEST_VALUE = 6
 _ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 _HEX_RUN = "[0-9a-f]{24,}"
@@ -133,10 +134,13 @@ def corpus_secret_model(docs: DataFrame, max_documents: int = 500, max_words: in
     return train_secret_model(labelled_samples(docs.sparkSession, sample_words(docs, max_documents, max_words)))
 
 
-def find_secrets(docs: DataFrame, model: SecretModel, min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: SecretModel, min_log_ratio: float = MIN_LOG_RATIO, values_only: bool = False
+) -> DataFrame:
     """Add ``secrets``: the spans of each whole text, ordered by start and then as in ``KINDS``.
 
-    ``assign`` is a value of six or more characters given to a word such as ``password``, ``access`` an access key id,
+    ``assign`` gives a value of six or more characters to a word such as ``password``. Its span runs from that word to
+    the end of the value, or with ``values_only`` covers just the value. ``access`` is an access key id,
     and ``hex`` a run of 24 or more hexadecimal digits. They may overlap each other. ``random`` is a token, other
     than a plain number, that the model finds random and that none of these contains. A null or empty text has no spans.
     Each row is scanned on its own, so nulls in other columns and repeated rows pass through, and nothing is shuffled.
@@ -146,10 +150,14 @@ def find_secrets(docs: DataFrame, model: SecretModel, min_log_ratio: float = MIN
     def is_random(token: Column) -> Column:
         return token.rlike("[A-Za-z]") & (model.log_ratio(token) >= min_log_ratio)
 
+    def has_long_value(found: Column) -> Column:
+        value = found if values_only else F.regexp_extract(found, _ASSIGNMENT, _VALUE_GROUP)
+        return F.length(value) >= _SHORTEST_VALUE
+
     def locate(suspect: Column) -> Column:
         assigning = F.when(text.contains("=") | text.contains(":"), text)
         by_pattern = F.concat(
-            spans.pattern_spans(assigning, "assign", _ASSIGNMENT, lambda value: F.length(value) >= _SHORTEST_VALUE, 2),
+            spans.pattern_spans(assigning, "assign", _ASSIGNMENT, has_long_value, _VALUE_GROUP if values_only else 0),
             spans.pattern_spans(suspect, "access", _ACCESS_KEY),
             spans.pattern_spans(suspect, "hex", _HEX_RUN),
         )
@@ -163,9 +171,12 @@ def find_secrets(docs: DataFrame, model: SecretModel, min_log_ratio: float = MIN
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel, min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
-    """``find_secrets``, with each secret in ``text`` replaced by ``PLACEHOLDER``. The spans refer to the old text."""
+    """``find_secrets``, with each secret in ``text`` replaced by ``PLACEHOLDER``. The spans refer to the old text.
+
+    Of an assignment only the value is replaced, so that the text still tells what stood there.
+    """
     redacted = spans.redact(F.col("text"), F.col("secrets"), lambda kind: F.lit(PLACEHOLDER))
-    return find_secrets(docs, model, min_log_ratio).withColumn("text", redacted)
+    return find_secrets(docs, model, min_log_ratio, values_only=True).withColumn("text", redacted)
 
 
 def _transitions(token: Column) -> Column:

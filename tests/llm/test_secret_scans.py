@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import random
 
 import pytest
@@ -39,6 +40,14 @@ def test_pattern_spans_match_plain_regular_expressions(spark, given_dir, tmp_pat
     assert not any("random" in row["spans"] for row in found[: texts.index(soup[0])])
 
 
+def test_an_assignment_is_reported_from_its_keyword_and_judged_by_its_value(spark, tmp_path):
+    texts = [f'😀 Token = "{"a1" * 12}"', "password = abcde"]
+    reported, too_short = in_order(queries.secret_spans(spark, write_corpus(tmp_path, texts)))
+    assert reported["spans"] == "assign:2:35,hex:11:35"
+    assert reported["base_sha256"] == hashlib.sha256(b"assign:2:35,hex:11:35").hexdigest()
+    assert (too_short["n_assign"], too_short["spans"]) == (0, "")
+
+
 def test_the_chains_find_unannounced_keys_and_pass_over_identifiers(spark, model):
     chance = random.Random(2)
     encodings = (base64.urlsafe_b64encode, base64.b32encode, base64.b16encode)
