@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from regiscale.catalog import Catalog, of_variables
 from regiscale.functions.codes import country_of
 from regiscale.operators.hierarchy import Hierarchy
+from regiscale.operators.sizing import spread_by
 from regiscale.operators.staging import is_on_grid
 from regiscale.sources.schemas import SCENARIO_KEY
 from regiscale.sources.scratch import materialize
@@ -45,11 +46,13 @@ def label(facts: DataFrame, hierarchy: Hierarchy, catalog: Catalog) -> tuple[Dat
 def nest_by_region(facts: DataFrame, hierarchy: Hierarchy, catalog: Catalog) -> DataFrame:
     """One row per listed region with the sorted list of its distinct published ``facts``.
 
-    Further model runs and repeats are dropped before the shuffle, so neither lengthens a list. It has an entry
+    Further model runs and repeats are dropped before the lists are made, so neither lengthens one. It has an entry
     for each variable and published scenario, each collected year, and each value that a key has been restated with.
     """
-    published = catalog.with_names(facts.where(is_on_grid(catalog.variables)).dropna(subset="value"))
-    distinct = published.select("region_id", "var_name", *_MEASUREMENT).distinct()
+    published = facts.where(is_on_grid(catalog.variables)).dropna(subset="value")
+    # One shuffle serves the removal of repeats, the nesting and the join. The names are added after it.
+    by_region = spread_by(published.select("region_id", "var_detail_id", *_MEASUREMENT), ["region_id"], facts.count())
+    distinct = catalog.with_names(by_region.distinct())
     in_order = F.sort_array(F.collect_list(F.struct("var_name", *_MEASUREMENT)))
     lists = distinct.groupBy("region_id").agg(in_order.alias("facts"))
     listed = F.coalesce("facts", F.array())

@@ -103,10 +103,12 @@ class Location:
     def read_table(self, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
         return self.spark.read.schema(schema).format(file_format).load(self.path)
 
-    def write_table(self, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet") -> None:
-        """Write ``rows`` here unless a table is here already."""
+    def write_table(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet", **options: str
+    ) -> None:
+        """Write ``rows`` here, with further ``options`` of the format, unless a table is here already."""
         writer = rows.write.format(file_format).partitionBy(*partition_by).option("ignoreNullFields", "false")
-        self.publish(lambda attempt: writer.save(attempt.path))
+        self.publish(lambda attempt: writer.save(attempt.path, **options))
 
     def store(self, rows: DataFrame) -> DataFrame:
         """``write_table``, and return the table as it is stored."""

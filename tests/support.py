@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import math
 from collections import defaultdict
@@ -84,6 +85,12 @@ def read_report(path: Path):
     return [json.loads(line) for part in path.rglob("part-*") for line in part.read_text("utf-8").splitlines()]
 
 
+def read_gzipped_lines(folder: Path) -> list:
+    """The JSON documents in the compressed files of a folder."""
+    parts = (gzip.decompress(part.read_bytes()) for part in folder.rglob("part-*"))
+    return [json.loads(line) for part in parts for line in part.splitlines()]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table | list[dict], expected: Iterable[dict]) -> None:
     """Both hold the same rows equally often, in the columns of ``actual``, with floats equal to nine digits."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual

@@ -21,7 +21,7 @@ from regiscale.sources.small import small_frame
 from regiscale.sources.upserts import UpsertTable
 from tests.brute_force import brute_force
 from tests.example import IDS, MUNICIPALITIES, Example
-from tests.support import assert_same_rows, files_in, read_report, records, write_table
+from tests.support import assert_same_rows, files_in, read_gzipped_lines, read_report, records, write_table
 
 
 def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
@@ -199,7 +199,7 @@ def test_publishing_one_country_again_leaves_the_others_alone(spark, awkward_dir
 
 def test_profiles_are_written_as_json_by_country(spark, awkward_dir, tmp_path):
     profiles = records(jobs.region_profiles(spark, awkward_dir, tmp_path))
-    written = read_report(tmp_path / "v1/profiles/country=07")
+    written = read_gzipped_lines(tmp_path / "v1/profiles/country=07")
     assert_same_rows(written, [profile for profile in profiles if profile["region_code"].startswith("07")])
 
 
