@@ -13,6 +13,7 @@ from regiscale.functions.codes import country_of, parent_code
 from regiscale.operators.hierarchy import Hierarchy
 from regiscale.operators.ordering import country_medians
 from regiscale.operators.rollup import combined_value
+from regiscale.operators.sizing import spread_by
 from regiscale.operators.staging import is_on_grid
 from regiscale.sources.schemas import SCENARIO_KEY
 from regiscale.sources.scratch import materialize
@@ -95,18 +96,21 @@ def coverage(facts: DataFrame, hierarchy: Hierarchy, catalog: Catalog) -> DataFr
     )
 
 
-def differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The keys of located facts that only one side has, or whose largest value is not the same on both."""
-    is_new = F.col("is_new")
+def differences(old: DataFrame, new: DataFrame, max_rows: int) -> DataFrame:
+    """The keys of located facts that only one side has, or whose largest value is not the same on both.
+
+    ``max_rows`` bounds the rows of both sides together, and decides only how many tasks compare them.
+    """
+    is_new, keys = F.col("is_new"), ["region_code", "var_detail_id", *SCENARIO_KEY]
     change = (
         F.when(F.col("only_new"), "added")
         .when(F.col("only_old"), "removed")
         .when(~F.col("old_value").eqNullSafe(F.col("new_value")), "changed")
     )
+    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     return (
-        old.withColumn("is_new", F.lit(False))
-        .unionByName(new.withColumn("is_new", F.lit(True)))
-        .groupBy("region_code", "var_detail_id", *SCENARIO_KEY)
+        spread_by(both, keys, max_rows)
+        .groupBy(keys)
         .agg(
             F.bool_and(is_new).alias("only_new"),
             F.bool_and(~is_new).alias("only_old"),
@@ -119,21 +123,25 @@ def differences(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def moved_values(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The regions, variables, years and pathways whose largest value or lowest confidence differs in two tables."""
+    """The regions, variables, years and pathways whose largest value or lowest confidence differs in two tables.
 
-    def side(name: str) -> list[Column]:
+    The tables are counted first, so they should be stored ones.
+    """
+
+    def side(name: str, condition: str) -> list[Column]:
         return [
-            F.expr(f"max(value) FILTER (WHERE side = '{name}') AS {name}_value"),
-            F.expr(f"min(confidence_level_id) FILTER (WHERE side = '{name}') AS {name}_confidence"),
+            F.expr(f"max(value) FILTER (WHERE {condition}) AS {name}_value"),
+            F.expr(f"min(confidence_level_id) FILTER (WHERE {condition}) AS {name}_confidence"),
         ]
 
     before, after = F.col("old_value"), F.col("new_value")
     is_near = F.abs(after - before) <= _UNMOVED_ABSOLUTE + _UNMOVED_RELATIVE * F.abs(before)
+    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    keys = ["region_id", "var_detail_id", "year", "pathway"]
     return (
-        old.withColumn("side", F.lit("old"))
-        .unionByName(new.withColumn("side", F.lit("new")))
-        .groupBy("region_id", "var_detail_id", "year", "pathway")
-        .agg(*side("old"), *side("new"))
+        spread_by(both, keys, both.count())
+        .groupBy(keys)
+        .agg(*side("old", "NOT is_new"), *side("new", "is_new"))
         .where(~F.coalesce(is_near, before.eqNullSafe(after)) | ~F.expr("old_confidence <=> new_confidence"))
     )
 

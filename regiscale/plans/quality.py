@@ -78,7 +78,8 @@ def release_diff(spark: SparkSession, input_dir: InputDir) -> DataFrame:
     catalog = inputs.catalog
     delivered = [variable for variable in catalog.variables if catalog.native_level(variable)]
     released = native_rows(rows_in(inputs.facts), inputs.hierarchy, catalog, delivered)
-    changes = catalog.with_names(differences(released, inputs.native(delivered)))
+    sizes = run_together(spark, [inputs.facts.count, inputs.staged(delivered).count])
+    changes = catalog.with_names(differences(released, inputs.native(delivered), sum(sizes)))
     return changes.select("region_code", "var_name", *SCENARIO_KEY, "change", "old_value", "new_value")
 
 
