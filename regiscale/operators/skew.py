@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiscale.functions.lookups import map_values
+from regiscale.session import size_setting
 from regiscale.sources.small import small_frame
 
 ROWS_PER_BLOCK = 200_000
@@ -19,15 +20,12 @@ MAX_HOT_KEYS = 1_000_000
 MAX_KEYS_IN_EXPRESSION = 1000
 MAX_BLOCKS = 16_384
 _SAMPLED_ROWS_PER_BLOCK = 500
-_SIZE_UNITS = "kmgtp"
 _BYTES_PER_FIELD = 8
 
 
 def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
     """Whether a table of this measured size is within the session's broadcast threshold."""
-    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower().removesuffix("b")
-    unit = 1024 ** (_SIZE_UNITS.find(limit[-1]) + 1)
-    return size_in_bytes <= int(limit.rstrip(_SIZE_UNITS)) * unit
+    return size_in_bytes <= size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def blocks_for(size: float, block_size: float) -> int:

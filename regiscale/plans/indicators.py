@@ -17,7 +17,7 @@ from regiscale.operators.stored_sql import statement_rows
 from regiscale.plans.inputs import InputDir, Inputs
 from regiscale.plans.stages import DERIVED, Run, derive
 from regiscale.plans.updates import rows_of_variables, write_update
-from regiscale.session import child_session
+from regiscale.session import child_session, limit_task_sizes
 from regiscale.sources.schemas import FACTS, VARIABLES
 from regiscale.sources.versions import FIRST_VERSION, OutputDir
 
@@ -63,6 +63,7 @@ def derive_with_stored_sql(
     """
     session = child_session(spark)
     inputs = Inputs(session, input_dir)
+    limit_task_sizes(session, inputs.facts.count())
     derived = inputs.catalog.of_family(model.DERIVED)
     inputs.facts.createTempView(FACTS)
     # Reading the catalog has just checked its size.

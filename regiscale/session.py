@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -17,6 +18,12 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# Fact rows take ten to twenty times their compressed size once they lie in a hash table or a sort buffer.
+COMPRESSED_BYTES_PER_TASK = 16 * 2**20
+ROWS_PER_SHUFFLE_PARTITION = 500_000
+_TASK_SIZE_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SIZE_UNITS = "kmgtp"
 
 
 def build_session(app_name: str = "regiscale", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -34,6 +41,23 @@ def child_session(spark: SparkSession) -> SparkSession:
     return child
 
 
+def size_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as ``10MB``, in bytes."""
+    size = spark.conf.get(key).strip().lower().removesuffix("b")
+    return int(size.rstrip(_SIZE_UNITS)) * 1024 ** (_SIZE_UNITS.find(size[-1]) + 1)
+
+
+def limit_task_sizes(session: SparkSession, rows: int) -> None:
+    """Make a job's own ``session`` meet a table of ``rows`` facts with more tasks instead of larger ones.
+
+    Settings that ask for smaller tasks already are kept.
+    """
+    for key in _TASK_SIZE_SETTINGS:
+        session.conf.set(key, min(size_setting(session, key), COMPRESSED_BYTES_PER_TASK))
+    needed = math.ceil(rows / ROWS_PER_SHUFFLE_PARTITION)
+    session.conf.set(_SHUFFLE_PARTITIONS, max(int(session.conf.get(_SHUFFLE_PARTITIONS)), needed))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply for a moment those of ``settings`` that the session leaves unset."""
