@@ -16,6 +16,7 @@ from regiscale.plans.inputs import InputDir, Inputs
 from regiscale.plans.stages import ALLOCATED, LOADED, Run, derive, load
 from regiscale.plans.updates import write_update
 from regiscale.plans.waves import Waves
+from regiscale.session import child_session, limit_task_sizes
 from regiscale.sources.schemas import MINI_VARIABLES
 from regiscale.sources.small import collect_small
 from regiscale.sources.versions import FIRST_VERSION, OutputDir, Selection, Version
@@ -110,15 +111,18 @@ def rebuild_countries(
     All stored rows of their listed regions are replaced by those that ``build_all_levels`` gives them. No country
     depends on another, so the others are not computed, and their rows stay, as do those of unlisted regions.
     """
-    inputs, countries = Inputs(spark, input_dir), distinct_codes(countries)
+    session = child_session(spark)
+    inputs, countries = Inputs(session, input_dir), distinct_codes(countries)
+    # Rows that are kept from a plain folder are all located and sorted by area, however few countries are rebuilt.
+    limit_task_sizes(session, inputs.facts_at(model.LEVELS, countries).count())
     touched = Selection(countries=countries)
     chosen = inputs.within(inputs.hierarchy.countries() if countries is None else countries)
     with write_update(inputs, output_dir, version, "rebuild countries", touched, True, countries=countries) as update:
         run_together(
-            spark,
+            session,
             [
                 lambda: run_release(Run(chosen, update.version), Scope(inputs.catalog.variables)),
                 lambda: update.keep(lambda stored: chosen.hierarchy.locate(stored, how="left_anti")),
             ],
         )
-    return update.version.facts()
+    return update.version.in_session(spark).facts()
