@@ -12,13 +12,14 @@ from regiscale.catalog import Variable, of_variables
 from regiscale.concurrency import run_together
 from regiscale.functions.lookups import is_in
 from regiscale.operators.checks import moved_values
+from regiscale.operators.staging import union_all
 from regiscale.plans.inputs import InputDir, Inputs
 from regiscale.plans.planning import dependencies_of
 from regiscale.plans.release import Scope, run_release
-from regiscale.plans.stages import Run
-from regiscale.sources.files import Location, TemporaryFolder
+from regiscale.plans.stages import LOADED, LOADS, Run
+from regiscale.sources.files import TemporaryFolder
 from regiscale.sources.schemas import PROXIES
-from regiscale.sources.scratch import shared_folder
+from regiscale.sources.scratch import materialize, shared_folder
 from regiscale.sources.small import collect_small
 from regiscale.sources.versions import Version
 
@@ -27,8 +28,8 @@ def preview_proxy_change(spark: SparkSession, input_dir: InputDir, old_equation:
     """List every value and rating of the release that would move if a proxy equation were replaced by another.
 
     The change reaches the variables that name such a proxy, those weighted by them and the indicators derived from
-    either. Only these and their operands are built, once each way, in scratch folders: neither the catalog nor any
-    version changes. A new equation that is malformed or names an unlisted variable is refused.
+    either. Only these are built both ways, and their other operands once, in scratch folders: neither the catalog nor
+    any version changes. A new equation that is malformed or names an unlisted variable is refused.
     """
     old = Inputs(spark, input_dir)
     if not (proposal := old.catalog.interpret_proxy(0, new_equation, 0, None)).is_usable:
@@ -36,6 +37,7 @@ def preview_proxy_change(spark: SparkSession, input_dir: InputDir, old_equation:
     proxies, text = old.read(PROXIES), F.col("disaggregation_proxy")
     edited = F.when(text == old_equation, new_equation).otherwise(text)
     new = old.replacing(PROXIES, proxies.withColumn("disaggregation_proxy", edited))
+    new.hierarchy = old.hierarchy
 
     ids = [row.id for row in collect_small(proxies.where(text != edited), PROXIES)]
     users = old.staged(old.catalog.variables).where(is_in("proxy_detail_id", ids)).select("var_detail_id").distinct()
@@ -45,15 +47,34 @@ def preview_proxy_change(spark: SparkSession, input_dir: InputDir, old_equation:
     moved |= {dependent for graph in graphs for variable in moved for dependent in graph.dependents(variable)}
 
     folder = TemporaryFolder(shared_folder(spark), "preview")
-    sides = zip((old, new), graphs, ("old", "new"), strict=True)
-    builds = (partial(_build, inputs, graph.prerequisites(moved), folder / name) for inputs, graph, name in sides)
-    before, after = (facts.where(of_variables(moved)) for facts in run_together(spark, builds))
-    changes = old.catalog.with_names(old.hierarchy.locate(moved_values(before, after)))
+    needed = {variable for graph in graphs for variable in graph.prerequisites(moved)}
+    scope = Scope([variable for variable in old.catalog.variables if variable in needed])
+    current = Run(old, Version(folder / "old", by_area=True), needed)
+    proposed = _Proposal(new, Version(folder / "new", by_area=True), current, moved)
+    for run in (current, proposed):
+        run_release(run, scope)
+    sides = current.version.facts(), current.version.facts(LOADED).union(proposed.version.facts())
+    before, after = (facts.where(of_variables(moved)) for facts in sides)
+    differing = moved_values(before, after)
+    # Unless the regions are broadcast, locating reads the rows twice, and the sides should be compared only once.
+    differing = differing if old.hierarchy.census.fits_broadcast() else materialize(differing)
+    changes = old.catalog.with_names(old.hierarchy.locate(differing))
     compared = ("old_value", "new_value", "old_confidence", "new_confidence")
     return changes.select("region_code", "var_name", "year", "pathway", *compared)
 
 
-def _build(inputs: Inputs, variables: Collection[Variable], folder: Location) -> DataFrame:
-    version = Version(folder, by_area=True)
-    run_release(Run(inputs, version, variables), Scope([v for v in inputs.catalog.variables if v in variables]))
-    return version.facts()
+class _Proposal(Run):
+    """A run that disaggregates and derives the ``moved`` variables anew, and reads all other rows from ``base``."""
+
+    def __init__(self, inputs: Inputs, version: Version, base: Run, moved: Collection[Variable]):
+        super().__init__(inputs, version, moved)
+        self._base = base
+        self._moved = moved
+        # What is loaded and rolled up depends on no proxy's equation, so these stages are finished in the base.
+        for how in LOADS:
+            version.run_stage(how.part, lambda: None)
+
+    def facts(self, *parts: str) -> DataFrame:
+        loaded = [part for part in parts if part.startswith(LOADED)]
+        unmoved = self._base.facts(*set(parts).difference(loaded)).where(~of_variables(self._moved))
+        return union_all([super().facts(*parts), self._base.facts(*loaded), unmoved])
