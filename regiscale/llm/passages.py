@@ -46,11 +46,12 @@ def match_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Dat
     led = join_on(signatures.drop("anchor"), leaders, ["signature"], salt=counted_salt(leaders, ["signature"]))
     windows = F.collect_set(F.struct("signature", "source_id", "source_anchor")).alias("shared")
     shared = store(led.groupBy("doc_id").agg(windows))
+    release(leaders)
 
     take = text_function(partial(stretches.take_excerpts, rules), stretches.EXCERPTS)
     cut_out = take("text", "doc_id", "shared").alias("excerpts")
     excerpts = store(texts.join(shared, "doc_id").select("doc_id", text_hash(), cut_out).select(*KEY, "excerpts.*"))
-    release(leaders, shared)
+    release(shared)
     verdicts = store(_verify(excerpts, rules))
 
     similar = verdicts.select("*", F.inline("similar")).selectExpr(

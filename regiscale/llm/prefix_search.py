@@ -16,16 +16,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regiscale.llm import batches
+from regiscale.llm import batches, shingle_counts
 from regiscale.llm.corpus import KEY, draw, store
+from regiscale.llm.shingles import Shingles, nearest
 from regiscale.llm.stretches import HASH_BYTES, PassageRules
-from regiscale.operators.skew import counted_salt, join_lookup, join_on, join_skewed
+from regiscale.operators.skew import hot_key_salt, join_on
 from regiscale.sources.scratch import release
 
 # Each turn takes this many times as many holders of a shingle as the one before.
 _GROWTH = 16
-_SHINGLES = "array<struct<shingle: long, size: int>>"
-_PROBES = "array<struct<offset: int, shingle: long, smallest: int, largest: int>>"
+# A task lays about this many pairs of words side by side at a time.
+_WORD_PAIRS_PER_PIECE = 2**21
+_PROBES = "excerpt long, doc_id long, shingle long, largest int, offsets array<int>"
+_HOLDERS = "holder long, source_id long, shingle long, size int, first_id long, count long"
 _NEAR = "array<struct<offset: int, source_offset: int>>"
 
 
@@ -42,7 +45,7 @@ def match_earlier(excerpts: DataFrame, rules: PassageRules) -> DataFrame:
         found.append(_compare(excerpts, probes, holders.where(F.col("turn") == turn), rules))
         if turn == last_turn:
             break
-        asked, probes = probes, store(probes.join(found[-1], ["excerpt", "offset"], "anti"))
+        asked, probes = probes, store(_unsettled(probes, found[-1]))
         release(asked)
         if probes.isEmpty():
             break
@@ -57,45 +60,49 @@ def match_earlier(excerpts: DataFrame, rules: PassageRules) -> DataFrame:
 
 
 def _probes_and_holders(excerpts: DataFrame, rules: PassageRules) -> tuple[DataFrame, DataFrame]:
-    """The probes of each unmatched stretch, and all excerpts that hold a probe, each with its ``turn``."""
-    shingles = F.inline(batches.text_function(partial(_sized_shingles, rules), _SHINGLES)("words"))
-    asks = F.size("unmatched") > 0
-    held = excerpts.select("excerpt", "doc_id", F.when(asks, F.col("doc_id")).alias("asking_id"), shingles)
-    ids = F.min("doc_id").alias("first_id"), F.max("asking_id").alias("last_id")
-    counts = held.groupBy("shingle").agg(*ids, F.count("*").alias("count"), F.min("size").alias("smallest"))
-    counts = store(counts.where("first_id < last_id"))
-
-    asking = excerpts.where(asks)
-    salt = counted_salt(counts, ["shingle"])
-    seen = join_on(asking.select("excerpt", "doc_id", shingles), counts, ["shingle"], salt=salt)
-    entries = F.collect_list(F.struct("shingle", "count", "smallest")).alias("seen")
-    seen = seen.where("first_id < doc_id").groupBy("excerpt").agg(entries)
-    chosen = batches.text_function(partial(_choose_probes, rules), _PROBES)("words", "unmatched", "seen")
-    probes = store(asking.join(seen, "excerpt").select("excerpt", "doc_id", F.inline(chosen)))
-
-    probed = store(counts.join(probes.select("shingle").distinct(), "shingle", "semi"))
-    place = F.when(F.col("doc_id") > F.col("first_id"), draw("excerpt") * F.col("count"))
+    """The probes with the ``offsets`` of their stretches, and all excerpts that hold one, each with its ``turn``."""
+
+    def choose(bundle: pa.Table, totals: pa.Table) -> pa.Table:
+        return _choose_probes(rules, bundle, shingle_counts.tallies_of(totals))
+
+    def find(bundle: pa.Table, totals: pa.Table) -> pa.Table:
+        return _find_holders(rules, bundle, shingle_counts.tallies_of(totals))
+
+    groups = shingle_counts.count_groups(excerpts)
+    bundles = shingle_counts.bundled(excerpts, groups)
+    counts = store(shingle_counts.count_shingles(bundles, groups, rules))
+    asking = bundles.where(F.size("unmatched") > 0)
+    probes = store(asking.groupBy("bundle").cogroup(counts.groupBy("bundle")).applyInArrow(choose, _PROBES))
+
+    probed = shingle_counts.of_shingles(counts, probes, groups)
+    held = bundles.drop("unmatched").groupBy("bundle").cogroup(probed.groupBy("bundle")).applyInArrow(find, _HOLDERS)
+    place = F.when(F.col("source_id") > F.col("first_id"), draw("holder") * F.col("count"))
     turn = F.floor(F.log(float(_GROWTH), F.greatest(place, F.lit(1)))).alias("turn")
-    holders = join_lookup(held, probed, ["shingle"]).where("doc_id < last_id")
-    names = F.col("excerpt").alias("holder"), F.col("doc_id").alias("source_id")
-    holders = store(holders.select("shingle", "size", *names, turn).distinct())
-    release(counts, probed)
+    holders = store(held.select("shingle", "size", "holder", "source_id", turn))
+    release(counts)
     return probes, holders
 
 
 def _compare(excerpts: DataFrame, probes: DataFrame, holders: DataFrame, rules: PassageRules) -> DataFrame:
     """A stored table of the first near stretch that each probing one has among ``holders``."""
-    asked = probes.groupBy("excerpt", "doc_id", "shingle", "smallest", "largest")
-    asked = asked.agg(F.collect_list("offset").alias("offsets"))
-    asked = asked.withColumn("size", F.explode(F.sequence("smallest", "largest")))
-    met = join_skewed(asked, holders, ["shingle", "size"]).where("source_id < doc_id").groupBy("excerpt", "holder")
-    pairs = store(met.agg(F.array_distinct(F.flatten(F.collect_list("offsets"))).alias("offsets")))
-
+    # A probe goes only to the sizes in which it has an earlier holder, so each copy of it meets one.
+    sizes = holders.groupBy("shingle", "size").agg(F.min("source_id").alias("first_id"))
+    salt = hot_key_salt(probes, ["shingle"])
+    asked = join_on(probes, sizes, ["shingle"], salt=salt).where("size <= largest AND first_id < doc_id")
+    met = join_on(asked, holders, ["shingle", "size"], salt=salt).where("source_id < doc_id")
+    offsets = F.array_distinct(F.flatten(F.collect_list("offsets"))).alias("offsets")
+    pairs = store(met.repartition("excerpt", "holder").groupBy("excerpt", "holder").agg(offsets))
+
+    # Only the words that this turn compares are shuffled.
+    skipped, length = F.array_min("offsets"), F.array_max("offsets") - F.array_min("offsets") + rules.min_words
+    words = F.col("words").substr(skipped * HASH_BYTES + 1, length * HASH_BYTES)
+    asking = pairs.join(excerpts.where(F.size("unmatched") > 0), "excerpt").withColumn("words", words)
     sources = excerpts.select("excerpt", *KEY, "start", "words")
     sources = sources.toDF("holder", "source_id", "source_hash", "source_start", "source_words")
-    both = join_skewed(pairs.join(excerpts, "excerpt"), sources, ["holder"])
+    both = join_on(asking, sources.join(pairs, "holder", "semi"), ["holder"], salt=hot_key_salt(pairs, ["holder"]))
     near = batches.text_function(partial(_near_stretches, rules), _NEAR)("words", "offsets", "source_words")
-    found = both.select("excerpt", *KEY, "start", "source_id", "source_hash", "source_start", F.inline(near))
+    found = both.select("excerpt", *KEY, "start", "source_id", "source_hash", "source_start", near.alias("near"))
+    found = found.where(F.size("near") > 0).repartition("excerpt").select("*", F.inline("near"))
     first = F.expr("min(struct(source_id, source_hash, source_start + source_offset - offset AS shift)) AS first")
     stretch = ["excerpt", *KEY, "start", "offset"]
     found = store(found.groupBy(*stretch).agg(first).select(*stretch, "first.*"))
@@ -103,95 +110,92 @@ def _compare(excerpts: DataFrame, probes: DataFrame, holders: DataFrame, rules:
     return found
 
 
-def _unpack(rules: PassageRules, excerpts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The shingle at each word of ``excerpts``, end to end, and the offsets at which they meet."""
-    data, offsets = batches.raw_bytes(excerpts)
-    shingles = batches.gram_hashes(np.frombuffer(data, np.uint64), rules.shingle_words)
-    return shingles.view(np.int64), offsets // HASH_BYTES
-
-
-def _sizes(shingles: np.ndarray, width: int) -> np.ndarray:
-    """For each position, how many of the ``width`` shingles from there on are distinct."""
-    order = np.argsort(shingles, kind="stable")
-    before, again = order[:-1], order[1:]
-    repeats = (shingles[before] == shingles[again]) & (again - before < width)
-    edges = np.maximum(again[repeats] - width + 1, 0), before[repeats] + 1
-    begun, ended = (np.bincount(edge, minlength=len(shingles)) for edge in edges)
-    return width - np.cumsum(begun - ended)
-
-
-def _sized_shingles(rules: PassageRules, excerpts: pa.Array) -> pa.Array:
-    """Each shingle of an excerpt, with the least ``size``, in distinct shingles, of the stretches that hold it."""
-    (shingles, offsets), width = _unpack(rules, excerpts), rules.width
-    lengths = np.diff(offsets) - rules.shingle_words + 1
-    starts, places = batches.ranges(offsets[:-1], lengths - width + 1), batches.ranges(offsets[:-1], lengths)
-    by_end = np.full(len(shingles) + width, width, np.uint64)
-    by_end[starts + width - 1] = _sizes(shingles, width)[starts]
-    least = by_end[batches.sliding_argmin(by_end << np.uint64(32), width)[places]]
-    owners = np.repeat(np.arange(len(excerpts)), lengths)
-    return batches.lists(batches.structs(shingle=shingles[places], size=least), owners, len(excerpts))
-
-
-def _choose_probes(rules: PassageRules, excerpts: pa.Array, unmatched: pa.Array, seen: pa.Array) -> pa.Array:
-    """The probes of the ``unmatched`` stretches among the shingles ``seen`` earlier, with the sizes a partner can have.
+def _unsettled(probes: DataFrame, found: DataFrame) -> DataFrame:
+    """The probes of the stretches for which no near one was ``found``."""
+    settled = found.groupBy("excerpt").agg(F.collect_list("offset").alias("settled"))
+    remaining = F.coalesce(F.array_except("offsets", "settled"), "offsets")
+    probes = probes.join(settled, "excerpt", "left").withColumn("offsets", remaining)
+    return probes.where(F.size("offsets") > 0).drop("settled")
+
+
+def _choose_probes(rules: PassageRules, bundle: pa.Table, tallies: np.ndarray) -> pa.Table:
+    """The probes of the ``unmatched`` stretches of a bundle, with the ``largest`` size that a partner can have."""
+    tallies = tallies.take(np.lexsort((tallies["shingle"], tallies["count"])))
+    known, doc_ids, found = pd.Index(tallies["shingle"]), bundle["doc_id"].to_numpy(), []
+    words, unmatched = (bundle[name].combine_chunks() for name in ("words", "unmatched"))
+    for piece in batches.text_pieces(words):
+        shingles = Shingles(rules, words[piece])
+        ranks = known.get_indexer(shingles.hashes)
+        seen = np.flatnonzero(ranks >= 0)
+        ranks[seen[tallies["first_id"][ranks[seen]] >= doc_ids[piece][shingles.owners[seen]]]] = -1
+        starts, rank, largest = _rarest(shingles, shingles.positions(unmatched[piece]), ranks)
+        owners = shingles.owners[starts]
+        order = np.lexsort((largest, rank, owners))
+        order = order[tallies["smallest"][rank[order]] <= largest[order]]
+        first, _ = batches.runs(owners[order], rank[order], largest[order])
+        offsets, chosen = (starts - shingles.offsets[owners])[order].astype(np.int32), order[first]
+        probes = {
+            "excerpt": bundle["excerpt"][piece].take(owners[chosen]),
+            "doc_id": doc_ids[piece][owners[chosen]],
+            "shingle": tallies["shingle"][rank[chosen]],
+            "largest": largest[chosen].astype(np.int32),
+            "offsets": pa.ListArray.from_arrays(np.append(first, len(order)).astype(np.int32), offsets),
+        }
+        found.append(pa.table(probes))
+    return pa.concat_tables(found)
+
+
+def _rarest(shingles: Shingles, starts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each probe's start, rank and largest partner, given the ``ranks`` by rarity of the shingles seen earlier.
 
     A partner that lacks all rarer shingles must make up for them by being small, which bounds its size.
     """
-    (shingles, offsets), width, rows = _unpack(rules, excerpts), rules.width, np.arange(len(excerpts))
-    known, counts, smallest = (field.to_numpy() for field in seen.flatten().flatten())
-    keys, entries = np.unique(known + np.repeat(rows, pc.list_value_length(seen)), return_index=True)
-    by_rarity = np.lexsort((known[entries], counts[entries]))
-    ranks = pd.Index(keys[by_rarity]).get_indexer(shingles + np.repeat(rows, np.diff(offsets)))
-
-    owners = np.repeat(rows, pc.list_value_length(unmatched))
-    starts = offsets[owners] + unmatched.flatten().to_numpy()
-    sizes, seen_so_far = _sizes(shingles, width)[starts], batches.offsets_of(ranks >= 0)
-    possible = (seen_so_far[starts + width] - seen_so_far[starts]) / sizes >= rules.min_similarity
-    owners, starts, sizes = owners[possible], starts[possible], sizes[possible]
-
-    ordered = np.sort(ranks[starts[:, None] + np.arange(width)], axis=1)
+    rules, starts = shingles.rules, shingles.may_be_near(starts, ranks >= 0)
+    sizes, ordered = shingles.sizes[starts], np.sort(ranks[starts[:, None] + np.arange(rules.width)], axis=1)
     is_distinct = np.diff(ordered, axis=1, prepend=-1) > 0
     remaining = np.cumsum(is_distinct[:, ::-1], axis=1)[:, ::-1]
     stretch, place = np.nonzero(is_distinct & (remaining / sizes[:, None] >= rules.min_similarity))
-    entry, overlap = entries[by_rarity][ordered[stretch, place]], remaining[stretch, place]
+    overlap = remaining[stretch, place]
     # The margin keeps a rounding error from excluding a partner that is exactly at the threshold.
-    largest = np.minimum((overlap / rules.min_similarity + 1e-9).astype(int) + overlap - sizes[stretch], width)
-    fits = smallest[entry] <= largest
-    stretch, entry = stretch[fits], entry[fits]
-    offset = (starts - offsets[owners])[stretch]
-    probes = batches.structs(offset=offset, shingle=known[entry], smallest=smallest[entry], largest=largest[fits])
-    return batches.lists(probes, owners[stretch], len(excerpts))
+    largest = np.minimum((overlap / rules.min_similarity + 1e-9).astype(int) + overlap - sizes[stretch], rules.width)
+    return starts[stretch], ordered[stretch, place], largest
+
+
+def _find_holders(rules: PassageRules, bundle: pa.Table, tallies: np.ndarray) -> pa.Table:
+    """Each excerpt's shingles that a later document asks for, with the least ``size`` of a stretch that has them."""
+    known, doc_ids, found = pd.Index(tallies["shingle"]), bundle["doc_id"].to_numpy(), []
+    words, last_ids = bundle["words"].combine_chunks(), tallies["first_id"] + tallies["gap"]
+    for piece in batches.text_pieces(words):
+        shingles = Shingles(rules, words[piece])
+        entries = known.get_indexer(shingles.hashes)
+        places = np.flatnonzero(entries >= 0)
+        places = places[doc_ids[piece][shingles.owners[places]] < last_ids[entries[places]]]
+        owners, entries, sizes = shingles.owners[places], entries[places], shingles.least_sizes()[places]
+        order = np.lexsort((sizes, entries, owners))
+        least = order[batches.runs(owners[order], entries[order])[0]]
+        holders = {
+            "holder": bundle["excerpt"][piece].take(owners[least]),
+            "source_id": doc_ids[piece][owners[least]],
+            "size": sizes[least].astype(np.int32),
+            **{name: tallies[name][entries[least]] for name in ("shingle", "first_id", "count")},
+        }
+        found.append(pa.table(holders))
+    return pa.concat_tables(found)
 
 
 def _near_stretches(rules: PassageRules, excerpts: pa.Array, asked: pa.Array, sources: pa.Array) -> pa.Array:
-    """For each ``asked`` stretch of an excerpt, the most similar one anywhere in its source, if that is near."""
-    found, within = [np.empty((3, 0), np.int64)], np.arange(rules.width)
-    for piece in batches.text_pieces(sources):
-        (own, own_offsets), (other, other_offsets) = (_unpack(rules, side[piece]) for side in (excerpts, sources))
-        for row, offsets in enumerate(asked[piece]):
-            offsets, source = offsets.values.to_numpy(), other[other_offsets[row] : other_offsets[row + 1]]
-            source = source[: len(source) - rules.shingle_words + 1]
-            vocabulary, terms = np.unique(own[own_offsets[row] + offsets[:, None] + within], return_inverse=True)
-            members = _memberships(terms.reshape(-1, rules.width), len(vocabulary))
-            sizes = members.sum(axis=1, dtype=int)
-            source_terms = np.searchsorted(vocabulary, source)
-            source_terms[vocabulary.take(source_terms, mode="clip") != source] = len(vocabulary)
-            hits = batches.offsets_of(source_terms < len(vocabulary))
-            starts = np.flatnonzero((hits[rules.width :] - hits[: -rules.width]) / sizes.min() >= rules.min_similarity)
-            if not len(starts):
-                continue
-            places = starts[:, None] + within
-            common = (members @ _memberships(source_terms[places], len(vocabulary)).T).astype(int)
-            source_sizes = 1 + np.count_nonzero(np.diff(np.sort(source[places], axis=1), axis=1), axis=1)
-            similarity = common / (sizes[:, None] + source_sizes - common)
-            best = np.stack([np.full(len(offsets), piece.start + row), offsets, starts[similarity.argmax(axis=1)]])
-            found.append(best[:, similarity.max(axis=1) >= rules.min_similarity])
+    """For each ``asked`` stretch, the most similar one anywhere in its source, if that is near.
+
+    Each of ``excerpts`` has been cut to begin with the first stretch that is asked.
+    """
+    lengths = [pc.binary_length(side).to_numpy().astype(np.int64) // HASH_BYTES for side in (excerpts, sources)]
+    found = []
+    for piece in batches.pieces(lengths[0] * lengths[1], _WORD_PAIRS_PER_PIECE):
+        own, other = (Shingles(rules, side[piece]) for side in (excerpts, sources))
+        counts = pc.list_value_length(asked[piece]).to_numpy()
+        skipped = np.minimum.reduceat(asked[piece].flatten().to_numpy(), batches.offsets_of(counts)[:-1])
+        starts, partners = nearest(own, own.positions(asked[piece]) - np.repeat(skipped, counts), other)
+        rows = own.owners[starts]
+        found.append([piece.start + rows, starts - own.offsets[rows] + skipped[rows], partners - other.offsets[rows]])
     owners, offset, source_offset = np.hstack(found)
     return batches.lists(batches.structs(offset=offset, source_offset=source_offset), owners, len(excerpts))
-
-
-def _memberships(terms: np.ndarray, vocabulary_size: int) -> np.ndarray:
-    """For each row of ``terms``, ones at those that it has. The term ``vocabulary_size`` stands for any other."""
-    members = np.zeros((len(terms), vocabulary_size + 1), np.float32)
-    members[np.arange(len(terms))[:, None], terms] = 1
-    return members[:, :-1]
