@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 
 from regiscale.llm import batches
@@ -35,18 +36,25 @@ def wide_nodes(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray
 def subtree_bounds(hashes: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first and last position beneath each of ``nodes``, not yet clipped to its own text.
 
-    A subtree ends next to two ancestors, and those are wide nodes too. So the tree is built over the wide nodes alone,
-    with the usual stack that holds its right spine. Of equal hashes, the left one is the ancestor.
+    A subtree ends next to two ancestors, and those are wide nodes too: the nearest smaller one on either side. So the
+    tree is built over the wide nodes alone. Of equal hashes, the left one is the ancestor.
     """
-    keys, places = (hashes[nodes] >> np.uint64(32)).tolist(), nodes.tolist()
-    left, right, spine = [0] * len(places), [len(hashes) - 1] * len(places), []
-    for node, key in enumerate(keys):
-        while spine and keys[spine[-1]] > key:
-            right[spine.pop()] = places[node] - 1
-        if spine:
-            left[node] = places[spine[-1]] + 1
-        spine.append(node)
-    return np.array(left, np.int64), np.array(right, np.int64)
+    keys = hashes[nodes] >> np.uint64(32) << np.uint64(32) | np.arange(len(nodes), dtype=np.uint64)
+    left = np.append(0, nodes + 1)[_after_nearest_smaller(keys)]
+    right = np.append(len(hashes) - 1, nodes[::-1] - 1)[_after_nearest_smaller(keys[::-1].copy())]
+    return left, right[::-1]
+
+
+def _after_nearest_smaller(keys: np.ndarray) -> np.ndarray:
+    """For each of the distinct ``keys``, the index behind the last smaller one before it, or 0 if there is none."""
+    # Each level has the least of twice as many keys before an index as the level below.
+    levels = [np.append(np.uint64(0), keys)]
+    while (step := 2 ** (len(levels) - 1)) < len(keys):
+        levels.append(np.concatenate([levels[-1][:step], np.minimum(levels[-1][step:], levels[-1][:-step])]))
+    places = np.arange(len(keys))
+    for level in reversed(range(len(levels))):
+        places -= (levels[level].take(places) > keys) * 2**level
+    return places
 
 
 def join_intervals(layers: Sequence[Intervals], min_layers: int) -> Intervals:
@@ -62,10 +70,17 @@ def join_intervals(layers: Sequence[Intervals], min_layers: int) -> Intervals:
     return Intervals(first[enough], last[enough], values[votes.argmax(axis=0)[enough], enough])
 
 
-def jaccard(left: np.ndarray, right: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """The exact Jaccard similarity of the ``width`` hashes that two aligned arrays have from each of ``starts`` on."""
-    similarity, differences = np.ones(len(starts)), batches.offsets_of(left != right)
-    unequal = np.flatnonzero(differences[starts + width] > differences[starts])
+def jaccard(left: np.ndarray, right: np.ndarray, starts: np.ndarray, width: int, least: float) -> np.ndarray:
+    """The exact Jaccard similarity of the ``width`` hashes that two aligned arrays have from each of ``starts`` on.
+
+    It is given as 0 where too few hashes occur in ``right`` at all for it to reach ``least``.
+    """
+    differences = batches.offsets_of(left != right)
+    similarity = (differences[starts + width] == differences[starts]).astype(float)
+    # Hashes are numbered as they first appear, so a number above all before it is a new one that ``right`` lacks.
+    highest = np.maximum.accumulate(pd.factorize(np.concatenate([right, left]))[0])[len(right) - 1 :]
+    lacking = highest[starts + width] - highest[starts]
+    unequal = np.flatnonzero((similarity == 0) & ((width - lacking) / width >= least))
     for begin in range(0, len(unequal), _PAIRS_PER_SORT):
         some = unequal[begin : begin + _PAIRS_PER_SORT]
         a, b = (sliding_window_view(side, width)[starts[some]] for side in (left, right))

@@ -18,11 +18,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regiscale.llm import prefix_search, stretches
+from regiscale.llm import leaders, prefix_search, stretches
 from regiscale.llm.batches import text_function
 from regiscale.llm.corpus import KEY, keyed, store, text_hash, whole_row, with_results
 from regiscale.llm.stretches import BLOCK_STRETCHES, HASH_BYTES, PassageRules
-from regiscale.operators.skew import counted_salt, join_on, join_skewed
+from regiscale.operators.skew import join_skewed
 from regiscale.sources.scratch import release
 
 
@@ -33,20 +33,7 @@ def match_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Dat
     is smaller. A stretch that a document has several times is listed at its first place only, and a long run in pieces.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    sign = text_function(partial(stretches.window_signatures, rules), stretches.SIGNATURES)
-    signatures = texts.select("doc_id", F.inline(sign("text")))
-    # Plain numbers are aggregated in a hash table, whereas the least of a struct would have all signatures sorted.
-    first = F.min("doc_id").alias("source_id"), F.min_by("anchor", "doc_id").alias("source_anchor")
-    leaders = store(
-        signatures.groupBy("signature")
-        .agg(*first, F.max("doc_id").alias("last_id"), F.count("*").alias("count"))
-        .where("source_id < last_id")
-        .drop("last_id")
-    )
-    led = join_on(signatures.drop("anchor"), leaders, ["signature"], salt=counted_salt(leaders, ["signature"]))
-    windows = F.collect_set(F.struct("signature", "source_id", "source_anchor")).alias("shared")
-    shared = store(led.groupBy("doc_id").agg(windows))
-    release(leaders)
+    shared = store(leaders.shared_signatures(texts, rules))
 
     take = text_function(partial(stretches.take_excerpts, rules), stretches.EXCERPTS)
     cut_out = take("text", "doc_id", "shared").alias("excerpts")

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regiscale.llm import batches, shingle_counts
+from regiscale.llm import batches, packets, shingle_counts
 from regiscale.llm.corpus import KEY, draw, store
 from regiscale.llm.shingles import Shingles, nearest
 from regiscale.llm.stretches import HASH_BYTES, PassageRules
@@ -70,12 +70,13 @@ def _probes_and_holders(excerpts: DataFrame, rules: PassageRules) -> tuple[DataF
 
     groups = shingle_counts.count_groups(excerpts)
     bundles = shingle_counts.bundled(excerpts, groups)
+    by_bundle = partial(packets.one_per_task, key="bundle", groups=groups)
     counts = store(shingle_counts.count_shingles(bundles, groups, rules))
     asking = bundles.where(F.size("unmatched") > 0)
-    probes = store(asking.groupBy("bundle").cogroup(counts.groupBy("bundle")).applyInArrow(choose, _PROBES))
+    probes = store(by_bundle(asking).cogroup(by_bundle(counts)).applyInArrow(choose, _PROBES))
 
     probed = shingle_counts.of_shingles(counts, probes, groups)
-    held = bundles.drop("unmatched").groupBy("bundle").cogroup(probed.groupBy("bundle")).applyInArrow(find, _HOLDERS)
+    held = by_bundle(bundles.drop("unmatched")).cogroup(by_bundle(probed)).applyInArrow(find, _HOLDERS)
     place = F.when(F.col("source_id") > F.col("first_id"), draw("holder") * F.col("count"))
     turn = F.floor(F.log(float(_GROWTH), F.greatest(place, F.lit(1)))).alias("turn")
     holders = store(held.select("shingle", "size", "holder", "source_id", turn))
@@ -191,7 +192,7 @@ def _near_stretches(rules: PassageRules, excerpts: pa.Array, asked: pa.Array, so
     lengths = [pc.binary_length(side).to_numpy().astype(np.int64) // HASH_BYTES for side in (excerpts, sources)]
     found = []
     for piece in batches.pieces(lengths[0] * lengths[1], _WORD_PAIRS_PER_PIECE):
-        own, other = (Shingles(rules, side[piece]) for side in (excerpts, sources))
+        own, other = Shingles(rules, excerpts[piece]), Shingles.of_runs(rules, sources[piece])
         counts = pc.list_value_length(asked[piece]).to_numpy()
         skipped = np.minimum.reduceat(asked[piece].flatten().to_numpy(), batches.offsets_of(counts)[:-1])
         starts, partners = nearest(own, own.positions(asked[piece]) - np.repeat(skipped, counts), other)

@@ -1,9 +1,4 @@
-"""Counting the shingles of all excerpts, and taking the totals back to the excerpts that hold them.
-
-There is a shingle per word, so a row for each would cost more than the counting. Excerpts are therefore grouped into
-*bundles* and shingles into *buckets*, both of a fixed size, and one row carries all that a bundle has in a bucket. A
-bundle tallies each shingle once, so a shingle that all excerpts hold does not crowd its bucket.
-"""
+"""Counting the shingles of all excerpts, and taking the totals back to the excerpts that hold them, in ``packets``."""
 
 from __future__ import annotations
 
@@ -16,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regiscale.llm import batches
+from regiscale.llm import batches, packets
 from regiscale.llm.shingles import Shingles
 from regiscale.llm.stretches import HASH_BYTES, PassageRules
 
@@ -26,7 +21,6 @@ WORDS_PER_BUNDLE = 2**19
 _TALLY = np.dtype(
     [("shingle", "<i8"), ("first_id", "<i8"), ("gap", "<i8"), ("count", "<i8"), ("smallest", "<i4"), ("is_asked", "?")]
 )
-_PACKETS = "bundle long, bucket long, tallies binary"
 
 
 def count_groups(excerpts: DataFrame) -> int:
@@ -36,7 +30,8 @@ def count_groups(excerpts: DataFrame) -> int:
 
 
 def bundled(excerpts: DataFrame, groups: int) -> DataFrame:
-    return excerpts.select(F.pmod("excerpt", F.lit(groups)).alias("bundle"), "excerpt", "doc_id", "words", "unmatched")
+    bundle = packets.group_of("excerpt", groups).alias("bundle")
+    return excerpts.select(bundle, "excerpt", "doc_id", "words", "unmatched")
 
 
 def count_shingles(bundles: DataFrame, groups: int, rules: PassageRules) -> DataFrame:
@@ -52,33 +47,33 @@ def count_shingles(bundles: DataFrame, groups: int, rules: PassageRules) -> Data
             each["first_id"], each["is_asked"] = doc_ids[owners], asks[owners]
             found.append(each.tobytes())
         tallies, _ = _merge(np.frombuffer(b"".join(found), _TALLY))
-        buckets = tallies["shingle"] % groups
-        order = np.sort(buckets << 32 | np.arange(len(buckets))) & (2**32 - 1)
-        return _pack(np.full(len(order), bundle["bundle"][0].as_py()), buckets[order], tallies.take(order))
+        return packets.deal(bundle, tallies["shingle"] % groups, tallies)
 
     def total(bucket: pa.Table) -> pa.Table:
-        tallies, senders, buckets = _unpack(bucket)
+        tallies, senders, buckets = packets.unpack(bucket, _TALLY)
         totals, places = _merge(tallies)
         is_shared = (totals["gap"] != 0)[places]
-        return _pack(senders[is_shared], buckets[is_shared], totals.take(places[is_shared]))
+        return packets.pack(senders[is_shared], buckets[is_shared], totals.take(places[is_shared]))
 
-    return bundles.groupBy("bundle").applyInArrow(tally, _PACKETS).groupBy("bucket").applyInArrow(total, _PACKETS)
+    tallied = packets.one_per_task(bundles, "bundle", groups).applyInArrow(tally, packets.SCHEMA)
+    return packets.one_per_task(tallied, "bucket", groups).applyInArrow(total, packets.SCHEMA)
 
 
 def of_shingles(counts: DataFrame, wanted: DataFrame, groups: int) -> DataFrame:
     """The part of ``counts`` that concerns a ``shingle`` of ``wanted``."""
 
     def select(bucket: pa.Table, chosen: pa.Table) -> pa.Table:
-        tallies, senders, buckets = _unpack(bucket)
+        tallies, senders, buckets = packets.unpack(bucket, _TALLY)
         kept = np.flatnonzero(pd.Index(tallies["shingle"]).isin(chosen["shingle"].to_numpy()))
-        return _pack(senders[kept], buckets[kept], tallies.take(kept))
+        return packets.pack(senders[kept], buckets[kept], tallies.take(kept))
 
-    wanted = wanted.select("shingle").distinct().withColumn("bucket", F.pmod("shingle", F.lit(groups)))
-    return counts.groupBy("bucket").cogroup(wanted.groupBy("bucket")).applyInArrow(select, _PACKETS)
+    wanted = wanted.select("shingle").distinct().withColumn("bucket", packets.group_of("shingle", groups))
+    counted, chosen = (packets.one_per_task(rows, "bucket", groups) for rows in (counts, wanted))
+    return counted.cogroup(chosen).applyInArrow(select, packets.SCHEMA)
 
 
 def tallies_of(counts: pa.Table) -> np.ndarray:
-    return _unpack(counts)[0]
+    return packets.unpack(counts, _TALLY)[0]
 
 
 def _merge(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,17 +92,3 @@ def _merge(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     totals["gap"], totals["count"] = np.maximum(last_ids, first_ids) - first_ids, merged(np.add, tallies["count"], 0)
     totals["smallest"] = merged(np.minimum, tallies["smallest"], limits.max)
     return totals, places
-
-
-def _pack(bundles: np.ndarray, buckets: np.ndarray, tallies: np.ndarray) -> pa.Table:
-    first, _ = batches.runs(bundles, buckets)
-    offsets = (np.append(first, len(tallies)) * _TALLY.itemsize).astype(np.int32)
-    packed = pa.Array.from_buffers(pa.binary(), len(first), [None, *map(pa.py_buffer, (offsets, tallies.tobytes()))])
-    return pa.table({"bundle": bundles[first], "bucket": buckets[first], "tallies": packed})
-
-
-def _unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All tallies, with the bundle and the bucket of each."""
-    data, offsets = batches.raw_bytes(packets["tallies"].combine_chunks())
-    sizes = np.diff(offsets) // _TALLY.itemsize
-    return np.frombuffer(data, _TALLY), *(np.repeat(packets[name].to_numpy(), sizes) for name in ("bundle", "bucket"))

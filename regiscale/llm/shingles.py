@@ -24,6 +24,15 @@ class Shingles:
         self.offsets = batches.offsets_of(self.counts)
         self.owners = np.repeat(np.arange(len(excerpts)), self.counts)
 
+    @classmethod
+    def of_runs(cls, rules: PassageRules, excerpts: pa.Array) -> Shingles:
+        """The same for excerpts that come in runs of equal ones. Each run is searched for repeated shingles once."""
+        is_new = np.append(True, pc.not_equal(excerpts[1:], excerpts[:-1]).to_numpy(zero_copy_only=False))
+        shingles, distinct = cls(rules, excerpts), cls(rules, excerpts.filter(is_new))
+        places = batches.ranges(distinct.offsets[np.cumsum(is_new) - 1], shingles.counts)
+        shingles.counted_from = distinct.counted_from[places] - places + np.arange(len(places))
+        return shingles
+
     def __len__(self) -> int:
         return len(self.hashes)
 

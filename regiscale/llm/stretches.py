@@ -11,7 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from regiscale.llm import batches, compact_windows
+from regiscale.llm import batches, compact_windows, packets
 from regiscale.llm.batches import Words
 from regiscale.llm.compact_windows import Intervals
 
@@ -19,7 +19,8 @@ from regiscale.llm.compact_windows import Intervals
 HASH_BYTES = 8
 # Excerpts are cut into blocks of this many stretches of the leader's text, so that none grows with its document.
 BLOCK_STRETCHES = 1024
-SIGNATURES = "array<struct<signature: long, anchor: int>>"
+SIGNATURE = np.dtype([("signature", "<i8"), ("anchor", "<i4")])
+LEADER = np.dtype([("signature", "<i8"), ("source_id", "<i8"), ("source_anchor", "<i4"), ("is_shared", "?")])
 EXCERPTS = (
     "candidates array<struct<start: int, source_id: long, source_start: int, words: binary>>, "
     "leading array<struct<lead_start: int, lead_end: int, lead_words: binary>>, "
@@ -103,12 +104,14 @@ class _Stretches:
 
 
 def window_signatures(rules: PassageRules, texts: pa.Array) -> pa.Array:
-    """Each min-hash that the compact windows of a text have, once, with its first anchor."""
+    """Each min-hash that the compact windows of a text have, once, with its first anchor: a packed ``SIGNATURE``."""
     stretches = _Stretches(rules, texts)
     found = np.hstack([np.stack([anchors, hashes[anchors].view(np.int64)]) for hashes, anchors in stretches.trees()])
     found = found[:, np.argsort(found[0], kind="stable")]
     anchors, signatures = found[:, ~pd.Index(found[1] + stretches.words.owners[found[0]]).duplicated()]
-    return stretches.by_text(anchors, signature=signatures, anchor=stretches.local(anchors))
+    signed = np.empty(len(anchors), SIGNATURE)
+    signed["signature"], signed["anchor"] = signatures, stretches.local(anchors)
+    return packets.to_binary(signed, np.searchsorted(anchors, stretches.words.offsets))
 
 
 def take_excerpts(rules: PassageRules, texts: pa.Array, doc_ids: pa.Array, shared: pa.Array) -> pa.Array:
@@ -180,8 +183,8 @@ def _first_alike(*columns: np.ndarray) -> np.ndarray:
 
 def _shared_windows(stretches: _Stretches, shared: pa.Array) -> _Windows:
     """The compact windows whose signatures are among the ``shared`` ones."""
-    signatures, source_ids, source_anchors = (field.to_numpy() for field in shared.flatten().flatten())
-    signatures, entries = np.unique(signatures, return_index=True)
+    leaders, _ = packets.from_binary(shared, LEADER)
+    signatures, entries = np.unique(leaders["signature"], return_index=True)
     known, rules, found = pd.Index(signatures), stretches.rules, []
     for function, (hashes, anchors) in enumerate(stretches.trees()):
         left, right = compact_windows.subtree_bounds(hashes, anchors)
@@ -194,8 +197,8 @@ def _shared_windows(stretches: _Stretches, shared: pa.Array) -> _Windows:
             anchor=anchors,
             first=np.maximum(left, anchors - np.minimum(local, rules.width - 1)),
             last=np.minimum(right - rules.width + 1, anchors + np.minimum(0, room - rules.min_words)),
-            source_id=source_ids[entry],
-            shift=source_anchors[entry] - local,
+            source_id=leaders["source_id"][entry],
+            shift=leaders["source_anchor"][entry] - local,
         )
         found.append(windows)
     return _Windows(*map(np.concatenate, zip(*found, strict=True)))
@@ -217,7 +220,7 @@ def compare(rules: PassageRules, excerpts: pa.Array, aligned: pa.Array, missing:
     compared = batches.ranges(begins, np.maximum(overlap - rules.min_words + 1, 0))
     shingles = (batches.gram_hashes(side, rules.shingle_words) for side in (own, lead))
     similarity = np.zeros(len(own))
-    similarity[compared] = compact_windows.jaccard(*shingles, compared, rules.width)
+    similarity[compared] = compact_windows.jaccard(*shingles, compared, rules.width, rules.min_similarity)
     every = batches.ranges(offsets[:-1], sizes - rules.min_words + 1)
     is_near, owners = similarity[every] >= rules.min_similarity, np.repeat(np.arange(len(excerpts)), sizes)
 
