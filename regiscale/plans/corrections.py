@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from regiscale.operators.skew import fits_broadcast, join_skewed
 from regiscale.plans.inputs import InputDir, Inputs
 from regiscale.plans.planning import dependencies_of
 from regiscale.plans.release import REBUILD_JOB, Scope, build_release, run_release
-from regiscale.plans.stages import ROUTES, Run
+from regiscale.plans.stages import LOADS, ROUTES, Run
 from regiscale.sources.files import Location
 from regiscale.sources.schemas import REVISIONS, STAGED_COLLECTED
 from regiscale.sources.scratch import materialize, scratch_scope
@@ -35,6 +36,8 @@ from regiscale.sources.versions import (
 
 _BYTES_PER_PAIR = 40
 _APPLIED = "applied_revisions"
+# What is loaded and rolled up depends on its staged table alone, and corrections change only one of these.
+_UNCORRECTED_STAGES = tuple(how.part for how in LOADS if how.table != STAGED_COLLECTED)
 
 
 def resolve_revision_keys(spark: SparkSession, input_dir: InputDir) -> DataFrame:
@@ -107,7 +110,8 @@ def rebuild_after_revisions(
     ``base_version`` is the release of the uncorrected delivery, which is built first unless it is there, or the result
     of an earlier rebuild. A correction that it lacks can move an operand's maximum, so that variable is redone for the
     whole country, along with everything weighted by it or derived from it. The new version refers to the files of the
-    base for the other rows. The result equals a full build from the merged rows.
+    base for the other rows, and for all loaded climate and pathway rows. The result equals a full build from the merged
+    rows.
     """
     folder, inputs = output_folder(spark, output_dir), Inputs(spark, input_dir)
     base = Version(folder / base_version, by_area=True)
@@ -193,22 +197,27 @@ class _Rebuild(Run):
     """A run that computes only the ``affected`` countries and variables, and inherits the rest from ``base``."""
 
     def __init__(self, inputs: Inputs, version: Version, base: Run, affected: DataFrame):
-        # The catalog bounds the one set, and the length of a country's code the other.
-        summary = F.collect_set("var_detail_id"), F.collect_set("country"), F.count("*")
-        ids, countries, pairs = affected.select(*summary).first()
+        # The catalog bounds the one count, and the length of a country's code the other.
+        ids, countries = (dict(affected.groupBy(key).count().collect()) for key in ("var_detail_id", "country"))
         super().__init__(inputs, version, (variable for variable in inputs.catalog.variables if variable.id in ids))
         self._base = base
         self._affected = affected.withColumn("country", folder_name(F.col("country")))
-        self._is_small = fits_broadcast(inputs.spark, pairs * _BYTES_PER_PAIR)
-        self._touched = Selection(sorted(ids), None, sorted(countries))
-        version.inherit(base.version, self._touched)
+        self._is_small = fits_broadcast(inputs.spark, sum(ids.values()) * _BYTES_PER_PAIR)
+        self._wholly_redone_ids = {number for number, pairs in ids.items() if pairs == len(countries)}
+        self._partly_redone_countries = sorted(country for country, pairs in countries.items() if pairs < len(ids))
+        version.inherit(base.version, Selection(sorted(ids), None, sorted(countries), _UNCORRECTED_STAGES))
+        # A run that is continued has to replace what it hid when it began.
+        self._touched = Selection(**version.layers()[0]["hidden"][-1])
+        for stage in self._touched.except_stages:
+            version.run_stage(stage, lambda: None)
         routes = base.routes().withColumn("country", country_folder("parent_code"))
         (version.folder / ROUTES / KEPT).write_table(self._unaffected(routes).drop("country"))
 
     def keep_the_rest(self) -> None:
         """Write again the rows that are hidden in the base although they are not affected."""
-        hidden = self._base.version.all_facts().where(self._touched.condition())
-        self.version.run_stage(KEPT, lambda: self.add(KEPT, self._unaffected(hidden)))
+        unlisted = self._base.version.all_facts().where(self._touched.condition() & F.col("country").isNull())
+        listed = self._spared(self._variables).where(F.col("country").isNotNull())
+        self.version.run_stage(KEPT, lambda: self.add(KEPT, listed.unionByName(unlisted)))
 
     def due(self, rows: DataFrame) -> DataFrame:
         filed = rows if "country" in rows.columns else rows.withColumn("country", country_folder())
@@ -218,8 +227,23 @@ class _Rebuild(Run):
         return filed.where(Selection(countries=self._touched.countries).condition())
 
     def facts(self, *parts: str) -> DataFrame:
-        inherited = self.in_due_countries(self._base.version.all_facts(*parts)).drop("stage")
-        return super().facts(*parts).unionByName(self._unaffected(inherited))
+        return self.facts_of(self.inputs.catalog.variables, *parts)
+
+    def facts_of(self, variables: Collection[Variable], *parts: str) -> DataFrame:
+        inherited = self._spared(variables, *parts)
+        if whole := [stage for stage in self._touched.except_stages if stage.startswith(parts)]:
+            inherited = inherited.unionByName(self.in_due_countries(self._base.version.all_facts(*whole)))
+        return super().facts(*parts).unionByName(inherited.drop("stage"))
+
+    def _spared(self, variables: Collection[Variable], *parts: str) -> DataFrame:
+        """The base's unaffected rows of ``variables``, in the due countries and in the stages that are run again.
+
+        Countries and variables that are redone throughout are left out of the scan, so their rows are not read at all.
+        """
+        ids = [variable.id for variable in variables if variable.id not in self._wholly_redone_ids]
+        countries = self._partly_redone_countries if all(map(self.is_due, variables)) else self._touched.countries
+        candidates = replace(self._touched, variables=ids, countries=countries)
+        return self._unaffected(self._base.version.all_facts(*parts).where(candidates.condition()))
 
     def _unaffected(self, filed: DataFrame) -> DataFrame:
         return self._match(filed, ["country", "var_detail_id"], "left_anti")

@@ -56,7 +56,9 @@ def run_release(run: Run, scope: Scope) -> None:
     derived = [variable for variable in scope.variables if variable.family == model.DERIVED]
     run_together(spark, [lambda: load(run), waves.prepare])
     waves.allocate(run.facts(LOADED))
-    run_together(spark, [lambda: derive(run, run.facts(LOADED, ALLOCATED), derived), waves.report])
+    names = {name for v in derived if v.formula and run.is_due(v) for name in v.formula.operands}
+    operands = [variable for variable in catalog.named(*names) if variable.family != model.DERIVED]
+    run_together(spark, [lambda: derive(run, run.facts_of(operands, LOADED, ALLOCATED), derived), waves.report])
     run.version.report("stage_durations", run.version.stage_durations())
 
 

@@ -6,7 +6,7 @@ costs at most the stages that were under way. Loading and deriving are here, dis
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -85,6 +85,10 @@ class Run:
         """The rows of the stages so far whose parts begin with one of ``parts``."""
         return self.version.stored_facts(*parts)
 
+    def facts_of(self, variables: Collection[Variable], *parts: str) -> DataFrame:
+        """At least those of the ``facts`` that belong to ``variables``."""
+        return self.facts(*parts)
+
     def routes(self) -> DataFrame:
         """The routes of all waves so far."""
         folder = self.version.folder / ROUTES
@@ -128,6 +132,6 @@ def _load(run: Run, how: Load) -> None:
 def _derive(run: Run, part: str, given: DataFrame, formulas: Sequence[Variable]) -> None:
     catalog = run.inputs.catalog
     operands = {operand for variable in formulas for operand in catalog.named(*variable.formula.operands)}
-    if any(operand.family == model.DERIVED for operand in operands.difference(formulas)):
-        given = given.unionByName(run.facts(DERIVED).select(given.columns))
+    if earlier := [operand for operand in operands.difference(formulas) if operand.family == model.DERIVED]:
+        given = given.unionByName(run.facts_of(earlier, DERIVED).select(given.columns))
     run.add(part, run.due(evaluate_formulas(run.in_due_countries(given), catalog, formulas)))

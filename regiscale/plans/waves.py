@@ -103,7 +103,7 @@ class Waves:
 
         operands = located(stored, operand_variables(catalog, sources.equations))
         if fresh := self._fresh_operands(wave):
-            results = self._run.facts(*{wave_part(self._wave_of[variable]) for variable in fresh})
+            results = self._run.facts_of(fresh, *{wave_part(self._wave_of[variable]) for variable in fresh})
             replaced = [piece for piece in self._slices if piece.variable in fresh]
             operands = outside_slices(operands, replaced).unionByName(located(results, fresh))
         return weight_lists(operands, hierarchy, catalog, sources.equations)

@@ -21,6 +21,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 from functools import reduce
+from operator import or_
 from os import PathLike
 from typing import Any
 
@@ -61,12 +62,14 @@ STORED_SCHEMA = (
 class Selection:
     """The stored rows that may belong to some variable ids, levels and countries. A field that is not set allows all.
 
-    Rows that are not filed by area may belong anywhere. For the others, only the matching folders are read.
+    Rows that are not filed by area may belong anywhere. For the others, only the matching folders are read. Rows that
+    were first written in one of ``except_stages`` never belong.
     """
 
     variables: Sequence[int] | None = None
     levels: Sequence[str] | None = None
     countries: Sequence[str] | None = None
+    except_stages: Sequence[str] = ()
 
     def condition(self) -> Column:
         condition = F.lit(True) if self.variables is None else is_in("var_detail_id", self.variables)
@@ -74,7 +77,7 @@ class Selection:
             if texts is not None:
                 folders = [text if text.isascii() else folder_name(F.lit(text)) for text in texts]
                 condition &= F.col(column).isNull() | F.col(column).isin(folders)
-        return condition
+        return condition & ~is_in("stage", self.except_stages) if self.except_stages else condition
 
 
 def output_folder(spark: SparkSession, output_dir: OutputDir) -> Location:
@@ -207,7 +210,7 @@ class Version:
             visible = (~Selection(**hidden).condition() for hidden in layer["hidden"])
             found.append(reduce(lambda rows, test: rows.where(test), visible, self._read(layer["table"], parts)))
         rows = reduce(DataFrame.union, found)
-        return rows.where(F.col("stage").rlike(f"^({'|'.join(stages)})")) if stages else rows
+        return rows.where(reduce(or_, map(F.col("stage").startswith, stages))) if stages else rows
 
     def quarantine(self, name: str) -> Location:
         """Where rows are set aside, each with a ``reason``."""
